@@ -1,0 +1,44 @@
+"""Acting on each record exactly once, however often and however late it is delivered."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fareloom.scratch import broadcast_if_small, materialize_counted, materialize_measured
+from fareloom.sources.store import StoredTable, in_periods
+
+
+def apply_once(
+    batch: DataFrame,
+    keys: Sequence[str],
+    ledger: StoredTable,
+    target: StoredTable,
+    update: Callable[[DataFrame], None],
+    notes: Sequence[str] = (),
+) -> None:
+    """Give ``update`` the rows whose ``keys`` are not in ``ledger`` yet, then enter them there.
+
+    Rows with equal keys must be copies, so only the ledger's periods that occur in the batch are
+    searched. The ledger also keeps the columns in ``notes``.
+
+    ``update`` must write to ``target`` exactly once. The two tables then advance in step, and a
+    target that is ahead shows that a stopped run has already applied this batch.
+    """
+    keys = list(keys)
+    new, found = materialize_measured(
+        batch.dropDuplicates(keys),
+        n_rows=F.count("*"),
+        periods=F.collect_set(F.struct(*ledger.partition_by)),
+    )
+    if ledger.exists():
+        # Narrowing the ledger to the batch first spares it a shuffle when the batch is small.
+        batch_keys = broadcast_if_small(new.select(keys), found["n_rows"])
+        searched = ledger.read().where(in_periods(ledger.partition_by, found["periods"]))
+        repeats = searched.join(batch_keys, keys, "left_semi")
+        new, n_new = materialize_counted(new.join(repeats, keys, "left_anti"))
+        if not n_new:
+            return
+    if target.version() == ledger.version():
+        update(new)
+    ledger.append(new.select(*keys, *ledger.partition_by, *notes))
