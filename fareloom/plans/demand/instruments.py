@@ -72,7 +72,8 @@ def _with_rival_gap(
 
     In that order, it is the product just before the current run of the carrier's own products.
     """
-    by_miles = Window.partitionBy(*MARKET_QUARTER).orderBy(direction("mkt_miles"), "op_carrier")
+    order = [direction("mkt_miles"), direction("op_carrier")]
+    by_miles = Window.partitionBy(*MARKET_QUARTER).orderBy(order)
     starts_run = F.lag("op_carrier").over(by_miles) != F.col("op_carrier")
     marked = products.withColumn(name, F.when(starts_run, F.lag("mkt_miles").over(by_miles)))
     nearest = F.last(name, ignorenulls=True).over(by_miles)
