@@ -47,11 +47,14 @@ def two_way_fit(
     return rows.join(effects, second).join(remainders, first).select(*rows.columns, fitted)
 
 
-def _net_sums(cells: DataFrame, first: list[str], second: list[str]) -> DataFrame:
+def _net_sums(
+    cells: DataFrame, first: list[str], second: list[str], kept: Sequence[str] = ()
+) -> DataFrame:
     """Per ``second`` group: its ``size``, and its sum of ``value`` ``net`` of ``first`` means."""
     means = cells.groupBy(first).agg(weighted_mean("value", "n").alias("mean"))
     net = F.sum(F.col("n") * (F.col("value") - F.col("mean")))
-    return cells.join(means, first).groupBy(second).agg(F.sum("n").alias("size"), net.alias("net"))
+    groups = cells.join(means, first).groupBy(*second, *kept)
+    return groups.agg(F.sum("n").alias("size"), net.alias("net"))
 
 
 def _second_effects(
@@ -63,9 +66,9 @@ def _second_effects(
     state = materialize(_net_sums(cells, first, second))
     state = state.select(*second, F.lit(0.0), net, net / size).toDF(*second, *vectors)
     for iteration in range(max_iterations + 1):
-        trial = cells.drop("value").join(state.select(*second, direction.alias("value")), second)
+        trial = cells.join(state, second).withColumn("value", direction)
         state, sums = materialize_measured(
-            state.join(_net_sums(trial, first, second), second),
+            _net_sums(trial, first, second, vectors),
             worst=F.max(F.abs(residual / size)),
             norm=F.sum(residual * residual / size),
             curvature=F.sum(direction * net),

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on edge tables with columns ``src`` and ``dst``.
+"""Shortest paths and connected components of edge tables with columns ``src`` and ``dst``.
 
 ``graph_keys`` tell separate graphs in one table apart, such as one network per year; all of them
 advance in the same Spark jobs. The state is stored between iterations, so a lost executor costs
@@ -11,62 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.errors import ConvergenceError
-from fareloom.scratch import materialize, materialize_counted, materialize_measured
+from fareloom.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
-# PageRank steps that run as one job, between two stored states.
-_STEPS_PER_JOB = 10
-
-
-def pagerank(
-    edges: DataFrame,
-    graph_keys: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-8,
-    max_iterations: int = 500,
-) -> DataFrame:
-    """The PageRank ``score`` of each ``node``, to a relative error of about ``tolerance``.
-
-    Edges have a positive ``weight``. A node without outgoing edges passes its score to all nodes
-    equally. That is the same as dropping it and rescaling once at the end (Del Corso, Gulli and
-    Romani, 2005), so a step is one join and one sum and needs no total over the graph.
-    """
-    links = materialize(_transition_shares(edges, graph_keys))
-    masses = links.where("is_own").select(
-        *graph_keys, F.col("dst").alias("node"), F.lit(1 / (1 - damping)).alias("mass")
-    )
-    for iteration in range(1, max_iterations + 1):
-        flows = links.join(masses.withColumnRenamed("node", "src"), [*graph_keys, "src"])
-        masses = flows.groupBy(*graph_keys, F.col("dst").alias("node")).agg(
-            (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass"),
-            F.max(F.when(F.col("is_own"), F.col("mass"))).alias("before"),
-        )
-        if iteration % _STEPS_PER_JOB and iteration < max_iterations:
-            continue
-        change = F.max(F.abs(F.col("mass") - F.col("before")))
-        masses, measured = materialize_measured(masses, change=change)
-        if (measured["change"] or 0) <= tolerance:
-            log.info("PageRank converged after %d iterations", iteration)
-            totals = masses.groupBy(*graph_keys).agg(F.sum("mass").alias("total"))
-            score = F.col("mass") / F.col("total")
-            return masses.join(totals, list(graph_keys)).select(
-                *graph_keys, "node", score.alias("score")
-            )
-    raise ConvergenceError(f"PageRank did not converge in {max_iterations} iterations.")
-
-
-def _transition_shares(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
-    """Each edge's share of its source's weight, plus an empty link that keeps each node listed."""
-    outgoing = edges.groupBy(*graph_keys, "src").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, [*graph_keys, "src"]).select(
-        *graph_keys, "src", "dst", (F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    nodes = edges.select(*graph_keys, F.explode(F.array("src", "dst")).alias("src")).distinct()
-    own = nodes.withColumns({"dst": F.col("src"), "share": F.lit(0.0), "is_own": F.lit(True)})
-    return shares.withColumn("is_own", F.lit(False)).unionByName(own)
-
 
 def fewest_hops(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
     """The least number of ``hops`` from ``src`` to each other node ``dst`` that it can reach.
@@ -96,8 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need about
     log(n) iterations even on a chain. Both use only a minimum per node, never a neighbour list.
+    Links are kept from their larger end, ``node``, to their smaller end, ``other``.
     """
-    links = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
+    links = edges.select(F.greatest("src", "dst"), F.least("src", "dst")).toDF("node", "other")
     links = materialize(links.distinct())
     nodes = links.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     links = links.where(F.col("node") != F.col("other"))
@@ -111,13 +60,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-
-
 def _is_set_of_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    neighbours = _both_ways(links).groupBy("node").agg(
+    both_ways = links.union(links.select("other", "node"))
+    neighbours = both_ways.groupBy("node").agg(
         F.count("*").alias("degree"), F.min("other").alias("smallest")
     )
     return neighbours.where((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
@@ -135,5 +81,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     parents = links.groupBy("node").agg(F.min("other").alias("parent"))
     moved = F.when(F.col("other") == F.col("parent"), F.col("node")).otherwise(F.col("other"))
-    relinked = links.join(parents, "node").select(moved.alias("node"), F.col("parent").alias("other"))
-    return relinked.distinct()
+    return links.join(parents, "node").select(moved, "parent").toDF("node", "other").distinct()

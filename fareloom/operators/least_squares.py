@@ -50,7 +50,7 @@ def cross_products(
     values = rows.select(
         *keys,
         (F.col(weight) if weight else F.lit(1)).alias("w"),
-        *(value.cast("double").alias(f"v{place}") for place, value in enumerate(variables.values())),
+        *(value.cast("double").alias(f"v{i}") for i, value in enumerate(variables.values())),
     )
     pairs = itertools.combinations_with_replacement(range(len(names)), 2)
     products = [F.expr(f"coalesce(sum(w * v{i} * v{j}), 0)") for i, j in pairs]

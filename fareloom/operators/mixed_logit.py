@@ -26,8 +26,8 @@ log = logging.getLogger(__name__)
 # The task-side code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(choice_math)
 
-# Each pass over the products tries this many spreads and narrows the search fivefold.
-_CANDIDATES_PER_PASS = 11
+# Each pass over the products tries this many spreads and narrows the search tenfold.
+_CANDIDATES_PER_PASS = 21
 
 
 def mean_utilities(
@@ -80,14 +80,14 @@ def estimate_demand(
     instruments: Sequence[str],
     max_spread: float,
     n_types: int = 7,
-    precision: float = 0.005,
+    n_grids: int = 2,
 ) -> DemandFit | None:
     """GMM estimates of mean tastes for ``terms`` and of the spread of the taste for ``price``.
 
     For a given spread the mean utilities follow from the shares, and the linear coefficients from
-    two-stage least squares. So only the spread is searched for, on ever finer grids between 0 and
-    ``max_spread``, down to steps of ``precision`` times that range. Standard errors are robust to
-    correlation within a market. A product that lacks a term or instrument still competes in its
+    two-stage least squares. So only the spread is searched for, on ``n_grids`` ever finer grids
+    between 0 and ``max_spread``; two reach steps of 0.5 % of that range. Standard errors are robust
+    to correlation within a market. A product that lacks a term or instrument still competes in its
     market but adds no moment. Returns None if the model is not identified.
 
     ``products`` is read once per grid, so pass rows that are already stored.
@@ -104,14 +104,12 @@ def estimate_demand(
 
     model = _Model(products, market, terms, instruments, normal_types(n_types))
     low, high = 0.0, max_spread
-    while True:
+    for _ in range(n_grids):
         spreads = np.linspace(low, high, _CANDIDATES_PER_PASS)
         totals = model.instrumented_utilities(spreads)
         misses = totals - exposure @ projection @ totals
         objectives = np.einsum("ik,ij,jk->k", misses, weighting, misses)
         best = int(objectives.argmin())
-        if spreads[1] - spreads[0] <= precision * max_spread:
-            break
         low, high = spreads[max(best - 1, 0)], spreads[min(best + 1, len(spreads) - 1)]
 
     spread, linear = float(spreads[best]), projection @ totals[:, best]
@@ -162,12 +160,12 @@ class _Model:
         """The sum over markets of the outer product of each market's moments."""
         terms, instruments = self._terms, self._instruments
 
-        def outer_products(rows: pd.DataFrame, starts: np.ndarray, deltas: np.ndarray) -> np.ndarray:
+        def scatter(rows: pd.DataFrame, starts: np.ndarray, deltas: np.ndarray) -> np.ndarray:
             unexplained = deltas - rows[terms].to_numpy() @ linear[:, None]
             by_market = np.add.reduceat(rows[instruments].to_numpy() * unexplained, starts)
             return by_market.T @ by_market
 
-        return self._sum([spread], outer_products)
+        return self._sum([spread], scatter)
 
     def _sum(self, spreads: Sequence[float], summand: Callable[..., np.ndarray]) -> np.ndarray:
         market, types = self._market, self._types

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fareloom.operators import ordered
 from fareloom.scratch import materialize
+from fareloom.sizing import fits_one_task
 
 
 class _Cell(NamedTuple):
@@ -78,15 +79,16 @@ def group_statistics(
     keys: Sequence[str],
     statistics: Mapping[str, Statistic],
     sums: Mapping[str, Column] | None = None,
-    max_group_rows: int = ordered.MAX_GROUP_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """One row per group with the named ``statistics`` and the sums of the named expressions.
 
     Keys must not be null and weights must be positive integers. Null values are skipped, and a
     statistic without any value is null.
 
-    A first pass sizes the groups. If all are small, one shuffle by key serves every later step.
-    Otherwise equal values are merged before any shuffle and oversized groups are sliced.
+    If no group has over ``max_group_rows``, one shuffle by key serves every step. Otherwise equal
+    values are merged before any shuffle and groups that are still oversized are sliced. By
+    default, the groups of a table that fits one task as a whole are not counted.
     """
     sums = dict(sums or {})
     if not statistics:
@@ -103,12 +105,13 @@ def group_statistics(
     )
 
     table_keys, weight_names = [*keys, "_measure"], list(weights.values())
-    if ordered.largest_group(rows, keys) <= max_group_rows:
+    limit = max_group_rows or (None if fits_one_task(rows) else ordered.MAX_GROUP_ROWS)
+    if limit and ordered.has_oversized_group(rows, keys, limit):
+        cells = materialize(_frequency_tables(narrow, keys, weight_names, list(terms)))
+        cells = ordered.running_totals(cells, table_keys, "_value", weight_names, limit)
+    else:
         cells = _frequency_tables(narrow.repartition(*keys), keys, weight_names, list(terms))
         cells = ordered.running_totals_in_place(cells, table_keys, "_value", weight_names)
-    else:
-        cells = materialize(_frequency_tables(narrow, keys, weight_names, list(terms)))
-        cells = ordered.running_totals(cells, table_keys, "_value", weight_names, max_group_rows)
 
     def aggregate(statistic: Statistic) -> Column:
         weight = weights[statistic.weight]
@@ -126,7 +129,7 @@ def _frequency_tables(
     rows: DataFrame, keys: Sequence[str], weights: Sequence[str], terms: Sequence[str]
 ) -> DataFrame:
     """One row per group, measure and distinct value. The sums ride on the first measure."""
-    stacked = rows.select(*keys, *weights, *terms, F.posexplode("_values").alias("_measure", "_value"))
+    stacked = rows.select("*", F.posexplode("_values").alias("_measure", "_value"))
     known, is_first = F.col("_value").isNotNull(), F.col("_measure") == 0
     return stacked.groupBy(*keys, "_measure", "_value").agg(
         *(F.sum(F.when(known, F.col(name)).otherwise(0)).alias(name) for name in weights),

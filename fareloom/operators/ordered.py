@@ -24,9 +24,9 @@ _OVERSLICING = 32
 SLICE = "_slice"
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows in the largest group."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def has_oversized_group(rows: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
+    """Whether any group has more than ``max_rows`` rows; reads only the key columns."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
 
 
 def slice_groups(
@@ -51,8 +51,9 @@ def slice_groups(
         )
         if not n_oversized:
             return rows
-        width = (F.col("_high") - F.col("_low")).cast("double")
-        position = F.coalesce(clip((value - F.col("_low")).cast("double") / width, -1, 2), F.lit(-2))
+        offset, width = ((end - F.col("_low")).cast("double") for end in (value, F.col("_high")))
+        # Finite values lie between 0 and 1. Null and the infinities get places outside, in order.
+        position = F.coalesce(clip(offset / width, -1, 2), F.lit(-2))
         part = F.floor(position * F.ceil(F.col("_rows") / max_rows) * _OVERSLICING)
         finer = F.when(part.isNull(), F.col(SLICE)).otherwise(F.array_append(SLICE, part))
         rows = rows.join(oversized, cell, "left").withColumn(SLICE, finer).select(rows.columns)

@@ -1,10 +1,31 @@
 """Building a table period by period, so that a rerun does only what is left."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from fareloom.sources.store import StoredTable, in_periods, periods_of
+from fareloom.sources.store import Period, StoredTable, in_periods, periods_of
+
+log = logging.getLogger(__name__)
+
+
+def build_periods(
+    table: StoredTable,
+    wanted: Mapping[Period, str],
+    build: Callable[[Column], DataFrame],
+    force: bool = False,
+) -> DataFrame:
+    """Build, in one job, the ``wanted`` periods that ``table`` does not hold with their stamp.
+
+    ``build`` is given a filter for those periods. Returns the stored rows of all wanted periods;
+    the table keeps any others that it has.
+    """
+    missing = dict(wanted) if force else table.outdated(wanted)
+    log.info("%s: building %d of %d periods", table.path, len(missing), len(wanted))
+    if missing or not table.exists():
+        table.replace(build(in_periods(table.partition_by, missing)), missing)
+    return table.read().where(in_periods(table.partition_by, wanted))
 
 
 def build_missing_periods(
@@ -13,15 +34,11 @@ def build_missing_periods(
     build: Callable[[DataFrame], DataFrame],
     stamp: str = "",
 ) -> DataFrame:
-    """Apply ``build`` to the periods of ``source`` that ``table`` does not hold with ``stamp``.
+    """``build_periods`` for the periods that occur in ``source``, all under one ``stamp``.
 
     ``source`` has the table's partition columns, and ``build`` keeps rows within their period.
-    All missing periods are built in one job. Returns the stored rows of the periods in
-    ``source``; the table keeps any others that it has.
     """
     if not table.exists():
         return table.write(build(source), stamp)
-    periods = periods_of(source, table.partition_by)
-    if missing := table.outdated(dict.fromkeys(periods, stamp)):
-        table.replace(build(source.where(in_periods(table.partition_by, missing))), missing)
-    return table.read().where(in_periods(table.partition_by, periods))
+    wanted = dict.fromkeys(periods_of(source, table.partition_by), stamp)
+    return build_periods(table, wanted, lambda pending: build(source.where(pending)))

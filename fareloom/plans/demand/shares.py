@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.carriers import SAMPLE_EXPANSION
+from fareloom.carriers import FOCUS_CARRIERS, SAMPLE_EXPANSION
 from fareloom.functions.numeric import weighted_mean
 from fareloom.functions.periods import QUARTER
 from fareloom.operators.mixed_logit import mean_utilities
@@ -71,6 +71,33 @@ def with_shares(products: DataFrame, populations: DataFrame) -> DataFrame:
     )
 
 
+def diversion_ratios(shares: DataFrame, focus: tuple[str, str] = FOCUS_CARRIERS) -> DataFrame:
+    """Where the travellers go whom a focus carrier's product loses, in markets that both serve.
+
+    Under logit demand they spread over the other choices in proportion to share. The fraction
+    ``to_partner`` would no longer be lost if the two carriers were one. Times the partner's mean
+    fare it is ``recaptured_fare``, an upper bound on the pressure to raise the product's price.
+    """
+    market = Window.partitionBy(*MARKET_QUARTER)
+    carrier = Window.partitionBy(*MARKET_QUARTER, "op_carrier")
+    quantity = F.col("quantity")
+    revenue = quantity * F.col("avg_fare")
+    elsewhere = F.col("market_size") - quantity
+    partner = F.sum(quantity).over(market) - F.sum(quantity).over(carrier)
+    partner_revenue = F.sum(revenue).over(market) - F.sum(revenue).over(carrier)
+    return (
+        shares.where(F.col("op_carrier").isin(*focus) & (F.col("outside_share") > 0))
+        .select(
+            *PRODUCT_KEY,
+            "avg_fare",
+            (partner / elsewhere).alias("to_partner"),
+            (F.col("outside_share") / (1 - F.col("share"))).alias("to_outside"),
+            (partner_revenue / elsewhere).alias("recaptured_fare"),
+        )
+        .where(F.col("to_partner") > 0)
+    )
+
+
 def invert_mean_utilities(shares: DataFrame, max_iterations: int = 200) -> DataFrame:
     """The mean utility ``delta`` of each product when travellers differ by ``PRICE_TASTES``.
 
@@ -105,6 +132,14 @@ def run_demand_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.select(*PRODUCT_KEY, *_SHARE_COLUMNS)
 
 
+def run_diversion_ratios(
+    spark: SparkSession, data_dir: str, focus: tuple[str, str] = FOCUS_CARRIERS
+) -> DataFrame:
+    """Measure how closely the products of the two focus carriers compete with each other."""
+    products = fare_products(read_fare_rows(spark, data_dir))
+    return diversion_ratios(with_shares(products, read_city_population(spark, data_dir)), focus)
+
+
 def run_mean_utility_inversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover mean utilities from observed shares, the inner step of demand estimation."""
     products = fare_products(read_fare_rows(spark, data_dir), "wtd_median_fare")

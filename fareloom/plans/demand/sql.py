@@ -26,6 +26,18 @@ FROM (
 )
 """
 
+DIVERSION_RATIOS_SQL = f"""
+WITH products AS (
+    FROM ({DEMAND_SHARES_SQL}) JOIN ({FARE_PANEL_SQL}) USING ({PRODUCT})
+    WHERE op_carrier IN ('UA', 'AA') AND outside_share > 0
+)
+SELECT year, quarter, market_id, a.op_carrier, a.n_connections, a.avg_fare,
+       sum(b.share / (1 - a.share)) AS to_partner, a.outside_share / (1 - a.share) AS to_outside,
+       sum(b.avg_fare * b.share / (1 - a.share)) AS recaptured_fare
+FROM products AS a JOIN products AS b USING (year, quarter, market_id)
+WHERE a.op_carrier <> b.op_carrier GROUP BY ALL
+"""
+
 RIVAL_INSTRUMENTS_SQL = f"""
 WITH products AS ({FARE_PANEL_SQL}),
 pairs AS (
@@ -63,7 +75,8 @@ GROUP BY ALL
 COST_SHIFTERS_SQL = f"""
 WITH costs AS (
     SELECT unique_carrier, year::INT * 4 + quarter AS filed,
-           sum(total_cost) / sum(asm) AS cost_per_asm, sum(fuel_cost) / sum(asm) AS fuel_cost_per_asm
+           sum(total_cost) / sum(asm) AS cost_per_asm,
+           sum(fuel_cost) / sum(asm) AS fuel_cost_per_asm
     FROM carrier_costs WHERE asm > 0 AND NOT isnan(asm + total_cost + fuel_cost) GROUP BY ALL
 )
 SELECT {PRODUCT}, period - filed AS quarters_old, cost_per_asm, fuel_cost_per_asm,

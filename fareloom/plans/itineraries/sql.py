@@ -10,7 +10,8 @@ LINKED_COUPONS_SQL = f"""
 {_WITHOUT_COPIES}
 SELECT c.itin_id, c.seq_num, c.mkt_id, c.year, c.quarter, c.origin, c.dest, c.operating_carrier,
        m.origin AS market_origin, m.dest AS market_dest,
-       if(isnan(m.market_fare), NULL, m.market_fare) AS market_fare, m.mkt_coupons::INT - 1 AS n_connections,
+       if(isnan(m.market_fare), NULL, m.market_fare) AS market_fare,
+       m.mkt_coupons::INT - 1 AS n_connections,
        if(isnan(t.itin_fare), NULL, t.itin_fare) AS itin_fare, t.roundtrip, t.dollar_cred,
        m.mkt_id IS NOT NULL AS has_market, t.itin_id IS NOT NULL AS has_ticket
 FROM legs AS c

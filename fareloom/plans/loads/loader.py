@@ -1,14 +1,13 @@
 """One loader for all datasets; a ``Layout`` says what is particular to each."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fareloom.functions.cells import NULL_TOKENS, parse_cell
+from fareloom.operators.resume import build_periods
 from fareloom.scratch import output_folder
 from fareloom.sources.archives import (
     ANY_CSV_MEMBER,
@@ -17,11 +16,10 @@ from fareloom.sources.archives import (
     report_problems,
     update_catalog,
 )
-from fareloom.sources.store import Period, StoredTable, in_periods
+from fareloom.sources.schemas import column_types
+from fareloom.sources.store import Period, StoredTable
 from fareloom.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Records state their own year and quarter, so the period of their archive is named apart.
 ARCHIVE_PERIOD = {"year": "archive_year", "quarter": "archive_quarter"}
 
@@ -81,7 +79,7 @@ def typed_records(archives: DataFrame, chosen: DataFrame, layout: Layout) -> Dat
 
     Columns of ``archives`` other than ``fetch_id`` and ``content`` follow those of the layout.
     """
-    types = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(layout.schema)}
+    types = column_types(layout.schema)
     headers = {name: layout.headers.get(name, name) for name in types}
     needed = list(dict.fromkeys([*headers.values(), *layout.allowed]))
     cells = read_columns(archives, chosen, needed, layout.member_pattern, layout.trim_headers)
@@ -126,15 +124,12 @@ def load_dataset(archives: DataFrame, layout: Layout, out_dir: str, force: bool
     chosen = newest_usable(catalog)
     wanted = content_stamps(catalog, chosen, layout.partition_by, repr(layout))
 
-    table = StoredTable(archives.sparkSession, path, layout.partition_by, "snappy", rebalance=False)
-    missing = wanted if force else table.outdated(wanted)
-    log.info("%s: loading %d of %d periods", layout.dataset, len(missing), len(wanted))
-    if missing or not table.exists():
-        pending = in_periods(layout.partition_by, missing)
+    def unpack(pending: Column) -> DataFrame:
         files = fetches.where(pending).select("fetch_id", *layout.partition_by, "content")
-        table.replace(typed_records(files, chosen.where(pending), layout), missing)
+        return typed_records(files, chosen.where(pending), layout)
 
-    stored = table.read().where(in_periods(layout.partition_by, wanted))
+    table = StoredTable(archives.sparkSession, path, layout.partition_by, "snappy", rebalance=False)
+    stored = build_periods(table, wanted, unpack, force)
     if layout.check:
         layout.check(stored)
     return Load(catalog, stored, wanted)

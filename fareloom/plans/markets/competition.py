@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareloom.carriers import FOCUS_CARRIERS
 from fareloom.functions.numeric import total
 from fareloom.plans.panel.fares import CITY_PAIR, MARKET_QUARTER, read_fare_rows
-from fareloom.scratch import sized_for_join
+from fareloom.sizing import sized_for_join
 
 
 def _passengers_of(*carriers: str) -> Column:

@@ -10,7 +10,7 @@ from fareloom.functions.geo import great_circle_miles
 from fareloom.functions.numeric import total
 from fareloom.functions.periods import QUARTER
 from fareloom.plans.panel.fares import CITY_PAIR, read_fare_rows
-from fareloom.plans.supporting.airports import airport_coordinates
+from fareloom.plans.supporting.airports import airport_cities, airport_coordinates
 from fareloom.plans.supporting.delineation import metro_delineation
 from fareloom.plans.supporting.population import population_vintages
 from fareloom.scratch import materialize, output_folder
@@ -23,22 +23,14 @@ _ENDS = ("origin", "dest")
 
 
 def airport_pair_traffic(markets: DataFrame, airports: DataFrame) -> DataFrame:
-    """Expanded passengers per airport pair and quarter, with the city of each end if it has one.
-
-    Cities come from the airport list. If it gives a code twice, the smallest ``ident`` counts.
-    """
+    """Expanded passengers per airport pair and quarter, with the listed city of each end."""
     nonstop = F.when(F.col("mkt_coupons") == 1, F.col("passengers"))
     pairs = markets.groupBy(*QUARTER, *_ENDS).agg(
         (total("passengers") * SAMPLE_EXPANSION).alias("quantity"),
         (total(nonstop) * SAMPLE_EXPANSION).alias("nonstop_quantity"),
     )
-    cities = (
-        airports.where(F.isnotnull("city_market_id"))
-        .groupBy("iata_code")
-        .agg(F.min_by("city_market_id", "ident"))
-    )
     for end in _ENDS:
-        pairs = pairs.join(cities.toDF(end, f"{end}_city"), end, "left")
+        pairs = pairs.join(airport_cities(airports).toDF(end, f"{end}_city"), end, "left")
     return pairs
 
 

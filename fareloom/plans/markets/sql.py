@@ -55,7 +55,8 @@ FROM ({METRO_DELINEATION_SQL}) GROUP BY cbsa_code
 GREAT_CIRCLE_CHECK_SQL = f"""
 WITH places AS (SELECT DISTINCT ON (iata) * FROM ({AIRPORT_COORDINATES_SQL}) ORDER BY icao)
 SELECT origin, dest, count(*) AS n_rows, miles,
-       count(*) FILTER (abs(if(isnan(nonstop_miles), NULL, nonstop_miles) - miles) > miles / 100) AS n_off
+       count(*) FILTER (NOT isnan(nonstop_miles) AND abs(nonstop_miles - miles) > miles / 100)
+           AS n_off
 FROM (
     SELECT origin, dest, nonstop_miles, {MILES_APART} AS miles
     FROM survey_markets
@@ -84,7 +85,8 @@ FROM shares GROUP BY year, quarter, market_id
 """
 
 TOP_OVERLAP_MARKETS_SQL = f"""
-SELECT year, (rank() OVER (PARTITION BY year ORDER BY ua_pax + aa_pax DESC, market_id))::INT AS place,
+SELECT year,
+       (rank() OVER (PARTITION BY year ORDER BY ua_pax + aa_pax DESC, market_id))::INT AS place,
        * EXCLUDE (year)
 FROM (
     SELECT year, market_id, (sum(passengers) FILTER (is_ua = 1))::BIGINT AS ua_pax,

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.carriers import SCHEDULED_CLASSES
-from fareloom.operators.graph import connected_components, pagerank
+from fareloom.operators.graph import connected_components
+from fareloom.operators.pagerank import pagerank
 from fareloom.operators.proximity import nearness_links
 from fareloom.scratch import materialize
 from fareloom.sources.tables import read_table
@@ -20,7 +21,7 @@ def airport_centrality(segments: DataFrame) -> DataFrame:
         .groupBy("year", F.col("origin").alias("src"), F.col("dest").alias("dst"))
         .agg(F.sum("seats").alias("weight"))
     )
-    return pagerank(materialize(edges), ["year"]).withColumnRenamed("node", "airport")
+    return pagerank(edges, ["year"]).withColumnRenamed("node", "airport")
 
 
 def airport_catchments(

@@ -97,7 +97,8 @@ FROM paths
 AIRPORT_CATCHMENTS_SQL = f"""
 WITH RECURSIVE places AS (
     SELECT DISTINCT ON (iata_code) iata_code, city_market_id,
-           if(isnan(latitude_deg), NULL, latitude_deg) AS lat, if(isnan(longitude_deg), NULL, longitude_deg) AS lon
+           if(isnan(latitude_deg), NULL, latitude_deg) AS lat,
+           if(isnan(longitude_deg), NULL, longitude_deg) AS lon
     FROM airports WHERE iata_code IS NOT NULL ORDER BY ident
 ),
 links AS MATERIALIZED (
@@ -111,8 +112,8 @@ reach(iata_code, reached) AS (
 ),
 members AS (
     SELECT iata_code, min(reached) AS catchment, count(*) AS n_airports,
-           coalesce((SELECT sum(passengers) FROM survey_markets WHERE origin = iata_code), 0)::BIGINT
-               AS passengers
+           (SELECT coalesce(sum(passengers), 0)::BIGINT
+            FROM survey_markets WHERE origin = iata_code) AS passengers
     FROM reach GROUP BY iata_code
 )
 SELECT *, (sum(passengers) OVER (PARTITION BY catchment))::BIGINT AS catchment_passengers

@@ -75,13 +75,13 @@ def with_market_structure(products: DataFrame) -> DataFrame:
     ever = Window.partitionBy("market_id")
     same_quarter = Window.partitionBy("market_id", *QUARTER)
     first, second = (F.bool_or(F.col("op_carrier") == code).over(ever) for code in FOCUS_CARRIERS)
-    structured = products.withColumns(
-        {
-            "ua_aa_overlap": indicator(first & second),
-            "n_carriers": F.size(F.collect_set("op_carrier").over(same_quarter)).cast("bigint"),
-            "mkt_total_pax": F.sum("passengers").over(same_quarter),
-        }
-    ).withColumn("share_inside", F.try_divide("passengers", "mkt_total_pax"))
+    structured = (
+        products.withColumn("ua_aa_overlap", indicator(first & second))
+        .withColumn("carrier_no", F.dense_rank().over(same_quarter.orderBy("op_carrier")))
+        .withColumn("n_carriers", F.max("carrier_no").over(same_quarter).cast("bigint"))
+        .withColumn("mkt_total_pax", F.sum("passengers").over(same_quarter))
+        .withColumn("share_inside", F.try_divide("passengers", "mkt_total_pax"))
+    )
     leading = [name for name in products.columns if name not in _LOGARITHMS]
     return narrow_doubles(structured.select(*leading, *STRUCTURE_COLUMNS, *_LOGARITHMS))
 
@@ -126,7 +126,7 @@ def processed_folder(out_dir: str) -> str:
 
 def panel_table(spark: SparkSession, out_dir: str) -> StoredTable:
     """Where the analysis panel is kept."""
-    return StoredTable(spark, f"{out_dir}/final/analysis_panel", QUARTER)
+    return StoredTable(spark, f"{out_dir}/final/analysis_panel", ["year"])
 
 
 def store_analysis_panel(

@@ -24,7 +24,8 @@ from fareloom.plans.panel.fares import (
     summarize_fares,
 )
 from fareloom.plans.supporting.energy import fuel_quarterly
-from fareloom.scratch import materialize, output_folder, sized_for_join
+from fareloom.scratch import materialize, output_folder
+from fareloom.sizing import sized_for_join
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import read_table
 
@@ -57,11 +58,10 @@ def panel_changes(
     key = list(PRODUCT_KEY)
     touched = sized_for_join(rows.where(F.col("received_at") >= since).select(key).distinct())
     recomputed = summarize_fares(rows.join(touched, key, "left_semi"))
-    before = panel.join(touched.select("market_id"), "market_id", "left_semi").select(panel.columns)
+    described = materialize(describe_products(recomputed, capacity, fuel))
+    before = panel.join(touched.select("market_id"), "market_id", "left_semi")
     neighbours = before.join(touched, key, "left_anti").drop(*STRUCTURE_COLUMNS)
-    after = with_market_structure(
-        describe_products(recomputed, capacity, fuel).unionByName(neighbours)
-    )
+    after = with_market_structure(described.unionByName(neighbours))
     return (
         after.join(before.select(*key, F.struct(*_WATCHED).alias("old")), key, "left")
         .where(~F.struct(*_WATCHED).eqNullSafe(F.col("old")))
@@ -83,7 +83,7 @@ def refresh_panel(
 ) -> DataFrame:
     """Merge the records received from ``since`` on into the stored panel and list what changed.
 
-    Only quarters with a changed row are rewritten. Repeating a refresh finds nothing to change.
+    Only years with a changed row are rewritten. Repeating a refresh finds nothing to change.
     """
     panel = table.read()
     changes = materialize(panel_changes(panel, fare_rows(markets, rules), since, capacity, fuel))

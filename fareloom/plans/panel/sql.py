@@ -37,7 +37,8 @@ FROM (
            coalesce(sum(passengers), 0)::BIGINT AS passengers_t100,
            coalesce(sum(departures_performed), 0)::BIGINT AS dep_performed,
            coalesce(sum(departures_scheduled), 0)::BIGINT AS dep_scheduled,
-           avg(distance) FILTER (NOT isnan(distance)) AS distance_t100, avg(air_time) FILTER (NOT isnan(air_time)) AS air_time
+           avg(distance) FILTER (NOT isnan(distance)) AS distance_t100,
+           avg(air_time) FILTER (NOT isnan(air_time)) AS air_time
     FROM ({CAPACITY_ROWS_SQL}) GROUP BY ALL
 )
 """

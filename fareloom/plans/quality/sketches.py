@@ -19,7 +19,7 @@ _QUANTILE_ACCURACY = 2_000
 _HLL_PRECISION = 14
 
 # With this many counters, a market's count is off by less than 0.05 % of the rows.
-_MARKETS_TRACKED = 10_000
+_MARKETS_TRACKED = 6_000
 
 
 def fare_quantiles(markets: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ FUEL_PRICE_CHECK_SQL = """
 SELECT year, count(*) AS n_filings, count(price) AS n_priced, median(price) AS median_price,
        NOT coalesce(median_price > 0.5 AND median_price < 10, false) AS suspicious
 FROM (
-    SELECT year, tdomt_cost / nullif(tdomt_gallons, 0) AS ratio, if(isnan(ratio), NULL, ratio) AS price
+    SELECT year, tdomt_cost / nullif(tdomt_gallons, 0) AS ratio,
+           if(isnan(ratio), NULL, ratio) AS price
     FROM fuel_filings
 )
 GROUP BY year
@@ -63,8 +64,10 @@ SELECT itin_id, problem, n::BIGINT AS n
 FROM (
     SELECT DISTINCT itin_id, 'no_ticket' AS problem, 1 AS n
     FROM copies ANTI JOIN tickets USING (itin_id)
-    UNION ALL SELECT itin_id, 'no_market', count(*) FROM (FROM trips EXCEPT FROM markets) GROUP BY 1
-    UNION ALL SELECT itin_id, 'no_coupons', count(*) FROM (FROM markets EXCEPT FROM trips) GROUP BY 1
+    UNION ALL SELECT itin_id, 'no_market', count(*)
+              FROM (FROM trips EXCEPT FROM markets) GROUP BY 1
+    UNION ALL SELECT itin_id, 'no_coupons', count(*)
+              FROM (FROM markets EXCEPT FROM trips) GROUP BY 1
     UNION ALL SELECT itin_id, 'coupon_count', coupons - (
         SELECT count(DISTINCT seq_num) FROM survey_coupons AS c WHERE c.itin_id = tickets.itin_id
     ) FROM tickets

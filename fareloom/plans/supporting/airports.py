@@ -1,4 +1,4 @@
-"""Positions of the airports that carry scheduled traffic."""
+"""What the airport list says about the airports that carry scheduled traffic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,25 @@ AIRPORT_TYPES = ("large_airport", "medium_airport")
 
 def airport_coordinates(airports: DataFrame) -> DataFrame:
     """Large and medium US airports that have an IATA code and a position; codes may repeat."""
-    kept = airports.where(F.col("airport_type").isin(*AIRPORT_TYPES) & (F.col("iso_country") == "US"))
-    return kept.select(
+    is_kept = F.col("airport_type").isin(*AIRPORT_TYPES) & (F.col("iso_country") == "US")
+    listed = airports.where(is_kept).select(
         F.col("ident").alias("icao"),
         "airport_name",
         F.col("latitude_deg").alias("lat"),
         F.col("longitude_deg").alias("lon"),
         F.col("municipality").alias("city"),
         F.col("iata_code").alias("iata"),
-    ).dropna(subset=["iata", "lat", "lon"])
+    )
+    return listed.dropna(subset=["iata", "lat", "lon"])
+
+
+def airport_cities(airports: DataFrame) -> DataFrame:
+    """The city of each airport code. If a code is listed with several, the first ident counts."""
+    return (
+        airports.dropna(subset=["iata_code", "city_market_id"])
+        .groupBy("iata_code")
+        .agg(F.min_by("city_market_id", "ident").alias("city_market_id"))
+    )
 
 
 def run_airport_coordinates(

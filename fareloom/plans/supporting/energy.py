@@ -71,7 +71,9 @@ def store_energy_prices(files: DataFrame, out_dir: str, years: YearSpan, force:
     return table.ensure(lambda: energy_prices(files, years), repr(years), force)
 
 
-def store_jet_fuel_prices(files: DataFrame, out_dir: str, years: YearSpan, force: bool) -> DataFrame:
+def store_jet_fuel_prices(
+    files: DataFrame, out_dir: str, years: YearSpan, force: bool
+) -> DataFrame:
     """Keep the table of jet fuel prices."""
     table = StoredTable(files.sparkSession, f"{out_dir}/jet_fuel_prices")
     return table.ensure(lambda: jet_fuel_prices(files, years), repr(years), force)

@@ -79,6 +79,7 @@ def run_supporting_data(
     options: SupportingOptions = SupportingOptions(),
 ) -> DataFrame:
     """Store the supporting tables and report the rows of each."""
-    reports = build_supporting_tables(spark, data_dir, output_folder(spark, out_dir), options, force)
+    out_dir = output_folder(spark, out_dir)
+    reports = build_supporting_tables(spark, data_dir, out_dir, options, force)
     schema = "output_name string, dataset string, n_rows bigint, ok boolean"
     return literal_table(spark, reports, schema)

@@ -27,12 +27,9 @@ def lookup(files: DataFrame, dataset: str) -> DataFrame:
 
 def code_descriptions(table: DataFrame) -> DataFrame:
     """The ``code`` and ``description`` of a lookup; null where it lacks such a column."""
-    return table.select(
-        [
-            (F.col(name) if name in table.columns else F.lit(None)).cast("string").alias(name.lower())
-            for name in ("CODE", "DESCRIPTION")
-        ]
-    )
+    absent = F.lit(None).cast("string")
+    wanted = [name if name in table.columns else absent for name in ("CODE", "DESCRIPTION")]
+    return table.select(wanted).toDF("code", "description")
 
 
 def aircraft_types(files: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def flat_file_observations(lines: DataFrame) -> DataFrame:
     line is split.
     """
     wanted = rf"\A\s*({'|'.join(FLAT_FILE_SERIES)})[ \t]+\+?\d+[ \t]+M\d+[ \t]"
-    kept = lines.where((F.col("line_no") != 1) & F.col("line_text").rlike(wanted))
+    kept = lines.where(~F.col("line_no").eqNullSafe(1) & F.col("line_text").rlike(wanted))
     fields = split_fields(F.col("line_text"))
     observations = kept.select(
         F.get(fields, 0),

@@ -7,9 +7,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Most rows of a narrow key table that are sent to every executor (about 100 MB when hashed).
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -24,8 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/fareloom/{label}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/fareloom-{application}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -56,13 +54,3 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them during the same pass."""
     stored, measured = materialize_measured(rows, n_rows=F.count(F.lit(1)))
     return stored, measured["n_rows"]
-
-
-def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table of known size for broadcast; a larger one is left to a shuffle join."""
-    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_ROWS else keys
-
-
-def sized_for_join(keys: DataFrame) -> DataFrame:
-    """Measure a derived key table first, so the large side is not shuffled without need."""
-    return broadcast_if_small(*materialize_counted(keys))

@@ -1,6 +1,6 @@
 """Fetched zip archives as a source of records.
 
-Reading takes two passes so that archive bytes stay where they were read. The first pass turns
+Reading takes two passes so that no choice needs a shuffle of archive bytes. The first pass turns
 each fetch into a small row of findings, the *catalog*. Choices such as "the newest usable fetch
 of each url" are made on the catalog, and the second pass unpacks only the chosen fetches.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from fareloom.functions import content
 from fareloom.operators.latest import latest_per_key
-from fareloom.scratch import broadcast_if_small
+from fareloom.sizing import MEBIBYTE, broadcast_if_small, spread_over_cores
 from fareloom.sources import unzip
 from fareloom.sources.store import StoredTable
 
@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(unzip)
 ANY_CSV_MEMBER = r"(?i)\.csv\Z"
 
 # A member with more text than this is parsed by many tasks, not by the one that inflates it.
-LARGE_CSV_BYTES = 64 * 1024 * 1024
+LARGE_CSV_BYTES = 32 * MEBIBYTE
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -51,7 +51,7 @@ def inspect_archives(
     ``problem`` is ``not_zip``, ``corrupt``, ``no_csv`` or null. Usable fetches also have their
     ``member_name``, ``csv_bytes``, raw ``header`` and, if asked for, ``n_records``.
     """
-    measured = archives.withColumns(
+    measured = spread_over_cores(archives, "fetch_id").withColumns(
         {
             "size_bytes": content.size_bytes(),
             "sha256": content.sha256(),
@@ -148,7 +148,9 @@ def _unpack(
         ids = broadcast_if_small(chosen.where(condition).select("fetch_id"), n_chosen)
         return in_range.join(ids, "fetch_id", "left_semi").select(archives.columns)
 
-    records = fetches(~is_large).mapInArrow(lambda batches: parse(inflate(batches)), record_schema)
+    carried = [name for name in archives.columns if name not in ("fetch_id", "content")]
+    ordinary = spread_over_cores(fetches(~is_large), *carried, "fetch_id")
+    records = ordinary.mapInArrow(lambda batches: parse(inflate(batches)), record_schema)
     if any_large:
         # A deflate stream cannot be split, but the text that comes out of it can.
         block_schema = _in_place_of_content(archives, "block_no bigint, block binary")

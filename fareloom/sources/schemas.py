@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Nothing is ever inferred from the data."""
 
+from pyspark.sql.types import StructType
+
 TABLE_SCHEMAS = {
     "survey_tickets": """
         itin_id bigint, coupons tinyint, year smallint, quarter tinyint, origin string,
@@ -68,3 +70,8 @@ TABLE_SCHEMAS = {
         file_name string, dataset string, vintage smallint, source_rank tinyint, content binary
     """,
 }
+
+
+def column_types(schema: str) -> dict[str, str]:
+    """The SQL type of each column of a schema, in order."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}

@@ -87,7 +87,7 @@ def as_columns(
     header: list[str], columns: list[pa.Array], names: Sequence[str], trim_headers: bool
 ) -> dict[str, pa.Array]:
     """One column per lower-case name. It is null, not empty, only if the file lacks it."""
-    places = _first_places(name.strip().lower() if trim_headers else name.lower() for name in header)
+    places = _first_places((name.strip() if trim_headers else name).lower() for name in header)
     absent = pa.nulls(len(columns[0]), pa.string())
     return {name: columns[places[name]] if name in places else absent for name in names}
 
@@ -100,7 +100,8 @@ def as_map(header: list[str], columns: list[pa.Array]) -> dict[str, pa.Array]:
     by_record = np.arange(n_rows * width).reshape(width, n_rows).T.ravel()
     keys = pa.array(list(places), pa.string()).take(by_record // n_rows)
     offsets = pa.array(np.arange(n_rows + 1) * width, pa.int32())
-    return {"cells": pa.MapArray.from_arrays(offsets, keys, stacked.combine_chunks().take(by_record))}
+    cells = stacked.combine_chunks().take(by_record)
+    return {"cells": pa.MapArray.from_arrays(offsets, keys, cells)}
 
 
 def _findings(content: pa.Scalar, member_pattern: str, count_records: bool) -> dict:

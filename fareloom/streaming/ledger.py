@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.scratch import broadcast_if_small, materialize_counted, materialize_measured
+from fareloom.scratch import materialize_counted, materialize_measured
+from fareloom.sizing import broadcast_if_small
 from fareloom.sources.store import StoredTable, in_periods
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.periods import QUARTER
 from fareloom.operators.upsert import upsert
-from fareloom.scratch import materialize, output_folder, sized_for_join
+from fareloom.scratch import materialize, output_folder
+from fareloom.sizing import sized_for_join
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import stream_table
 from fareloom.streaming.runner import catch_up

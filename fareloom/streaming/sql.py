@@ -39,8 +39,10 @@ HAVING ua_first_at IS NOT NULL AND aa_first_at IS NOT NULL
 """
 
 TICKET_PAIRS_SQL = """
-SELECT m.mkt_id, m.itin_id, m.year, m.quarter, if(isnan(m.market_fare), NULL, m.market_fare) AS market_fare,
-       t.itin_id IS NOT NULL AS is_paired, if(isnan(t.itin_fare), NULL, t.itin_fare) AS itin_fare, t.dollar_cred,
+SELECT m.mkt_id, m.itin_id, m.year, m.quarter,
+       if(isnan(m.market_fare), NULL, m.market_fare) AS market_fare,
+       t.itin_id IS NOT NULL AS is_paired,
+       if(isnan(t.itin_fare), NULL, t.itin_fare) AS itin_fare, t.dollar_cred,
        trunc((epoch_us(t.received_at) - epoch_us(m.received_at)) / 1e6)::BIGINT AS lag_seconds
 FROM (SELECT DISTINCT * FROM survey_markets) AS m
 LEFT JOIN (SELECT DISTINCT * FROM survey_tickets) AS t

@@ -50,7 +50,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 
 def _order(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in map(_unless_float, row)]
-    return exact, [float(f"{value:.5g}") if isinstance(value, float) else -math.inf for value in row]
+    rough = [float(f"{value:.5g}") if isinstance(value, float) else -math.inf for value in row]
+    return exact, rough
 
 
 def _unless_float(value):

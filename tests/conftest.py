@@ -10,9 +10,13 @@ from fareloom.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    # Tests run many short jobs, which are over before the optimizing compiler would pay off.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_START_JVM)
     session = build_session(
         {
             "spark.master": "local[*]",

@@ -12,15 +12,14 @@ from decimal import Decimal, InvalidOperation
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import StructType
 
 from fareloom.functions.cells import INTEGER_BITS
 from fareloom.plans.loads import finance, full_run, tickets, traffic, unify
 from fareloom.plans.manifest import reload
-from fareloom.plans.panel.from_archives import run_fare_panel_from_archives
-from fareloom.plans.panel.sql import FARE_PANEL_SQL
+from fareloom.plans.panel import from_archives
+from fareloom.plans.panel.sql import CAPACITY_PANEL_SQL, FARE_PANEL_SQL
 from fareloom.plans.quality import archives as checks
-from fareloom.sources.schemas import TABLE_SCHEMAS
+from fareloom.sources.schemas import TABLE_SCHEMAS, column_types
 from fareloom.streaming.archives import run_archive_ingest
 from tests.building import deliver
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
@@ -104,10 +103,11 @@ def typed(cell, sql_type):
 def column_value(record, name, types):
     if name not in RATIOS:
         return typed(record.get(name.upper()), types[name])
-    *parts, decimals = RATIOS[name]
-    top, bottom = (
-        column_value(record, part.lower(), types) if isinstance(part, str) else part for part in parts
-    )
+    numerator, denominator, decimals = RATIOS[name]
+    top = typed(record.get(numerator), types[numerator.lower()])
+    bottom = denominator
+    if isinstance(denominator, str):
+        bottom = typed(record.get(denominator), types[denominator.lower()])
     if top is None or not bottom:
         return None
     return top / bottom if decimals is None else float(np.round(top / bottom, decimals))
@@ -144,15 +144,33 @@ def test_full_load_report(spark, data_dir, fetches):
 
 
 def test_fare_panel_from_archives(spark, data_dir, fetches, tmp_path):
-    fields = StructType.fromDDL(TABLE_SCHEMAS["survey_markets"])
+    types = column_types(TABLE_SCHEMAS["survey_markets"])
     rows = []
     for record in kept_records(fetches, "fare"):
         cells = {"ROUNDTRIP": "1", "BULK_FARE": record.get("BULKFARES", "0"), **record}
         if "ORIGIN_COUNTRY" not in record:
             cells |= {"ORIGIN_COUNTRY": "US", "DEST_COUNTRY": "US"}
-        rows.append({f.name: typed(cells.get(f.name.upper()), f.dataType.simpleString()) for f in fields})
+        rows.append({name: typed(cells.get(name.upper()), kind) for name, kind in types.items()})
     deliver(tmp_path, "survey_markets", [r for r in rows if None not in (r["year"], r["quarter"])])
-    assert_matches_sql(run_fare_panel_from_archives(spark, data_dir), str(tmp_path), FARE_PANEL_SQL)
+    panel = from_archives.run_fare_panel_from_archives(spark, data_dir)
+    assert_matches_sql(panel, str(tmp_path), FARE_PANEL_SQL)
+
+
+def test_capacity_panel_from_archives(spark, data_dir, fetches, tmp_path):
+    airports = pq.read_table(f"{data_dir}/airports.parquet").sort_by([("ident", "descending")])
+    listed = airports.select(["iata_code", "city_market_id"]).drop_null().to_pydict()
+    cities = dict(zip(*listed.values(), strict=True))
+    types = column_types(TABLE_SCHEMAS["traffic_segments"])
+    rows = []
+    for record in kept_records(fetches, "segment"):
+        row = {name: typed(record.get(name.upper()), kind) for name, kind in types.items()}
+        row["service_class"] = record.get("CLASS", "F")
+        row |= {f"{end}_city_market_id": cities.get(row[end]) for end in ("origin", "dest")}
+        rows.append(row)
+    dated = [row for row in rows if None not in (row["year"], row["quarter"])]
+    deliver(tmp_path, "traffic_segments", dated)
+    panel = from_archives.run_capacity_panel_from_archives(spark, data_dir)
+    assert_matches_sql(panel, str(tmp_path), CAPACITY_PANEL_SQL)
 
 
 def test_both_header_schemes_in_one_table(spark, data_dir, fetches):

@@ -50,7 +50,7 @@ def test_a_rerun_loads_only_periods_whose_content_changed(spark, out_dir, caplog
 
 def test_a_large_member_is_parsed_in_blocks_by_several_tasks(spark):
     text = "n,note\n" + "".join(f'{n},"line\nbreak"\n' for n in range(500))
-    archives = table(spark, "source_archives", fetch("x", "big", text), fetch("x", "small", "N\n-1"))
+    archives = table(spark, "source_archives", fetch("x", "big", text), fetch("x", "one", "N\n-1"))
     files = archives.select("fetch_id", "content")
     records = read_columns(files, inspect_archives(archives), ["n", "note"], large_csv_bytes=100)
     expected = [(str(n), "line\nbreak") for n in range(500)] + [("-1", None)]
@@ -77,7 +77,8 @@ def test_the_country_filter_is_optional_and_reloads_what_was_stored_without_it(s
 
 
 def test_fuel_filed_in_thousands_is_kept_but_reported(spark, out_dir, caplog):
-    archives = table(spark, "source_archives", fetch("p12", "a", "TDOMT_COST,TDOMT_GALLONS\n2,1000"))
+    text = "TDOMT_COST,TDOMT_GALLONS\n2,1000"
+    archives = table(spark, "source_archives", fetch("p12", "a", text))
     prices = load_dataset(archives, finance.FUEL, out_dir).records.select("fuel_cost_per_gal_dom")
     assert_same_rows(prices, [(0.002,)])
     assert "median fuel price of 2020" in caplog.text
@@ -92,7 +93,8 @@ def test_a_failed_step_stops_the_run_unless_told_to_keep_going(spark, tmp_path,
     ]
     deliver(tmp_path, "source_archives", fetches)
     options = LoadOptions(quarters=[1], datasets=["ticket", "p1"], keep_going=False)
-    assert tuples(planned_tasks(spark, str(tmp_path), options)) == [("survey", "ticket", "2020_Q1", 2)]
+    tasks = planned_tasks(spark, str(tmp_path), options)
+    assert tuples(tasks) == [("survey", "ticket", "2020_Q1", 2)]
 
     failed = ("ticket", "survey", 2, 1, 1, 2, False)
     assert tuples(run_full_load(spark, str(tmp_path), out_dir, options)) == [failed]
@@ -135,7 +137,9 @@ def test_yearly_files_of_any_width_read_as_one_table(spark, tmp_path):
     with pytest.raises(MissingDataError):
         segment_file_totals(spark, str(tmp_path))
     narrow = {"quarter": pa.array([1], pa.int8()), "distance": pa.array([1.5], pa.float32())}
-    wide = pa.table({"quarter": [2], "seats": [2**40], "departures_performed": [3], "distance": [0.1]})
+    wide = pa.table(
+        {"quarter": [2], "seats": [2**40], "departures_performed": [3], "distance": [0.1]}
+    )
     pq.write_table(pa.table(narrow), tmp_path / "segment_2019.parquet")
     pq.write_to_dataset(wide, tmp_path / "segment_2020")
     pq.write_table(wide, tmp_path / "segment_2020_old.parquet")

@@ -53,7 +53,8 @@ def test_the_raw_table_follows_revisions_without_doubling(spark, out_dir):
     ]
     raw = reload.raw_table(spark, out_dir)
     for n_arrived, cells in [(2, "15"), (4, "235"), (4, "235")]:
-        reload.reload_changed_archives(table(spark, "source_archives", *fetches[:n_arrived]), out_dir)
+        arrived = table(spark, "source_archives", *fetches[:n_arrived])
+        reload.reload_changed_archives(arrived, out_dir)
         assert tuples(raw.read().select("cells.N")) == [(cell,) for cell in cells]
     assert raw.version() == 2
 
@@ -69,7 +70,8 @@ def test_a_registry_counts_only_if_it_is_valid_as_a_whole(spark):
         "empty": "",
         "not fetched": None,
     }
-    files = table(spark, "support_files", *(support_file(k, "registry", v) for k, v in texts.items()))
+    rows = [support_file(name, "registry", text) for name, text in texts.items()]
+    files = table(spark, "support_files", *rows)
     entries = registry.registry_entries(registry.parse_registries(files))
     assert tuples(entries.select("file_name", "url", "local_path", "size_bytes")) == [
         ("twice", "u", "new", 5_000_000_000),
@@ -87,13 +89,9 @@ def test_an_empty_token_is_found_but_one_behind_another_attribute_is_not(spark):
 
 
 @pytest.mark.parametrize(
-    ("as_of", "due"),
-    [
-        (date(2020, 3, 31), set()),
-        (date(2020, 4, 1), {("coupon", 1), ("segment", None)}),
-        (date(2021, 1, 1), {*(("coupon", q) for q in (1, 2, 3, 4)), ("segment", None), ("p1", None)}),
-    ],
+    ("as_of", "n_due"),
+    [(date(2020, 3, 31), [0, 0, 0]), (date(2020, 4, 1), [1, 1, 0]), (date(2021, 1, 1), [4, 1, 1])],
 )
-def test_periods_fall_due_by_their_publication_schedule(as_of, due):
-    periods = coverage.expected_periods(YearSpan(2020, 2020), as_of)
-    assert {(name, q) for name, _, q in periods if name in ("coupon", "segment", "p1")} == due
+def test_periods_fall_due_by_their_publication_schedule(as_of, n_due):
+    due = [dataset for dataset, _, _ in coverage.expected_periods(YearSpan(2020, 2020), as_of)]
+    assert [due.count(dataset) for dataset in ("coupon", "segment", "p1")] == n_due

@@ -14,7 +14,7 @@ from fareloom.operators.order_statistics import (
     group_statistics,
 )
 from fareloom.sources.tables import literal_table
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows
 
 SCHEMA = "key int, fare double, miles double, weight int"
 
@@ -58,9 +58,8 @@ def by_definition(rows):
 @pytest.mark.parametrize("max_group_rows", [ordered.MAX_GROUP_ROWS, 20])
 def test_statistics_match_their_definitions(spark, max_group_rows):
     rows = random_rows()
-    result = group_statistics(
-        literal_table(spark, rows, SCHEMA), ["key"], STATISTICS, {"n": F.col("weight")}, max_group_rows
-    )
+    source, sums = literal_table(spark, rows, SCHEMA), {"n": F.col("weight")}
+    result = group_statistics(source, ["key"], STATISTICS, sums, max_group_rows)
     assert_same_rows(result, by_definition(rows))
 
 
@@ -82,4 +81,4 @@ def test_previous_rows_are_found_across_slices(spark):
         (key, at, max((other for same, other in rows if same == key and other < at), default=None))
         for key, at in rows
     ]
-    assert tuples(chained.select("key", "at", F.col("previous.at").alias("was"))) == tuples(expected)
+    assert_same_rows(chained.select("key", "at", F.col("previous.at").alias("was")), expected)

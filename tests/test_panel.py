@@ -28,8 +28,8 @@ def test_only_ordinary_paid_trips_count(spark):
     ]
     kept = [{"market_fare": 20.0, "nonstop_miles": NAN}, {"market_fare": 5000.0}]
     panel = fares.fare_panel(table(spark, "survey_markets", *dropped, *kept))
-    measures = panel.select("n_itineraries", "wtd_median_fare", "avg_fare", "p10_fare", "nonstop_miles")
-    assert_same_rows(measures, [(2, 20.0, 2510.0, 518.0, None)])
+    measures = ["n_itineraries", "wtd_median_fare", "avg_fare", "p10_fare", "nonstop_miles"]
+    assert_same_rows(panel.select(measures), [(2, 20.0, 2510.0, 518.0, None)])
 
 
 def test_stored_quarters_are_kept_unless_the_rules_differ(spark, out_dir):
@@ -59,8 +59,9 @@ def test_capacity_sums_are_zero_and_ratios_null_without_values(spark):
 
 def test_unit_costs_need_seat_miles(spark):
     rows = [{"asm": 0.0, "total_cost": 5.0}, {"asm": 4.0, "total_cost": -2.0, "fuel_cost": NAN}]
-    ratios = costs.unit_costs(table(spark, "carrier_costs", *rows))
-    assert tuples(ratios.select("cost_per_asm", "fuel_cost_per_asm")) == [(None, None), (-0.5, None)]
+    filings = table(spark, "carrier_costs", *rows)
+    ratios = costs.unit_costs(filings).select("cost_per_asm", "fuel_cost_per_asm")
+    assert tuples(ratios) == [(None, None), (-0.5, None)]
 
 
 def test_overlap_spans_periods_while_shares_do_not(spark):
@@ -154,7 +155,7 @@ def test_a_fare_file_is_tested_only_on_the_columns_that_it_has(spark, out_dir):
     header = "YEAR,QUARTER,ORIGIN_CITY_MARKET_ID,DEST_CITY_MARKET_ID,NUM_CHANGES,MARKET_FARE"
     header += ",OPERATING_CARRIER,PASSENGERS"
     fetches = [
-        fetch("fare", "a", f"{header},DEST_COUNTRY\n2020,1,1,2,0,99,NA,1.00,MX\n,1,1,2,0,99,NA,9,US"),
+        fetch("fare", "a", f"{header},DEST_COUNTRY\n2020,1,1,2,0,99,NA,1,MX\n,1,1,2,0,99,NA,9,US"),
         fetch("fare", "b", f"{header},ROUNDTRIP\n2020,1,1,2,0,99,NA,2,1\n2020,1,1,2,0,99,NA,40,"),
         fetch("fare", "c", zipped({"Coupon.csv": f"{header}\n2020,1,1,2,0,99,NA,500"})),
     ]
@@ -162,7 +163,7 @@ def test_a_fare_file_is_tested_only_on_the_columns_that_it_has(spark, out_dir):
 
     def store(*rows):
         archives = table(spark, "source_archives", *rows)
-        panel = from_archives.store_fare_panel_from_archives(archives, out_dir)
+        panel = from_archives.store_fares_from_archives(archives, out_dir)
         return tuples(panel.select("quarter", "op_carrier", "passengers"))
 
     assert store(*fetches) == [(1, "NA", 3)]

@@ -52,7 +52,7 @@ def test_population_editions_meet_at_the_census(files):
         return support_file(f"{vintage}.csv", "population", text, vintage=vintage)
 
     editions = files(
-        edition(2019, f"CBSA,NAME,LSAD,POPESTIMATE2019,POPESTIMATE2020\n01,A,{METRO},5,6\n1,B,x,1,1"),
+        edition(2019, f"CBSA,NAME,LSAD,POPESTIMATE2019,POPESTIMATE2020\n01,A,{METRO},5,6\n1,B"),
         edition(2021, f"cbsa,name,lsad,popestimate2020,popestimate2021\n01,A,{METRO},7,(X)\n"),
         edition(2022, None),
         edition(2023, f"CBSA,NAME,LSAD,POPESTIMATE2020\n01,A,{METRO},9\n"),
@@ -64,9 +64,10 @@ def test_population_editions_meet_at_the_census(files):
 
 
 def test_an_error_page_is_passed_over_for_an_older_edition(files, caplog):
+    header = "CBSA Code,In/Out-County "
     rows = "010,Central\n" * 900 + ",x\nNotes: y,\nSource: z,\nsource,\n"
     editions = files(
-        support_file("old.csv", "delineation", f"t\nt\nCBSA Code,In/Out-County \n{rows}", vintage=1),
+        support_file("old.csv", "delineation", f"title\ntitle\n{header}\n{rows}", vintage=1),
         support_file("new.csv", "delineation", "<html>moved</html>", vintage=2),
     )
     counties = delineation.metro_delineation(editions)

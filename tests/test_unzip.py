@@ -60,7 +60,8 @@ def test_bytes_that_are_not_utf8_are_replaced():
 
 def test_the_first_csv_member_is_read():
     found = findings(zipped({"readme.html": "x", "DATA.CSV": "a,b\n1,2\n\n1,2\n", "z.csv": "q\n"}))
-    assert (found["member_name"], found["header"], found["n_records"]) == ("DATA.CSV", ["a", "b"], 2)
+    assert found["member_name"] == "DATA.CSV"
+    assert (found["header"], found["n_records"]) == (["a", "b"], 2)
 
 
 @pytest.mark.parametrize(("text", "header"), [("", []), ("a,b", ["a", "b"]), ("a\r\n\r\n", ["a"])])
