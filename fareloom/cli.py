@@ -1,12 +1,16 @@
 """The command line: ``python -m fareloom <command>``. A failed run exits with status 1."""
 
 import argparse
+import importlib
+import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom import plans, streaming
 from fareloom.errors import MissingDataError
 from fareloom.functions.periods import ALL_QUARTERS, SERIES_YEARS, YearSpan
 from fareloom.plans.loads import full_run as loads
@@ -16,6 +20,7 @@ from fareloom.plans.panel.build import PanelOptions, run_panel_build
 from fareloom.plans.panel.fares import FareRules
 from fareloom.plans.supporting import full_run as supporting
 from fareloom.session import build_session
+from fareloom.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +46,17 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The ``run_`` function of every batch and streaming job, by the rest of its name."""
+    jobs = {}
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(found.name)).items():
+                if name.startswith("run_") and member.__module__ == found.name:
+                    jobs[name.removeprefix("run_")] = member
+    return dict(sorted(jobs.items()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fareloom", description="Build airline market panels.")
     parser.set_defaults(read_options=lambda _: None, settings={})
@@ -78,7 +94,13 @@ def _parser() -> argparse.ArgumentParser:
     _add_choices(tables, "--datasets", supporting.SUPPORTING_DATASETS)
     tables.add_argument("--start-year", type=int, default=SERIES_YEARS.start)
 
-    for command in (panel, load, tables):
+    jobs = find_jobs()
+    job = add("job", "Run one job and store its result in <out-dir>/results.", run=_job)
+    job.add_argument("name", choices=jobs, metavar="NAME", help="one of the jobs below")
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in jobs.items())
+
+    for command in (panel, load, tables, job):
         command.add_argument("--out-dir", required=True, help="folder for the stored tables")
     for command in (panel, load):
         _add_choices(command, "--quarters", ALL_QUARTERS)
@@ -135,6 +157,15 @@ def _supporting(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _show(run(spark, args.data_dir, args.out_dir, args.force, args.options), "ok")
 
 
+def _job(spark: SparkSession, args: argparse.Namespace) -> bool:
+    run = find_jobs()[args.name]
+    folders = {"out_dir": args.out_dir} if "out_dir" in inspect.signature(run).parameters else {}
+    table = StoredTable(spark, f"{args.out_dir}/results/{args.name}")
+    result = table.write(run(spark, args.data_dir, **folders))
+    log.info("%d rows are stored at %s", result.count(), table.path)
+    return True
+
+
 def _show(report: DataFrame, success: str | None = None) -> bool:
     """Print a report of one row per table or period; tell whether ``success`` holds in all."""
     rows = report.collect()

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from fareloom.operators import ordered
 from fareloom.scratch import materialize
-from fareloom.sizing import fits_one_task
+from fareloom.sizing import MEBIBYTE, SMALLEST_SPLIT, source_bytes
+
+# From this size on, a pass to count the groups costs more than treating them all as large.
+_TOO_LARGE_TO_COUNT = 64 * 1024 * MEBIBYTE
 
 
 class _Cell(NamedTuple):
@@ -86,9 +89,9 @@ def group_statistics(
     Keys must not be null and weights must be positive integers. Null values are skipped, and a
     statistic without any value is null.
 
-    If no group has over ``max_group_rows``, one shuffle by key serves every step. Otherwise equal
-    values are merged before any shuffle and groups that are still oversized are sliced. By
-    default, the groups of a table that fits one task as a whole are not counted.
+    If all groups are small, one shuffle by key serves every step. Otherwise equal values are merged
+    before any shuffle, and groups that are still oversized are sliced. Passing ``max_group_rows``
+    takes the second way, with that limit.
     """
     sums = dict(sums or {})
     if not statistics:
@@ -105,8 +108,8 @@ def group_statistics(
     )
 
     table_keys, weight_names = [*keys, "_measure"], list(weights.values())
-    limit = max_group_rows or (None if fits_one_task(rows) else ordered.MAX_GROUP_ROWS)
-    if limit and ordered.has_oversized_group(rows, keys, limit):
+    limit = max_group_rows or ordered.MAX_GROUP_ROWS
+    if max_group_rows or _may_have_large_groups(rows, keys):
         cells = materialize(_frequency_tables(narrow, keys, weight_names, list(terms)))
         cells = ordered.running_totals(cells, table_keys, "_value", weight_names, limit)
     else:
@@ -125,6 +128,14 @@ def group_statistics(
     )
 
 
+def _may_have_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Count the groups, unless the size of the table already tells."""
+    size = source_bytes(rows)
+    if not SMALLEST_SPLIT < size < _TOO_LARGE_TO_COUNT:
+        return size > SMALLEST_SPLIT
+    return not rows.groupBy(*keys).count().where(F.col("count") > ordered.MAX_GROUP_ROWS).isEmpty()
+
+
 def _frequency_tables(
     rows: DataFrame, keys: Sequence[str], weights: Sequence[str], terms: Sequence[str]
 ) -> DataFrame:

@@ -24,11 +24,6 @@ _OVERSLICING = 32
 SLICE = "_slice"
 
 
-def has_oversized_group(rows: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
-    """Whether any group has more than ``max_rows`` rows; reads only the key columns."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
-
-
 def slice_groups(
     rows: DataFrame, keys: Sequence[str], order: str, max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:

@@ -89,7 +89,7 @@ def _read_shares(spark: SparkSession, data_dir: str, *statistics: str) -> DataFr
     return with_shares(with_fuel_cost(products, fuel), read_city_population(spark, data_dir))
 
 
-def run_logit_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_logit_demand_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate logit demand on the panel."""
     return logit_demand(_read_shares(spark, data_dir))
 

@@ -135,7 +135,7 @@ def load_dataset(archives: DataFrame, layout: Layout, out_dir: str, force: bool
     return Load(catalog, stored, wanted)
 
 
-def run_load(
+def load_records(
     spark: SparkSession, data_dir: str, layout: Layout, out_dir: str | None, force: bool
 ) -> DataFrame:
     """Load one dataset from the archives of a data folder and return its stored records."""

@@ -115,7 +115,7 @@ SELECT * EXCLUDE (filed_at) RENAME (
        ),
        fuel_cost / nullif(asm, 0) AS fuel_cost_per_asm, total_cost / nullif(asm, 0) AS cost_per_asm,
        fuel_qty / nullif(asm, 0) AS fuel_gal_per_asm
-FROM carrier_costs
+FROM (SELECT if(COLUMNS(*)::VARCHAR = 'nan', NULL, COLUMNS(*)) FROM carrier_costs)
 """
 
 _HUBS = [f"{carrier}:{hub}" for carrier, hubs in CARRIER_HUBS.items() for hub in hubs]

@@ -37,7 +37,7 @@ def link_problems(tickets: DataFrame, markets: DataFrame, coupons: DataFrame) ->
     return itineraries.unpivot("itin_id", list(problems), "problem", "n").where(F.col("n") != 0)
 
 
-def run_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_survey_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the itineraries whose records in the three ticket tables do not fit together."""
     names = ("survey_tickets", "survey_markets", "survey_coupons")
     return link_problems(*(read_table(spark, data_dir, name) for name in names))

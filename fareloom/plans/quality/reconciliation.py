@@ -35,7 +35,7 @@ def reconcile_traffic(coupons: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def run_traffic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_survey_traffic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the expanded ticket sample with reported traffic on every flight leg."""
     return reconcile_traffic(
         read_table(spark, data_dir, "survey_coupons"),

@@ -77,7 +77,9 @@ def run_approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_quantiles(read_table(spark, data_dir, "survey_markets"))
 
 
-def run_approx_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_approx_survey_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a sketch per quarter and estimate distinct itineraries and airport pairs from them."""
     table = StoredTable(spark, f"{output_folder(spark, out_dir)}/quarter_sketches")
     sketches = quarter_sketches(read_table(spark, data_dir, "survey_markets"))

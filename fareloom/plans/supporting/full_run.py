@@ -49,20 +49,24 @@ def build_supporting_tables(
     spark: SparkSession, data_dir: str, out_dir: str, options: SupportingOptions, force: bool
 ) -> list[TableReport]:
     """Build the tables that are not stored yet. One that fails does not stop the others."""
-    files, years = read_table(spark, data_dir, "support_files"), options.years
+    years = options.years
+
+    def from_files(store: Callable[..., DataFrame], *args: object) -> Callable[[], DataFrame]:
+        return lambda: store(read_table(spark, data_dir, "support_files"), out_dir, *args, force)
+
     tables = [
-        ("msa", "msa_population", partial(store_population_vintages, files, out_dir, years)),
-        ("fuel", "energy_prices_full", partial(store_energy_prices, files, out_dir, years)),
-        ("fuel", "jet_fuel_prices", partial(store_jet_fuel_prices, files, out_dir, years)),
-        *(("airport", name, partial(store_lookup, files, out_dir, name)) for name in CODE_LOOKUPS),
-        ("aircraft", "aircraft_type_lookup", partial(store_aircraft_types, files, out_dir)),
-        ("cpi", "cpi", partial(run_cpi_monthly, spark, data_dir, out_dir, years=years)),
-        ("cbsa", "cbsa_delineation", partial(store_delineation, files, out_dir)),
+        ("msa", "msa_population", from_files(store_population_vintages, years)),
+        ("fuel", "energy_prices_full", from_files(store_energy_prices, years)),
+        ("fuel", "jet_fuel_prices", from_files(store_jet_fuel_prices, years)),
+        *(("airport", name, from_files(store_lookup, name)) for name in CODE_LOOKUPS),
+        ("aircraft", "aircraft_type_lookup", from_files(store_aircraft_types)),
+        ("cpi", "cpi", partial(run_cpi_monthly, spark, data_dir, out_dir, force, years)),
+        ("cbsa", "cbsa_delineation", from_files(store_delineation)),
     ]
 
-    def build(dataset: str, name: str, store: Callable[..., DataFrame]) -> TableReport:
+    def build(dataset: str, name: str, store: Callable[[], DataFrame]) -> TableReport:
         try:
-            return TableReport(name, dataset, store(force=force).count(), ok=True)
+            return TableReport(name, dataset, store().count(), ok=True)
         except JOB_FAILURES:
             log.exception("Building %s failed", name)
             return TableReport(name, dataset, 0, ok=False)

@@ -102,7 +102,7 @@ def run_metro_population(
     return table.ensure(lambda: metro_population(files), force=force)
 
 
-def run_population_vintages(
+def run_metro_population_vintages(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,

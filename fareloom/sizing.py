@@ -11,18 +11,14 @@ MEBIBYTE = 1024 * 1024
 MAX_BROADCAST_ROWS = 2_000_000
 
 # The least and the most that Spark by default gives one task to read.
-_SMALLEST_SPLIT = 4 * MEBIBYTE
-_LARGEST_SPLIT = 128 * MEBIBYTE
+SMALLEST_SPLIT = 4 * MEBIBYTE
+LARGEST_SPLIT = 128 * MEBIBYTE
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and is huge where unknown."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the whole table is so small that no part of it can overload a task."""
-    return estimated_bytes(rows) <= _SMALLEST_SPLIT
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` is computed from; huge where Spark does not know it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
 def spread_over_cores(rows: DataFrame, *order: str) -> DataFrame:
@@ -32,7 +28,7 @@ def spread_over_cores(rows: DataFrame, *order: str) -> DataFrame:
     shuffle. A large table has splits enough and is left where it is read.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _SMALLEST_SPLIT < estimated_bytes(rows) < cores * _LARGEST_SPLIT:
+    if SMALLEST_SPLIT < source_bytes(rows) < cores * LARGEST_SPLIT:
         return rows.repartitionByRange(cores, *order)
     return rows
 

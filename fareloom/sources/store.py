@@ -3,7 +3,7 @@
 Spark writes each result into a new folder. Once that has succeeded, a small version file names
 the folders that now make up the table::
 
-    fare_panel/write=w3f2a9c/year=2019/quarter=1/part-....zstd.parquet
+    fare_panel/write_id=w3f2a9c/year=2019/quarter=1/part-....zstd.parquet
     fare_panel/_versions/0000000001.json
 
 So a stopped job leaves the previous version readable, a job may read the table it is updating,
@@ -142,7 +142,7 @@ class StoredTable:
         self._versions.add_text(f"{base.number + 1:010d}.json", json.dumps(content))
 
     def _write_files(self, rows: DataFrame) -> dict[Period, str]:
-        name = f"write=w{uuid.uuid4().hex[:16]}"
+        name = f"write_id=w{uuid.uuid4().hex[:16]}"
         if self.partition_by and self._rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)

@@ -24,6 +24,10 @@ _FIRST_RECORD = re.compile(_RECORD)
 _WHOLE_RECORDS = re.compile(b"(?:" + _RECORD + b")*+")
 _LEADING_FILLER = re.compile(rb"(?:\xef\xbb\xbf)?[\r\n]*")
 
+# After a lone quote that follows other text, no quoted cell is open, whatever came before.
+_LONE_QUOTE = re.compile(rb'[^,\n"]"(?=[^"])')
+_TAIL_BYTES = 64 * 1024
+
 # What the zip and CSV readers raise on damaged, encrypted or unsupported input.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -114,7 +118,7 @@ def _findings(content: pa.Scalar, member_pattern: str, count_records: bool) -> d
             for block in _blocks(archive, member, BLOCK_BYTES):
                 header = header or _split_header(block)[0]
                 if count_records:
-                    n_records += len(_read_block(block)[1][0])
+                    n_records += len(_read_block(block, n_columns=1)[1][0])
     except _DAMAGE:
         return {"intact": False}
     return {
@@ -141,7 +145,7 @@ def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, block_bytes: int)
         while chunk := stream.read(block_bytes):
             if not header:
                 pending = pending[_LEADING_FILLER.match(pending).end() :]
-            if cut := _WHOLE_RECORDS.match(pending).end():
+            if cut := _end_of_last_record(pending):
                 yield header + pending[:cut]
                 header = header or _FIRST_RECORD.match(pending).group()
             pending = pending[cut:] + chunk
@@ -151,6 +155,15 @@ def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, block_bytes: int)
         yield header + pending
 
 
+def _end_of_last_record(text: bytes) -> int:
+    """Scan only the tail of the text if that has a point which is surely outside quotes."""
+    if anchor := _LONE_QUOTE.search(text, max(len(text) - _TAIL_BYTES, 0)):
+        end = _WHOLE_RECORDS.match(text, anchor.end()).end()
+        if end > anchor.end():
+            return end
+    return _WHOLE_RECORDS.match(text).end() if b'"' in text else text.rfind(b"\n") + 1
+
+
 def _split_header(block: bytes) -> tuple[list[str], bytes]:
     first = _FIRST_RECORD.match(block)
     end = first.end() if first else len(block)
@@ -161,12 +174,13 @@ def _cells(record: str) -> list[str]:
     return next(csv.reader(io.StringIO(record, newline="")))
 
 
-def _read_block(block: bytes) -> tuple[list[str], list[pa.Array]]:
+def _read_block(block: bytes, n_columns: int | None = None) -> tuple[list[str], list[pa.Array]]:
     """A block's header and its cells by column. Short records are filled with empty cells."""
     if not block.isascii():
         block = block.decode(errors="replace").encode()
     header, body = _split_header(block)
     names = [str(place) for place in range(len(header))]
+    types = dict.fromkeys(names[:n_columns], pa.string())
     uneven = []
 
     def set_aside(record: arrow_csv.InvalidRow) -> str:
@@ -177,7 +191,7 @@ def _read_block(block: bytes) -> tuple[list[str], list[pa.Array]]:
         pa.BufferReader(body + b"\n"),
         arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(body) + 1),
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+        arrow_csv.ConvertOptions(column_types=types, include_columns=list(types), check_utf8=False),
     )
     if uneven:
         table = pa.concat_tables([table, pa.Table.from_pylist(uneven, table.schema)])

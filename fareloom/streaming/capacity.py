@@ -32,7 +32,7 @@ def keep_capacity_panel(segments: DataFrame, out_dir: str) -> DataFrame:
     return catch_up(updates, panel, lambda batch: upsert(panel, batch, CAPACITY_KEY))
 
 
-def run_live_capacity_panel(
+def run_stream_capacity_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Bring the capacity panel up to date with the arrived traffic filings."""

@@ -48,7 +48,9 @@ def keep_manifest_state(events: DataFrame, out_dir: str) -> DataFrame:
     return catch_up(events, states, apply)
 
 
-def run_manifest_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_stream_manifest_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Bring each url's cache state up to date with the arrived manifest events."""
     events = stream_table(spark, data_dir, "manifest_log")
     return keep_manifest_state(events, output_folder(spark, out_dir))

@@ -64,13 +64,17 @@ def keep_overlap_alerts(markets: DataFrame, out_dir: str) -> DataFrame:
     return catch_up(overlaps, alerts, lambda batch: upsert(alerts, batch, ["market_id"]))
 
 
-def run_market_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_stream_market_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Bring passengers and mean fares per market and quarter up to date with the arrived files."""
     markets = stream_table(spark, data_dir, "survey_markets")
     return keep_market_totals(markets, output_folder(spark, out_dir))
 
 
-def run_overlap_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_stream_overlap_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Bring the list of markets served by both focus carriers up to date with the arrived files."""
     markets = stream_table(spark, data_dir, "survey_markets")
     return keep_overlap_alerts(markets, output_folder(spark, out_dir))

@@ -65,7 +65,9 @@ def keep_pairs(markets: DataFrame, tickets: DataFrame, out_dir: str) -> DataFram
     return catch_up(both_feeds, pairs, apply).drop("received_at")
 
 
-def run_ticket_pairing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_stream_ticket_market_join(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Pair the arrived market records with the arrived tickets, and show those left unpaired."""
     return keep_pairs(
         stream_table(spark, data_dir, "survey_markets"),

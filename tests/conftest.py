@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fareloom.session import build_session
+from tests.roughening import roughen
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -32,9 +34,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    """The sample tables on which whole jobs are checked; ``TEST_SCALE`` picks another folder."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
+def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The sample tables, with more gaps and copies than they have, for checking whole jobs."""
+    folder = tmp_path_factory.mktemp("tables")
+    roughen(Path(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

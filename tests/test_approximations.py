@@ -45,7 +45,7 @@ def test_distinct_counts_are_close(spark, data_dir):
                count(DISTINCT itin_id), count(DISTINCT (origin, dest))
         FROM survey_markets GROUP BY ROLLUP (year, quarter)
     """
-    estimates = tuples(sketches.run_approx_counts(spark, data_dir))
+    estimates = tuples(sketches.run_approx_survey_counts(spark, data_dir))
     for estimate, truth in zip(estimates, tuples(run_sql(data_dir, exact)), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)

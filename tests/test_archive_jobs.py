@@ -20,20 +20,20 @@ from fareloom.plans.panel import from_archives
 from fareloom.plans.panel.sql import CAPACITY_PANEL_SQL, FARE_PANEL_SQL
 from fareloom.plans.quality import archives as checks
 from fareloom.sources.schemas import TABLE_SCHEMAS, column_types
-from fareloom.streaming.archives import run_archive_ingest
+from fareloom.streaming.archives import run_stream_archive_ingest
 from tests.building import deliver
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 LOADS = {
-    "coupon": tickets.run_coupon_load,
-    "market": tickets.run_market_load,
-    "ticket": tickets.run_ticket_load,
-    "segment": traffic.run_segment_load,
-    "traffic": traffic.run_on_flight_market_load,
-    "p12": finance.run_fuel_load,
-    "p52": finance.run_expense_load,
-    "p7": finance.run_operations_load,
-    "p1": finance.run_balance_load,
+    "coupon": tickets.run_survey_coupon_load,
+    "market": tickets.run_survey_market_load,
+    "ticket": tickets.run_survey_ticket_load,
+    "segment": traffic.run_traffic_segment_load,
+    "traffic": traffic.run_traffic_market_load,
+    "p12": finance.run_finance_fuel_load,
+    "p52": finance.run_finance_expense_load,
+    "p7": finance.run_finance_operations_load,
+    "p1": finance.run_finance_balance_load,
 }
 
 # Each derived column as numerator, denominator and decimals.
@@ -262,4 +262,4 @@ def test_streamed_versions(spark, data_dir, fetches):
         for each in fetches
         if "records" in each
     }
-    assert_same_rows(run_archive_ingest(spark, data_dir), expected)
+    assert_same_rows(run_stream_archive_ingest(spark, data_dir), expected)

@@ -74,6 +74,13 @@ def test_a_summary_needs_only_the_stored_panel(spark, tmp_path, out_dir, capsys)
     assert "[UA]" in capsys.readouterr().out
 
 
+def test_any_job_can_be_run_by_name(spark, taken_in, out_dir):
+    assert main(["job", "coverage_gaps", "--data-dir", taken_in, "--out-dir", out_dir]) == 0
+    stored = StoredTable(spark, f"{out_dir}/results/coverage_gaps").read()
+    fetched = stored.where("n_fetches > 0").select("dataset", "period", "status")
+    assert tuples(fetched) == [("p12", "2020", "failed"), ("ticket", "2020_Q3", "present")]
+
+
 @pytest.mark.parametrize("command", ["load", "supporting"])
 def test_reversed_years_are_rejected_before_any_work(command, capsys):
     years = ["--start-year", "2021", "--end-year", "2020"]

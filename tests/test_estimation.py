@@ -81,7 +81,7 @@ def test_logit_demand(spark, data_dir, products):
     variance = ((used.mean_utility - terms @ fit) ** 2).sum() / (len(used) - 5)
     errors = np.sqrt(variance * np.diag(np.linalg.inv(projected.T @ projected)))
     expected = [(*row, len(used)) for row in zip(terms, fit.tolist(), errors.tolist(), strict=True)]
-    assert_same_rows(estimation.run_logit_demand(spark, data_dir), expected, 1e-7)
+    assert_same_rows(estimation.run_logit_demand_iv(spark, data_dir), expected, 1e-7)
 
     too_few = estimation.logit_demand(spark.createDataFrame(used.head(5).assign(fuel_cost_iv=1.0)))
     assert tuples(too_few.drop("term")) == [(None, None, 5)] * 5

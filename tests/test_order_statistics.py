@@ -55,7 +55,7 @@ def by_definition(rows):
         )
 
 
-@pytest.mark.parametrize("max_group_rows", [ordered.MAX_GROUP_ROWS, 20])
+@pytest.mark.parametrize("max_group_rows", [None, 20])
 def test_statistics_match_their_definitions(spark, max_group_rows):
     rows = random_rows()
     source, sums = literal_table(spark, rows, SCHEMA), {"n": F.col("weight")}
@@ -63,6 +63,15 @@ def test_statistics_match_their_definitions(spark, max_group_rows):
     assert_same_rows(result, by_definition(rows))
 
 
+def test_a_hot_group_is_noticed_and_sliced(spark, capsys):
+    n_hot = 3 * ordered.MAX_GROUP_ROWS
+    rows = spark.range(n_hot + 3).selectExpr(f"id div {n_hot} AS key", "id * 1D AS x")
+    medians = group_statistics(rows, ["key"], {"median": InterpolatedQuantile("x", 50)})
+    assert_same_rows(medians, [(0, (n_hot - 1) / 2), (1, n_hot + 1.0)])
+    medians.explain()
+    assert ordered.SLICE in capsys.readouterr().out
+
+
 def test_slices_are_small_and_in_order_whatever_the_distribution(spark):
     values = [None, -math.inf, -1e12, *(1 + step * 1e-9 for step in range(200)), 1e6, math.inf]
     rows = literal_table(spark, [(1, value) for value in values], "key int, x double")

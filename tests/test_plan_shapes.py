@@ -20,7 +20,7 @@ SHUFFLE_BUDGETS = {
     routings.run_itinerary_routings: 1,
     prices.run_fare_dispersion: 1,
     routings.run_connecting_traffic: 2,
-    links.run_link_check: 2,
+    links.run_survey_link_check: 2,
     instruments.run_rival_instruments: 2,
     competition.run_market_concentration: 2,
     service.run_airport_presence: 2,

@@ -12,22 +12,15 @@ from fareloom.streaming import archives, capacity, manifest, markets, pairing, s
 from tests.building import deliver, fetch, later
 from tests.comparing import assert_matches_sql, tuples
 
-# Each stream with its feeds, the table that a batch writes last, and its batch result.
+# Each stream and its batch result, under the name of the table that a batch writes last.
 STREAMS = {
-    markets.run_market_totals: (["survey_markets"], "counted_records", sql.MARKET_TOTALS_SQL),
-    markets.run_overlap_alerts: (["survey_markets"], "overlap_alerts", sql.OVERLAP_ALERTS_SQL),
-    manifest.run_manifest_state: (["manifest_log"], "counted_events", sql.MANIFEST_STATE_SQL),
-    capacity.run_live_capacity_panel: (
-        ["traffic_segments"],
-        "live_capacity_panel",
-        sql.LIVE_CAPACITY_PANEL_SQL,
-    ),
-    pairing.run_ticket_pairing: (
-        ["survey_markets", "survey_tickets"],
-        "ticket_pairs",
-        sql.TICKET_PAIRS_SQL,
-    ),
+    "counted_records": (markets.run_stream_market_totals, sql.MARKET_TOTALS_SQL),
+    "overlap_alerts": (markets.run_stream_overlap_alerts, sql.OVERLAP_ALERTS_SQL),
+    "counted_events": (manifest.run_stream_manifest_state, sql.MANIFEST_STATE_SQL),
+    "live_capacity_panel": (capacity.run_stream_capacity_panel, sql.LIVE_CAPACITY_PANEL_SQL),
+    "ticket_pairs": (pairing.run_stream_ticket_market_join, sql.TICKET_PAIRS_SQL),
 }
+FEEDS = ("survey_markets", "survey_tickets", "manifest_log", "traffic_segments")
 
 
 def run_and_stop(monkeypatch, job, table_name, after_writing):
@@ -45,12 +38,12 @@ def run_and_stop(monkeypatch, job, table_name, after_writing):
         job()
 
 
-@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+@pytest.mark.parametrize("last_table", STREAMS)
 def test_shuffled_overlapping_deliveries_with_stops(
-    spark, tiny_dir, tmp_path, out_dir, monkeypatch, stream
+    spark, tiny_dir, tmp_path, out_dir, monkeypatch, last_table
 ):
-    feeds, last_table, statement = STREAMS[stream]
-    tables = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in feeds}
+    stream, statement = STREAMS[last_table]
+    tables = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in FEEDS}
 
     def deliver_part(start, end):
         for name, rows in tables.items():
@@ -85,7 +78,7 @@ def test_thirty_days_apart_still_pair(spark, tmp_path):
     deliver(tmp_path, "survey_markets", [{"itin_id": itin_id} for itin_id in [*lags, 4]])
     tickets = [{"itin_id": itin_id, "received_at": later(**lag)} for itin_id, lag in lags.items()]
     deliver(tmp_path, "survey_tickets", tickets)
-    pairs = pairing.run_ticket_pairing(spark, str(tmp_path))
+    pairs = pairing.run_stream_ticket_market_join(spark, str(tmp_path))
     assert tuples(pairs.select("itin_id", "is_paired", "lag_seconds")) == [
         (1, True, 30 * 86_400),
         (2, False, None),
@@ -96,7 +89,7 @@ def test_thirty_days_apart_still_pair(spark, tmp_path):
 
 def test_each_version_of_a_url_is_ingested_once(spark, tmp_path, out_dir, monkeypatch):
     def job():
-        return archives.run_archive_ingest(spark, str(tmp_path), out_dir)
+        return archives.run_stream_archive_ingest(spark, str(tmp_path), out_dir)
 
     original, revised = "n\n1\n1\n", "n\n2\n"
     deliver(tmp_path, "source_archives", [fetch("x", "a", original), fetch("x", "a", original)])

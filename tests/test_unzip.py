@@ -40,6 +40,13 @@ def test_records_survive_any_block_size(rows, line_end, block_bytes):
     assert records(zipped("﻿" + text.getvalue()), block_bytes) == expected
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(text=st.text(',"\nx', max_size=30), block_bytes=st.integers(1, 20))
+def test_malformed_quoting_reads_the_same_in_any_block_size(text, block_bytes):
+    content = zipped("a,b\n" + text)
+    assert records(content, block_bytes) == records(content)
+
+
 @pytest.mark.parametrize("block_bytes", [3, 1000])
 def test_a_quote_inside_a_cell_opens_nothing(block_bytes):
     content = zipped('a,b\n5" nail,1\n"two\nlines",2\n\nlast,3')
