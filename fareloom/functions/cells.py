@@ -11,11 +11,9 @@ NULL_TOKENS = ("", "N/A")
 # Signed integer types and their bits, narrowest first.
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
-_LARGEST_REAL = {"float": 3.4028235e38, "double": 1.7976931348623157e308}
-
 # Casts are guarded by patterns because Spark also accepts "1d", "0x1p3" and "Infinity" as
 # numbers, and because a cast that fails costs an exception per cell.
-_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+NUMBER_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 _PLAIN_INTEGER = r"\A\s*[+-]?\d+(\.0*)?\s*\z"
 _ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
 
@@ -25,10 +23,9 @@ def parse_text(cell: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column
     return F.when(~F.trim(cell).isin(*null_tokens), cell)
 
 
-def parse_real(cell: Column, sql_type: str = "double") -> Column:
-    """A number that fits ``sql_type``, as a double: narrowing to float is left to the sink."""
-    value = cell.try_cast("double")
-    return F.when(cell.rlike(_NUMBER) & (F.abs(value) <= _LARGEST_REAL[sql_type]), value)
+def parse_real(cell: Column) -> Column:
+    """A finite double."""
+    return F.when(cell.rlike(NUMBER_PATTERN), fitting(cell.try_cast("double"), "double"))
 
 
 def parse_integer(cell: Column, sql_type: str = "bigint") -> Column:
@@ -36,7 +33,7 @@ def parse_integer(cell: Column, sql_type: str = "bigint") -> Column:
     value = cell.try_cast("double")
     digits = F.substring_index(cell, ".", 1)
     return F.when(cell.rlike(_PLAIN_INTEGER), digits.try_cast(sql_type)).when(
-        cell.rlike(_NUMBER) & (value == F.rint(value)), value.try_cast(sql_type)
+        cell.rlike(NUMBER_PATTERN) & (value == F.rint(value)), value.try_cast(sql_type)
     )
 
 
@@ -45,15 +42,16 @@ def parse_date(cell: Column) -> Column:
     return F.when(cell.rlike(_ISO_DATE), cell.try_cast("date"))
 
 
-def parse_cell(cell: Column, sql_type: str, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """The cell as text, a whole number or a real number, whichever ``sql_type`` holds."""
-    if sql_type == "string":
-        return parse_text(cell, null_tokens)
+def widest_type(sql_type: str) -> str:
+    """The type in which a value is read before it is known to fit ``sql_type``."""
+    return "bigint" if sql_type in INTEGER_BITS else "double" if sql_type == "float" else sql_type
+
+
+def fitting(number: Column, sql_type: str) -> Column:
+    """The number if ``sql_type`` can hold it, else null. Reals are left to be narrowed last."""
     if sql_type in INTEGER_BITS:
-        return parse_integer(cell, sql_type)
-    if sql_type in _LARGEST_REAL:
-        return parse_real(cell, sql_type)
-    raise ValueError(f"Cells cannot be read as {sql_type}.")
+        return number.try_cast(sql_type)
+    return F.when(F.abs(number.cast(sql_type)) < float("inf"), number)
 
 
 def split_fields(line: Column) -> Column:

@@ -8,7 +8,7 @@ its matrix is never formed, so only a few sums per iteration leave the executors
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.errors import ConvergenceError
@@ -50,11 +50,17 @@ def two_way_fit(
 def _net_sums(
     cells: DataFrame, first: list[str], second: list[str], kept: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``second`` group: its ``size``, and its sum of ``value`` ``net`` of ``first`` means."""
-    means = cells.groupBy(first).agg(weighted_mean("value", "n").alias("mean"))
-    net = F.sum(F.col("n") * (F.col("value") - F.col("mean")))
-    groups = cells.join(means, first).groupBy(*second, *kept)
-    return groups.agg(F.sum("n").alias("size"), net.alias("net"))
+    """Per ``second`` group: its ``size``, and its sum of ``value`` ``net`` of ``first`` means.
+
+    A ``first`` group has at most one cell per ``second`` group, however many rows it has.
+    """
+    n, value, group = F.col("n"), F.col("value"), Window.partitionBy(first)
+    mean = F.sum(n * value).over(group) / F.sum(n).over(group)
+    return (
+        cells.withColumn("net", n * (value - mean))
+        .groupBy(*second, *kept)
+        .agg(F.sum(n).alias("size"), F.sum("net").alias("net"))
+    )
 
 
 def _second_effects(

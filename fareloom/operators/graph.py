@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.scratch import materialize, materialize_counted
+from fareloom.scratch import fresh_folder, materialize
+from fareloom.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -22,21 +23,24 @@ def fewest_hops(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
     A breadth-first search from all nodes at once. Only the pairs found last are extended, and
     the search ends when it finds no new pair, however long the paths are.
     """
+    spark = edges.sparkSession
     pair = [*graph_keys, "src", "dst"]
-    is_trip = F.col("src") != F.col("dst")
-    frontier, n_found = materialize_counted(edges.where(is_trip).select(*pair).distinct())
-    onward = frontier.withColumnRenamed("src", "via")
+
+    def trips(paths: DataFrame, hops: int) -> DataFrame:
+        return paths.where(F.col("src") != F.col("dst")).select(*pair, F.lit(hops).alias("hops"))
+
+    levels = StoredTable(spark, fresh_folder(spark, "hops"), ["hops"], "snappy", rebalance=False)
+    onward = levels.write(trips(edges, 1).distinct()).drop("hops").withColumnRenamed("src", "via")
     hops = 1
-    reached = frontier.withColumn("hops", F.lit(hops))
-    while n_found:
+    while (hops,) in levels.stamps():
+        reached = levels.read()
+        frontier = reached.where(F.col("hops") == hops).withColumnRenamed("dst", "via")
         hops += 1
-        extended = frontier.withColumnRenamed("dst", "via").join(onward, [*graph_keys, "via"])
-        candidates = extended.where(is_trip).select(*pair, F.lit(hops).alias("hops"))
-        shortest = candidates.unionByName(reached).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        frontier, n_found = materialize_counted(shortest.where(F.col("hops") == hops))
-        reached = reached.unionByName(frontier)
+        extended = trips(frontier.join(onward, [*graph_keys, "via"]), hops)
+        shortest = extended.unionByName(reached).groupBy(pair).agg(F.min("hops").alias("hops"))
+        levels.append(shortest.where(F.col("hops") == hops))
     log.info("The longest shortest path has %d hops", hops - 1)
-    return reached
+    return levels.read()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

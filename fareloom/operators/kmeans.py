@@ -4,6 +4,7 @@ MLlib's k-means draws its starting centres per partition, which makes its cluste
 the input happens to be split.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -57,11 +58,13 @@ def fit_centres(
 
 
 def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = []
-    for centre in centres.tolist():
-        gaps = [f"(`{name}` - {at!r}D)" for name, at in zip(features, centre, strict=True)]
-        distances.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
-    return F.expr(f"array({', '.join(distances)})").cast("array<double>")
+    """The centres go in as one array value, so all iterations share their generated code."""
+    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+
+    def squared_distance(centre: Column) -> Column:
+        return sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
+
+    return F.transform(listed, squared_distance)
 
 
 def _group_means(

@@ -20,6 +20,7 @@ from fareloom.errors import ConvergenceError
 from fareloom.operators import choice_math
 from fareloom.operators.choice_math import invert_shares, whole_markets
 from fareloom.operators.least_squares import cross_products, invert
+from fareloom.sizing import count_cores
 
 log = logging.getLogger(__name__)
 
@@ -193,4 +194,5 @@ class _Model:
 
 
 def _by_market(products: DataFrame, market: Sequence[str]) -> DataFrame:
-    return products.repartition(*market).sortWithinPartitions(*market)
+    """Whole markets for every core; the work per row is too heavy to size tasks by bytes."""
+    return products.repartition(count_cores(products), *market).sortWithinPartitions(*market)

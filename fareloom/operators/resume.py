@@ -9,6 +9,10 @@ from fareloom.sources.store import Period, StoredTable, in_periods, periods_of
 
 log = logging.getLogger(__name__)
 
+# A session setting for how many periods are built and published together. By default all are,
+# which reads the input once. A smaller number limits the work that a stop can cost.
+PERIODS_PER_JOB = "spark.fareloom.periodsPerJob"
+
 
 def build_periods(
     table: StoredTable,
@@ -16,15 +20,18 @@ def build_periods(
     build: Callable[[Column], DataFrame],
     force: bool = False,
 ) -> DataFrame:
-    """Build, in one job, the ``wanted`` periods that ``table`` does not hold with their stamp.
+    """Build the ``wanted`` periods that ``table`` does not hold with their stamp.
 
     ``build`` is given a filter for those periods. Returns the stored rows of all wanted periods;
     the table keeps any others that it has.
     """
     missing = dict(wanted) if force else table.outdated(wanted)
     log.info("%s: building %d of %d periods", table.path, len(missing), len(wanted))
-    if missing or not table.exists():
-        table.replace(build(in_periods(table.partition_by, missing)), missing)
+    pending = list(missing)
+    per_job = _periods_per_job(table) or len(pending)
+    while pending or not table.exists():
+        stamps, pending = {each: missing[each] for each in pending[:per_job]}, pending[per_job:]
+        table.replace(build(in_periods(table.partition_by, stamps)), stamps)
     return table.read().where(in_periods(table.partition_by, wanted))
 
 
@@ -38,7 +45,11 @@ def build_missing_periods(
 
     ``source`` has the table's partition columns, and ``build`` keeps rows within their period.
     """
-    if not table.exists():
+    if not table.exists() and not _periods_per_job(table):
         return table.write(build(source), stamp)
     wanted = dict.fromkeys(periods_of(source, table.partition_by), stamp)
     return build_periods(table, wanted, lambda pending: build(source.where(pending)))
+
+
+def _periods_per_job(table: StoredTable) -> int:
+    return max(int(table.spark.conf.get(PERIODS_PER_JOB, "0")), 0)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.cells import NULL_TOKENS, parse_cell
+from fareloom.functions.cells import NULL_TOKENS, fitting, parse_text, widest_type
 from fareloom.operators.resume import build_periods
 from fareloom.scratch import output_folder
 from fareloom.sources.archives import (
@@ -37,7 +37,7 @@ class Layout:
         member_pattern: Selects the archive member that holds the records.
         null_tokens: Text cells that mean "no value".
         allowed: Per header, the values that a record must have if its file has that header.
-        assumed: Gives text cells that stand in for columns which a file lacks.
+        assumed: Per header, the cells that every record gets if its file lacks that header.
         derived: Gives float columns computed from the typed ones.
         check: Looks at the stored rows and logs what seems wrong.
     """
@@ -50,7 +50,7 @@ class Layout:
     member_pattern: str = ANY_CSV_MEMBER
     null_tokens: Sequence[str] = NULL_TOKENS
     allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    assumed: Callable[[], dict[str, Column]] = field(default=dict, repr=False)
+    assumed: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     derived: Callable[[], dict[str, Column]] = field(default=dict, repr=False)
     check: Callable[[DataFrame], None] | None = field(default=None, repr=False)
 
@@ -81,17 +81,21 @@ def typed_records(archives: DataFrame, chosen: DataFrame, layout: Layout) -> Dat
     """
     types = column_types(layout.schema)
     headers = {name: layout.headers.get(name, name) for name in types}
-    needed = list(dict.fromkeys([*headers.values(), *layout.allowed]))
-    cells = read_columns(archives, chosen, needed, layout.member_pattern, layout.trim_headers)
+    needed = dict.fromkeys(layout.allowed, "string")
+    needed |= {headers[name]: widest_type(sql_type) for name, sql_type in types.items()}
+    cells = read_columns(
+        archives, chosen, needed, layout.member_pattern, layout.trim_headers, layout.assumed
+    )
     carried = [name for name in cells.columns if name not in needed]
-    for header, values in layout.allowed.items():
-        cells = cells.where(F.isnull(header) | F.col(header).isin(*values))
+    for header, allowed in layout.allowed.items():
+        cells = cells.where(F.isnull(header) | F.col(header).isin(*allowed))
 
-    parsed = (
-        parse_cell(F.col(headers[name]), sql_type, layout.null_tokens).alias(name)
-        for name, sql_type in types.items()
-    )
-    values = cells.withColumns(layout.assumed()).select(*parsed, *carried)
+    def value(name: str) -> Column:
+        if types[name] == "string":
+            return parse_text(F.col(headers[name]), layout.null_tokens).alias(name)
+        return fitting(F.col(headers[name]), types[name]).alias(name)
+
+    values = cells.select(*map(value, types), *carried)
     return values.select(
         *(F.col(name).cast(sql_type) for name, sql_type in types.items()),
         *(value.cast("float").alias(name) for name, value in layout.derived().items()),

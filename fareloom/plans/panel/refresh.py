@@ -1,17 +1,20 @@
 """Bringing a stored analysis panel up to date with ticket records that arrived since."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.concurrency import run_together
+from fareloom.functions.periods import QUARTER
 from fareloom.operators.upsert import upsert
 from fareloom.plans.panel.analysis import (
     STRUCTURE_COLUMNS,
     analysis_panel,
     describe_products,
     panel_table,
+    processed_folder,
     with_market_structure,
 )
 from fareloom.plans.panel.capacity import capacity_panel
@@ -19,14 +22,14 @@ from fareloom.plans.panel.fares import (
     PRODUCT_KEY,
     STANDARD_RULES,
     FareRules,
-    fare_panel,
     fare_rows,
+    fare_table,
     summarize_fares,
 )
 from fareloom.plans.supporting.energy import fuel_quarterly
-from fareloom.scratch import materialize, output_folder
+from fareloom.scratch import materialize, materialize_counted, output_folder
 from fareloom.sizing import sized_for_join
-from fareloom.sources.store import StoredTable
+from fareloom.sources.store import Period, in_periods
 from fareloom.sources.tables import read_table
 
 LAST_REFRESH = datetime(2023, 7, 1, tzinfo=UTC)
@@ -46,24 +49,28 @@ _REPORTED = (
 )
 
 
-def panel_changes(
-    panel: DataFrame, rows: DataFrame, since: datetime, capacity: DataFrame, fuel: DataFrame
-) -> DataFrame:
-    """The rows of ``panel`` that the ``fare_rows`` received from ``since`` on add or alter.
+def recomputed_fares(rows: DataFrame, since: datetime) -> DataFrame:
+    """The fare panel of just the products that have ``fare_rows`` received from ``since`` on.
 
-    A median cannot be updated from a summary, so each product with a new record is computed anew
-    from all its records. Its neighbours are taken from the panel, but their market structure is
-    recomputed in every period, since one record can turn a market into an overlap market.
+    A median cannot be updated from a summary, so these are computed from all their records.
     """
     key = list(PRODUCT_KEY)
     touched = sized_for_join(rows.where(F.col("received_at") >= since).select(key).distinct())
-    recomputed = summarize_fares(rows.join(touched, key, "left_semi"))
-    described = materialize(describe_products(recomputed, capacity, fuel))
-    before = panel.join(touched.select("market_id"), "market_id", "left_semi")
-    neighbours = before.join(touched, key, "left_anti").drop(*STRUCTURE_COLUMNS)
-    after = with_market_structure(described.unionByName(neighbours))
+    return summarize_fares(rows.join(touched, key, "left_semi"))
+
+
+def panel_changes(panel: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows that newly described ``products`` add to ``panel`` or alter in it.
+
+    The other products of their markets are taken from the panel. Their market structure is
+    recomputed in every period, since one record can turn a market into an overlap market.
+    """
+    key = list(PRODUCT_KEY)
+    before = panel.join(products.select("market_id").distinct(), "market_id", "left_semi")
+    neighbours = before.join(products, key, "left_anti").drop(*STRUCTURE_COLUMNS)
     return (
-        after.join(before.select(*key, F.struct(*_WATCHED).alias("old")), key, "left")
+        with_market_structure(products.unionByName(neighbours))
+        .join(before.select(*key, F.struct(*_WATCHED).alias("old")), key, "left")
         .where(~F.struct(*_WATCHED).eqNullSafe(F.col("old")))
         .select(
             *panel.columns,
@@ -74,28 +81,42 @@ def panel_changes(
 
 
 def refresh_panel(
-    table: StoredTable,
-    markets: DataFrame,
-    since: datetime,
-    capacity: DataFrame,
-    fuel: DataFrame,
-    rules: FareRules = STANDARD_RULES,
+    out_dir: str, rows: DataFrame, since: datetime, capacity: DataFrame, fuel: DataFrame
 ) -> DataFrame:
-    """Merge the records received from ``since`` on into the stored panel and list what changed.
+    """Merge the ``fare_rows`` received from ``since`` on into the stored panel; list the changes.
 
-    Only years with a changed row are rewritten. Repeating a refresh finds nothing to change.
+    Only years with a changed row are rewritten, and repeating a refresh finds nothing to change.
+    A stored fare table is updated as well, so that a later build does not undo the refresh.
     """
-    panel = table.read()
-    changes = materialize(panel_changes(panel, fare_rows(markets, rules), since, capacity, fuel))
-    upsert(table, changes.select(panel.columns), PRODUCT_KEY)
+    spark = rows.sparkSession
+    table, stored_fares = panel_table(spark, out_dir), fare_table(spark, processed_folder(out_dir))
+    panel, fares = table.read(), recomputed_fares(rows, since)
+    products = materialize(describe_products(fares, capacity, fuel))
+    changes, n_changes = materialize_counted(panel_changes(panel, products))
+    if n_changes:
+        if stored_fares.exists():
+            upsert(stored_fares, products.select(fares.columns), PRODUCT_KEY)
+        upsert(table, changes.select(panel.columns), PRODUCT_KEY)
     return changes.select(*PRODUCT_KEY, *_REPORTED)
 
 
 def run_panel_incremental_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = LAST_REFRESH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: datetime = LAST_REFRESH,
+    rules: FareRules = STANDARD_RULES,
+    quarters: Sequence[Period] | None = None,
 ) -> DataFrame:
-    """Refresh the stored panel; if there is none, first store it as it stood at ``since``."""
-    markets = read_table(spark, data_dir, "survey_markets")
+    """Refresh the stored panel with newly arrived records and list the rows that change.
+
+    ``rules`` and ``quarters`` must be those that the panel was built with. If no panel is stored,
+    it is first built as it stood at ``since``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    rows = fare_rows(read_table(spark, data_dir, "survey_markets"), rules)
+    if quarters is not None:
+        rows = rows.where(in_periods(QUARTER, quarters))
     capacity, fuel = run_together(
         spark,
         [
@@ -103,8 +124,8 @@ def run_panel_incremental_refresh(
             lambda: materialize(fuel_quarterly(read_table(spark, data_dir, "support_files"))),
         ],
     )
-    table = panel_table(spark, output_folder(spark, out_dir))
+    table = panel_table(spark, out_dir)
     if not table.exists():
-        earlier = markets.where(F.col("received_at") < since)
-        table.write(analysis_panel(fare_panel(earlier), capacity, fuel))
-    return refresh_panel(table, markets, since, capacity, fuel)
+        earlier = summarize_fares(rows.where(F.col("received_at") < since))
+        table.write(analysis_panel(earlier, capacity, fuel))
+    return refresh_panel(out_dir, rows, since, capacity, fuel)

@@ -6,7 +6,7 @@ of each url" are made on the catalog, and the second pass unpacks only the chose
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.functions import content
+from fareloom.functions.numeric import total
 from fareloom.operators.latest import latest_per_key
-from fareloom.sizing import MEBIBYTE, broadcast_if_small, spread_over_cores
-from fareloom.sources import unzip
+from fareloom.sizing import MEBIBYTE, broadcast_if_small, count_cores, spread_over_cores
+from fareloom.sources import cell_shapes, unzip
 from fareloom.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
 
 # The task-side code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(unzip)
+cloudpickle.register_pickle_by_value(cell_shapes)
 
 # The member that holds an archive's records is the first whose name matches.
 ANY_CSV_MEMBER = r"(?i)\.csv\Z"
 
-# A member with more text than this is parsed by many tasks, not by the one that inflates it.
+# A member with more text than this, and more than one core's share of all that is being read, is
+# parsed by many tasks. Any other member is parsed by the task that inflates it, with no shuffle.
 LARGE_CSV_BYTES = 32 * MEBIBYTE
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -104,28 +107,32 @@ def newest_usable(catalog: DataFrame, keys: Sequence[str] = ("dataset", "url"))
 def read_columns(
     archives: DataFrame,
     chosen: DataFrame,
-    names: Sequence[str],
+    types: Mapping[str, str],
     member_pattern: str = ANY_CSV_MEMBER,
     trim_headers: bool = True,
+    assumed: Mapping[str, Mapping[str, str]] | None = None,
     large_csv_bytes: int = LARGE_CSV_BYTES,
 ) -> DataFrame:
-    """The records of the ``chosen`` catalog rows, with one text column per lower-case name.
+    """The records of the ``chosen`` catalog rows, with a column per lower-case header in ``types``.
 
-    Cells are found by header, in any order and case. An empty cell is ``''``; null means that the
-    file has no such column. Columns of ``archives`` other than ``fetch_id`` and ``content`` are
-    repeated on each record.
+    Cells are found by header, in any order and case. A ``bigint`` or ``double`` is null unless its
+    cell is such a number. A ``string`` is null only if the file has no such column. ``assumed``
+    gives, per header, the cells to put into the records of a file that lacks it. Columns of
+    ``archives`` other than ``fetch_id`` and ``content`` are repeated on each record.
     """
-    shape = partial(unzip.as_columns, names=list(names), trim_headers=trim_headers)
-    cells = ", ".join(f"`{name}` string" for name in names)
+    shape = partial(
+        cell_shapes.as_columns, types=types, trim_headers=trim_headers, assumed=assumed or {}
+    )
+    cells = ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
     return _unpack(archives, chosen, member_pattern, shape, cells, large_csv_bytes)
 
 
 def read_cell_maps(
     archives: DataFrame, chosen: DataFrame, large_csv_bytes: int = LARGE_CSV_BYTES
 ) -> DataFrame:
-    """Like ``read_columns``, but with every named cell in one map column, ``cells``."""
+    """Like ``read_columns``, but with every named cell as text in one map column, ``cells``."""
     cells = "cells map<string, string>"
-    return _unpack(archives, chosen, ANY_CSV_MEMBER, unzip.as_map, cells, large_csv_bytes)
+    return _unpack(archives, chosen, ANY_CSV_MEMBER, cell_shapes.as_map, cells, large_csv_bytes)
 
 
 def _unpack(
@@ -136,8 +143,10 @@ def _unpack(
     cells: str,
     large_csv_bytes: int,
 ) -> DataFrame:
-    is_large = F.col("csv_bytes") > large_csv_bytes
-    n_chosen, lowest, highest, any_large = chosen.agg(*_extent(), F.bool_or(is_large)).first()
+    sizes = chosen.agg(*_extent(), total("csv_bytes"), F.max("csv_bytes"))
+    n_chosen, lowest, highest, csv_bytes, largest = sizes.first()
+    size_limit = max(large_csv_bytes, csv_bytes // count_cores(archives))
+    is_large = F.col("csv_bytes") > size_limit
     in_range = archives.where(F.col("fetch_id").between(lowest, highest))
     record_schema = _in_place_of_content(archives, cells)
     block_bytes = min(unzip.BLOCK_BYTES, large_csv_bytes)
@@ -149,9 +158,9 @@ def _unpack(
         return in_range.join(ids, "fetch_id", "left_semi").select(archives.columns)
 
     carried = [name for name in archives.columns if name not in ("fetch_id", "content")]
-    ordinary = spread_over_cores(fetches(~is_large), *carried, "fetch_id")
+    ordinary = spread_over_cores(fetches(~is_large), *carried, "fetch_id", work_bytes=csv_bytes)
     records = ordinary.mapInArrow(lambda batches: parse(inflate(batches)), record_schema)
-    if any_large:
+    if n_chosen and largest > size_limit:
         # A deflate stream cannot be split, but the text that comes out of it can.
         block_schema = _in_place_of_content(archives, "block_no bigint, block binary")
         blocks = fetches(is_large).mapInArrow(inflate, block_schema)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.cells import parse_cell
+from fareloom.functions.cells import parse_integer, parse_real, parse_text
 from fareloom.sources.schemas import TABLE_SCHEMAS, column_types
 
 # The last year in a file name, and a quarter right after it: 2019, 2019_1, 2019_Q1 or 2019q1.
@@ -12,6 +12,8 @@ _PERIOD_IN_NAME = r".*(?<!\d)((?:19|20)\d\d)(?:(?:_Q?|q)([1-4]))?(?!\d)"
 # Headers of the airport list that differ from the names in its table.
 _AIRPORT_HEADERS = {"airport_type": "type", "airport_name": "name"}
 
+_PARSERS = {"string": parse_text, "bigint": parse_integer, "double": parse_real}
+
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<dataset>/*.zip`` as ``source_archives``, each with its name's period.
@@ -66,7 +68,7 @@ def read_airport_list(spark: SparkSession, path: str) -> DataFrame:
     def column(name: str, sql_type: str) -> Column:
         header = _AIRPORT_HEADERS.get(name, name)
         cell = F.col(header) if header in cells.columns else F.lit("")
-        return parse_cell(cell, sql_type).alias(name)
+        return _PARSERS[sql_type](cell).alias(name)
 
     types = column_types(TABLE_SCHEMAS["airports"])
     return cells.select([column(name, sql_type) for name, sql_type in types.items()])

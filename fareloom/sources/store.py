@@ -121,7 +121,7 @@ class StoredTable:
         return self.read()
 
     def replace(self, rows: DataFrame, stamps: Mapping[Period, str]) -> None:
-        """Replace the periods in ``stamps`` by ``rows``, which must lie within them."""
+        """In one step, empty the periods in ``stamps``, stamp them anew and add ``rows``."""
         base = self._current()
         base.folders.update({period: [] for period in stamps})
         base.stamps.update(stamps)

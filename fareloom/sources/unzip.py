@@ -1,7 +1,7 @@
 """The step that Spark has no reader for: opening a zipped CSV file inside a task.
 
 These generators run under ``mapInArrow``. They hold one archive and one block of its text at a
-time and hand on cells as text; typing and filtering happen in Spark.
+time, however large the unpacked file is.
 """
 
 import csv
@@ -10,9 +10,8 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
@@ -87,27 +86,6 @@ def parse(batches: Batches, shape: CellShape) -> Batches:
                 yield _beside_row(kept, row, shape(header, columns))
 
 
-def as_columns(
-    header: list[str], columns: list[pa.Array], names: Sequence[str], trim_headers: bool
-) -> dict[str, pa.Array]:
-    """One column per lower-case name. It is null, not empty, only if the file lacks it."""
-    places = _first_places((name.strip() if trim_headers else name).lower() for name in header)
-    absent = pa.nulls(len(columns[0]), pa.string())
-    return {name: columns[places[name]] if name in places else absent for name in names}
-
-
-def as_map(header: list[str], columns: list[pa.Array]) -> dict[str, pa.Array]:
-    """All named cells of a record in one map, keyed by trimmed upper-case header."""
-    places = _first_places(name.strip().upper() for name in header)
-    n_rows, width = len(columns[0]), len(places)
-    stacked = pa.chunked_array([columns[place] for place in places.values()], pa.string())
-    by_record = np.arange(n_rows * width).reshape(width, n_rows).T.ravel()
-    keys = pa.array(list(places), pa.string()).take(by_record // n_rows)
-    offsets = pa.array(np.arange(n_rows + 1) * width, pa.int32())
-    cells = stacked.combine_chunks().take(by_record)
-    return {"cells": pa.MapArray.from_arrays(offsets, keys, cells)}
-
-
 def _findings(content: pa.Scalar, member_pattern: str, count_records: bool) -> dict:
     try:
         with _open_zip(content) as archive:
@@ -198,14 +176,6 @@ def _read_block(block: bytes, n_columns: int | None = None) -> tuple[list[str],
     return header, [column.combine_chunks() for column in table.columns]
 
 
-def _first_places(names: Iterable[str]) -> dict[str, int]:
-    places = {}
-    for place, name in enumerate(names):
-        if name:
-            places.setdefault(name, place)
-    return places
-
-
 def _beside_row(batch: pa.RecordBatch, row: int, added: dict[str, pa.Array]) -> pa.RecordBatch:
     n_rows = len(next(iter(added.values())))
     repeated = [pa.repeat(column[row], n_rows) for column in batch.columns]

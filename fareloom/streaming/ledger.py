@@ -5,11 +5,35 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.scratch import materialize_counted, materialize_measured
+from fareloom.scratch import materialize, materialize_measured
 from fareloom.sizing import broadcast_if_small
 from fareloom.sources.store import StoredTable, in_periods
 
 
+def among(stored: DataFrame, batch: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """The stored rows with the keys of a batch of ``n_rows``; a small batch shuffles no history."""
+    return stored.join(broadcast_if_small(batch.select(*keys), n_rows), list(keys), "left_semi")
+
+
+def first_deliveries(batch: DataFrame, keys: Sequence[str], seen: StoredTable) -> DataFrame:
+    """One row for each of the batch's ``keys`` that ``seen`` does not hold yet.
+
+    Rows with equal keys must be copies. So if ``seen`` is partitioned by columns of the batch, only
+    the periods that occur in the batch are searched.
+    """
+    period = [name for name in seen.partition_by if name in batch.columns]
+    arrived, found = materialize_measured(
+        batch.dropDuplicates(list(keys)),
+        n_rows=F.count("*"),
+        periods=F.collect_set(F.struct(*period)),
+    )
+    if not seen.exists():
+        return arrived
+    searched = seen.read().where(in_periods(period, found["periods"]))
+    repeats = among(searched, arrived, keys, found["n_rows"])
+    return materialize(arrived.join(repeats, list(keys), "left_anti").select(batch.columns))
+
+
 def apply_once(
     batch: DataFrame,
     keys: Sequence[str],
@@ -18,28 +42,14 @@ def apply_once(
     update: Callable[[DataFrame], None],
     notes: Sequence[str] = (),
 ) -> None:
-    """Give ``update`` the rows whose ``keys`` are not in ``ledger`` yet, then enter them there.
-
-    Rows with equal keys must be copies, so only the ledger's periods that occur in the batch are
-    searched. The ledger also keeps the columns in ``notes``.
+    """Give ``update`` the first deliveries, then enter their keys and ``notes`` in ``ledger``.
 
     ``update`` must write to ``target`` exactly once. The two tables then advance in step, and a
     target that is ahead shows that a stopped run has already applied this batch.
     """
-    keys = list(keys)
-    new, found = materialize_measured(
-        batch.dropDuplicates(keys),
-        n_rows=F.count("*"),
-        periods=F.collect_set(F.struct(*ledger.partition_by)),
-    )
-    if ledger.exists():
-        # Narrowing the ledger to the batch first spares it a shuffle when the batch is small.
-        batch_keys = broadcast_if_small(new.select(keys), found["n_rows"])
-        searched = ledger.read().where(in_periods(ledger.partition_by, found["periods"]))
-        repeats = searched.join(batch_keys, keys, "left_semi")
-        new, n_new = materialize_counted(new.join(repeats, keys, "left_anti"))
-        if not n_new:
-            return
+    new = first_deliveries(batch, keys, ledger)
+    if ledger.exists() and new.isEmpty():
+        return
     if target.version() == ledger.version():
         update(new)
     ledger.append(new.select(*keys, *ledger.partition_by, *notes))

@@ -1,18 +1,19 @@
 """Pairing market records with their tickets when the two feeds arrive separately.
 
 Spark's outer stream-to-stream join needs a watermark and drops what comes after it. Here an
-unpaired record is stored at once and is paired whenever its ticket turns up.
+unpaired record is stored at once and is paired whenever its ticket turns up. A record whose
+ticket is known is final, so each batch rewrites only the records that are still ``waiting``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.numeric import indicator
 from fareloom.functions.periods import QUARTER
-from fareloom.operators.upsert import upsert
-from fareloom.scratch import materialize, output_folder
-from fareloom.sizing import sized_for_join
+from fareloom.scratch import output_folder
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import stream_table
+from fareloom.streaming.ledger import among, first_deliveries
 from fareloom.streaming.runner import catch_up
 
 # A record and its ticket belong together if they were received at most this far apart.
@@ -37,32 +38,33 @@ def pair_with_tickets(markets: DataFrame, tickets: DataFrame) -> DataFrame:
         *_MARKET_COLUMNS,
         is_paired.alias("is_paired"),
         *(F.when(is_paired, value).alias(name) for name, value in from_ticket.items()),
+        indicator(F.isnull("ticket")).alias("waiting"),
     )
 
 
 def keep_pairs(markets: DataFrame, tickets: DataFrame, out_dir: str) -> DataFrame:
     """Keep one stored row per market record, paired or not, whichever feed delivers first."""
     spark = markets.sparkSession
-    pairs = StoredTable(spark, f"{out_dir}/ticket_pairs", ["year"])
+    pairs = StoredTable(spark, f"{out_dir}/ticket_pairs", ["waiting", "year"])
     known = StoredTable(spark, f"{out_dir}/known_tickets", ["year"])
 
     def apply(batch: DataFrame) -> None:
-        arrived = materialize(batch.dropDuplicates(["itin_id", "mkt_id"]))
         is_ticket = F.isnull("mkt_id")
-        upsert(known, arrived.where(is_ticket).select(*_TICKET_COLUMNS), ["itin_id"])
-        records, partners = arrived.where(~is_ticket).select(*_MARKET_COLUMNS), known.read()
+        sold = batch.where(is_ticket).select(*_TICKET_COLUMNS)
+        known.append(first_deliveries(sold, ["itin_id"], known))
+        flown = batch.where(~is_ticket).select(*_MARKET_COLUMNS)
+        records, partners = first_deliveries(flown, ["mkt_id"], pairs), known.read()
         if pairs.exists():
-            concerned = sized_for_join(arrived.select("itin_id").distinct())
-            waiting = pairs.read().where(~F.col("is_paired")).select(*_MARKET_COLUMNS)
-            records = records.unionByName(waiting.join(concerned, "itin_id", "left_semi"))
-            records = records.dropDuplicates(["mkt_id"])
-            partners = partners.join(concerned, "itin_id", "left_semi")
-        upsert(pairs, pair_with_tickets(records, partners), ["mkt_id"])
+            waiting = pairs.read().where(F.col("waiting") == 1).select(*_MARKET_COLUMNS)
+            records = records.unionByName(waiting)
+            partners = among(partners, records, ["itin_id"], records.count())
+        reopened = {period: "" for period in pairs.stamps() if period[0] == 1}
+        pairs.replace(pair_with_tickets(records, partners), reopened)
 
     both_feeds = markets.select(*_MARKET_COLUMNS).unionByName(
         tickets.select(*_TICKET_COLUMNS), allowMissingColumns=True
     )
-    return catch_up(both_feeds, pairs, apply).drop("received_at")
+    return catch_up(both_feeds, pairs, apply).drop("received_at", "waiting")
 
 
 def run_stream_ticket_market_join(

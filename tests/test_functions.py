@@ -3,10 +3,12 @@
 import math
 from datetime import UTC, date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fareloom.functions import cells, geo, numeric, periods
+from fareloom.sources import cell_shapes
 from fareloom.sources.tables import literal_table
 
 
@@ -19,21 +21,36 @@ def assert_maps(spark, expression, cases, sql_type="string"):
     assert dict(zip(cases, evaluate(spark, expression, cases, sql_type), strict=True)) == cases
 
 
-def test_whole_numbers_must_be_whole_and_fit(spark):
-    good = {" 2.00": 2, "-128": -128, "+7": 7, "3.": 3, "1e2": 100, " 1 ": 1}
-    bad = dict.fromkeys(["1.5", "999", "128", "1O", "nan", "?", "-", "", "1d", "1e30", None])
-    assert_maps(spark, cells.parse_integer(F.col("x"), "tinyint"), good | bad)
-
-
-def test_large_ids_keep_every_digit(spark):
-    cases = {"9007199254740993.00": 9007199254740993, "9223372036854775808": None}
-    assert_maps(spark, cells.parse_integer(F.col("x")), cases)
-
-
-def test_real_numbers_must_be_finite_and_fit(spark):
-    good = {" 1.5 ": 1.5, "-.5": -0.5, "2E3": 2000.0}
-    bad = dict.fromkeys(["NaN", "Infinity", "1e39", "1f", "0x1p3", ".", "1,5"])
-    assert_maps(spark, cells.parse_real(F.col("x"), "float"), good | bad)
+NO_NUMBERS = dict.fromkeys(
+    ["1O", "nan", "NaN", "inf", "Infinity", "1e999", "1d", "1f", "0x1p3", "1,5", "?", "-", ".", ""]
+)
+WHOLE_NUMBERS = {
+    **{" 2.00": 2, "-128": -128, "+7": 7, "3.": 3, "1e2": 100, " 1 ": 1, None: None},
+    **{"9007199254740993.00": 9007199254740993, "-9223372036854775808": -(2**63)},
+    **dict.fromkeys(["1.5", "1e30", "9223372036854775808"]),
+    **NO_NUMBERS,
+}
+REAL_NUMBERS = {" 1.5 ": 1.5, "-.5": -0.5, "+2E3": 2000.0, "1e39": 1e39, **NO_NUMBERS}
+
+
+@pytest.mark.parametrize(
+    ("in_spark", "in_arrow", "cases"),
+    [
+        (cells.parse_integer, cell_shapes.whole_numbers, WHOLE_NUMBERS),
+        (cells.parse_real, cell_shapes.real_numbers, REAL_NUMBERS),
+    ],
+)
+def test_numbers_read_the_same_from_text_files_and_archives(spark, in_spark, in_arrow, cases):
+    assert_maps(spark, in_spark(F.col("x")), cases)
+    assert in_arrow(pa.array(list(cases))).to_pylist() == list(cases.values())
+    for text, number in cases.items():
+        assert in_arrow(pa.array([text], pa.string())).to_pylist() == [number]
+
+
+def test_a_number_that_does_not_fit_is_null(spark):
+    small = {"127": 127, "128": None, "999": None, "1e3": None}
+    assert_maps(spark, cells.parse_integer(F.col("x"), "tinyint"), small)
+    assert_maps(spark, cells.fitting(F.col("x"), "float"), {0.1: 0.1, -1e39: None}, "double")
 
 
 def test_text_is_unchanged_unless_it_is_a_null_token(spark):

@@ -52,11 +52,20 @@ def test_a_large_member_is_parsed_in_blocks_by_several_tasks(spark):
     text = "n,note\n" + "".join(f'{n},"line\nbreak"\n' for n in range(500))
     archives = table(spark, "source_archives", fetch("x", "big", text), fetch("x", "one", "N\n-1"))
     files = archives.select("fetch_id", "content")
-    records = read_columns(files, inspect_archives(archives), ["n", "note"], large_csv_bytes=100)
-    expected = [(str(n), "line\nbreak") for n in range(500)] + [("-1", None)]
+    types = {"n": "bigint", "note": "string"}
+    records = read_columns(files, inspect_archives(archives), types, large_csv_bytes=100)
+    expected = [(n, "line\nbreak") for n in range(500)] + [(-1, None)]
     assert tuples(records) == tuples(expected)
 
 
+def test_a_number_must_fit_its_column(spark, out_dir):
+    layout = Layout("x", "small tinyint, real float, code string", null_tokens=("", "NA"))
+    text = "small,real,code\n 2.00,1e39,NA\n999,-.5,N/A\n1.5,nan, \n-128,1O,ua \n"
+    load = load_dataset(table(spark, "source_archives", fetch("x", "a", text)), layout, out_dir)
+    expected = [(2, None, None), (None, -0.5, "N/A"), (None, None, None), (-128, None, "ua ")]
+    assert_same_rows(load.records, expected)
+
+
 def test_a_filter_applies_only_to_files_that_have_its_column(spark, out_dir):
     archives = table(
         spark,

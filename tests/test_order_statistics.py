@@ -1,6 +1,7 @@
 """Order statistics against their definitions, with and without slicing of large groups."""
 
 import math
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -81,11 +82,11 @@ def test_slices_are_small_and_in_order_whatever_the_distribution(spark):
     assert max(map(slices.count, slices)) <= 10
 
 
-def test_previous_rows_are_found_across_slices(spark):
-    rows = [("hot", step**2) for step in range(60)] + [("cold", 3), ("cold", 9), ("lone", 1)]
-    chained = ordered.with_previous(
-        literal_table(spark, rows, "key string, at bigint"), ["key"], "at", ["at"], max_rows=5
-    )
+def test_previous_rows_are_found_across_slices_of_values_too_close_for_a_double(spark):
+    steps = [("hot", step**2) for step in range(60)] + [("cold", 3), ("cold", 9), ("lone", 1)]
+    rows = [(key, Decimal(10**34 + step)) for key, step in steps]
+    source = literal_table(spark, rows, "key string, at decimal(38, 0)")
+    chained = ordered.with_previous(source, ["key"], "at", ["at"], max_rows=5)
     expected = [
         (key, at, max((other for same, other in rows if same == key and other < at), default=None))
         for key, at in rows

@@ -106,18 +106,19 @@ def test_a_refresh_ends_at_a_full_rebuild_and_can_be_repeated(spark, out_dir):
     fuel = literal_table(spark, [(2020, 1, 2.0)], FUEL_SCHEMA)
     markets = table(spark, "survey_markets", *old, *new)
     stored = analysis.panel_table(spark, out_dir)
-    stored.write(
-        analysis.analysis_panel(fares.fare_panel(table(spark, "survey_markets", *old)), flown, fuel)
-    )
+    processed = analysis.processed_folder(out_dir)
+    old_fares = fares.store_fare_panel(table(spark, "survey_markets", *old), processed)
+    stored.write(analysis.analysis_panel(old_fares, flown, fuel))
 
-    changes = refresh.refresh_panel(stored, markets, since, flown, fuel)
+    changes = refresh.refresh_panel(out_dir, fares.fare_rows(markets), since, flown, fuel)
     assert tuples(changes.select("year", "quarter", "change_kind", "old_overlap")) == [
         (2020, 1, "update", 0),
         (2020, 2, "update", 0),
         (2021, 1, "insert", None),
     ]
     assert_same_rows(stored.read(), analysis.analysis_panel(fares.fare_panel(markets), flown, fuel))
-    assert refresh.refresh_panel(stored, markets, since, flown, fuel).isEmpty()
+    assert_same_rows(fares.fare_table(spark, processed).read(), fares.fare_panel(markets))
+    assert refresh.refresh_panel(out_dir, fares.fare_rows(markets), since, flown, fuel).isEmpty()
     assert stored.version() == 2
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.errors import JOB_FAILURES, MissingDataError
-from fareloom.operators.resume import build_missing_periods
+from fareloom.operators.resume import PERIODS_PER_JOB, build_missing_periods
 from fareloom.operators.upsert import upsert
 from fareloom.scratch import shared_folder
 from fareloom.sources.filesystem import Folder
@@ -84,6 +84,28 @@ def test_only_missing_or_differently_stamped_periods_are_built(stored, rows):
     assert stored.stamps() == {(2020,): "y", (2021,): "y"}
 
 
+def test_periods_published_before_a_stop_are_not_built_again(spark, stored, rows):
+    source = rows((2020, "a", 1), (2021, "a", 2), (2022, "a", 3))
+    built = []
+
+    def fail_the_second_time(period):
+        built.append(tuples(period))
+        if len(built) == 2:
+            raise OSError("made-up failure")
+        return period
+
+    spark.conf.set(PERIODS_PER_JOB, "1")
+    try:
+        with pytest.raises(OSError, match="made-up"):
+            build_missing_periods(stored, source, fail_the_second_time)
+        resumed = build_missing_periods(stored, source, fail_the_second_time)
+    finally:
+        spark.conf.unset(PERIODS_PER_JOB)
+    assert tuples(resumed) == tuples(source)
+    assert len(built) == 4
+    assert built[0] not in built[1:]
+
+
 def test_a_version_cannot_be_written_twice(spark, out_dir):
     folder = Folder(spark, out_dir)
     folder.add_text("1.json", "first")

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareloom.sources import unzip
+from fareloom.sources import cell_shapes, unzip
 from fareloom.sources.archives import ANY_CSV_MEMBER
 from tests.building import zipped
 
@@ -18,7 +18,8 @@ def batches(content):
 
 
 def records(content, block_bytes=unzip.BLOCK_BYTES):
-    parsed = unzip.parse(unzip.inflate(batches(content), ANY_CSV_MEMBER, block_bytes), unzip.as_map)
+    blocks = unzip.inflate(batches(content), ANY_CSV_MEMBER, block_bytes)
+    parsed = unzip.parse(blocks, cell_shapes.as_map)
     return sorted(cells for batch in parsed for cells in batch["cells"].to_pylist())
 
 
