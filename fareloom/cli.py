@@ -38,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fareloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.settings)
+    settings = _ARCHIVE_SETTINGS if args.from_archives else {}
+    spark = SparkSession.getActiveSession() or build_session(settings)
     try:
         return 0 if args.run(spark, args) else 1
     except MissingDataError as error:
@@ -59,7 +60,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fareloom", description="Build airline market panels.")
-    parser.set_defaults(read_options=lambda _: None, settings={})
+    parser.set_defaults(read_options=lambda _: None, from_archives=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, summary: str, **defaults) -> argparse.ArgumentParser:
@@ -76,10 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     panel.add_argument("--min-fare", type=float, default=FareRules.min_fare)
     panel.add_argument("--max-fare", type=float, default=FareRules.max_fare)
     panel.add_argument("--skip-costs", action="store_true", help="leave out the cost table")
+    panel.add_argument("--from-archives", action="store_true", help="read zipped period files")
     panel.add_argument("--summary-only", action="store_true", help="only describe the stored panel")
 
     load = add("load", "Load zipped period files.", run=_load, read_options=_load_options)
-    load.set_defaults(settings=_ARCHIVE_SETTINGS)
+    load.set_defaults(from_archives=True)
     _add_choices(load, "--steps", loads.ALL_STEPS, loads.LoadOptions.steps)
     _add_choices(load, "--datasets", loads.ALL_DATASETS, loads.LoadOptions.datasets)
     _add_choices(load, "--supporting-datasets", supporting.SUPPORTING_DATASETS)
@@ -119,7 +121,7 @@ def _add_choices(
 
 def _panel_options(args: argparse.Namespace) -> PanelOptions:
     rules = FareRules(args.min_fare, args.max_fare)
-    return PanelOptions(args.years, args.quarters, rules, args.skip_costs)
+    return PanelOptions(args.years, args.quarters, rules, args.skip_costs, args.from_archives)
 
 
 def _load_options(args: argparse.Namespace) -> loads.LoadOptions:

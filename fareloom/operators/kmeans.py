@@ -22,8 +22,7 @@ _CENTRE_DIGITS = 9
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     """The number of the centre nearest to a row; ties go to the lowest number."""
-    distances = _squared_distances(features, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return _nearest(features, centres)["number"]
 
 
 def fit_centres(
@@ -57,14 +56,15 @@ def fit_centres(
     raise ConvergenceError(f"K-means did not converge in {max_iterations} iterations.")
 
 
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    """The centres go in as one array value, so all iterations share their generated code."""
-    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
+    """The squared ``distance`` and ``number`` of a row's nearest centre.
 
-    def squared_distance(centre: Column) -> Column:
-        return sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
-
-    return F.transform(listed, squared_distance)
+    The centres go in as one array value, so all iterations share their generated code.
+    """
+    listed = f"from_json('{json.dumps(centres.tolist())}', 'array<array<double>>')"
+    distance = " + ".join(f"pow(`{name}` - at[{axis}], 2)" for axis, name in enumerate(features))
+    measure = f"(at, number) -> named_struct('distance', {distance}, 'number', number)"
+    return F.expr(f"array_min(transform({listed}, {measure}))")
 
 
 def _group_means(
@@ -88,7 +88,7 @@ def _with_farthest_points(
 ) -> np.ndarray:
     rounding_error = len(features) * 10.0 ** (-2 * _CENTRE_DIGITS)
     while len(centres) < k:
-        gap = F.array_min(_squared_distances(features, centres))
+        gap = _nearest(features, centres)["distance"]
         distance, *point = points.agg(F.max(F.struct(gap, *features))).first()[0]
         if distance <= rounding_error:
             break

@@ -131,8 +131,10 @@ def group_statistics(
 def _may_have_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Count the groups, unless the size of the table already tells."""
     size = source_bytes(rows)
-    if not SMALLEST_SPLIT < size < _TOO_LARGE_TO_COUNT:
-        return size > SMALLEST_SPLIT
+    if size <= SMALLEST_SPLIT:
+        return False
+    if size >= _TOO_LARGE_TO_COUNT:
+        return True
     return not rows.groupBy(*keys).count().where(F.col("count") > ordered.MAX_GROUP_ROWS).isEmpty()
 
 

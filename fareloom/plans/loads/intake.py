@@ -21,7 +21,11 @@ _SOURCES = {
 
 
 def take_in_downloads(spark: SparkSession, download_dir: str, data_dir: str) -> DataFrame:
-    """Append what each input table does not hold yet, and report the rows that it has then."""
+    """Append what each input table does not hold yet, and report the rows that it has then.
+
+    A replaced archive is added as a new fetch. Other files are known by name, so a revised
+    edition under an old name needs a new data folder.
+    """
     report = []
     for name, (place, read, key) in _SOURCES.items():
         if not Folder(spark, download_dir).find(place):

@@ -137,12 +137,13 @@ def store_analysis_panel(
     ``quarters`` limits the fares that are used, and so also what counts as an overlap market.
     """
     processed = processed_folder(out_dir)
-    inputs = [table(spark, processed) for table in (fare_table, capacity_table, fuel_table)]
-    fares, capacity, fuel = inputs
+    fares, capacity, fuel = (
+        table(spark, processed) for table in (fare_table, capacity_table, fuel_table)
+    )
     if not fares.exists():
         raise MissingDataError(f"No fare data is stored at {fares.path}; build it first.")
-    chosen = sorted(fares.stamps() if quarters is None else quarters)
-    sources = repr([chosen, *(sorted(table.folders()) for table in inputs)])
+    chosen = list(fares.stamps() if quarters is None else quarters)
+    sources = repr(sorted(fares.folders(chosen) + capacity.folders() + fuel.folders()))
 
     def build() -> DataFrame:
         return analysis_panel(

@@ -15,6 +15,11 @@ from fareloom.plans.panel.analysis import panel_summary, processed_folder, store
 from fareloom.plans.panel.capacity import store_capacity_panel
 from fareloom.plans.panel.costs import store_unit_costs
 from fareloom.plans.panel.fares import STANDARD_RULES, FareRules, fare_table, store_fare_panel
+from fareloom.plans.panel.from_archives import (
+    store_capacity_from_archives,
+    store_costs_from_archives,
+    store_fares_from_archives,
+)
 from fareloom.plans.panel.hubs import store_hub_table
 from fareloom.plans.supporting.airports import run_airport_coordinates
 from fareloom.plans.supporting.energy import run_fuel_quarterly
@@ -25,15 +30,22 @@ from fareloom.sources.tables import literal_table, read_table
 
 log = logging.getLogger(__name__)
 
+# Keeps the cleaned form of some input rows in a folder and returns it.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class PanelOptions:
-    """What to build. The default years leave out the pandemic; ``quarters`` limits the fares."""
+    """What to build. The default years leave out the pandemic; ``quarters`` limits the fares.
+
+    With ``from_archives``, tickets, traffic and costs are read from the fetched zip files.
+    """
 
     years: Sequence[int] = (2018, 2019, 2022, 2023)
     quarters: Sequence[int] = ALL_QUARTERS
     rules: FareRules = STANDARD_RULES
     skip_costs: bool = False
+    from_archives: bool = False
 
 
 def run_panel_build(
@@ -49,24 +61,63 @@ def run_panel_build(
     """
     out_dir = output_folder(spark, out_dir)
     processed = processed_folder(out_dir)
-    years = [(year,) for year in sorted(set(options.years))]
     quarters = sorted(set(itertools.product(options.years, options.quarters)))
+    outputs = _cleaned_tables(spark, data_dir, processed, options, quarters)
+    counts = run_together(spark, [partial(build, name) for name, build in outputs.items()])
+    report = {name: (n_rows, None) for name, n_rows in zip(outputs, counts, strict=True)}
+
+    if report["fare_panel"][0] is None:
+        raise MissingDataError("No quarter of the fare panel could be built.")
+    # A quarter that failed just now may still be stored under other rules.
+    stamps = fare_table(spark, processed).stamps()
+    usable = [each for each in quarters if stamps.get(each, "").startswith(repr(options.rules))]
+    panel = store_analysis_panel(spark, out_dir, usable)
+    summary = panel_summary(panel).first()
+    log.info("Analysis panel: %s", summary.asDict())
+    report["analysis_panel"] = (summary.n_rows, summary.n_overlap_markets)
+    return literal_table(
+        spark,
+        [(name, *figures) for name, figures in report.items()],
+        "output_name string, n_rows bigint, n_overlap_markets bigint",
+    )
+
+
+def _cleaned_tables(
+    spark: SparkSession, data_dir: str, folder: str, options: PanelOptions, quarters: list[Period]
+) -> dict[str, Callable[[str], int | None]]:
+    """For each output, a function of its name that builds it and counts its rows."""
+    years = [(year,) for year in sorted(set(options.years))]
+
+    def periodic(table: str, store: Store, store_zipped: Store, periods: list[Period]) -> Callable:
+        if options.from_archives:
+            table, store = "source_archives", store_zipped
 
-    def periodic(source: str, store: Callable, periods: list[Period]) -> Callable:
         def build(chosen: list[Period]) -> DataFrame:
             within = in_periods(QUARTER[: len(chosen[0])], chosen)
-            return store(read_table(spark, data_dir, source).where(within), processed)
+            return store(read_table(spark, data_dir, table).where(within), folder)
 
         return partial(_count_periods, build=build, periods=periods)
 
-    def whole(run: Callable, *arguments: str) -> Callable:
-        return partial(_count_rows, build=partial(run, spark, *arguments, processed))
+    def whole(run: Callable[..., DataFrame], *arguments: str) -> Callable:
+        return partial(_count_rows, build=partial(run, spark, *arguments, folder))
+
+    def store_zipped_capacity(archives: DataFrame, out_dir: str) -> DataFrame:
+        airports = read_table(spark, data_dir, "airports")
+        return store_capacity_from_archives(archives, airports, out_dir)
 
-    store_fares = partial(store_fare_panel, rules=options.rules)
     outputs = {
-        "fare_panel": periodic("survey_markets", store_fares, quarters),
-        "capacity_panel": periodic("traffic_segments", store_capacity_panel, years),
-        "carrier_unit_costs": periodic("carrier_costs", store_unit_costs, years),
+        "fare_panel": periodic(
+            "survey_markets",
+            partial(store_fare_panel, rules=options.rules),
+            partial(store_fares_from_archives, rules=options.rules),
+            quarters,
+        ),
+        "capacity_panel": periodic(
+            "traffic_segments", store_capacity_panel, store_zipped_capacity, years
+        ),
+        "carrier_unit_costs": periodic(
+            "carrier_costs", store_unit_costs, store_costs_from_archives, years
+        ),
         "fuel_quarterly": whole(run_fuel_quarterly, data_dir),
         "airport_coordinates": whole(run_airport_coordinates, data_dir),
         "metro_population": whole(run_metro_population, data_dir),
@@ -74,21 +125,7 @@ def run_panel_build(
     }
     if options.skip_costs:
         del outputs["carrier_unit_costs"]
-    counts = run_together(spark, [partial(count, name) for name, count in outputs.items()])
-    report = {name: (n_rows, None) for name, n_rows in zip(outputs, counts, strict=True)}
-
-    if report["fare_panel"][0] is None:
-        raise MissingDataError("No quarter of the fare panel could be built.")
-    stale = fare_table(spark, processed).outdated(dict.fromkeys(quarters, repr(options.rules)))
-    panel = store_analysis_panel(spark, out_dir, [each for each in quarters if each not in stale])
-    summary = panel_summary(panel).first()
-    log.info("Analysis panel: %s", summary.asDict())
-    report["analysis_panel"] = (summary.n_rows, summary.n_overlap_markets)
-    return literal_table(
-        spark,
-        [(name, *figures) for name, figures in report.items()],
-        "output_name string, n_rows bigint, n_overlap_markets bigint",
-    )
+    return outputs
 
 
 def _count_rows(name: str, build: Callable[[], DataFrame]) -> int | None:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.carriers import CARRIER_HUBS
+from fareloom.functions.numeric import weighted_mean
 from fareloom.functions.periods import QUARTER
-from fareloom.plans.panel.fares import read_fare_rows
+from fareloom.plans.panel.fares import PRODUCT_KEY, read_fare_rows
 from fareloom.scratch import output_folder
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import literal_table
@@ -44,6 +45,21 @@ def hub_routes(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     return with_hub_flags(routes.agg(F.sum("passengers").alias("passengers")), hubs)
 
 
+def product_hub_shares(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Per product of the fare panel, the share of its passengers that each hub flag applies to."""
+    trips = rows.groupBy(*PRODUCT_KEY, "origin", "dest").agg(F.sum("passengers").alias("carried"))
+    shares = {
+        "origin_hub_share": "origin_is_hub",
+        "dest_hub_share": "dest_is_hub",
+        "hub_to_hub_share": "hub_to_hub",
+    }
+    return (
+        with_hub_flags(trips, hubs)
+        .groupBy(*PRODUCT_KEY)
+        .agg(*(weighted_mean(flag, "carried").alias(name) for name, flag in shares.items()))
+    )
+
+
 def store_hub_table(spark: SparkSession, out_dir: str, hubs: Hubs = CARRIER_HUBS) -> DataFrame:
     """Keep the hub table, writing it anew only when the hubs differ."""
     table = StoredTable(spark, f"{out_dir}/carrier_hubs")
@@ -54,3 +70,8 @@ def run_hub_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Store the hub table and flag the routes that start or end at their carrier's hubs."""
     hubs = store_hub_table(spark, output_folder(spark, out_dir))
     return hub_routes(read_fare_rows(spark, data_dir), hubs)
+
+
+def run_product_hub_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each row of the fare panel its share of passengers from, to and between hubs."""
+    return product_hub_shares(read_fare_rows(spark, data_dir), hub_table(spark))

@@ -128,6 +128,14 @@ SELECT year, quarter, op_carrier, origin, dest, sum(passengers)::BIGINT AS passe
 FROM ({FARE_ROWS_SQL}) GROUP BY year, quarter, op_carrier, origin, dest
 """
 
+PRODUCT_HUB_SHARES_SQL = f"""
+SELECT {PRODUCT}, weighted_avg(origin_is_hub, trips.passengers) AS origin_hub_share,
+       weighted_avg(dest_is_hub, trips.passengers) AS dest_hub_share,
+       weighted_avg(hub_to_hub, trips.passengers) AS hub_to_hub_share
+FROM ({FARE_ROWS_SQL}) AS trips
+JOIN ({HUB_ROUTES_SQL}) USING (year, quarter, op_carrier, origin, dest) GROUP BY ALL
+"""
+
 PANEL_SUMMARY_SQL = f"""
 SELECT count(*) AS n_rows, 34 AS n_columns,
        coalesce(list_sort(list(DISTINCT year::INT)), []) AS years,

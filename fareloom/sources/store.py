@@ -92,9 +92,9 @@ class StoredTable:
         stored = self.stamps()
         return {period: stamp for period, stamp in wanted.items() if stored.get(period) != stamp}
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, for other Parquet readers and for clean-up."""
-        return self._paths(self._current())
+    def folders(self, periods: Iterable[Period] | None = None) -> list[str]:
+        """The folders that hold the current rows, of all periods or of the given ones."""
+        return self._paths(self._current(), periods)
 
     def read(self) -> DataFrame:
         """The rows of the current version; later writes do not change the returned frame."""
@@ -166,8 +166,9 @@ class StoredTable:
             stamps={period: entry["stamp"] for period, entry in entries.items()},
         )
 
-    def _paths(self, version: _Version) -> list[str]:
-        return [f"{self.path}/{name}" for names in version.folders.values() for name in names]
+    def _paths(self, version: _Version, periods: Iterable[Period] | None = None) -> list[str]:
+        chosen = version.folders if periods is None else periods
+        return [f"{self.path}/{name}" for each in chosen for name in version.folders.get(each, [])]
 
 
 def _period_of(folder: str) -> Period:

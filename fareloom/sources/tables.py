@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from fareloom.sources.schemas import TABLE_SCHEMAS
 
+# A backlog of arrived files is worked off in batches of this size, so a stop loses only one.
+MAX_BATCH_BYTES = 512 * 1024**3
+
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in every floating-point column."""
@@ -34,9 +37,10 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files of an input table as they arrive, at most ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit)
     # Written as a pattern, the path may be one file as well as a folder of files.
     return nan_to_null(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 

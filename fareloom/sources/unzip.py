@@ -4,7 +4,6 @@ These generators run under ``mapInArrow``. They hold one archive and one block o
 time, however large the unpacked file is.
 """
 
-import csv
 import io
 import lzma
 import re
@@ -13,7 +12,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
+from pyarrow import csv
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
@@ -23,6 +22,9 @@ _FIRST_RECORD = re.compile(_RECORD)
 _WHOLE_RECORDS = re.compile(b"(?:" + _RECORD + b")*+")
 _LEADING_FILLER = re.compile(rb"(?:\xef\xbb\xbf)?[\r\n]*")
 
+# One cell of a record: its quoted part, which may lack the closing quote, and the rest.
+_CELL = re.compile(r',(?:"((?:[^"]++|"")*+)"?)?([^,]*)')
+
 # After a lone quote that follows other text, no quoted cell is open, whatever came before.
 _LONE_QUOTE = re.compile(rb'[^,\n"]"(?=[^"])')
 _TAIL_BYTES = 64 * 1024
@@ -32,7 +34,6 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
-    csv.Error,
     EOFError,
     OSError,
     RuntimeError,
@@ -82,7 +83,7 @@ def parse(batches: Batches, shape: CellShape) -> Batches:
         kept = batch.drop_columns(["block_no", "block"])
         for row, block in enumerate(batch["block"]):
             header, columns = _read_block(block.as_py())
-            if columns and len(columns[0]):
+            if len(columns[0]):
                 yield _beside_row(kept, row, shape(header, columns))
 
 
@@ -149,7 +150,8 @@ def _split_header(block: bytes) -> tuple[list[str], bytes]:
 
 
 def _cells(record: str) -> list[str]:
-    return next(csv.reader(io.StringIO(record, newline="")))
+    parts = _CELL.findall("," + record.rstrip("\r\n"))
+    return [quoted.replace('""', '"') + rest for quoted, rest in parts]
 
 
 def _read_block(block: bytes, n_columns: int | None = None) -> tuple[list[str], list[pa.Array]]:
@@ -161,15 +163,15 @@ def _read_block(block: bytes, n_columns: int | None = None) -> tuple[list[str],
     types = dict.fromkeys(names[:n_columns], pa.string())
     uneven = []
 
-    def set_aside(record: arrow_csv.InvalidRow) -> str:
+    def set_aside(record: csv.InvalidRow) -> str:
         uneven.append(dict(zip(names, _cells(record.text) + [""] * len(names))))
         return "skip"
 
-    table = arrow_csv.read_csv(
+    table = csv.read_csv(
         pa.BufferReader(body + b"\n"),
-        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(body) + 1),
-        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-        arrow_csv.ConvertOptions(column_types=types, include_columns=list(types), check_utf8=False),
+        csv.ReadOptions(column_names=names, use_threads=False, block_size=len(body) + 1),
+        csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        csv.ConvertOptions(column_types=types, include_columns=list(types), check_utf8=False),
     )
     if uneven:
         table = pa.concat_tables([table, pa.Table.from_pylist(uneven, table.schema)])

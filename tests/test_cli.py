@@ -5,15 +5,20 @@ from pathlib import Path
 import pytest
 
 from fareloom.cli import main
-from fareloom.plans.panel.from_archives import store_costs_from_archives
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import read_table
 from tests.building import deliver, zipped
 from tests.comparing import tuples
 
+ROUTE = "YEAR,QUARTER,ORIGIN_CITY_MARKET_ID,DEST_CITY_MARKET_ID,PASSENGERS"
+
 DOWNLOADS = {
     "archives/ticket/Ticket_2020_3.zip": zipped("ItinID\n1\n2\n"),
     "archives/costs/p52_2021.zip": zipped("YEAR,QUARTER,TOTAL_COST,ASM\n2021,1,6,4\n"),
+    "archives/fare/fares_2021q1.zip": zipped(
+        f"{ROUTE},OPERATING_CARRIER,NUM_CHANGES,MARKET_FARE\n2021,1,5,6,2,UA,0,150\n"
+    ),
+    "archives/segment/2021.zip": zipped(f"{ROUTE},UNIQUE_CARRIER,SEATS\n2021,1,5,6,9,UA,12"),
     "archives/p12/fuel_2020.zip": b"<html>busy</html>",
     "supporting/state/mirror_states.csv": b"Code,Description\nQA,A\xf1e\n",
     "price_index/all.txt": b"series_id\tyear\nCUUR0000SA0 2020 M01 7\nCUUR0000SA0 2020 M02 8\xff\n",
@@ -32,14 +37,27 @@ def taken_in(spark, tmp_path_factory):
     return data
 
 
-def test_downloads_are_taken_in_once(spark, taken_in, out_dir):
+def test_downloads_are_taken_in_once(spark, taken_in):
     archives = read_table(spark, taken_in, "source_archives")
-    periods = [("costs", 2021, None), ("p12", 2020, None), ("ticket", 2020, 3)]
-    assert tuples(archives.select("dataset", "year", "quarter")) == periods
+    assert tuples(archives.select("dataset", "year", "quarter")) == [
+        ("costs", 2021, None),
+        ("fare", 2021, 1),
+        ("p12", 2020, None),
+        ("segment", 2021, None),
+        ("ticket", 2020, 3),
+    ]
     airports = read_table(spark, taken_in, "airports")
     listed = airports.select("airport_name", "latitude_deg", "cbsa")
     assert tuples(listed) == [('A "B", C', 1.5, None)]
-    assert tuples(store_costs_from_archives(archives, out_dir).select("cost_per_asm")) == [(1.5,)]
+
+
+def test_the_panel_can_be_built_from_downloads_alone(spark, taken_in, out_dir):
+    folders = ["--data-dir", taken_in, "--out-dir", out_dir]
+    assert main(["panel", *folders, "--years", "2021", "--from-archives"]) == 0
+    panel = StoredTable(spark, f"{out_dir}/final/analysis_panel").read()
+    assert tuples(panel.select("market_id", "avg_fare", "load_factor")) == [("5_6", 150.0, 0.75)]
+    costs = StoredTable(spark, f"{out_dir}/processed/carrier_unit_costs").read()
+    assert tuples(costs.select("cost_per_asm")) == [(1.5,)]
 
 
 def test_a_dry_run_writes_nothing(taken_in, out_dir, capsys):
@@ -78,7 +96,11 @@ def test_any_job_can_be_run_by_name(spark, taken_in, out_dir):
     assert main(["job", "coverage_gaps", "--data-dir", taken_in, "--out-dir", out_dir]) == 0
     stored = StoredTable(spark, f"{out_dir}/results/coverage_gaps").read()
     fetched = stored.where("n_fetches > 0").select("dataset", "period", "status")
-    assert tuples(fetched) == [("p12", "2020", "failed"), ("ticket", "2020_Q3", "present")]
+    assert tuples(fetched) == [
+        ("p12", "2020", "failed"),
+        ("segment", "2021", "present"),
+        ("ticket", "2020_Q3", "present"),
+    ]
 
 
 @pytest.mark.parametrize("command", ["load", "supporting"])

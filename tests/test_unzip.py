@@ -48,6 +48,17 @@ def test_malformed_quoting_reads_the_same_in_any_block_size(text, block_bytes):
     assert records(content, block_bytes) == records(content)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(text=st.lists(st.sampled_from(b',"\r\n x\x00\xff\xef\xbb\xbf'), max_size=20).map(bytes))
+def test_any_member_can_be_read_and_has_the_records_that_were_counted(text):
+    assert len(records(zipped(text))) == findings(zipped(text))["n_records"]
+
+
+def test_a_quote_that_never_closes_takes_the_rest_of_the_file():
+    (cells,) = records(zipped('a,b\n"open' + "1,2\n" * 100_000), block_bytes=50_000)
+    assert len(cells[0][1]) > 400_000
+
+
 @pytest.mark.parametrize("block_bytes", [3, 1000])
 def test_a_quote_inside_a_cell_opens_nothing(block_bytes):
     content = zipped('a,b\n5" nail,1\n"two\nlines",2\n\nlast,3')
