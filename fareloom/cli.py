@@ -19,6 +19,7 @@ from fareloom.plans.panel.analysis import panel_summary, panel_table
 from fareloom.plans.panel.build import PanelOptions, run_panel_build
 from fareloom.plans.panel.fares import FareRules
 from fareloom.plans.supporting import full_run as supporting
+from fareloom.scratch import temporary_steps
 from fareloom.session import build_session
 from fareloom.sources.store import StoredTable
 
@@ -41,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = _ARCHIVE_SETTINGS if args.from_archives else {}
     spark = SparkSession.getActiveSession() or build_session(settings)
     try:
-        return 0 if args.run(spark, args) else 1
+        with temporary_steps(spark):
+            return 0 if args.run(spark, args) else 1
     except MissingDataError as error:
         log.error("%s", error)
         return 1

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.scratch import fresh_folder, materialize
+from fareloom.scratch import materialize, step_folder
 from fareloom.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def fewest_hops(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
     def trips(paths: DataFrame, hops: int) -> DataFrame:
         return paths.where(F.col("src") != F.col("dst")).select(*pair, F.lit(hops).alias("hops"))
 
-    levels = StoredTable(spark, fresh_folder(spark, "hops"), ["hops"], "snappy", rebalance=False)
+    levels = StoredTable(spark, step_folder(spark), ["hops"], "snappy", rebalance=False)
     onward = levels.write(trips(edges, 1).distinct()).drop("hops").withColumnRenamed("src", "via")
     hops = 1
     while (hops,) in levels.stamps():

@@ -2,7 +2,8 @@
 
 A window sorts each group inside one task, which stalls when one group holds a large share of the
 rows. Here an oversized group is first cut into *slices*, consecutive ranges of its sort value.
-The window runs per slice, and one summary row per slice carries the result across the cuts.
+The window runs per slice, and one summary row per slice carries the result across the cuts. All
+other groups get a plain window.
 
 Keys must not be null. The input is read several times, so pass rows that are already stored.
 """
@@ -26,32 +27,47 @@ SLICE = "_slice"
 
 def slice_groups(
     rows: DataFrame, keys: Sequence[str], order: str, max_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
-    """Add ``SLICE``, which rises with the numeric ``order`` and has at most ``max_rows`` rows.
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups within ``max_rows``, and those of larger groups, if there are any.
 
-    An oversized group is cut into equal ranges of its values, and a range that is still too full
-    is cut again, so any distribution is handled. ``SLICE`` lists the ranges chosen on the way; it
-    is empty in a group that was not cut. Only rows with equal values cannot be parted.
+    The latter get a ``SLICE`` that rises with the numeric ``order``. A group is cut into equal
+    ranges of its values, and a range with over ``max_rows`` is cut again, so any distribution is
+    handled. ``SLICE`` lists the ranges chosen on the way. Only equal values cannot be parted.
     """
     cell = [*keys, SLICE]
-    value = F.col(order)
-    finite = F.when(F.abs(value) < float("inf"), value)
-    rows = rows.withColumn(SLICE, F.array().cast("array<bigint>"))
-    while True:
-        extents = rows.groupBy(*cell).agg(
-            F.count("*").alias("_rows"), F.min(finite).alias("_low"), F.max(finite).alias("_high")
-        )
-        oversized, n_oversized = materialize_counted(
-            extents.where((F.col("_rows") > max_rows) & (F.col("_low") < F.col("_high")))
-        )
-        if not n_oversized:
-            return rows
-        offset, width = ((end - F.col("_low")).cast("double") for end in (value, F.col("_high")))
-        # Finite values lie between 0 and 1. Null and the infinities get places outside, in order.
-        position = F.coalesce(clip(offset / width, -1, 2), F.lit(-2))
-        part = F.floor(position * F.ceil(F.col("_rows") / max_rows) * _OVERSLICING)
-        finer = F.when(part.isNull(), F.col(SLICE)).otherwise(F.array_append(SLICE, part))
-        rows = rows.join(oversized, cell, "left").withColumn(SLICE, finer).select(rows.columns)
+    sliced = rows.withColumn(SLICE, F.array().cast("array<bigint>"))
+    oversized = _oversized(sliced, cell, order, max_rows)
+    if oversized is None:
+        return rows, None
+    small = rows.join(oversized, list(keys), "left_anti").select(rows.columns)
+    sliced = _cut(sliced.join(oversized, cell), order)
+    while (oversized := _oversized(sliced, cell, order, max_rows)) is not None:
+        sliced = _cut(sliced.join(oversized, cell, "left"), order)
+    return small, sliced
+
+
+def _oversized(rows: DataFrame, cell: list[str], order: str, max_rows: int) -> DataFrame | None:
+    """Each group or slice that needs cutting and allows it, with its finite range of values."""
+    finite = F.when(F.abs(order) < float("inf"), F.col(order))
+    extents = rows.groupBy(cell).agg(
+        (F.ceil(F.count("*") / max_rows) * _OVERSLICING).alias("_parts"),
+        F.min(finite).alias("_low"),
+        F.max(finite).alias("_high"),
+    )
+    found, n_found = materialize_counted(
+        extents.where((F.col("_parts") > _OVERSLICING) & (F.col("_low") < F.col("_high")))
+    )
+    return found if n_found else None
+
+
+def _cut(rows: DataFrame, order: str) -> DataFrame:
+    """Extend the ``SLICE`` of the rows that were joined to an oversized extent."""
+    offset, width = ((F.col(end) - F.col("_low")).cast("double") for end in (order, "_high"))
+    # Finite values lie between 0 and 1. Null and the infinities get places outside, in order.
+    position = F.coalesce(clip(offset / width, -1, 2), F.lit(-2))
+    part = F.floor(position * F.col("_parts"))
+    finer = F.when(part.isNull(), F.col(SLICE)).otherwise(F.array_append(SLICE, part))
+    return rows.withColumn(SLICE, finer).drop("_parts", "_low", "_high")
 
 
 def running_totals_in_place(
@@ -78,25 +94,24 @@ def running_totals(
 
     ``order`` must be distinct within a group, and weights must not be null.
     """
+    small, sliced = slice_groups(rows, keys, order, max_rows)
+    totalled = running_totals_in_place(small, keys, order, weights)
+    if sliced is None:
+        return totalled
+
     cell = [*keys, SLICE]
-    sliced = slice_groups(rows, keys, order, max_rows)
-    slice_sums = (
-        sliced.where(F.size(SLICE) > 0)
-        .groupBy(*cell)
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-    )
     carried, corrected = {}, {}
     for weight in weights:
         through, group_total = f"{weight}_through", f"{weight}_total"
-        before, overall = f"_{weight}_before", f"_{weight}_overall"
-        carried[before] = F.col(through) - F.col(weight)
-        carried[overall] = F.col(group_total)
-        corrected[through] = F.col(through) + F.coalesce(before, F.lit(0))
-        corrected[group_total] = F.coalesce(overall, group_total)
+        carried[f"_{through}"] = F.col(through) - F.col(weight)
+        carried[f"_{group_total}"] = F.col(group_total)
+        corrected[through] = F.col(f"_{through}") + F.col(through)
+        corrected[group_total] = F.col(f"_{group_total}")
+    slice_sums = sliced.groupBy(cell).agg(*(F.sum(weight).alias(weight) for weight in weights))
     carries = running_totals_in_place(slice_sums, keys, SLICE, weights).withColumns(carried)
-    return (
+    return totalled.unionByName(
         running_totals_in_place(sliced, cell, order, weights)
-        .join(materialize(carries.select(*cell, *carried)), cell, "left")
+        .join(materialize(carries.select(*cell, *carried)), cell)
         .withColumns(corrected)
         .drop(SLICE, *carried)
     )
@@ -113,16 +128,20 @@ def with_previous(
 
     ``order`` must be distinct within a group and not null.
     """
-    cell = [*keys, SLICE]
-    wanted = F.struct(*columns)
-    sliced = slice_groups(rows, keys, order, max_rows)
-    slice_ends = (
-        sliced.where(F.size(SLICE) > 0).groupBy(*cell).agg(F.max_by(wanted, order).alias("_end"))
-    )
+    cell, wanted = [*keys, SLICE], F.struct(*columns)
+
+    def chained(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(order)
+        return part.withColumn("previous", F.lag(wanted).over(in_order))
+
+    small, sliced = slice_groups(rows, keys, order, max_rows)
+    if sliced is None:
+        return chained(small, keys)
+    slice_ends = sliced.groupBy(cell).agg(F.max_by(wanted, order).alias("_end"))
     carried = F.lag("_end").over(Window.partitionBy(*keys).orderBy(SLICE))
-    return (
-        sliced.withColumn("previous", F.lag(wanted).over(Window.partitionBy(*cell).orderBy(order)))
-        .join(slice_ends.select(*cell, carried.alias("_carried")), cell, "left")
+    return chained(small, keys).unionByName(
+        chained(sliced, cell)
+        .join(slice_ends.select(*cell, carried.alias("_carried")), cell)
         .withColumn("previous", F.coalesce("previous", "_carried"))
         .drop(SLICE, "_carried")
     )

@@ -1,12 +1,12 @@
 """Keeping only the newest filing of each traffic row as amendments and late filings come in."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators.latest import latest_per_key
-from fareloom.operators.upsert import batches_by_time, merge_batch
+from fareloom.operators.upsert import BACKFILL_END, batches_by_time, merge_batch
 from fareloom.scratch import output_folder
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import read_table
@@ -14,9 +14,6 @@ from fareloom.sources.tables import read_table
 FILING_KEY = ("year", "month", "unique_carrier", "origin", "dest", "aircraft_type", "service_class")
 _FIGURES = ("seats", "passengers", "departures_performed")
 
-# By default the history up to this instant is merged first, then everything filed since.
-BACKFILL_END = datetime(2023, 1, 1, tzinfo=UTC)
-
 
 def newest_filings(filings: DataFrame) -> DataFrame:
     """The last filing of each key, taken whole; at equal times the larger figures win."""

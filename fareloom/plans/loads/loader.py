@@ -98,7 +98,7 @@ def typed_records(archives: DataFrame, chosen: DataFrame, layout: Layout) -> Dat
     values = cells.select(*map(value, types), *carried)
     return values.select(
         *(F.col(name).cast(sql_type) for name, sql_type in types.items()),
-        *(value.cast("float").alias(name) for name, value in layout.derived().items()),
+        *(ratio.cast("float").alias(name) for name, ratio in layout.derived().items()),
         *carried,
     )
 

@@ -5,14 +5,14 @@ that arrives in a later batch would bring it back.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.periods import format_utc
 from fareloom.operators.latest import latest_per_key
-from fareloom.operators.upsert import batches_by_time, merge_batch
+from fareloom.operators.upsert import BACKFILL_END, batches_by_time, merge_batch
 from fareloom.scratch import output_folder
 from fareloom.sources.schemas import TABLE_SCHEMAS
 from fareloom.sources.store import StoredTable
@@ -20,9 +20,6 @@ from fareloom.sources.tables import literal_table, read_table
 
 EVENT_ORDER = ("logged_at", "log_id")
 
-# By default the history up to this instant is merged first, then everything logged since.
-BACKFILL_END = datetime(2023, 1, 1, tzinfo=UTC)
-
 
 def is_record() -> Column:
     """Whether an event sets an entry; any other kind removes it."""

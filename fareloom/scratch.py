@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.sources.filesystem import hadoop_location
+
+# The step folders made within the innermost ``temporary_steps`` block, if there is one.
+_own_steps: ContextVar[list[str] | None] = ContextVar("own_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -31,6 +39,31 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else fresh_folder(spark, "run")
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A fresh folder for an intermediate result."""
+    path = fresh_folder(spark, "step")
+    if (made := _own_steps.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the step folders made within the block when it ends, and nothing else.
+
+    DataFrames built inside may read those folders, so store what you need before leaving.
+    """
+    made: list[str] = []
+    token = _own_steps.set(made)
+    try:
+        yield
+    finally:
+        _own_steps.reset(token)
+        for path in made:
+            system, location = hadoop_location(spark, path)
+            system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and read them back.
 
@@ -38,7 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     result also has a true size for join planning and can be read column by column.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
+    path = step_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

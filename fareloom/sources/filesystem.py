@@ -2,17 +2,25 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path as that system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Files are added, never removed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, _ = hadoop_location(spark, self.path)
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and in order."""
@@ -43,11 +51,11 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer.")
 
-    def _glob(self, pattern: str):
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         return self._system.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
 
     @staticmethod
-    def _relative(status, pattern: str) -> str:
+    def _relative(status: JavaObject, pattern: str) -> str:
         depth = pattern.count("/") + 1
         return "/".join(status.getPath().toString().split("/")[-depth:])

@@ -56,6 +56,22 @@ def test_no_records_count_as_zero(spark):
     assert tuples(counts) == [("all", 0, 0, 0)]
 
 
+def test_heavy_markets_of_each_year(spark, data_dir):
+    exact = """
+        SELECT year, origin_city_market_id || '_' || dest_city_market_id AS market_id, count(*),
+               (sum(count(*)) OVER (PARTITION BY year))::BIGINT
+        FROM survey_markets WHERE market_id IS NOT NULL GROUP BY year, market_id
+    """
+    found = {row[:2]: row[2:] for row in tuples(sketches.run_heavy_markets(spark, data_dir))}
+    for year, market, n_rows, year_rows in tuples(run_sql(data_dir, exact)):
+        if estimate := found.pop((year, market), None):
+            assert n_rows >= 0.002 * year_rows
+            assert estimate == (pytest.approx(n_rows, abs=0.001 * year_rows), year_rows)
+        else:
+            assert n_rows < 0.004 * year_rows
+    assert not found
+
+
 def test_heavy_markets_stand_out_among_more_markets_than_counters(spark):
     n_rows, sizes = 100_000, {"-1_0": 33_000, "-2_0": 400}
     origin = "CASE WHEN n < 33000 THEN -1 WHEN n < 33400 THEN -2 WHEN n < 33599 THEN -3 ELSE n END"

@@ -76,7 +76,7 @@ def test_a_hot_group_is_noticed_and_sliced(spark, capsys):
 def test_slices_are_small_and_in_order_whatever_the_distribution(spark):
     values = [None, -math.inf, -1e12, *(1 + step * 1e-9 for step in range(200)), 1e6, math.inf]
     rows = literal_table(spark, [(1, value) for value in values], "key int, x double")
-    sliced = ordered.slice_groups(rows, ["key"], "x", max_rows=10)
+    _, sliced = ordered.slice_groups(rows, ["key"], "x", max_rows=10)
     slices = [tuple(row[0]) for row in sliced.orderBy("x").select(ordered.SLICE).collect()]
     assert slices == sorted(slices)
     assert max(map(slices.count, slices)) <= 10

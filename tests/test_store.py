@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fareloom.concurrency import run_together
 from fareloom.errors import JOB_FAILURES, MissingDataError
 from fareloom.operators.resume import PERIODS_PER_JOB, build_missing_periods
 from fareloom.operators.upsert import upsert
-from fareloom.scratch import shared_folder
+from fareloom.scratch import materialize, shared_folder, temporary_steps
 from fareloom.sources.filesystem import Folder
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import literal_table
@@ -114,6 +115,17 @@ def test_a_version_cannot_be_written_twice(spark, out_dir):
     assert folder.read_text("1.json") == "first"
 
 
+def test_only_the_steps_made_inside_a_block_are_removed(spark, stored, rows):
+    earlier = materialize(rows((2020, "a", 1)))
+    with temporary_steps(spark):
+        (step,) = run_together(spark, [lambda: materialize(earlier)])
+        stored.write(step)
+        folder, _, name = step.inputFiles()[0].rpartition("/")
+        assert Folder(spark, folder).find(name)
+    assert not Folder(spark, folder).find(name)
+    assert tuples(earlier) == tuples(stored.read()) == [(2020, "a", 1)]
+
+
 def test_a_cluster_never_falls_back_to_local_disk():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
