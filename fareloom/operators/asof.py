@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareloom.sizing import sized_for_join
+
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """Left-join the newest ``right`` row of the same keys whose ``period`` is not later.
@@ -23,7 +25,7 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], period: st
         .withColumn("_covered", F.explode(F.sequence(start, "_until")))
         .withColumnRenamed(period, "_since")
     )
-    newest = right.groupBy(*keys).agg(F.max(period).alias("_newest"))
+    newest = sized_for_join(right.groupBy(*keys).agg(F.max(period).alias("_newest")))
     return (
         left.join(newest, list(keys), "left")
         .withColumn("_covered", F.least(period, "_newest"))

@@ -12,13 +12,23 @@ COUPON_KEY = ("itin_id", "seq_num")
 TRIP_KEY = ("itin_id", "mkt_id")
 
 
+def collect_legs(coupons: DataFrame, *columns: str) -> DataFrame:
+    """One row per trip with its distinct ``legs`` in order: ``seq_num``, then ``columns``.
+
+    Copies collapse before the shuffle and ``seq_num`` is a tinyint, so a trip has at most 256 legs.
+    """
+    legs = F.sort_array(F.collect_set(F.struct("seq_num", *columns)))
+    return coupons.groupBy(*TRIP_KEY).agg(legs.alias("legs"))
+
+
 def link_tickets(coupons: DataFrame, markets: DataFrame, tickets: DataFrame) -> DataFrame:
     """One row per coupon; ``has_market`` and ``has_ticket`` say which partners were found.
 
-    Copies are merged on each side first. After that every key on the right is unique and an
-    itinerary has few legs, so neither join can be skewed.
+    Each side drops its copies under the key that it is then joined on, so one shuffle serves both.
+    After that every key on the right is unique and an itinerary has few legs, so neither join can
+    be skewed.
     """
-    own = [*COUPON_KEY, "mkt_id", *QUARTER, "origin", "dest", "operating_carrier"]
+    own = [*QUARTER, "origin", "dest", "operating_carrier"]
     from_market = {
         "market_origin": F.col("origin"),
         "market_dest": F.col("dest"),
@@ -31,11 +41,11 @@ def link_tickets(coupons: DataFrame, markets: DataFrame, tickets: DataFrame) ->
     fares = tickets.select("itin_id", *from_ticket)
     fares = fares.dropDuplicates(["itin_id"]).withColumn("has_ticket", F.lit(True))
     return (
-        coupons.select(own)
-        .distinct()
+        collect_legs(coupons, *own)
         .join(trips, list(TRIP_KEY), "left")
         .join(fares, "itin_id", "left")
-        .select(*own, *from_market, *from_ticket, "has_market", "has_ticket")
+        .select("*", F.inline_outer("legs"))
+        .select(*COUPON_KEY, "mkt_id", *own, *from_market, *from_ticket, "has_market", "has_ticket")
         .fillna(False)
     )
 

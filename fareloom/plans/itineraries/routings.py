@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareloom.carriers import SAMPLE_EXPANSION
 from fareloom.functions.numeric import total
 from fareloom.functions.periods import QUARTER
-from fareloom.plans.itineraries.linkage import COUPON_KEY, TRIP_KEY
+from fareloom.plans.itineraries.linkage import COUPON_KEY, TRIP_KEY, collect_legs
 from fareloom.sources.tables import read_table
 
 UNKNOWN_CARRIER = "--"
@@ -17,10 +17,8 @@ def trip_legs(coupons: DataFrame, *columns: str) -> DataFrame:
 
     A leg has ``seq_num``, ``origin``, ``dest`` and ``columns``, then the airport that the leg
     before it ``arrived_at`` and whether it ``connects`` to that leg; both are null for the first.
-    Copies collapse before the shuffle and ``seq_num`` is a tinyint, so a trip has at most 256 legs.
     """
-    leg = F.struct("seq_num", "origin", "dest", *columns)
-    trips = coupons.groupBy(*TRIP_KEY).agg(F.sort_array(F.collect_set(leg)).alias("legs"))
+    trips = collect_legs(coupons, "origin", "dest", *columns)
 
     def with_predecessor(leg: Column, place: Column) -> Column:
         before = F.get("legs", place - 1)

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareloom.sizing import sized_for_join
 from fareloom.sources import folders
@@ -33,8 +34,16 @@ def take_in_downloads(spark: SparkSession, download_dir: str, data_dir: str) ->
             continue
         rows = read(spark, f"{download_dir}/{place}")
         if Folder(spark, data_dir).find(f"{name}.parquet"):
-            known = read_table(spark, data_dir, name).select(key).distinct()
-            rows = rows.join(sized_for_join(known), key, "left_anti").select(rows.columns)
+            rows = _not_yet_in(read_table(spark, data_dir, name), rows, key)
         rows.write.parquet(f"{data_dir}/{name}.parquet", mode="append")
         report.append((name, read_table(spark, data_dir, name).count()))
     return literal_table(spark, report, "table_name string, n_rows bigint")
+
+
+def _not_yet_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    new = rows.join(sized_for_join(table.select(key).distinct()), key, "left_anti")
+    if "fetched_at" in rows.columns:
+        # The listing alone gives this time, and the reader then opens no older file.
+        oldest = new.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+        new = new.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    return new.select(rows.columns)

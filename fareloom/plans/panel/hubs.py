@@ -29,11 +29,11 @@ def hub_table(spark: SparkSession, hubs: Hubs = CARRIER_HUBS) -> DataFrame:
 
 def with_hub_flags(routes: DataFrame, hubs: DataFrame) -> DataFrame:
     """Flag whether ``origin``, ``dest`` or both are hubs of ``op_carrier``."""
+    # A hand-made list of a few airports per carrier.
+    listed = F.broadcast(hubs.select("carrier", "hub_airport", "is_hub"))
     flagged = routes
     for end in ("origin", "dest"):
-        at_end = hubs.select("carrier", "hub_airport", "is_hub").toDF(
-            "op_carrier", end, f"{end}_is_hub"
-        )
+        at_end = listed.toDF("op_carrier", end, f"{end}_is_hub")
         flagged = flagged.join(at_end, ["op_carrier", end], "left").fillna(0, [f"{end}_is_hub"])
     both = F.least("origin_is_hub", "dest_is_hub").alias("hub_to_hub")
     return flagged.select(*routes.columns, "origin_is_hub", "dest_is_hub", both)

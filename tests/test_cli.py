@@ -29,10 +29,11 @@ DOWNLOADS = {
 @pytest.fixture(scope="module")
 def taken_in(spark, tmp_path_factory):
     downloads, data = tmp_path_factory.mktemp("downloads"), str(tmp_path_factory.mktemp("data"))
-    for name, content in DOWNLOADS.items():
-        (downloads / name).parent.mkdir(parents=True, exist_ok=True)
-        (downloads / name).write_bytes(content)
-    for _ in range(2):
+    first, *others = DOWNLOADS
+    for arrivals in (others, [first], []):
+        for name in arrivals:
+            (downloads / name).parent.mkdir(parents=True, exist_ok=True)
+            (downloads / name).write_bytes(DOWNLOADS[name])
         assert main(["intake", "--download-dir", str(downloads), "--data-dir", data]) == 0
     return data
 

@@ -6,7 +6,7 @@ import pytest
 
 from fareloom import sizing
 from fareloom.plans.demand import instruments
-from fareloom.plans.itineraries import routings
+from fareloom.plans.itineraries import linkage, routings
 from fareloom.plans.loads.amendments import newest_filings
 from fareloom.plans.manifest.changes import current_files
 from fareloom.plans.markets import competition, prices
@@ -57,6 +57,12 @@ def test_the_fare_panel_filters_and_prunes_at_the_scan(spark, tiny_dir, plan_of)
     assert "received_at" not in plan
 
 
+def test_linkage_drops_copies_in_the_shuffles_of_its_joins(spark, tiny_dir, plan_of):
+    names = ("survey_coupons", "survey_markets", "survey_tickets")
+    plan = plan_of(linkage.link_tickets(*(read_table(spark, tiny_dir, name) for name in names)))
+    assert len(shuffled_inputs(plan)) == 4
+
+
 def test_only_the_newest_row_of_each_task_is_shuffled(spark, tiny_dir, plan_of):
     plan = plan_of(newest_filings(read_table(spark, tiny_dir, "traffic_segments")))
     assert "row_number(), 1, Partial" in plan
