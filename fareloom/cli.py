@@ -25,9 +25,6 @@ from fareloom.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
 
-# A Parquet scan holds this many rows at once. Spark's 4,096 is too many when a row is an archive.
-_ARCHIVE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "4"}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. Options are checked before Spark starts."""
@@ -39,8 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fareloom").setLevel(logging.INFO)
-    settings = _ARCHIVE_SETTINGS if args.from_archives else {}
-    spark = SparkSession.getActiveSession() or build_session(settings)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
         with temporary_steps(spark):
             return 0 if args.run(spark, args) else 1
@@ -62,7 +58,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fareloom", description="Build airline market panels.")
-    parser.set_defaults(read_options=lambda _: None, from_archives=False)
+    parser.set_defaults(read_options=lambda _: None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, summary: str, **defaults) -> argparse.ArgumentParser:
@@ -83,7 +79,6 @@ def _parser() -> argparse.ArgumentParser:
     panel.add_argument("--summary-only", action="store_true", help="only describe the stored panel")
 
     load = add("load", "Load zipped period files.", run=_load, read_options=_load_options)
-    load.set_defaults(from_archives=True)
     _add_choices(load, "--steps", loads.ALL_STEPS, loads.LoadOptions.steps)
     _add_choices(load, "--datasets", loads.ALL_DATASETS, loads.LoadOptions.datasets)
     _add_choices(load, "--supporting-datasets", supporting.SUPPORTING_DATASETS)

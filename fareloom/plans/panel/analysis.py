@@ -177,9 +177,13 @@ def run_analysis_panel(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store_analysis_panel(spark, out_dir)
 
 
-def run_panel_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Summarize the stored analysis panel, which is built only if there is none yet."""
+def stored_or_built_panel(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """The panel stored in ``out_dir``; the inputs are read only if there is none yet."""
     out_dir = output_folder(spark, out_dir)
     stored = panel_table(spark, out_dir)
-    panel = stored.read() if stored.exists() else run_analysis_panel(spark, data_dir, out_dir)
-    return panel_summary(panel)
+    return stored.read() if stored.exists() else run_analysis_panel(spark, data_dir, out_dir)
+
+
+def run_panel_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report the size and reach of the stored analysis panel."""
+    return panel_summary(stored_or_built_panel(spark, data_dir, out_dir))

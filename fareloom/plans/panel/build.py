@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fareloom.concurrency import run_together
 from fareloom.errors import JOB_FAILURES, MissingDataError
@@ -30,13 +30,10 @@ from fareloom.sources.tables import literal_table, read_table
 
 log = logging.getLogger(__name__)
 
-# Keeps the cleaned form of some input rows in a folder and returns it.
-Store = Callable[[DataFrame, str], DataFrame]
-
 
 @dataclass(frozen=True)
 class PanelOptions:
-    """What to build. The default years leave out the pandemic; ``quarters`` limits the fares.
+    """What to build. ``years`` limits fares, capacity and costs; ``quarters`` only the fares.
 
     With ``from_archives``, tickets, traffic and costs are read from the fetched zip files.
     """
@@ -47,6 +44,11 @@ class PanelOptions:
     skip_costs: bool = False
     from_archives: bool = False
 
+    @property
+    def fare_periods(self) -> list[Period]:
+        """Each chosen quarter of each chosen year."""
+        return sorted(set(itertools.product(self.years, self.quarters)))
+
 
 def run_panel_build(
     spark: SparkSession,
@@ -61,16 +63,16 @@ def run_panel_build(
     """
     out_dir = output_folder(spark, out_dir)
     processed = processed_folder(out_dir)
-    quarters = sorted(set(itertools.product(options.years, options.quarters)))
-    outputs = _cleaned_tables(spark, data_dir, processed, options, quarters)
-    counts = run_together(spark, [partial(build, name) for name, build in outputs.items()])
+    outputs = _periodic_tables(spark, data_dir, processed, options)
+    outputs |= _whole_tables(spark, data_dir, processed)
+    counts = run_together(spark, outputs.values())
     report = {name: (n_rows, None) for name, n_rows in zip(outputs, counts, strict=True)}
 
     if report["fare_panel"][0] is None:
         raise MissingDataError("No quarter of the fare panel could be built.")
     # A quarter that failed just now may still be stored under other rules.
-    stamps = fare_table(spark, processed).stamps()
-    usable = [each for each in quarters if stamps.get(each, "").startswith(repr(options.rules))]
+    stamps, rules = fare_table(spark, processed).stamps(), repr(options.rules)
+    usable = [each for each in options.fare_periods if stamps.get(each, "").startswith(rules)]
     panel = store_analysis_panel(spark, out_dir, usable)
     summary = panel_summary(panel).first()
     log.info("Analysis panel: %s", summary.asDict())
@@ -82,68 +84,72 @@ def run_panel_build(
     )
 
 
-def _cleaned_tables(
-    spark: SparkSession, data_dir: str, folder: str, options: PanelOptions, quarters: list[Period]
-) -> dict[str, Callable[[str], int | None]]:
-    """For each output, a function of its name that builds it and counts its rows."""
-    years = [(year,) for year in sorted(set(options.years))]
+def _periodic_tables(
+    spark: SparkSession, data_dir: str, folder: str, options: PanelOptions
+) -> dict[str, Callable[[], int | None]]:
+    """For each table that is kept by period, the job that stores it and counts its rows."""
+
+    def source(name: str, periods: Column) -> DataFrame:
+        table = "source_archives" if options.from_archives else name
+        return read_table(spark, data_dir, table).where(periods)
+
+    def fares(periods: Column) -> DataFrame:
+        store = store_fares_from_archives if options.from_archives else store_fare_panel
+        return store(source("survey_markets", periods), folder, options.rules)
 
-    def periodic(table: str, store: Store, store_zipped: Store, periods: list[Period]) -> Callable:
+    def capacity(periods: Column) -> DataFrame:
+        segments = source("traffic_segments", periods)
         if options.from_archives:
-            table, store = "source_archives", store_zipped
-
-        def build(chosen: list[Period]) -> DataFrame:
-            within = in_periods(QUARTER[: len(chosen[0])], chosen)
-            return store(read_table(spark, data_dir, table).where(within), folder)
-
-        return partial(_count_periods, build=build, periods=periods)
-
-    def whole(run: Callable[..., DataFrame], *arguments: str) -> Callable:
-        return partial(_count_rows, build=partial(run, spark, *arguments, folder))
-
-    def store_zipped_capacity(archives: DataFrame, out_dir: str) -> DataFrame:
-        airports = read_table(spark, data_dir, "airports")
-        return store_capacity_from_archives(archives, airports, out_dir)
-
-    outputs = {
-        "fare_panel": periodic(
-            "survey_markets",
-            partial(store_fare_panel, rules=options.rules),
-            partial(store_fares_from_archives, rules=options.rules),
-            quarters,
-        ),
-        "capacity_panel": periodic(
-            "traffic_segments", store_capacity_panel, store_zipped_capacity, years
-        ),
-        "carrier_unit_costs": periodic(
-            "carrier_costs", store_unit_costs, store_costs_from_archives, years
-        ),
-        "fuel_quarterly": whole(run_fuel_quarterly, data_dir),
-        "airport_coordinates": whole(run_airport_coordinates, data_dir),
-        "metro_population": whole(run_metro_population, data_dir),
-        "carrier_hubs": whole(store_hub_table),
+            airports = read_table(spark, data_dir, "airports")
+            return store_capacity_from_archives(segments, airports, folder)
+        return store_capacity_panel(segments, folder)
+
+    def costs(periods: Column) -> DataFrame:
+        store = store_costs_from_archives if options.from_archives else store_unit_costs
+        return store(source("carrier_costs", periods), folder)
+
+    years = [(year,) for year in sorted(set(options.years))]
+    tables = {
+        "fare_panel": (fares, QUARTER, options.fare_periods),
+        "capacity_panel": (capacity, ["year"], years),
+    }
+    if not options.skip_costs:
+        tables["carrier_unit_costs"] = (costs, ["year"], years)
+    return {name: partial(_count_periods, name, *table) for name, table in tables.items()}
+
+
+def _whole_tables(
+    spark: SparkSession, data_dir: str, folder: str
+) -> dict[str, Callable[[], int | None]]:
+    """For each supporting table, the job that stores it and counts its rows."""
+    tables = {
+        "fuel_quarterly": partial(run_fuel_quarterly, spark, data_dir, folder),
+        "airport_coordinates": partial(run_airport_coordinates, spark, data_dir, folder),
+        "metro_population": partial(run_metro_population, spark, data_dir, folder),
+        "carrier_hubs": partial(store_hub_table, spark, folder),
     }
-    if options.skip_costs:
-        del outputs["carrier_unit_costs"]
-    return outputs
+    return {name: partial(_count_rows, name, store) for name, store in tables.items()}
 
 
-def _count_rows(name: str, build: Callable[[], DataFrame]) -> int | None:
+def _count_rows(name: str, store: Callable[[], DataFrame]) -> int | None:
     try:
-        return build().count()
+        return store().count()
     except JOB_FAILURES:
         log.exception("%s failed; going on without it", name)
         return None
 
 
 def _count_periods(
-    name: str, build: Callable[[list[Period]], DataFrame], periods: list[Period]
+    name: str, store: Callable[[Column], DataFrame], columns: Sequence[str], periods: list[Period]
 ) -> int | None:
-    """Build all periods in one job, or one by one if that fails, to isolate the faulty ones."""
+    """Store all periods in one job, or one by one if that fails, to isolate the faulty ones."""
     try:
-        return build(periods).count()
+        return store(in_periods(columns, periods)).count()
     except JOB_FAILURES:
         log.warning("%s failed as a whole; building it period by period", name)
-    counts = [_count_rows(f"{name} {period}", partial(build, [period])) for period in periods]
+    counts = [
+        _count_rows(f"{name} {period}", partial(store, in_periods(columns, [period])))
+        for period in periods
+    ]
     built = [n_rows for n_rows in counts if n_rows is not None]
     return sum(built) if built else None

@@ -1,5 +1,7 @@
 """The input checks stated in DuckDB SQL. The tests compare the Spark jobs with these."""
 
+from fareloom.plans.panel.sql import ANALYSIS_PANEL_SQL
+
 COVERAGE_GAPS_SQL = r"""
 WITH schedule(dataset, last_year, quarters) AS (
     SELECT unnest(['coupon', 'market', 'ticket']), 2024, [1, 2, 3, 4]
@@ -94,3 +96,11 @@ SELECT year, quarter, carrier, origin, dest, survey_pax, traffic_pax,
        survey_pax / nullif(traffic_pax, 0) AS ratio
 FROM sampled FULL JOIN reported USING (year, quarter, carrier, origin, dest)
 """
+
+PANEL_MATCH_RATES_SQL = f"""
+SELECT year, quarter, op_carrier, count(*) AS n_products, sum(passengers)::BIGINT AS passengers,
+       weighted_avg((seats IS NOT NULL)::INT, if(n_connections = 0, passengers, NULL))
+           AS capacity_share,
+       weighted_avg((fuel_cost_iv IS NOT NULL)::INT, passengers) AS fuel_cost_share
+FROM ({ANALYSIS_PANEL_SQL}) GROUP BY ALL
+"""

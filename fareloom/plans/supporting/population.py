@@ -27,14 +27,16 @@ AREA_TYPES = ("Metropolitan Statistical Area", "Micropolitan Statistical Area")
 # Estimates restart from each census, so no edition is used on both sides of this year.
 CENSUS_YEAR = 2020
 
-_YEAR_COLUMN = r"POPESTIMATE\w*?(\d{4})\w*"
+# Headers of the yearly figures. The metro file may have more text around the year.
+_EDITION_HEADER = r"POPESTIMATE(\d{4})"
+_METRO_HEADER = r"POPESTIMATE\w*?(\d{4})\w*"
 
 
 def metro_population(files: DataFrame) -> DataFrame:
     """One row per metropolitan area and year that has a figure."""
     source = first_available(files.where(F.col("file_name") == METRO_FILE), "metro population")
     return (
-        _area_years(source, [METRO_CODE])
+        _area_years(source, [METRO_CODE], _METRO_HEADER)
         .where(F.isnotnull("population"))
         .withColumn("cbsa", parse_integer(F.col("cbsa"), "int"))
     )
@@ -62,25 +64,26 @@ def population_vintages(files: DataFrame, years: YearSpan = SERIES_YEARS) -> Dat
         except MissingDataError as error:
             log.warning("%s", error)
         else:
-            parts.append(_area_years(source, AREA_TYPES).where(in_span & years.holds()))
+            figures = _area_years(source, AREA_TYPES, _EDITION_HEADER)
+            parts.append(figures.where(in_span & years.holds()))
     if not parts:
         raise MissingDataError("No population vintage can be read.")
     stitched = reduce(DataFrame.unionByName, parts)
     return stitched.withColumnsRenamed({"cbsa": "cbsa_code", "name": "cbsa_name"})
 
 
-def _area_years(source: DelimitedFile, area_types: Sequence[str]) -> DataFrame:
+def _area_years(source: DelimitedFile, area_types: Sequence[str], year_header: str) -> DataFrame:
     """Unpivot whichever year columns the file has, leaving out county and division rows."""
     wide = source.read(lambda header: header.strip().upper())
     if "LSAD" in wide.columns:
         wide = wide.where(F.col("LSAD").isin(*area_types))
-    year_columns = [name for name in wide.columns if re.fullmatch(_YEAR_COLUMN, name)]
+    year_columns = [name for name in wide.columns if re.fullmatch(year_header, name)]
     if not year_columns:
         raise MissingDataError(f"{source.name} has no population columns.")
     return wide.unpivot(["CBSA", "NAME"], year_columns, "header", "cell").select(
         F.col("CBSA").alias("cbsa"),
         F.col("NAME").alias("name"),
-        F.regexp_extract("header", _YEAR_COLUMN, 1).cast("smallint").alias("year"),
+        F.regexp_extract("header", year_header, 1).cast("smallint").alias("year"),
         parse_integer(F.col("cell")).alias("population"),
     )
 

@@ -73,6 +73,13 @@ def test_checksums_are_shuffled_in_place_of_archives(spark, tiny_dir, plan_of):
     assert not any("content" in columns for columns in shuffled_inputs(plan))
 
 
+def test_only_tables_of_moderate_size_are_spread_over_the_cores(spark, plan_of):
+    def shuffles(n_rows):
+        return len(shuffled_inputs(plan_of(sizing.spread_over_cores(spark.range(n_rows), "id"))))
+
+    assert [shuffles(n_rows) for n_rows in (10**3, 10**6, 10**12)] == [0, 1, 0]
+
+
 def test_a_large_key_table_is_not_broadcast(spark, plan_of):
     def joined(n_rows):
         return plan_of(spark.range(9).join(sizing.broadcast_if_small(spark.range(9), n_rows), "id"))
