@@ -6,7 +6,7 @@ Every statistic is then a plain ``min`` or ``sum`` over that table. Ranks are co
 numbers, so a quantile that falls exactly on a boundary is never lost to rounding.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -71,7 +71,8 @@ class Gini:
     def aggregate(self, cell: _Cell) -> Column:
         amount = cell.value * cell.weight
         below_minus_above = 2 * cell.through - cell.weight - cell.total
-        return F.try_divide(F.sum(amount * below_minus_above), F.sum(amount * cell.total))
+        gini = F.try_divide(F.sum(amount * below_minus_above), F.sum(amount * cell.total))
+        return F.when(F.min(cell.value) == F.max(cell.value), 0.0).otherwise(gini)
 
 
 Statistic = LowerQuantile | InterpolatedQuantile | Gini
@@ -110,10 +111,13 @@ def group_statistics(
     table_keys, weight_names = [*keys, "_measure"], list(weights.values())
     limit = max_group_rows or ordered.MAX_GROUP_ROWS
     if max_group_rows or _may_have_large_groups(rows, keys):
-        cells = materialize(_frequency_tables(narrow, keys, weight_names, list(terms)))
+        cells = materialize(_merge_equal(_stack(narrow, weight_names, terms), table_keys))
         cells = ordered.running_totals(cells, table_keys, "_value", weight_names, limit)
     else:
-        cells = _frequency_tables(narrow.repartition(*keys), keys, weight_names, list(terms))
+        cells = _stack(narrow.repartition(*keys), weight_names, terms)
+        # After the shuffle, merging only pays where stacking has multiplied the rows to sort.
+        if len(measures) > 1:
+            cells = _merge_equal(cells, table_keys)
         cells = ordered.running_totals_in_place(cells, table_keys, "_value", weight_names)
 
     def aggregate(statistic: Statistic) -> Column:
@@ -138,13 +142,18 @@ def _may_have_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not rows.groupBy(*keys).count().where(F.col("count") > ordered.MAX_GROUP_ROWS).isEmpty()
 
 
-def _frequency_tables(
-    rows: DataFrame, keys: Sequence[str], weights: Sequence[str], terms: Sequence[str]
-) -> DataFrame:
-    """One row per group, measure and distinct value. The sums ride on the first measure."""
-    stacked = rows.select("*", F.posexplode("_values").alias("_measure", "_value"))
+def _stack(rows: DataFrame, weights: Iterable[str], terms: Iterable[str]) -> DataFrame:
+    """One cell per row and measure. A null weighs nothing, and sums ride on the first measure."""
     known, is_first = F.col("_value").isNotNull(), F.col("_measure") == 0
-    return stacked.groupBy(*keys, "_measure", "_value").agg(
-        *(F.sum(F.when(known, F.col(name)).otherwise(0)).alias(name) for name in weights),
-        *(F.sum(F.when(is_first, F.col(name))).alias(name) for name in terms),
+    stacked = rows.select("*", F.posexplode("_values").alias("_measure", "_value")).drop("_values")
+    return stacked.withColumns(
+        {name: F.when(known, F.col(name)).otherwise(0) for name in weights}
+        | {name: F.when(is_first, F.col(name)) for name in terms}
     )
+
+
+def _merge_equal(cells: DataFrame, table_keys: Sequence[str]) -> DataFrame:
+    """One cell per frequency table and distinct value."""
+    cell = [*table_keys, "_value"]
+    amounts = [F.sum(name).alias(name) for name in cells.columns if name not in cell]
+    return cells.groupBy(cell).agg(*amounts)

@@ -92,7 +92,7 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<weight>_through``, the group's sum up to each row, and ``<weight>_total``.
 
-    ``order`` must be distinct within a group, and weights must not be null.
+    Rows that tie in ``order`` are added one by one, in any order. Weights must not be null.
     """
     small, sliced = slice_groups(rows, keys, order, max_rows)
     totalled = running_totals_in_place(small, keys, order, weights)

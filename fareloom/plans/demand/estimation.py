@@ -1,6 +1,7 @@
 """Demand estimates. Carriers raise fares where demand is strong, so price needs instruments."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +38,14 @@ def _utility_terms() -> dict[str, Column]:
     }
 
 
-def logit_demand(shares: DataFrame) -> DataFrame:
-    """Logit demand by two-stage least squares, with fuel price times distance as the instrument.
-
-    Estimates are null if they are not unique or there are too few rows.
-    """
-    terms = _utility_terms()
-    needed = ["mean_utility", "fuel_cost_iv"]
+def _linear_demand(
+    shares: DataFrame, terms: dict[str, Column], endogenous: Sequence[str], excluded: Sequence[str]
+) -> DataFrame:
+    """Fit ``mean_utility`` by two-stage least squares; estimates that are not unique are null."""
+    needed = ["mean_utility", *excluded]
     variables = terms | {name: F.col(name) for name in needed}
     moments = cross_products(shares.dropna(subset=needed), variables)[()]
-    instruments = [name for name in terms if name != "price"] + ["fuel_cost_iv"]
+    instruments = [*(name for name in terms if name not in endogenous), *excluded]
     figures = [(term, None, None) for term in terms]
     if fit := two_stage_least_squares(moments, "mean_utility", list(terms), instruments):
         figures = zip(terms, fit.coefficients, fit.std_errors, strict=True)
@@ -54,6 +53,23 @@ def logit_demand(shares: DataFrame) -> DataFrame:
     return literal_table(shares.sparkSession, estimates, _ESTIMATES)
 
 
+def logit_demand(shares: DataFrame) -> DataFrame:
+    """Logit demand, with fuel price times distance as the instrument for price."""
+    return _linear_demand(shares, _utility_terms(), ["price"], ["fuel_cost_iv"])
+
+
+def nested_logit_demand(shares: DataFrame) -> DataFrame:
+    """Demand in which flights are closer substitutes for each other than for staying home.
+
+    The coefficient of ``ln_within_share`` is 0 for plain logit and approaches 1 as substitution
+    stays among flights (Berry, 1994). ``shares`` also needs the rival columns: the counts of other
+    products are that term's instruments.
+    """
+    terms = _utility_terms() | {"ln_within_share": F.log("within_share")}
+    excluded = ["fuel_cost_iv", *_PRODUCT_COUNTS]
+    return _linear_demand(shares, terms, ["price", "ln_within_share"], excluded)
+
+
 def random_coefficients_demand(shares: DataFrame) -> DataFrame:
     """Demand with a normally distributed price coefficient, whose spread is term ``price_sd``.
 
@@ -94,6 +110,11 @@ def run_logit_demand_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     return logit_demand(_read_shares(spark, data_dir))
 
 
+def run_nested_logit_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate demand with all flights of a market in one nest."""
+    return nested_logit_demand(with_rival_instruments(_read_shares(spark, data_dir, "mkt_miles")))
+
+
 def run_random_coefficients_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the random-coefficients demand model, with cost and rival instruments."""
     shares = with_rival_instruments(_read_shares(spark, data_dir, "mkt_miles"))

@@ -10,7 +10,7 @@ from fareloom.operators.choice_math import invert_shares, whole_markets
 from fareloom.operators.fixed_effects import two_way_fit
 from fareloom.operators.mixed_logit import estimate_demand, normal_types
 from fareloom.plans.demand import estimation, fare_models, shares
-from fareloom.plans.demand.sql import DEMAND_SHARES_SQL
+from fareloom.plans.demand.sql import DEMAND_SHARES_SQL, RIVAL_INSTRUMENTS_SQL
 from fareloom.plans.panel.fares import MARKET_QUARTER, PRODUCT_KEY, fare_rows
 from fareloom.plans.panel.hubs import hub_table
 from fareloom.plans.panel.sql import FARE_PANEL_SQL, FARE_ROWS_SQL, HUB_ROUTES_SQL, PRODUCT
@@ -24,11 +24,17 @@ from tests.comparing import assert_same_rows, run_sql, tuples
 def products(data_dir):
     statement = f"""
         FROM ({DEMAND_SHARES_SQL}) JOIN ({FARE_PANEL_SQL}) USING ({PRODUCT})
+        JOIN ({RIVAL_INSTRUMENTS_SQL}) USING ({PRODUCT})
         LEFT JOIN ({FUEL_QUARTERLY_SQL}) USING (year, quarter)
     """
     return run_sql(data_dir, statement).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def complete(products):
+    return products.dropna(subset=["mean_utility", "jet_fuel_qtr_avg", "mkt_distance"])
+
+
 def predicted_shares(delta, tastes, market):
     weights = pd.DataFrame(np.exp(np.asarray(delta)[:, None] + tastes))
     return (weights / (1 + weights.groupby(np.asarray(market)).transform("sum"))).mean(axis=1)
@@ -64,8 +70,7 @@ def test_dependent_terms_have_no_coefficients(spark):
     assert tuples(fit.select("coefficient", "n_rows")) == [(None, 12)] * 6
 
 
-def test_logit_demand(spark, data_dir, products):
-    used = products.dropna(subset=["mean_utility", "jet_fuel_qtr_avg", "mkt_distance"])
+def fitted_in_two_stages(used, extra_terms, extra_instruments):
     terms = pd.DataFrame(
         {
             "intercept": 1.0,
@@ -75,16 +80,29 @@ def test_logit_demand(spark, data_dir, products):
             "is_lcc": used.is_lcc,
         }
     )
-    instruments = terms.assign(price=used.jet_fuel_qtr_avg * used.mkt_distance).to_numpy()
+    exogenous = terms.assign(price=used.jet_fuel_qtr_avg * used.mkt_distance)
+    instruments = exogenous.join(used[extra_instruments]).to_numpy()
+    terms = terms.assign(**extra_terms)
     projected = instruments @ np.linalg.lstsq(instruments, terms)[0]
     fit = np.linalg.lstsq(projected, used.mean_utility)[0]
-    variance = ((used.mean_utility - terms @ fit) ** 2).sum() / (len(used) - 5)
+    variance = ((used.mean_utility - terms @ fit) ** 2).sum() / (len(used) - len(fit))
     errors = np.sqrt(variance * np.diag(np.linalg.inv(projected.T @ projected)))
-    expected = [(*row, len(used)) for row in zip(terms, fit.tolist(), errors.tolist(), strict=True)]
+    return [(*row, len(used)) for row in zip(terms, fit.tolist(), errors.tolist(), strict=True)]
+
+
+def test_logit_demand(spark, data_dir, complete):
+    expected = fitted_in_two_stages(complete, {}, [])
     assert_same_rows(estimation.run_logit_demand_iv(spark, data_dir), expected, 1e-7)
 
-    too_few = estimation.logit_demand(spark.createDataFrame(used.head(5).assign(fuel_cost_iv=1.0)))
-    assert tuples(too_few.drop("term")) == [(None, None, 5)] * 5
+    five = spark.createDataFrame(complete.head(5).assign(fuel_cost_iv=1.0))
+    assert tuples(estimation.logit_demand(five).drop("term")) == [(None, None, 5)] * 5
+
+
+def test_nested_logit_demand(spark, data_dir, complete):
+    nesting = {"ln_within_share": np.log(complete.within_share)}
+    counts = ["n_own_other", "n_rival", "n_rival_nonstop", "n_rival_lcc"]
+    expected = fitted_in_two_stages(complete, nesting, counts)
+    assert_same_rows(estimation.run_nested_logit_demand(spark, data_dir), expected, 1e-7)
 
 
 def test_fixed_effects_match_dummy_columns_on_a_disconnected_design(spark):
@@ -163,9 +181,8 @@ def test_demand_parameters_are_recovered_from_simulated_markets(spark):
     assert estimate_demand(source, ["market"], terms, instruments[:2], max_spread=2) is None
 
 
-def test_random_coefficients_demand_uses_every_complete_product(spark, data_dir, products):
+def test_random_coefficients_demand_uses_every_complete_product(spark, data_dir, complete):
     estimates = estimation.run_random_coefficients_demand(spark, data_dir).toArrow().to_pandas()
-    complete = products.dropna(subset=["mean_utility", "jet_fuel_qtr_avg", "mkt_distance"])
     assert set(estimates.n_rows) == {len(complete)}
     assert np.isfinite(estimates.coefficient).all()
     assert (estimates.query("term != 'price_sd'").std_error > 0).all()

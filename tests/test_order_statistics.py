@@ -64,6 +64,11 @@ def test_statistics_match_their_definitions(spark, max_group_rows):
     assert_same_rows(result, by_definition(rows))
 
 
+def test_equal_values_have_a_gini_of_exactly_zero(spark):
+    rows = literal_table(spark, [(1, 0.1, None, weight) for weight in (3, 7, 11, 1)], SCHEMA)
+    assert group_statistics(rows, ["key"], {"gini": STATISTICS["gini"]}).first().gini == 0
+
+
 def test_a_hot_group_is_noticed_and_sliced(spark, capsys):
     n_hot = 3 * ordered.MAX_GROUP_ROWS
     rows = spark.range(n_hot + 3).selectExpr(f"id div {n_hot} AS key", "id * 1D AS x")
