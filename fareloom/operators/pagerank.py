@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.errors import ConvergenceError
-from fareloom.scratch import materialize, materialize_counted, materialize_measured
+from fareloom.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-# A graph gets one block for each this many edges.
+# Every graph gets one block for each this many edges of the largest graph.
 EDGES_PER_BLOCK = 250_000
 
 _STEPS_INSIDE_BLOCK = 200
@@ -44,8 +44,9 @@ def pagerank(
     one more step would change no score by more than the fraction ``tolerance``.
     """
     keys = list(graph_keys)
-    edges, n_edges = materialize_counted(edges)
-    n_blocks = max(math.ceil(n_edges / edges_per_block), 1)
+    edges = materialize(edges)
+    most_edges = edges.groupBy(keys).count().agg(F.max("count")).first()[0] or 1
+    n_blocks = math.ceil(most_edges / edges_per_block)
 
     def block(node: str) -> Column:
         return F.pmod(F.xxhash64(node), F.lit(n_blocks))

@@ -7,6 +7,7 @@ from fareloom.functions.geo import market_id
 from fareloom.functions.numeric import total
 from fareloom.functions.periods import QUARTER, period_label
 from fareloom.scratch import output_folder
+from fareloom.sizing import count_cores
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import read_table
 
@@ -21,13 +22,21 @@ _HLL_PRECISION = 14
 # With this many counters, a market's count is off by less than 0.05 % of the rows.
 _MARKETS_TRACKED = 6_000
 
+_TASKS_PER_CORE = 4
+
+
+def _in_few_tasks(markets: DataFrame) -> DataFrame:
+    """Each task adds a sketch to its group's final merge, so their number follows the cluster."""
+    return markets.coalesce(_TASKS_PER_CORE * count_cores(markets))
+
 
 def fare_quantiles(markets: DataFrame) -> DataFrame:
     """Approximate fare percentiles per carrier and quarter, before any fare rule is applied."""
     fractions = list(FARE_PERCENTILES.values())
     estimates = F.percentile_approx("market_fare", fractions, _QUANTILE_ACCURACY)
     return (
-        markets.where(F.isnotnull("operating_carrier") & F.isnotnull("market_fare"))
+        _in_few_tasks(markets)
+        .where(F.isnotnull("operating_carrier") & F.isnotnull("market_fare"))
         .groupBy(*QUARTER, "operating_carrier")
         .agg(
             F.count("*").alias("n_rows"),
@@ -38,7 +47,8 @@ def fare_quantiles(markets: DataFrame) -> DataFrame:
 
 def quarter_sketches(markets: DataFrame) -> DataFrame:
     """Per quarter: its row count and HyperLogLog sketches of its itineraries and airport pairs."""
-    return markets.groupBy(*QUARTER).agg(
+    quarters = _in_few_tasks(markets).groupBy(*QUARTER)
+    return quarters.agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg("itin_id", _HLL_PRECISION).alias("itineraries"),
         F.hll_sketch_agg(F.xxhash64("origin", "dest"), _HLL_PRECISION).alias("airport_pairs"),
@@ -59,7 +69,7 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 
 def heavy_markets(markets: DataFrame, min_share: float = 0.003) -> DataFrame:
     """The markets estimated to hold at least ``min_share`` of their year's records."""
-    named = markets.select(
+    named = _in_few_tasks(markets).select(
         "year", market_id("origin_city_market_id", "dest_city_market_id").alias("market_id")
     )
     frequent = F.expr(f"approx_top_k(market_id, {_MARKETS_TRACKED}, {_MARKETS_TRACKED})")
