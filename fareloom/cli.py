@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ from fareloom.plans.loads.intake import take_in_downloads
 from fareloom.plans.panel.analysis import panel_summary, panel_table
 from fareloom.plans.panel.build import PanelOptions, run_panel_build
 from fareloom.plans.panel.fares import FareRules
+from fareloom.plans.panel.refresh import run_panel_incremental_refresh
 from fareloom.plans.supporting import full_run as supporting
 from fareloom.scratch import temporary_steps
 from fareloom.session import build_session
@@ -75,8 +76,15 @@ def _parser() -> argparse.ArgumentParser:
     panel.add_argument("--min-fare", type=float, default=FareRules.min_fare)
     panel.add_argument("--max-fare", type=float, default=FareRules.max_fare)
     panel.add_argument("--skip-costs", action="store_true", help="leave out the cost table")
-    panel.add_argument("--from-archives", action="store_true", help="read zipped period files")
-    panel.add_argument("--summary-only", action="store_true", help="only describe the stored panel")
+    mode = panel.add_mutually_exclusive_group()
+    mode.add_argument("--from-archives", action="store_true", help="read zipped period files")
+    mode.add_argument("--summary-only", action="store_true", help="only describe the stored panel")
+    mode.add_argument(
+        "--refresh-since",
+        type=date.fromisoformat,
+        metavar="YYYY-MM-DD",
+        help="only merge the ticket records received from that day on (UTC)",
+    )
 
     load = add("load", "Load zipped period files.", run=_load, read_options=_load_options)
     _add_choices(load, "--steps", loads.ALL_STEPS, loads.LoadOptions.steps)
@@ -141,6 +149,11 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _panel(spark: SparkSession, args: argparse.Namespace) -> bool:
     if args.summary_only:
         return _show(panel_summary(panel_table(spark, args.out_dir).read()))
+    if args.refresh_since:
+        since = datetime.combine(args.refresh_since, time.min, UTC)
+        settings = since, args.options.rules, args.options.fare_periods
+        changes = run_panel_incremental_refresh(spark, args.data_dir, args.out_dir, *settings)
+        return _show(changes.groupBy("change_kind").count())
     return _show(run_panel_build(spark, args.data_dir, args.out_dir, args.options))
 
 

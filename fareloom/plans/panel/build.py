@@ -88,25 +88,24 @@ def _periodic_tables(
     spark: SparkSession, data_dir: str, folder: str, options: PanelOptions
 ) -> dict[str, Callable[[], int | None]]:
     """For each table that is kept by period, the job that stores it and counts its rows."""
-
-    def source(name: str, periods: Column) -> DataFrame:
-        table = "source_archives" if options.from_archives else name
-        return read_table(spark, data_dir, table).where(periods)
+    read = partial(read_table, spark, data_dir)
 
     def fares(periods: Column) -> DataFrame:
-        store = store_fares_from_archives if options.from_archives else store_fare_panel
-        return store(source("survey_markets", periods), folder, options.rules)
+        if options.from_archives:
+            archives = read("source_archives")
+            return store_fares_from_archives(archives, folder, options.rules, periods)
+        return store_fare_panel(read("survey_markets").where(periods), folder, options.rules)
 
     def capacity(periods: Column) -> DataFrame:
-        segments = source("traffic_segments", periods)
         if options.from_archives:
-            airports = read_table(spark, data_dir, "airports")
-            return store_capacity_from_archives(segments, airports, folder)
-        return store_capacity_panel(segments, folder)
+            archives = read("source_archives")
+            return store_capacity_from_archives(archives, read("airports"), folder, periods)
+        return store_capacity_panel(read("traffic_segments").where(periods), folder)
 
     def costs(periods: Column) -> DataFrame:
-        store = store_costs_from_archives if options.from_archives else store_unit_costs
-        return store(source("carrier_costs", periods), folder)
+        if options.from_archives:
+            return store_costs_from_archives(read("source_archives"), folder, periods)
+        return store_unit_costs(read("carrier_costs").where(periods), folder)
 
     years = [(year,) for year in sorted(set(options.years))]
     tables = {

@@ -7,7 +7,7 @@ import pytest
 from fareloom.cli import main
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import read_table
-from tests.building import deliver, zipped
+from tests.building import deliver, later, support_file, zipped
 from tests.comparing import tuples
 
 ROUTE = "YEAR,QUARTER,ORIGIN_CITY_MARKET_ID,DEST_CITY_MARKET_ID,PASSENGERS"
@@ -83,15 +83,24 @@ def test_the_exit_status_shows_a_failed_supporting_table(taken_in, out_dir):
     assert main(["supporting", *folders, "--datasets", "cpi", "msa"]) == 1
 
 
-def test_a_summary_needs_only_the_stored_panel(spark, tmp_path, out_dir, capsys):
+def test_a_stored_panel_can_be_refreshed_and_summarized(spark, tmp_path, out_dir, capsys):
     deliver(tmp_path, "survey_markets", [{"market_fare": 5.0}])
     summary = ["panel", "--data-dir", "nowhere", "--out-dir", out_dir, "--summary-only"]
     assert main(summary) == 1
-    folders = ["--data-dir", str(tmp_path), "--out-dir", out_dir]
-    assert main(["panel", *folders, "--years", "2020", "--min-fare", "1"]) == 0
+    panel = ["panel", "--data-dir", str(tmp_path), "--out-dir", out_dir]
+    panel += ["--years", "2020", "--min-fare", "1"]
+    assert main(panel) == 0
     assert main(summary) == 0
     assert "[UA]" in capsys.readouterr().out
 
+    late = {"market_fare": 5.0, "operating_carrier": "AA", "received_at": later(days=1)}
+    deliver(tmp_path, "survey_markets", [late, late | {"year": 2021, "operating_carrier": "DL"}])
+    deliver(tmp_path, "traffic_segments", [])
+    deliver(tmp_path, "support_files", [support_file("jet_fuel_weekly.csv", "fuel_sheet", "")])
+    assert main([*panel, "--refresh-since", "2020-06-02"]) == 0
+    assert main(summary) == 0
+    assert "[AA, UA]" in capsys.readouterr().out
+
 
 def test_any_job_can_be_run_by_name(spark, taken_in, out_dir):
     assert main(["job", "coverage_gaps", "--data-dir", taken_in, "--out-dir", out_dir]) == 0

@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.errors import MissingDataError
 from fareloom.plans.panel import analysis, build, capacity, costs, fares, from_archives, refresh
@@ -162,9 +163,9 @@ def test_a_fare_file_is_tested_only_on_the_columns_that_it_has(spark, out_dir):
     ]
     fetches = [{**each, "fetch_id": number} for number, each in enumerate(fetches)]
 
-    def store(*rows):
+    def store(*rows, periods=None):
         archives = table(spark, "source_archives", *rows)
-        panel = from_archives.store_fares_from_archives(archives, out_dir)
+        panel = from_archives.store_fares_from_archives(archives, out_dir, periods=periods)
         return tuples(panel.select("quarter", "op_carrier", "passengers"))
 
     assert store(*fetches) == [(1, "NA", 3)]
@@ -172,3 +173,7 @@ def test_a_fare_file_is_tested_only_on_the_columns_that_it_has(spark, out_dir):
     more = fetch("fare", "d", f"{header}\n2020,3,1,2,0,99,UA,7", quarter=2)
     assert store(*fetches, more) == [(1, "NA", 3), (3, "UA", 7)]
     assert set(finished) < set(fares.fare_table(spark, out_dir).folders())
+
+    stray = fetch("fare", "e", f"{header}\n2020,1,1,2,0,99,AA,1", quarter=4)
+    assert store(*fetches, more, stray, periods=F.col("quarter") == 4) == []
+    assert set(finished) < set(fares.fare_table(spark, out_dir).folders())
