@@ -39,6 +39,7 @@ class LowerQuantile:
     weight: str | None = None
 
     def aggregate(self, cell: _Cell) -> Column:
+        """The statistic as an aggregate over the cells of a group."""
         return F.min(F.when(cell.through * 100 >= cell.total * self.percent, cell.value))
 
 
@@ -54,6 +55,7 @@ class InterpolatedQuantile:
     weight: str | None = None
 
     def aggregate(self, cell: _Cell) -> Column:
+        """The statistic as an aggregate over the cells of a group."""
         hundredths = (cell.total - 1) * self.percent
         below = F.min(F.when(cell.through * 100 > hundredths, cell.value))
         above = F.min(F.when(cell.through * 100 >= hundredths + 100, cell.value))
@@ -69,6 +71,7 @@ class Gini:
     weight: str | None = None
 
     def aggregate(self, cell: _Cell) -> Column:
+        """The statistic as an aggregate over the cells of a group."""
         amount = cell.value * cell.weight
         below_minus_above = 2 * cell.through - cell.weight - cell.total
         gini = F.try_divide(F.sum(amount * below_minus_above), F.sum(amount * cell.total))
