@@ -100,6 +100,10 @@ def test_a_sample_holds_whole_itineraries_and_depends_only_on_its_seed(spark, da
     everything = set(tuples(run_sql(data_dir, counted)))
     tenth = set(tuples(run_itinerary_sample(spark, data_dir)))
     assert abs(len(tenth) - len(everything) / 10) <= 1.5 * math.sqrt(len(everything)) + 1
+    chosen = {itin_id for itin_id, *_ in tenth}
+    by_year = "SELECT year, list(DISTINCT itin_id) FROM survey_coupons GROUP BY year"
+    for _, ids in tuples(run_sql(data_dir, by_year)):
+        assert abs(len(chosen.intersection(ids)) - len(ids) / 10) <= 1.5 * math.sqrt(len(ids)) + 1
     assert tenth < set(tuples(run_itinerary_sample(spark, data_dir, rate=0.2))) < everything
     assert tenth != set(tuples(run_itinerary_sample(spark, data_dir, seed=1)))
 
