@@ -1,0 +1,62 @@
+"""Tables of counters of a fixed shape, added up over all texts of a corpus."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from fareloom.llm.batches import Batches, packed, sliced_rows, unpacked
+
+# A table travels in this many pages, and each page is summed by a task of its own.
+_PAGES = 256
+
+# A task hands in its 32-bit counters after this much text, long before they could overflow.
+_FLUSH_BYTES = 256 * 1024 * 1024
+
+
+def tally_texts(
+    docs: DataFrame,
+    shape: tuple[int, int],
+    count: Callable[[np.ndarray, pa.Array], None],
+    finish: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """The rows of a table of ``shape`` to which ``count(table, texts)`` has added every text.
+
+    Each task counts into a table of its own, so a hot counter costs no more than any other.
+    ``finish`` turns summed rows into result rows. The size of the result is set by ``shape``.
+    """
+    n_rows, width = shape
+    page_rows = -(-n_rows // _PAGES)
+
+    def pages_of(table: np.ndarray) -> Batches:
+        for number, page in enumerate(table.reshape(_PAGES, -1)):
+            if page.any():
+                cells = packed(page, np.array([0, len(page)]))
+                yield pa.record_batch({"page": [number], "cells": cells})
+
+    def count_pages(batches: Batches) -> Batches:
+        table, n_bytes = np.zeros((_PAGES * page_rows, width), np.int32), 0
+        for _, texts in sliced_rows(batches):
+            count(table[:n_rows], texts)
+            n_bytes += texts.nbytes
+            if n_bytes >= _FLUSH_BYTES:
+                yield from pages_of(table)
+                table, n_bytes = np.zeros_like(table), 0
+        if n_bytes:
+            yield from pages_of(table)
+
+    def sum_page(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        total = np.zeros((page_rows, width), np.int64)
+        for batch in batches:
+            cells, _ = unpacked(batch["cells"], np.int32)
+            total += cells.reshape(-1, page_rows, width).sum(axis=0, dtype=np.int64)
+        yield pa.record_batch({"page": [key[0].as_py()], "cells": [finish(total).tobytes()]})
+
+    schema = "page long, cells binary"
+    counted = docs.select("text").mapInArrow(count_pages, schema)
+    blank = finish(np.zeros((page_rows, width), np.int64))
+    pages = [blank] * _PAGES
+    for number, cells in counted.groupBy("page").applyInArrow(sum_page, schema).collect():
+        pages[number] = np.frombuffer(cells, blank.dtype).reshape(blank.shape)
+    return np.concatenate(pages)[:n_rows]
