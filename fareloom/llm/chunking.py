@@ -81,15 +81,14 @@ class ByteLevelCodec(WordEncoder):
         until its first and last tokens agree exactly with those that the chunks have there.
         """
         edges, token_edges = word_edges(data, offsets), offsets_of(self._lengths[ids])
-        joins = np.setdiff1d(bounds, offsets)
+        words, joins = packed(data, edges, as_text=True), np.setdiff1d(bounds, offsets)
         in_window = np.zeros(len(edges) - 1, bool)
         in_window[np.searchsorted(edges, np.concatenate([joins - 1, joins]), "right") - 1] = True
         while True:
             turns = np.flatnonzero(np.diff(in_window, prepend=False, append=False))
             starts, ends = edges[turns[::2]], edges[turns[1::2]]
-            window_offsets = offsets_of(ends - starts)
-            windows = packed(data[ranges(starts, ends - starts)], window_offsets, as_text=True)
-            fresh, fresh_offsets = self.encode(windows)
+            fresh, word_offsets = self.encode(words.filter(in_window))
+            fresh_offsets = word_offsets[offsets_of(turns[1::2] - turns[::2])]
             first, stop = np.searchsorted(token_edges, starts), np.searchsorted(token_edges, ends)
             open_left = (fresh[fresh_offsets[:-1]] != ids[first]) & ~np.isin(starts, offsets)
             open_right = (fresh[fresh_offsets[1:] - 1] != ids[stop - 1]) & ~np.isin(ends, offsets)
