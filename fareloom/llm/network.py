@@ -7,7 +7,7 @@ import numpy as np
 _BATCH_ROWS = 256
 _STEPS = 1500
 _LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 1e-3
+_WEIGHT_DECAY = 1e-4
 
 # Every fifth row is kept from the fit, to choose the temperature on (Guo et al., 2017).
 _CALIBRATION_STRIDE = 5
@@ -37,8 +37,14 @@ class Network:
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, n_hidden: int, seed: int) -> Network:
-    """Fit a network to rows in random order.
+def fit_network(
+    features: np.ndarray,
+    labels: np.ndarray,
+    n_hidden: int,
+    seed: int,
+    spreads: np.ndarray | float = 1.0,
+) -> Network:
+    """Fit a network to rows in random order, with the features scaled to have these ``spreads``.
 
     Without examples of both labels it gives every row the smoothed share of label 1.
     """
@@ -48,7 +54,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, n_hidden: int, seed: i
         prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
         silent = np.zeros((width, 1)), np.zeros(1), np.zeros(1)
         return Network(np.zeros(width), np.ones(width), *silent, prior)
-    center, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    center, scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / spreads
     inputs = (features[~calibrates] - center) / scale
     network = Network(center, scale, *_descend(inputs, labels[~calibrates], n_hidden, seed))
     logits = network.logits(features[calibrates])

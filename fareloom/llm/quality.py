@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.batches import packed, sliced_texts, unpacked
 from fareloom.llm.network import Network, fit_network
-from fareloom.llm.random_indexing import learn_word_vectors, pooled_features
+from fareloom.llm.random_indexing import FEATURE_SPREADS, learn_word_vectors, pooled_features
 
 # Documents that score below this are rejected.
 MIN_SCORE = 0.3
@@ -78,7 +78,8 @@ def train_quality_model(
     )
     features, _ = unpacked(examples["features"].combine_chunks(), np.float32)
     targets = examples["quality"].to_numpy()
-    return QualityModel(vectors, fit_network(features.reshape(-1, width), targets, n_hidden, seed))
+    network = fit_network(features.reshape(-1, width), targets, n_hidden, seed, FEATURE_SPREADS)
+    return QualityModel(vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:

@@ -20,6 +20,9 @@ from fareloom.llm.words import hash_words, scramble, split_words
 
 DIMENSIONS = 64
 
+# How much each pooled feature should count, or the many coordinates drown the five summaries.
+FEATURE_SPREADS = np.repeat([0.25, 1], [2 * DIMENSIONS, 5])
+
 # The entries of an index vector that are not zero.
 _N_ENTRIES = 4
 
