@@ -18,7 +18,7 @@ from fareloom.llm.batches import list_column, ranges, unpacked
 from fareloom.llm.words import GOLDEN, LOW_BYTES, byte_windows, scramble
 
 # The contexts: this many preceding bytes, and the current word within the last eight.
-_ORDERS = (2, 4, 6)
+_ORDERS = (2, 3, 5)
 _HISTORY = 8
 _MULTIPLIERS = scramble(np.arange(1, len(_ORDERS) + 2, dtype=np.uint64) * GOLDEN) | 1
 
@@ -28,12 +28,12 @@ _PSEUDO_COUNT = 0.3
 
 # The gate: how far the byte is into its word, and which half of it is coded.
 _N_GATES = 2 * (_HISTORY + 1)
-_FIRST_WEIGHTS = (0.3, 0.3, 0.1, 0.4)
-_MIXER_RATE = 0.06
+_FIRST_WEIGHTS = (0.25, 0.35, 0.1, 0.35)
+_MIXER_RATE = 0.16
 
 # The refiner is a piecewise-linear map of the log-odds that bends at plus and minus this value.
 _BEND = 2.0
-_REFINER_RATE = 0.02
+_REFINER_RATE = 0.01
 
 # Bytes between two learning steps, and documents that advance side by side.
 _BLOCK = 128

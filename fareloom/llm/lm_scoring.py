@@ -33,7 +33,7 @@ _MEASURES = (
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, slot_bits: int = 19, frequent_words: int = 200_000
+    docs: DataFrame, held_out: Column, slot_bits: int = 20, frequent_words: int = 200_000
 ) -> DataFrame:
     """Score the ``text`` of every row of ``docs``, learning from those that are not ``held_out``.
 
