@@ -11,36 +11,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.scratch import materialize, step_folder
-from fareloom.sources.store import StoredTable
+from fareloom.scratch import IterationState, materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
+# The paths into a hub are extended by this many tasks, each with a copy of the hub's edges.
+_HUB_SALTS = 8
+
 
 def fewest_hops(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
     """The least number of ``hops`` from ``src`` to each other node ``dst`` that it can reach.
 
     A breadth-first search from all nodes at once. Only the pairs found last are extended, and
-    the search ends when it finds no new pair, however long the paths are.
+    they are checked only against the pairs of starting points that are still searching. The
+    search ends when it finds no new pair, however long the paths are.
     """
-    spark = edges.sparkSession
-    pair = [*graph_keys, "src", "dst"]
+    start, pair = [*graph_keys, "src"], [*graph_keys, "src", "dst"]
 
     def trips(paths: DataFrame, hops: int) -> DataFrame:
-        return paths.where(F.col("src") != F.col("dst")).select(*pair, F.lit(hops).alias("hops"))
-
-    levels = StoredTable(spark, step_folder(spark), ["hops"], "snappy", rebalance=False)
-    onward = levels.write(trips(edges, 1).distinct()).drop("hops").withColumnRenamed("src", "via")
-    hops = 1
-    while (hops,) in levels.stamps():
-        reached = levels.read()
-        frontier = reached.where(F.col("hops") == hops).withColumnRenamed("dst", "via")
+        ends = paths.where(F.col("src") != F.col("dst")).select(pair)
+        return ends.distinct().withColumn("hops", F.lit(hops))
+
+    frontier, n_new = materialize_counted(trips(edges, 1))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_HUB_SALTS - 1)))
+    onward = frontier.select(*graph_keys, F.col("src").alias("via"), "dst", every_salt.alias("salt"))
+    reached, hops = frontier, 1
+    while n_new:
         hops += 1
-        extended = trips(frontier.join(onward, [*graph_keys, "via"]), hops)
-        shortest = extended.unionByName(reached).groupBy(pair).agg(F.min("hops").alias("hops"))
-        levels.append(shortest.where(F.col("hops") == hops))
+        salted = frontier.withColumn("salt", F.pmod(F.hash("src"), _HUB_SALTS))
+        longer = salted.withColumnRenamed("dst", "via").join(onward, [*graph_keys, "via", "salt"])
+        known = reached.join(frontier.select(start).distinct(), start, "left_semi")
+        frontier, n_new = materialize_counted(trips(longer, hops).join(known, pair, "left_anti"))
+        reached = reached.unionByName(frontier)
     log.info("The longest shortest path has %d hops", hops - 1)
-    return levels.read()
+    return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,9 +58,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(links.distinct())
     nodes = links.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     links = links.where(F.col("node") != F.col("other"))
-    iterations = 0
+    state, iterations = IterationState(), 0
     while not _is_set_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links, _ = state.advance(_small_star(_large_star(links)))
         iterations += 1
     log.info("Connected components found after %d iterations", iterations)
     return nodes.join(links, "node", "left").select(

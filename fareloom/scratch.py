@@ -59,9 +59,7 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _own_steps.reset(token)
-        for path in made:
-            system, location = hadoop_location(spark, path)
-            system.delete(location, True)
+        _remove_steps(spark, made)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,20 +68,52 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like ``checkpoint()`` this cuts lineage and survives executor loss. Being Parquet, the
     result also has a true size for join planning and can be read column by column.
     """
-    spark = rows.sparkSession
-    path = step_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, step_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate the aggregates in ``metrics`` during the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return _store_measured(rows, step_folder(rows.sparkSession), metrics)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them during the same pass."""
     stored, measured = materialize_measured(rows, n_rows=F.count(F.lit(1)))
     return stored, measured["n_rows"]
+
+
+class IterationState:
+    """Materializes one state after another, and removes each once the next is stored."""
+
+    def __init__(self) -> None:
+        self._made: list[str] = []
+
+    def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_measured``. The state returned before can no longer be read."""
+        path = step_folder(rows.sparkSession)
+        stored = _store_measured(rows, path, metrics)
+        _remove_steps(rows.sparkSession, self._made)
+        self._made = [path]
+        return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _store_measured(
+    rows: DataFrame, path: str, metrics: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    if not metrics:
+        return _store(rows, path), {}
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return _store(rows.observe(observation, *named), path), observation.get
+
+
+def _remove_steps(spark: SparkSession, made: list[str]) -> None:
+    """Delete folders that ``step_folder`` has handed out in this run."""
+    for path in made:
+        system, location = hadoop_location(spark, path)
+        system.delete(location, True)
