@@ -1,37 +1,50 @@
 """Building a table period by period, so that a rerun does only what is left."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from fareloom.sources.store import Period, StoredTable, in_periods, periods_of
+from fareloom.sources.store import Period, StoredTable, in_periods
+from fareloom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-# A session setting for how many periods are built and published together. By default all are,
-# which reads the input once. A smaller number limits the work that a stop can cost.
-PERIODS_PER_JOB = "spark.fareloom.periodsPerJob"
+# A session setting for the work that a stop can cost. Periods are built and published together
+# until they have this many records; a larger period is a job of its own.
+RECORDS_PER_JOB = "spark.fareloom.recordsPerJob"
+_DEFAULT_RECORDS_PER_JOB = 5_000_000
+
+_NO_RECORDS = "no records"
+
+
+def records_by_period(rows: DataFrame, columns: Sequence[str]) -> dict[Period, int]:
+    """The calendar periods that occur in ``rows``, each with its number of rows."""
+    return {tuple(period): n_rows for *period, n_rows in rows.groupBy(*columns).count().collect()}
 
 
 def build_periods(
     table: StoredTable,
     wanted: Mapping[Period, str],
+    sizes: Mapping[Period, int],
     build: Callable[[Column], DataFrame],
     force: bool = False,
+    scope: Column | None = None,
 ) -> DataFrame:
     """Build the ``wanted`` periods that ``table`` does not hold with their stamp.
 
-    ``build`` is given a filter for those periods. Returns the stored rows of all wanted periods;
-    the table keeps any others that it has.
+    ``sizes`` are their numbers of input records, and ``build`` is given a filter for those of one
+    job. Returns the stored rows of all wanted periods. Of the table's other periods, those that
+    pass the filter ``scope`` are emptied, and the rest are kept.
     """
+    if scope is not None:
+        wanted = dict.fromkeys(_stored_periods(table, scope), _NO_RECORDS) | wanted
     missing = dict(wanted) if force else table.outdated(wanted)
     log.info("%s: building %d of %d periods", table.path, len(missing), len(wanted))
-    pending = list(missing)
-    per_job = _periods_per_job(table) or len(pending)
-    while pending or not table.exists():
-        stamps, pending = {each: missing[each] for each in pending[:per_job]}, pending[per_job:]
-        table.replace(build(in_periods(table.partition_by, stamps)), stamps)
+    if missing or not table.exists():
+        limit = int(table.spark.conf.get(RECORDS_PER_JOB, str(_DEFAULT_RECORDS_PER_JOB)))
+        for stamps in _jobs(missing, sizes, limit):
+            table.replace(build(in_periods(table.partition_by, stamps)), stamps)
     return table.read().where(in_periods(table.partition_by, wanted))
 
 
@@ -40,16 +53,32 @@ def build_missing_periods(
     source: DataFrame,
     build: Callable[[DataFrame], DataFrame],
     stamp: str = "",
+    scope: Column | None = None,
 ) -> DataFrame:
-    """``build_periods`` for the periods that occur in ``source``, all under one ``stamp``.
+    """``build_periods`` for the periods of ``source`` within ``scope``, all under one ``stamp``.
 
     ``source`` has the table's partition columns, and ``build`` keeps rows within their period.
     """
-    if not table.exists() and not _periods_per_job(table):
-        return table.write(build(source), stamp)
-    wanted = dict.fromkeys(periods_of(source, table.partition_by), stamp)
-    return build_periods(table, wanted, lambda pending: build(source.where(pending)))
+    sizes = records_by_period(source if scope is None else source.where(scope), table.partition_by)
+    wanted = dict.fromkeys(sizes, stamp)
+    return build_periods(table, wanted, sizes, lambda job: build(source.where(job)), scope=scope)
+
+
+def _stored_periods(table: StoredTable, scope: Column) -> list[Period]:
+    if not (stored := table.stamps()):
+        return []
+    schema = ", ".join(f"{name} int" for name in table.partition_by)
+    return list(map(tuple, literal_table(table.spark, stored, schema).where(scope).collect()))
 
 
-def _periods_per_job(table: StoredTable) -> int:
-    return max(int(table.spark.conf.get(PERIODS_PER_JOB, "0")), 0)
+def _jobs(
+    stamps: Mapping[Period, str], sizes: Mapping[Period, int], limit: int
+) -> Iterator[dict[Period, str]]:
+    job, n_records = {}, 0
+    for period in sorted(stamps, key=str):
+        if job and n_records + sizes.get(period, 0) > limit:
+            yield job
+            job, n_records = {}, 0
+        job[period] = stamps[period]
+        n_records += sizes.get(period, 0)
+    yield job

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.cells import NULL_TOKENS, fitting, parse_text, widest_type
+from fareloom.functions.numeric import total
 from fareloom.operators.resume import build_periods
 from fareloom.scratch import output_folder
 from fareloom.sources.archives import (
@@ -23,6 +24,9 @@ from fareloom.sources.tables import read_table
 # Records state their own year and quarter, so the period of their archive is named apart.
 ARCHIVE_PERIOD = {"year": "archive_year", "quarter": "archive_quarter"}
 
+# The length of a typical line of a period file.
+_BYTES_PER_RECORD = 200
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -103,16 +107,26 @@ def typed_records(archives: DataFrame, chosen: DataFrame, layout: Layout) -> Dat
     )
 
 
-def content_stamps(
+def period_contents(
     catalog: DataFrame, chosen: DataFrame, partition_by: Sequence[str], settings: str = ""
-) -> dict[Period, str]:
-    """Per period of ``catalog``, a stamp that changes with its ``chosen`` files or ``settings``."""
+) -> tuple[dict[Period, str], dict[Period, int]]:
+    """Per period of ``catalog``, a stamp and roughly the number of records in its ``chosen`` files.
+
+    The stamp changes with those files and with ``settings``.
+    """
     digest = F.xxhash64(F.lit(settings), "url", "sha256").alias("digest")
-    digests = chosen.select(*partition_by, digest).unionByName(
+    files = chosen.select(*partition_by, digest, "csv_bytes").unionByName(
         catalog.select(*partition_by), allowMissingColumns=True
     )
-    periods = digests.groupBy(*partition_by).agg(F.bit_xor("digest")).collect()
-    return {tuple(period): str(combined) for *period, combined in periods}
+    periods = files.groupBy(*partition_by).agg(F.bit_xor("digest"), total("csv_bytes")).collect()
+    stamps = {tuple(period): str(combined) for *period, combined, _ in periods}
+    return stamps, {tuple(period): size // _BYTES_PER_RECORD + 1 for *period, _, size in periods}
+
+
+def dataset_table(spark: SparkSession, layout: Layout, out_dir: str) -> StoredTable:
+    """Where the records of a dataset are kept."""
+    path = f"{out_dir}/{layout.dataset}"
+    return StoredTable(spark, path, layout.partition_by, "snappy", rebalance=False)
 
 
 def load_dataset(archives: DataFrame, layout: Layout, out_dir: str, force: bool = False) -> Load:
@@ -121,19 +135,18 @@ def load_dataset(archives: DataFrame, layout: Layout, out_dir: str, force: bool
     Broken fetches are logged and stay listed in the catalog. Unless ``force`` is set, a stored
     period is loaded again only if the content of its files or the layout has changed.
     """
-    path = f"{out_dir}/{layout.dataset}"
+    table = dataset_table(archives.sparkSession, layout, out_dir)
     fetches = archives.where(F.col("dataset") == layout.dataset).withColumnsRenamed(ARCHIVE_PERIOD)
-    catalog = update_catalog(fetches, f"{path}/_catalog", layout.member_pattern, force=force)
+    catalog = update_catalog(fetches, f"{table.side_path}/catalog", layout.member_pattern, force=force)
     report_problems(catalog, layout.dataset)
     chosen = newest_usable(catalog)
-    wanted = content_stamps(catalog, chosen, layout.partition_by, repr(layout))
+    wanted, sizes = period_contents(catalog, chosen, layout.partition_by, repr(layout))
 
     def unpack(pending: Column) -> DataFrame:
         files = fetches.where(pending).select("fetch_id", *layout.partition_by, "content")
         return typed_records(files, chosen.where(pending), layout)
 
-    table = StoredTable(archives.sparkSession, path, layout.partition_by, "snappy", rebalance=False)
-    stored = build_periods(table, wanted, unpack, force)
+    stored = build_periods(table, wanted, sizes, unpack, force)
     if layout.check:
         layout.check(stored)
     return Load(catalog, stored, wanted)

@@ -1,7 +1,5 @@
 """Tying airports to cities and metro areas: market boundaries, sizes and distances."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +8,16 @@ from fareloom.functions.geo import great_circle_miles
 from fareloom.functions.numeric import total
 from fareloom.functions.periods import QUARTER
 from fareloom.plans.panel.fares import CITY_PAIR, read_fare_rows
-from fareloom.plans.supporting.airports import airport_cities, airport_coordinates
+from fareloom.plans.supporting.airports import (
+    airport_cities,
+    airport_coordinates,
+    report_airports_without_city,
+)
 from fareloom.plans.supporting.delineation import metro_delineation
 from fareloom.plans.supporting.population import population_vintages
 from fareloom.scratch import materialize, output_folder
-from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 _ENDS = ("origin", "dest")
 
 
@@ -47,13 +46,6 @@ def city_pair_rollup(pairs: DataFrame) -> DataFrame:
     )
 
 
-def airports_without_city(pairs: DataFrame) -> DataFrame:
-    """The codes in ``airport_pair_traffic`` that have no city, with the traffic touching them."""
-    unplaced = [F.when(F.isnull(f"{end}_city"), F.col(end)) for end in _ENDS]
-    codes = pairs.withColumn("airport", F.explode(F.array_compact(F.array(*unplaced))))
-    return codes.groupBy("airport").agg(F.sum("quantity").alias("quantity"))
-
-
 def city_population(airports: DataFrame, population: DataFrame) -> DataFrame:
     """``city_market_id``, ``year`` and the ``population`` of the city's metro area."""
     metros = airports.groupBy("city_market_id").agg(F.min("cbsa").alias("cbsa_code"))
@@ -128,9 +120,8 @@ def run_city_pair_rollup(
     """Roll airport pairs up to city pairs, and store the airport codes that have no city."""
     markets = read_table(spark, data_dir, "survey_markets")
     pairs = materialize(airport_pair_traffic(markets, read_table(spark, data_dir, "airports")))
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/airports_without_city")
-    if n_codes := table.write(airports_without_city(pairs)).count():
-        log.warning("%d airport codes have no city; they are listed in %s", n_codes, table.path)
+    unplaced = f"{output_folder(spark, out_dir)}/airports_without_city"
+    report_airports_without_city(pairs, {end: f"{end}_city" for end in _ENDS}, "quantity", unplaced)
     return city_pair_rollup(pairs)
 
 

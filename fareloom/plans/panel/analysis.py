@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 _CAPACITY_COLUMNS = ("seats", "dep_performed", "weekly_freq", "load_factor")
 
+# The columns that are copied from the capacity and fuel tables.
+SUPPLY_COLUMNS = (*_CAPACITY_COLUMNS, "jet_fuel_qtr_avg")
+
 # The columns that depend on the other products of a market, not on the product alone.
 STRUCTURE_COLUMNS = ("ua_aa_overlap", "n_carriers", "mkt_total_pax", "share_inside")
 
@@ -143,7 +146,9 @@ def store_analysis_panel(
     if not fares.exists():
         raise MissingDataError(f"No fare data is stored at {fares.path}; build it first.")
     chosen = list(fares.stamps() if quarters is None else quarters)
-    sources = repr(sorted(fares.folders(chosen) + capacity.folders() + fuel.folders()))
+    used = [{period: write for period, write in fares.last_writes().items() if period in chosen}]
+    used += [capacity.last_writes(), fuel.last_writes()]
+    sources = repr([sorted(map(repr, writes.items())) for writes in used])
 
     def build() -> DataFrame:
         return analysis_panel(

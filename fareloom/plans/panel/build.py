@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from fareloom.functions.periods import ALL_QUARTERS, QUARTER
 from fareloom.plans.panel.analysis import panel_summary, processed_folder, store_analysis_panel
 from fareloom.plans.panel.capacity import store_capacity_panel
 from fareloom.plans.panel.costs import store_unit_costs
-from fareloom.plans.panel.fares import STANDARD_RULES, FareRules, fare_table, store_fare_panel
+from fareloom.plans.panel.fares import STANDARD_RULES, FareRules, store_fare_panel
 from fareloom.plans.panel.from_archives import (
     store_capacity_from_archives,
     store_costs_from_archives,
@@ -50,6 +51,13 @@ class PanelOptions:
         return sorted(set(itertools.product(self.years, self.quarters)))
 
 
+class _Built(NamedTuple):
+    """A table's rows, null if nothing of it could be built, and the periods that succeeded."""
+
+    n_rows: int | None
+    periods: Sequence[Period] = ()
+
+
 def run_panel_build(
     spark: SparkSession,
     data_dir: str,
@@ -65,15 +73,13 @@ def run_panel_build(
     processed = processed_folder(out_dir)
     outputs = _periodic_tables(spark, data_dir, processed, options)
     outputs |= _whole_tables(spark, data_dir, processed)
-    counts = run_together(spark, outputs.values())
-    report = {name: (n_rows, None) for name, n_rows in zip(outputs, counts, strict=True)}
+    built = dict(zip(outputs, run_together(spark, outputs.values()), strict=True))
+    report = {name: (table.n_rows, None) for name, table in built.items()}
 
-    if report["fare_panel"][0] is None:
+    if built["fare_panel"].n_rows is None:
         raise MissingDataError("No quarter of the fare panel could be built.")
-    # A quarter that failed just now may still be stored under other rules.
-    stamps, rules = fare_table(spark, processed).stamps(), repr(options.rules)
-    usable = [each for each in options.fare_periods if stamps.get(each, "").startswith(rules)]
-    panel = store_analysis_panel(spark, out_dir, usable)
+    # A quarter that failed just now may still be stored, from other rules or older files.
+    panel = store_analysis_panel(spark, out_dir, built["fare_panel"].periods)
     summary = panel_summary(panel).first()
     log.info("Analysis panel: %s", summary.asDict())
     report["analysis_panel"] = (summary.n_rows, summary.n_overlap_markets)
@@ -86,7 +92,7 @@ def run_panel_build(
 
 def _periodic_tables(
     spark: SparkSession, data_dir: str, folder: str, options: PanelOptions
-) -> dict[str, Callable[[], int | None]]:
+) -> dict[str, Callable[[], _Built]]:
     """For each table that is kept by period, the job that stores it and counts its rows."""
     read = partial(read_table, spark, data_dir)
 
@@ -94,18 +100,18 @@ def _periodic_tables(
         if options.from_archives:
             archives = read("source_archives")
             return store_fares_from_archives(archives, folder, options.rules, periods)
-        return store_fare_panel(read("survey_markets").where(periods), folder, options.rules)
+        return store_fare_panel(read("survey_markets"), folder, options.rules, periods)
 
     def capacity(periods: Column) -> DataFrame:
         if options.from_archives:
             archives = read("source_archives")
             return store_capacity_from_archives(archives, read("airports"), folder, periods)
-        return store_capacity_panel(read("traffic_segments").where(periods), folder)
+        return store_capacity_panel(read("traffic_segments"), folder, periods=periods)
 
     def costs(periods: Column) -> DataFrame:
         if options.from_archives:
             return store_costs_from_archives(read("source_archives"), folder, periods)
-        return store_unit_costs(read("carrier_costs").where(periods), folder)
+        return store_unit_costs(read("carrier_costs"), folder, periods)
 
     years = [(year,) for year in sorted(set(options.years))]
     tables = {
@@ -119,7 +125,7 @@ def _periodic_tables(
 
 def _whole_tables(
     spark: SparkSession, data_dir: str, folder: str
-) -> dict[str, Callable[[], int | None]]:
+) -> dict[str, Callable[[], _Built]]:
     """For each supporting table, the job that stores it and counts its rows."""
     tables = {
         "fuel_quarterly": partial(run_fuel_quarterly, spark, data_dir, folder),
@@ -130,25 +136,25 @@ def _whole_tables(
     return {name: partial(_count_rows, name, store) for name, store in tables.items()}
 
 
-def _count_rows(name: str, store: Callable[[], DataFrame]) -> int | None:
+def _count_rows(name: str, store: Callable[[], DataFrame]) -> _Built:
     try:
-        return store().count()
+        return _Built(store().count())
     except JOB_FAILURES:
         log.exception("%s failed; going on without it", name)
-        return None
+        return _Built(None)
 
 
 def _count_periods(
     name: str, store: Callable[[Column], DataFrame], columns: Sequence[str], periods: list[Period]
-) -> int | None:
-    """Store all periods in one job, or one by one if that fails, to isolate the faulty ones."""
+) -> _Built:
+    """Store all periods at once, or one by one if that fails, to isolate the faulty ones."""
     try:
-        return store(in_periods(columns, periods)).count()
+        return _Built(store(in_periods(columns, periods)).count(), periods)
     except JOB_FAILURES:
         log.warning("%s failed as a whole; building it period by period", name)
-    counts = [
-        _count_rows(f"{name} {period}", partial(store, in_periods(columns, [period])))
-        for period in periods
-    ]
-    built = [n_rows for n_rows in counts if n_rows is not None]
-    return sum(built) if built else None
+    counts = {}
+    for period in periods:
+        n_rows, _ = _count_rows(f"{name} {period}", partial(store, in_periods(columns, [period])))
+        if n_rows is not None:
+            counts[period] = n_rows
+    return _Built(sum(counts.values()) if counts else None, list(counts))

@@ -71,7 +71,10 @@ def capacity_table(spark: SparkSession, out_dir: str) -> StoredTable:
 
 
 def store_capacity_panel(
-    segments: DataFrame, out_dir: str, classes: Sequence[str] = SCHEDULED_CLASSES
+    segments: DataFrame,
+    out_dir: str,
+    classes: Sequence[str] = SCHEDULED_CLASSES,
+    periods: Column | None = None,
 ) -> DataFrame:
     """Keep the capacity panel by year, building only years not yet stored for ``classes``."""
     return build_missing_periods(
@@ -79,6 +82,7 @@ def store_capacity_panel(
         segments,
         lambda rows: capacity_panel(rows, classes),
         stamp=repr(sorted(classes)),
+        scope=periods,
     )
 
 

@@ -1,7 +1,7 @@
 """The fare panel: sampled tickets summed up per carrier, market, quarter and connections."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,11 +152,17 @@ def fare_table(spark: SparkSession, out_dir: str) -> StoredTable:
 
 
 def store_fare_panel(
-    markets: DataFrame, out_dir: str, rules: FareRules = STANDARD_RULES
+    markets: DataFrame,
+    out_dir: str,
+    rules: FareRules = STANDARD_RULES,
+    periods: Column | None = None,
 ) -> DataFrame:
-    """Keep the fare panel by quarter, building only quarters not yet stored under ``rules``."""
-    table = fare_table(markets.sparkSession, out_dir)
-    return build_missing_periods(table, markets, lambda rows: fare_panel(rows, rules), repr(rules))
+    """Keep the fare panel by quarter, building only quarters not yet stored under ``rules``.
+
+    ``periods`` is a filter on the quarters; those of them without records end up empty.
+    """
+    table, build = fare_table(markets.sparkSession, out_dir), partial(fare_panel, rules=rules)
+    return build_missing_periods(table, markets, build, repr(rules), periods)
 
 
 def run_fare_panel(

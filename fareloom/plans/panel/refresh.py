@@ -1,4 +1,4 @@
-"""Bringing a stored analysis panel up to date with ticket records that arrived since."""
+"""Bringing a stored analysis panel up to date with records and filings that arrived since."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from fareloom.concurrency import run_together
 from fareloom.functions.periods import QUARTER
+from fareloom.operators.narrowing import narrow_doubles
 from fareloom.operators.upsert import upsert
 from fareloom.plans.panel.analysis import (
     STRUCTURE_COLUMNS,
+    SUPPLY_COLUMNS,
     analysis_panel,
     describe_products,
     panel_table,
     processed_folder,
+    with_capacity,
+    with_fuel_cost,
     with_market_structure,
 )
-from fareloom.plans.panel.capacity import capacity_panel
+from fareloom.plans.panel.capacity import capacity_panel, capacity_table
 from fareloom.plans.panel.fares import (
     PRODUCT_KEY,
     STANDARD_RULES,
@@ -26,7 +30,7 @@ from fareloom.plans.panel.fares import (
     fare_table,
     summarize_fares,
 )
-from fareloom.plans.supporting.energy import fuel_quarterly
+from fareloom.plans.supporting.energy import fuel_quarterly, fuel_table
 from fareloom.scratch import materialize, materialize_counted, output_folder
 from fareloom.sizing import sized_for_join
 from fareloom.sources.store import Period, in_periods
@@ -49,14 +53,21 @@ _REPORTED = (
 )
 
 
-def recomputed_fares(rows: DataFrame, since: datetime) -> DataFrame:
-    """The fare panel of just the products that have ``fare_rows`` received from ``since`` on.
+def outdated_supply(panel: DataFrame, capacity: DataFrame, fuel: DataFrame) -> DataFrame:
+    """The keys of the products whose capacity or fuel price is no longer what ``panel`` says."""
+    supply = F.struct(*SUPPLY_COLUMNS)
+    stored = panel.select(*PRODUCT_KEY, "mkt_distance", supply.alias("stored"))
+    current = narrow_doubles(with_fuel_cost(with_capacity(stored, capacity), fuel))
+    return current.where(~supply.eqNullSafe(F.col("stored"))).select(*PRODUCT_KEY)
 
-    A median cannot be updated from a summary, so these are computed from all their records.
+
+def recomputed_fares(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The fare panel of just the ``touched`` products.
+
+    A median cannot be updated from a summary, so these are computed from all their ``fare_rows``.
     """
-    key = list(PRODUCT_KEY)
-    touched = sized_for_join(rows.where(F.col("received_at") >= since).select(key).distinct())
-    return summarize_fares(rows.join(touched, key, "left_semi"))
+    keys = sized_for_join(touched.distinct())
+    return summarize_fares(rows.join(keys, list(PRODUCT_KEY), "left_semi"))
 
 
 def panel_changes(panel: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,17 +75,19 @@ def panel_changes(panel: DataFrame, products: DataFrame) -> DataFrame:
 
     The other products of their markets are taken from the panel. Their market structure is
     recomputed in every period, since one record can turn a market into an overlap market.
+    ``change_kind`` is null where nothing but capacity or fuel price has changed.
     """
-    key = list(PRODUCT_KEY)
+    key, counts, supply = list(PRODUCT_KEY), F.struct(*_WATCHED), F.struct(*SUPPLY_COLUMNS)
     before = panel.join(products.select("market_id").distinct(), "market_id", "left_semi")
     neighbours = before.join(products, key, "left_anti").drop(*STRUCTURE_COLUMNS)
+    kind = F.when(F.isnull("old"), "insert").when(counts != F.col("old"), "update")
     return (
         with_market_structure(products.unionByName(neighbours))
-        .join(before.select(*key, F.struct(*_WATCHED).alias("old")), key, "left")
-        .where(~F.struct(*_WATCHED).eqNullSafe(F.col("old")))
+        .join(before.select(*key, counts.alias("old"), supply.alias("old_supply")), key, "left")
+        .where(kind.isNotNull() | (supply != F.col("old_supply")))
         .select(
             *panel.columns,
-            F.when(F.isnull("old"), "insert").otherwise("update").alias("change_kind"),
+            kind.alias("change_kind"),
             F.col("old.ua_aa_overlap").alias("old_overlap"),
         )
     )
@@ -85,19 +98,25 @@ def refresh_panel(
 ) -> DataFrame:
     """Merge the ``fare_rows`` received from ``since`` on into the stored panel; list the changes.
 
+    Rows whose ``capacity`` or ``fuel`` price has changed are brought up to date too, unlisted.
     Only years with a changed row are rewritten, and repeating a refresh finds nothing to change.
-    A stored fare table is updated as well, so that a later build does not undo the refresh.
+    Stored cleaned tables are updated as well, so that a later build does not undo the refresh.
     """
-    spark = rows.sparkSession
-    table, stored_fares = panel_table(spark, out_dir), fare_table(spark, processed_folder(out_dir))
-    panel, fares = table.read(), recomputed_fares(rows, since)
+    spark, processed = rows.sparkSession, processed_folder(out_dir)
+    table = panel_table(spark, out_dir)
+    panel = table.read()
+    arrived = rows.where(F.col("received_at") >= since).select(*PRODUCT_KEY)
+    fares = recomputed_fares(rows, arrived.unionByName(outdated_supply(panel, capacity, fuel)))
     products = materialize(describe_products(fares, capacity, fuel))
     changes, n_changes = materialize_counted(panel_changes(panel, products))
     if n_changes:
-        if stored_fares.exists():
-            upsert(stored_fares, products.select(fares.columns), PRODUCT_KEY)
+        if (stored := fare_table(spark, processed)).exists():
+            upsert(stored, products.select(fares.columns), PRODUCT_KEY)
+        for locate, current in ((capacity_table, capacity), (fuel_table, fuel)):
+            if stamps := (stored := locate(spark, processed)).stamps():
+                stored.replace(current.where(in_periods(stored.partition_by, stamps)), stamps)
         upsert(table, changes.select(panel.columns), PRODUCT_KEY)
-    return changes.select(*PRODUCT_KEY, *_REPORTED)
+    return changes.where(F.isnotnull("change_kind")).select(*PRODUCT_KEY, *_REPORTED)
 
 
 def run_panel_incremental_refresh(

@@ -1,5 +1,8 @@
 """What the airport list says about the airports that carry scheduled traffic."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from fareloom.scratch import output_folder
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 AIRPORT_TYPES = ("large_airport", "medium_airport")
 
 
@@ -33,6 +38,20 @@ def airport_cities(airports: DataFrame) -> DataFrame:
     )
 
 
+def report_airports_without_city(
+    routes: DataFrame, cities: Mapping[str, str], amount: str, path: str
+) -> None:
+    """Store each ``airport`` that has no city, with the ``amount`` of the routes touching it.
+
+    ``cities`` names, for each airport column of ``routes``, the column with its city.
+    """
+    unplaced = [F.when(F.isnull(city), F.col(airport)) for airport, city in cities.items()]
+    codes = routes.withColumn("airport", F.explode(F.array_compact(F.array(*unplaced))))
+    table = StoredTable(routes.sparkSession, path)
+    if n_codes := table.write(codes.groupBy("airport").agg(F.sum(amount).alias(amount))).count():
+        log.warning("%d airport codes have no city; they are listed in %s", n_codes, path)
+
+
 def run_airport_coordinates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, force: bool = False
 ) -> DataFrame:

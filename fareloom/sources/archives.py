@@ -88,7 +88,7 @@ def update_catalog(
     if n_unseen:
         new = archives.where(F.col("fetch_id").between(lowest, highest))
         new = new.join(broadcast_if_small(unseen, n_unseen), "fetch_id", "left_semi")
-        table.append(inspect_archives(new, member_pattern, count_records))
+        table.write(table.read().unionByName(inspect_archives(new, member_pattern, count_records)))
     return table.read().join(fetches, "fetch_id", "left_semi")
 
 

@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that every path Spark can read works here as well."""
 
+import copy
 import re
 import uuid
 from collections.abc import Sequence
@@ -15,13 +16,31 @@ def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObj
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. Files are added, never removed."""
+    """A folder on local disk, HDFS or an object store. Nothing in it is ever deleted."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system, _ = hadoop_location(spark, self.path)
 
+    def __truediv__(self, name: str) -> "Folder":
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name; the empty name is the folder itself."""
+        return self._system.exists(self._hadoop_path(f"{self.path}/{name}"))
+
+    def move(self, name: str, target: str) -> None:
+        """Rename what is at ``name``, if anything, to the unused path ``target``."""
+        if self.has(name):
+            new = self._hadoop_path(target.rstrip("/"))
+            self._system.mkdirs(new.getParent())
+            old = self._hadoop_path(f"{self.path}/{name}")
+            if self._system.exists(new) or not self._system.rename(old, new):
+                raise FileExistsError(f"{target} was created by another writer.")
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob, relative to it and in order."""
         return [self._relative(status, pattern) for status in self._glob(pattern)]
@@ -41,15 +60,13 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; fail if the name is taken."""
-        draft = self._hadoop_path(f"{self.path}/_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._hadoop_path(f"{self.path}/{draft}"), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        final = self._hadoop_path(f"{self.path}/{name}")
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer.")
+        self.move(draft, f"{self.path}/{name}")
 
     def _glob(self, pattern: str) -> Sequence[JavaObject]:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)

@@ -1,19 +1,20 @@
-"""Parquet outputs that can be resumed and updated, and are never seen half-written.
+"""Outputs as plain Parquet tables that can be resumed and updated.
 
-Spark writes each result into a new folder. Once that has succeeded, a small version file names
-the folders that now make up the table::
+A table's folder holds its current rows and nothing else, so any Parquet reader can open it. Spark
+writes new rows next to it, and finished folders are then renamed into place::
 
-    fare_panel/write_id=w3f2a9c/year=2019/quarter=1/part-....zstd.parquet
-    fare_panel/_versions/0000000001.json
+    fare_panel/year=2019/quarter=1/part-....zstd.parquet
+    fare_panel/_stamps.json        what each period was built from
+    _fare_panel/staged/...         writes in progress
+    _fare_panel/superseded/...     what they replaced, for the owner to expire
 
-So a stopped job leaves the previous version readable, a job may read the table it is updating,
-and periods that an update does not concern keep their files. Nothing is overwritten or removed.
+So a period is never half-written, and a job may read the table that it is updating.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,7 @@ from fareloom.sources.tables import literal_table
 Period = tuple[int | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def periods_of(rows: DataFrame, columns: Sequence[str]) -> list[Period]:
-    """The calendar periods that occur in ``rows``."""
-    return [tuple(row) for row in rows.select(*columns).distinct().collect()]
+_STAMPS = "_stamps.json"
 
 
 def in_periods(columns: Sequence[str], periods: Iterable[Period]) -> Column:
@@ -44,16 +41,14 @@ def in_periods(columns: Sequence[str], periods: Iterable[Period]) -> Column:
     return F.expr(" or ".join(matches) or "false")
 
 
-@dataclass
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    folders: dict[Period, list[str]] = field(default_factory=dict)
-    stamps: dict[Period, str] = field(default_factory=dict)
+def content_stamp(rows: DataFrame) -> str:
+    """A text that changes with the rows of a table, but not with their order."""
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first()
+    return f"{n_rows}:{total}"
 
 
 class StoredTable:
-    """A Parquet table at ``path``, kept in one folder per period, with one writer at a time.
+    """A Parquet table at ``path``, kept in one folder per period, used by one job at a time.
 
     Each period carries a *stamp*, a text that says what it was built from. A rerun compares
     stamps to find the periods that still need work.
@@ -71,45 +66,46 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
+        parent, slash, name = self.path.rpartition("/")
+        self.side_path = f"{parent}{slash}_{name}"
         self._compression = compression
         self._rebalance = rebalance
-        self._versions = Folder(spark, f"{self.path}/_versions")
-
-    def version(self) -> int:
-        """How many writes have completed."""
-        return self._current().number
+        self._folder = Folder(spark, self.path)
+        self._staging = Folder(spark, f"{self.side_path}/staged")
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.version() > 0
+        return self._notes() is not None
 
     def stamps(self) -> dict[Period, str]:
         """The stamp of every finished period, also of those that turned out empty."""
-        return self._current().stamps
+        return {period: note["stamp"] for period, note in self._period_notes().items()}
+
+    def last_writes(self) -> dict[Period, str]:
+        """For every period that has rows, the name of the write that stored them."""
+        notes = self._period_notes()
+        return {period: note["write"] for period, note in notes.items() if note["write"]}
 
     def outdated(self, wanted: Mapping[Period, str]) -> dict[Period, str]:
         """The part of ``wanted`` that is not stored yet, or is stored with another stamp."""
         stored = self.stamps()
         return {period: stamp for period, stamp in wanted.items() if stored.get(period) != stamp}
 
-    def folders(self, periods: Iterable[Period] | None = None) -> list[str]:
-        """The folders that hold the current rows, of all periods or of the given ones."""
-        return self._paths(self._current(), periods)
-
     def read(self) -> DataFrame:
-        """The rows of the current version; later writes do not change the returned frame."""
-        current = self._current()
-        if current.schema is None:
+        """The stored rows with their types and column order. Read anew after every write."""
+        notes = self._notes()
+        if notes is None:
             raise MissingDataError(f"No table is stored at {self.path}.")
-        schema = StructType.fromJson(current.schema)
-        if paths := self._paths(current):
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return reader.parquet(*paths).to(schema)
+        schema = StructType.fromJson(notes["schema"])
+        if any(note["write"] for note in notes["periods"]):
+            return self.spark.read.schema(schema).parquet(self.path).to(schema)
         return literal_table(self.spark, [], schema.toDDL())
 
     def write(self, rows: DataFrame, stamp: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._publish(rows, _Version(self.version()), stamp)
+        write, periods = self._stage(rows)
+        notes = [{"period": period, "stamp": stamp, "write": write} for period in periods]
+        self._publish(write, rows.schema, notes, replaced=None)
         return self.read()
 
     def ensure(
@@ -121,54 +117,62 @@ class StoredTable:
         return self.read()
 
     def replace(self, rows: DataFrame, stamps: Mapping[Period, str]) -> None:
-        """In one step, empty the periods in ``stamps``, stamp them anew and add ``rows``."""
-        base = self._current()
-        base.folders.update({period: [] for period in stamps})
-        base.stamps.update(stamps)
-        self._publish(rows, base)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to those already stored."""
-        self._publish(rows, self._current())
-
-    def _publish(self, rows: DataFrame, base: _Version, stamp: str = "") -> None:
-        for period, folder in self._write_files(rows).items():
-            base.folders.setdefault(period, []).append(folder)
-        periods = [
-            {"period": period, "stamp": base.stamps.get(period, stamp), "folders": folders}
-            for period, folders in base.folders.items()
+        """Make ``rows``, which lie within the periods in ``stamps``, all that those periods hold."""
+        write, periods = self._stage(rows)
+        if stray := set(periods) - set(stamps):
+            raise ValueError(f"{self.path}: rows of {stray} are not among the periods to replace.")
+        kept = [note for period, note in self._period_notes().items() if period not in stamps]
+        notes = [
+            {"period": period, "stamp": stamp, "write": write if period in periods else None}
+            for period, stamp in stamps.items()
         ]
-        content = {"schema": rows.schema.toNullable().jsonValue(), "periods": periods}
-        self._versions.add_text(f"{base.number + 1:010d}.json", json.dumps(content))
+        self._publish(write, rows.schema, kept + notes, replaced=notes if kept else None)
 
-    def _write_files(self, rows: DataFrame) -> dict[Period, str]:
-        name = f"write_id=w{uuid.uuid4().hex[:16]}"
+    def _stage(self, rows: DataFrame) -> tuple[str, list[Period]]:
+        write = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         if self.partition_by and self._rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{name}", compression=self._compression)
+        staged = self._staging / write
+        rows.write.partitionBy(*self.partition_by).parquet(staged.path, compression=self._compression)
         if not self.partition_by:
-            return {(): name}
+            return write, [()]
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        written = Folder(self.spark, f"{self.path}/{name}").find(pattern)
-        return {_period_of(folder): f"{name}/{folder}" for folder in written}
-
-    def _current(self) -> _Version:
-        name = self._versions.find_last("*.json")
-        if name is None:
-            return _Version()
-        content = json.loads(self._versions.read_text(name))
-        entries = {tuple(entry["period"]): entry for entry in content["periods"]}
-        return _Version(
-            number=int(name.removesuffix(".json")),
-            schema=content["schema"],
-            folders={period: entry["folders"] for period, entry in entries.items()},
-            stamps={period: entry["stamp"] for period, entry in entries.items()},
-        )
-
-    def _paths(self, version: _Version, periods: Iterable[Period] | None = None) -> list[str]:
-        chosen = version.folders if periods is None else periods
-        return [f"{self.path}/{name}" for each in chosen for name in version.folders.get(each, [])]
+        return write, [_period_of(folder) for folder in staged.find(pattern)]
+
+    def _publish(
+        self, write: str, schema: StructType, notes: list[dict], replaced: list[dict] | None
+    ) -> None:
+        """Mark a staged write as complete and move it in: its ``replaced`` periods, or all of it."""
+        content = {"schema": schema.toNullable().jsonValue(), "periods": notes, "replaced": replaced}
+        (self._staging / write).add_text(_STAMPS, json.dumps(content))
+        self._move_in(write, replaced)
+
+    def _move_in(self, write: str, replaced: list[dict] | None) -> None:
+        """Rename a complete write into place, stamps last. This can be repeated after a stop."""
+        staged, aside = self._staging / write, f"{self.side_path}/superseded/{write}"
+        is_filled = {"": True}
+        if replaced is not None:
+            is_filled = {self._folder_of(note["period"]): note["write"] for note in replaced}
+            is_filled[_STAMPS] = True
+        for name, filled in is_filled.items():
+            if staged.has(name) or not filled:
+                self._folder.move(name, f"{aside}/{name}")
+                staged.move(name, f"{self.path}/{name}")
+
+    def _notes(self) -> dict | None:
+        """The content of the stamps file, after finishing the renames of a stopped job."""
+        for name in self._staging.find(f"*/{_STAMPS}"):
+            replaced = json.loads(self._staging.read_text(name))["replaced"]
+            self._move_in(name.partition("/")[0], replaced)
+        return json.loads(self._folder.read_text(_STAMPS)) if self._folder.has(_STAMPS) else None
+
+    def _period_notes(self) -> dict[Period, dict]:
+        notes = self._notes()
+        return {tuple(note["period"]): note for note in notes["periods"]} if notes else {}
+
+    def _folder_of(self, period: Period) -> str:
+        values = (_NULL_PARTITION if value is None else value for value in period)
+        return "/".join(map("{}={}".format, self.partition_by, values))
 
 
 def _period_of(folder: str) -> Period:

@@ -1,6 +1,6 @@
 """Jobs that keep a stored table current as input files arrive.
 
-Records can arrive more than a year late and must still count, so no job uses a watermark. State
-that is bounded by the size of the panel lives in Spark's state store. What grows with the number
-of records, such as the ids seen so far, lives in Parquet tables by period.
+Records can arrive more than a year late and must still count, so no job uses a watermark. The ids
+seen so far and the running totals live in Spark's state store, and every sink can take a batch
+twice. For large feeds, choose the RocksDB state store, which keeps that state off the heap.
 """

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import count_distinct_tinyints
 from fareloom.functions.periods import month_start_utc
-from fareloom.operators.upsert import upsert
 from fareloom.plans.panel.capacity import CAPACITY_KEY, capacity_panel
 from fareloom.scratch import output_folder
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import stream_table
-from fareloom.streaming.runner import catch_up
+from fareloom.streaming.runner import keep_current
 
 # A filing is late from the start of this many months after its own: from May 1 for January.
 LATE_AFTER_MONTHS = 4
@@ -29,7 +28,7 @@ def keep_capacity_panel(segments: DataFrame, out_dir: str) -> DataFrame:
         last_filed_at=F.max("filed_at"),
     )
     panel = StoredTable(segments.sparkSession, f"{out_dir}/live_capacity_panel", ["year"])
-    return catch_up(updates, panel, lambda batch: upsert(panel, batch, CAPACITY_KEY))
+    return keep_current(panel, updates, CAPACITY_KEY)
 
 
 def run_stream_capacity_panel(

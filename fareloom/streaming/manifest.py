@@ -3,49 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators.upsert import merge_batch
-from fareloom.plans.manifest.events import is_record
+from fareloom.plans.manifest.events import EVENT_ORDER, is_record
 from fareloom.scratch import output_folder
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import stream_table
-from fareloom.streaming.ledger import apply_once
-from fareloom.streaming.runner import catch_up
+from fareloom.streaming.runner import keep_current
 
 
-def _as_states(events: DataFrame) -> DataFrame:
+def keep_manifest_state(events: DataFrame, out_dir: str) -> DataFrame:
+    """Per url, its deciding event, whether that leaves a checksummed file, and its event count."""
     checksum = F.when(is_record() & (F.col("sha256") != ""), F.col("sha256"))
-    return events.select(
-        "url",
+    state = F.struct(
         F.col("log_id").alias("last_log_id"),
         F.col("logged_at").alias("last_logged_at"),
         checksum.isNotNull().alias("is_cached"),
         checksum.alias("sha256"),
-        F.lit(1).alias("n_events"),
     )
-
-
-def _newest_state(states: DataFrame) -> DataFrame:
-    state = F.struct("last_log_id", "last_logged_at", "is_cached", "sha256")
-    merged = states.groupBy("url").agg(
-        F.max_by(state, F.struct("last_logged_at", "last_log_id")).alias("state"),
-        F.sum("n_events").alias("n_events"),
+    updates = (
+        events.dropDuplicates(["log_id"])
+        .groupBy("url")
+        .agg(F.max_by(state, F.struct(*EVENT_ORDER)).alias("state"), F.count("*").alias("n_events"))
+        .select("url", "state.*", "n_events")
     )
-    return merged.select("url", "state.*", "n_events")
-
-
-def keep_manifest_state(events: DataFrame, out_dir: str) -> DataFrame:
-    """Per url, its deciding event, whether that leaves a checksummed file, and its event count."""
-    spark = events.sparkSession
-    states = StoredTable(spark, f"{out_dir}/manifest_state")
-    counted = StoredTable(spark, f"{out_dir}/counted_events")
-
-    def update(new: DataFrame) -> None:
-        merge_batch(states, _as_states(new), _newest_state)
-
-    def apply(batch: DataFrame) -> None:
-        apply_once(batch, ["log_id"], counted, states, update)
-
-    return catch_up(events, states, apply)
+    states = StoredTable(events.sparkSession, f"{out_dir}/manifest_state")
+    return keep_current(states, updates, ["url"])
 
 
 def run_stream_manifest_state(

@@ -1,46 +1,28 @@
 """Market totals and overlap alerts from a stream of market records."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.carriers import FOCUS_CARRIERS
-from fareloom.operators.upsert import merge_batch, upsert
+from fareloom.functions.numeric import weighted_mean
 from fareloom.plans.panel.fares import MARKET_QUARTER, fare_rows
 from fareloom.scratch import output_folder
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import stream_table
-from fareloom.streaming.ledger import apply_once
-from fareloom.streaming.runner import catch_up
-
-
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*MARKET_QUARTER).agg(
-        *(F.sum(name).alias(name) for name in ("n_records", "passengers", "revenue")),
-        (F.sum("revenue") / F.sum("passengers")).alias("avg_fare"),
-        F.max("last_received_at").alias("last_received_at"),
-    )
+from fareloom.streaming.runner import keep_current
 
 
 def keep_market_totals(markets: DataFrame, out_dir: str) -> DataFrame:
     """Add each record that passes the fare rules to its market's quarter, exactly once."""
-    spark = markets.sparkSession
-    totals = StoredTable(spark, f"{out_dir}/market_totals", ["year"])
-    counted = StoredTable(spark, f"{out_dir}/counted_records", ["year"])
-    contributions = fare_rows(markets).select(
-        "mkt_id",
-        *MARKET_QUARTER,
-        F.lit(1).alias("n_records"),
-        "passengers",
-        (F.col("market_fare") * F.col("passengers")).alias("revenue"),
-        F.col("received_at").alias("last_received_at"),
+    first_deliveries = fare_rows(markets).dropDuplicates(["mkt_id"])
+    updates = first_deliveries.groupBy(*MARKET_QUARTER).agg(
+        F.count("*").alias("n_records"),
+        F.sum("passengers").alias("passengers"),
+        weighted_mean("market_fare", "passengers").alias("avg_fare"),
+        F.max("received_at").alias("last_received_at"),
     )
-
-    def apply(batch: DataFrame) -> None:
-        apply_once(batch, ["mkt_id"], counted, totals, partial(merge_batch, totals, reduce=_add_up))
-
-    return catch_up(contributions, totals, apply).drop("revenue")
+    totals = StoredTable(markets.sparkSession, f"{out_dir}/market_totals", ["year"])
+    return keep_current(totals, updates, MARKET_QUARTER)
 
 
 def keep_overlap_alerts(markets: DataFrame, out_dir: str) -> DataFrame:
@@ -61,7 +43,7 @@ def keep_overlap_alerts(markets: DataFrame, out_dir: str) -> DataFrame:
         .withColumn("overlap_since", F.greatest(*first_seen))
     )
     alerts = StoredTable(markets.sparkSession, f"{out_dir}/overlap_alerts")
-    return catch_up(overlaps, alerts, lambda batch: upsert(alerts, batch, ["market_id"]))
+    return keep_current(alerts, overlaps, ["market_id"])
 
 
 def run_stream_market_totals(

@@ -1,32 +1,29 @@
 """Pairing market records with their tickets when the two feeds arrive separately.
 
-Spark's outer stream-to-stream join needs a watermark and drops what comes after it. Here an
-unpaired record is stored at once and is paired whenever its ticket turns up. A record whose
-ticket is known is final, so each batch rewrites only the records that are still ``waiting``.
+Spark's outer stream-to-stream join needs a watermark and drops what comes after it. Its inner
+join needs none and gives each record exactly once, whenever its ticket turns up. Such a row is
+final and is stored under the number of its ``batch``. Until then the record is stored unpaired,
+under a null batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import indicator
 from fareloom.functions.periods import QUARTER
-from fareloom.scratch import output_folder
-from fareloom.sources.store import StoredTable
+from fareloom.scratch import materialize_measured, output_folder
+from fareloom.sources.store import StoredTable, in_periods
 from fareloom.sources.tables import stream_table
-from fareloom.streaming.ledger import among, first_deliveries
 from fareloom.streaming.runner import catch_up
 
 # A record and its ticket belong together if they were received at most this far apart.
 MAX_LAG_DAYS = 30
 
 _MICROS_PER_SECOND = 1_000_000
-_MARKET_COLUMNS = ("mkt_id", "itin_id", *QUARTER, "market_fare", "received_at")
-_TICKET_COLUMNS = ("itin_id", "year", "itin_fare", "dollar_cred", "received_at")
+_MARKET_COLUMNS = ("mkt_id", "itin_id", *QUARTER, "market_fare")
 
 
-def pair_with_tickets(markets: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Each market record with its ticket's fare and flag, if that was received close enough."""
-    ticket = F.struct("itin_fare", "dollar_cred", "received_at").alias("ticket")
+def _judged(records: DataFrame) -> DataFrame:
+    """Each market record with the fare and flag of its ``ticket``, if that came close enough."""
     lag = F.unix_micros("ticket.received_at") - F.unix_micros("received_at")
     is_paired = (F.abs(lag) <= MAX_LAG_DAYS * 86_400 * _MICROS_PER_SECOND).eqNullSafe(True)
     from_ticket = {
@@ -34,37 +31,37 @@ def pair_with_tickets(markets: DataFrame, tickets: DataFrame) -> DataFrame:
         "dollar_cred": F.col("ticket.dollar_cred"),
         "lag_seconds": F.call_function("div", lag, F.lit(_MICROS_PER_SECOND)),
     }
-    return markets.join(tickets.select("itin_id", ticket), "itin_id", "left").select(
+    return records.select(
         *_MARKET_COLUMNS,
         is_paired.alias("is_paired"),
         *(F.when(is_paired, value).alias(name) for name, value in from_ticket.items()),
-        indicator(F.isnull("ticket")).alias("waiting"),
+        "batch",
     )
 
 
 def keep_pairs(markets: DataFrame, tickets: DataFrame, out_dir: str) -> DataFrame:
     """Keep one stored row per market record, paired or not, whichever feed delivers first."""
-    spark = markets.sparkSession
-    pairs = StoredTable(spark, f"{out_dir}/ticket_pairs", ["waiting", "year"])
-    known = StoredTable(spark, f"{out_dir}/known_tickets", ["year"])
+    pairs = StoredTable(markets.sparkSession, f"{out_dir}/ticket_pairs", ["year", "batch"])
 
-    def apply(batch: DataFrame) -> None:
-        is_ticket = F.isnull("mkt_id")
-        sold = batch.where(is_ticket).select(*_TICKET_COLUMNS)
-        known.append(first_deliveries(sold, ["itin_id"], known))
-        flown = batch.where(~is_ticket).select(*_MARKET_COLUMNS)
-        records, partners = first_deliveries(flown, ["mkt_id"], pairs), known.read()
+    def apply(batch: DataFrame, number: int) -> None:
+        rows, seen = materialize_measured(
+            _judged(batch.withColumn("batch", F.when(F.isnotnull("ticket"), number))),
+            years=F.collect_set("year"),
+        )
+        is_open = F.isnull("batch")
+        final, waiting = rows.where(~is_open), rows.where(is_open)
+        touched = [(year, part) for year in seen["years"] for part in (None, number)]
         if pairs.exists():
-            waiting = pairs.read().where(F.col("waiting") == 1).select(*_MARKET_COLUMNS)
-            records = records.unionByName(waiting)
-            partners = among(partners, records, ["itin_id"], records.count())
-        reopened = {period: "" for period in pairs.stamps() if period[0] == 1}
-        pairs.replace(pair_with_tickets(records, partners), reopened)
+            earlier = pairs.read().where(in_periods(pairs.partition_by, touched) & is_open)
+            waiting = waiting.unionByName(earlier).distinct()
+        still_waiting = waiting.join(final, "mkt_id", "left_anti")
+        pairs.replace(final.unionByName(still_waiting), dict.fromkeys(touched, ""))
 
-    both_feeds = markets.select(*_MARKET_COLUMNS).unionByName(
-        tickets.select(*_TICKET_COLUMNS), allowMissingColumns=True
-    )
-    return catch_up(both_feeds, pairs, apply).drop("received_at", "waiting")
+    arrivals = markets.select(*_MARKET_COLUMNS, "received_at").dropDuplicates(["mkt_id"])
+    ticket = F.struct("itin_fare", "dollar_cred", "received_at").alias("ticket")
+    matches = arrivals.join(tickets.select("itin_id", ticket).dropDuplicates(["itin_id"]), "itin_id")
+    events = matches.unionByName(arrivals, allowMissingColumns=True)
+    return catch_up(events, pairs, apply).drop("batch")
 
 
 def run_stream_ticket_market_join(

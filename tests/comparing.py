@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +49,11 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def data_files(table_path: str) -> set[Path]:
+    """The Parquet files in a table's folder; a period that is written again gets new ones."""
+    return set(Path(table_path).rglob("*.parquet"))
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in map(_unless_float, row)]
     rough = [float(f"{value:.5g}") if isinstance(value, float) else -math.inf for value in row]

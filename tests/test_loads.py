@@ -1,7 +1,6 @@
 """Loads of hand-made archives: odd files, reruns and options. Broken files are made up."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +14,7 @@ from fareloom.plans.loads.yearly_files import segment_file_totals
 from fareloom.sources.archives import inspect_archives, read_columns
 from fareloom.sources.store import StoredTable
 from tests.building import deliver, fetch, later, table
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, data_files, tuples
 
 SIMPLE = Layout("ticket", "itinid bigint", quarterly=True)
 
@@ -23,28 +22,27 @@ SIMPLE = Layout("ticket", "itinid bigint", quarterly=True)
 def test_a_rerun_loads_only_periods_whose_content_changed(spark, out_dir, caplog):
     def load(*fetches, force=False):
         loaded = load_dataset(table(spark, "source_archives", *fetches), SIMPLE, out_dir, force)
-        return tuples(loaded.records), set(StoredTable(spark, f"{out_dir}/ticket").folders())
+        return tuples(loaded.records), data_files(f"{out_dir}/ticket")
 
     first = [
         fetch("ticket", "a", "ItinID\n1\n", fetch_id=1),
         fetch("ticket", "b", "ItinID\n2\n", fetch_id=2, quarter=None),
     ]
-    records, folders = load(*first)
+    records, files = load(*first)
     assert records == [(1,), (2,)]
-    file = next(Path(min(folders)).glob("*.parquet"))
-    assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
+    assert pq.read_metadata(min(files)).row_group(0).column(0).compression == "SNAPPY"
 
     harmless = [
         fetch("ticket", "a", "ItinID\n1\n", fetch_id=3),
         fetch("ticket", "a", b"<html>busy</html>", fetch_id=4),
     ]
-    assert load(*first, *harmless) == (records, folders)
+    assert load(*first, *harmless) == (records, files)
     assert "1 fetches are not_zip" in caplog.text
 
     revised = fetch("ticket", "b", "ItinID\n3\n", fetch_id=0, quarter=2, fetched_at=later(days=1))
     records, after_revision = load(*first, *harmless, revised)
     assert records == [(1,), (3,)]
-    assert len(after_revision & folders) == 1
+    assert len(after_revision & files) == 1
     assert not load(*first, *harmless, revised, force=True)[1] & after_revision
 
 
@@ -107,9 +105,10 @@ def test_a_failed_step_stops_the_run_unless_told_to_keep_going(spark, tmp_path,
 
     failed = ("ticket", "survey", 2, 1, 1, 2, False)
     assert tuples(run_full_load(spark, str(tmp_path), out_dir, options)) == [failed]
+    finished = data_files(f"{out_dir}/survey/ticket")
     resumed = run_full_load(spark, str(tmp_path), out_dir, replace(options, keep_going=True))
     assert tuples(resumed) == [("p1", "finance", 0, 0, 0, 0, True), failed]
-    assert StoredTable(spark, f"{out_dir}/survey/ticket").version() == 1
+    assert data_files(f"{out_dir}/survey/ticket") == finished
 
 
 def test_unknown_datasets_are_rejected():

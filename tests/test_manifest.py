@@ -1,5 +1,6 @@
 """Download bookkeeping on hand-made rows. Hashes, tokens and corrupt files are made up."""
 
+import hashlib
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from fareloom.functions.periods import YearSpan
 from fareloom.plans.manifest import changes, events, forms, registry, reload
 from fareloom.plans.quality import coverage
 from tests.building import fetch, later, support_file, table
-from tests.comparing import tuples
+from tests.comparing import data_files, tuples
 
 
 def test_a_late_record_does_not_undo_a_newer_invalidation(spark, out_dir):
@@ -51,12 +52,16 @@ def test_the_raw_table_follows_revisions_without_doubling(spark, out_dir):
         fetch("x", "a", "n\n2\n3\n", fetch_id=3, quarter=None),
         fetch("x", "b", b"PK\x03\x04cut", fetch_id=4, quarter=None),
     ]
-    raw = reload.raw_table(spark, out_dir)
+    raw, files = reload.raw_table(spark, out_dir), []
     for n_arrived, cells in [(2, "15"), (4, "235"), (4, "235")]:
         arrived = table(spark, "source_archives", *fetches[:n_arrived])
         reload.reload_changed_archives(arrived, out_dir)
         assert tuples(raw.read().select("cells.N")) == [(cell,) for cell in cells]
-    assert raw.version() == 2
+        files.append(data_files(raw.path))
+    assert files[0] != files[1] == files[2]
+    listed = spark.read.parquet(f"{out_dir}/raw_manifest").select("url", "sha256", "n_records")
+    digests = [hashlib.sha256(each["content"]).hexdigest() for each in fetches]
+    assert tuples(listed) == [("a", digests[2], 2), ("b", digests[1], 1)]
 
 
 def test_a_registry_counts_only_if_it_is_valid_as_a_whole(spark):

@@ -10,7 +10,7 @@ from fareloom.errors import MissingDataError
 from fareloom.plans.panel import analysis, build, capacity, costs, fares, from_archives, refresh
 from fareloom.sources.tables import literal_table
 from tests.building import NAN, deliver, fetch, later, table, zipped
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, data_files, tuples
 
 FUEL_SCHEMA = "year smallint, quarter tinyint, jet_fuel_qtr_avg double"
 
@@ -119,8 +119,26 @@ def test_a_refresh_ends_at_a_full_rebuild_and_can_be_repeated(spark, out_dir):
     ]
     assert_same_rows(stored.read(), analysis.analysis_panel(fares.fare_panel(markets), flown, fuel))
     assert_same_rows(fares.fare_table(spark, processed).read(), fares.fare_panel(markets))
+    refreshed = data_files(stored.path)
     assert refresh.refresh_panel(out_dir, fares.fare_rows(markets), since, flown, fuel).isEmpty()
-    assert stored.version() == 2
+    assert data_files(stored.path) == refreshed
+
+
+def test_a_refresh_follows_late_traffic_filings_and_fuel_prices(spark, out_dir):
+    old = [{}, {"num_changes": 1}, {"year": 2021, "dest_city_market_id": 9, "market_distance": 0.1}]
+    processed = analysis.processed_folder(out_dir)
+    fares.store_fare_panel(table(spark, "survey_markets", *old), processed)
+    capacity.store_capacity_panel(table(spark, "traffic_segments", {"quarter": 4}), processed)
+    analysis.store_analysis_panel(spark, out_dir)
+
+    markets = table(spark, "survey_markets", *old, {"received_at": later(days=2)})
+    flown = capacity.capacity_panel(table(spark, "traffic_segments", {"quarter": 4}, {"seats": 77}))
+    fuel = literal_table(spark, [(2021, 1, 2.3)], FUEL_SCHEMA)
+    changes = refresh.refresh_panel(out_dir, fares.fare_rows(markets), later(days=1), flown, fuel)
+    assert tuples(changes.select("year", "n_connections")) == [(2020, 0), (2020, 1)]
+    rebuilt = analysis.analysis_panel(fares.fare_panel(markets), flown, fuel)
+    assert tuples(analysis.panel_table(spark, out_dir).read()) == tuples(rebuilt)
+    assert tuples(capacity.capacity_table(spark, processed).read()) == tuples(flown)
 
 
 def test_a_build_goes_on_without_failed_parts_and_makes_up_for_them_later(
@@ -133,10 +151,10 @@ def test_a_build_goes_on_without_failed_parts_and_makes_up_for_them_later(
         report = build.run_panel_build(spark, str(tmp_path), out_dir, chosen)
         return {name: tuple(figures) for name, *figures in report.collect()}
 
-    def fail_in_second_quarter(markets, *arguments, **settings):
-        if not markets.where("quarter = 2").isEmpty():
+    def fail_in_second_quarter(markets, folder, rules, periods):
+        if not markets.where(periods).where("quarter = 2").isEmpty():
             raise MissingDataError("made-up failure")
-        return fares.store_fare_panel(markets, *arguments, **settings)
+        return fares.store_fare_panel(markets, folder, rules, periods)
 
     with monkeypatch.context() as patch:
         patch.setattr(build, "store_fare_panel", fail_in_second_quarter)
@@ -148,8 +166,9 @@ def test_a_build_goes_on_without_failed_parts_and_makes_up_for_them_later(
 
     complete = run(options)
     assert complete["analysis_panel"] == (2, 1)
+    finished = data_files(out_dir)
     assert run(options) == complete
-    assert analysis.panel_table(spark, out_dir).version() == 2
+    assert data_files(out_dir) == finished
     assert run(replace(options, quarters=[2]))["analysis_panel"] == (1, 0)
 
 
@@ -169,11 +188,52 @@ def test_a_fare_file_is_tested_only_on_the_columns_that_it_has(spark, out_dir):
         return tuples(panel.select("quarter", "op_carrier", "passengers"))
 
     assert store(*fetches) == [(1, "NA", 3)]
-    finished = fares.fare_table(spark, out_dir).folders()
+    finished = data_files(f"{out_dir}/fare_panel")
     more = fetch("fare", "d", f"{header}\n2020,3,1,2,0,99,UA,7", quarter=2)
     assert store(*fetches, more) == [(1, "NA", 3), (3, "UA", 7)]
-    assert set(finished) < set(fares.fare_table(spark, out_dir).folders())
+    assert finished < data_files(f"{out_dir}/fare_panel")
 
     stray = fetch("fare", "e", f"{header}\n2020,1,1,2,0,99,AA,1", quarter=4)
     assert store(*fetches, more, stray, periods=F.col("quarter") == 4) == []
-    assert set(finished) < set(fares.fare_table(spark, out_dir).folders())
+    assert finished < data_files(f"{out_dir}/fare_panel")
+
+
+def test_a_withdrawn_quarter_leaves_the_stored_tables(spark, tmp_path):
+    header = "YEAR,QUARTER,ORIGIN_CITY_MARKET_ID,DEST_CITY_MARKET_ID,NUM_CHANGES,MARKET_FARE"
+    header += ",OPERATING_CARRIER,PASSENGERS\n"
+    options = build.PanelOptions(years=[2020], skip_costs=True, from_archives=True)
+
+    def run(folder):
+        report = build.run_panel_build(spark, str(tmp_path), str(tmp_path / folder), options)
+        paths = [tmp_path / folder / name for name in ("processed/fare_panel", "final/analysis_panel")]
+        return tuples(report), [tuples(spark.read.parquet(str(path))) for path in paths]
+
+    quarters = [
+        fetch("fare", "first", f"{header}2020,1,1,2,0,99,UA,1"),
+        fetch("fare", "second", f"{header}2020,2,1,2,0,99,AA,1", quarter=2),
+    ]
+    deliver(tmp_path, "source_archives", quarters)
+    assert ("analysis_panel", 2, 1) in run("kept")[0]
+    deliver(tmp_path, "source_archives", [fetch("fare", "second", header, quarter=2)])
+    rerun = run("kept")
+    assert ("analysis_panel", 1, 0) in rerun[0]
+    assert rerun == run("clean")
+
+
+def test_a_corrected_airport_list_brings_back_the_flights_left_out(spark, out_dir, caplog):
+    text = "YEAR,QUARTER,UNIQUE_CARRIER,ORIGIN,DEST,SEATS\n2020,1,UA,A,B,5\n2020,1,UA,A,C,7"
+    archives = table(spark, "source_archives", fetch("segment", "a", text, quarter=None))
+
+    def store(folder, codes):
+        listed = [{"ident": code, "iata_code": code, "city_market_id": ord(code)} for code in codes]
+        airports = table(spark, "airports", *listed)
+        from_archives.store_capacity_from_archives(archives, airports, f"{out_dir}/{folder}")
+        names = ("capacity_panel", "flown_airports_without_city")
+        return [tuples(spark.read.parquet(f"{out_dir}/{folder}/{name}")) for name in names]
+
+    flights, unplaced = store("kept", "AB")
+    assert (len(flights), unplaced) == (1, [("C", 7)])
+    assert "1 airport codes have no city" in caplog.text
+    flights, unplaced = store("kept", "ABC")
+    assert (len(flights), unplaced) == (2, [])
+    assert [flights, unplaced] == store("clean", "ABC")

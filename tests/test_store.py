@@ -1,21 +1,21 @@
 """Stored tables are whole after any stop, and updates touch only what they concern."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fareloom.concurrency import run_together
 from fareloom.errors import JOB_FAILURES, MissingDataError
-from fareloom.operators.resume import PERIODS_PER_JOB, build_missing_periods
+from fareloom.operators.resume import RECORDS_PER_JOB, build_missing_periods
 from fareloom.operators.upsert import upsert
-from fareloom.scratch import materialize, shared_folder, temporary_steps
+from fareloom.scratch import IterationState, materialize, shared_folder, temporary_steps
 from fareloom.sources.filesystem import Folder
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import literal_table
-from tests.comparing import tuples
+from tests.comparing import data_files, tuples
 
 
 @pytest.fixture
@@ -28,11 +28,19 @@ def stored(spark, out_dir):
     return StoredTable(spark, f"{out_dir}/a table", ["year"])
 
 
+def assert_every_reader_finds(stored, expected):
+    assert tuples(stored.spark.read.parquet(stored.path).select("year", "name", "n")) == expected
+    assert tuples(pq.read_table(stored.path, columns=["year", "name", "n"])) == expected
+    everything = f"SELECT year, name, n FROM '{stored.path}/**/*.parquet'"
+    assert tuples(duckdb.sql(everything).fetchall()) == expected
+    assert tuples(stored.read()) == expected
+
+
 def test_rows_come_back_with_their_types_and_column_order(stored, rows):
     written = rows((2020, "a", 1), (None, "b", 2))
     assert stored.write(written).dtypes == written.dtypes
     assert tuples(stored.read()) == tuples(written)
-    file = next(Path(stored.folders()[0]).glob("*.parquet"))
+    file = min(data_files(stored.path))
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
 
@@ -43,7 +51,7 @@ def test_an_empty_table_differs_from_none(stored, rows):
     assert stored.exists()
 
 
-def test_a_failed_write_leaves_the_previous_version(spark, stored, rows):
+def test_a_failed_write_leaves_the_previous_rows(spark, stored, rows):
     stored.write(rows((2020, "a", 1)))
     doomed = spark.range(4).select(
         F.lit(2020).cast("smallint").alias("year"),
@@ -52,24 +60,65 @@ def test_a_failed_write_leaves_the_previous_version(spark, stored, rows):
     )
     with pytest.raises(JOB_FAILURES):
         stored.write(doomed)
-    assert tuples(stored.read()) == [(2020, "a", 1)]
+    assert_every_reader_finds(stored, [(2020, "a", 1)])
 
 
-def test_files_written_before_a_stop_are_never_read(stored, rows, monkeypatch):
-    stored.write(rows((2020, "a", 1)))
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Folder, "add_text", lambda *_: 1 / 0)
-        stored.append(rows((2020, "b", 2)))
-    stored.append(rows((2020, "c", 3)))
-    assert tuples(stored.read()) == [(2020, "a", 1), (2020, "c", 3)]
+def test_a_forced_rerun_replaces_all_rows_and_deletes_none(stored, rows):
+    stored.ensure(lambda: rows((2020, "a", 1), (2021, "a", 1)))
+    before = {file.name for file in data_files(stored.path)}
+    stored.ensure(lambda: rows((2020, "b", 2)), force=True)
+    assert_every_reader_finds(stored, [(2020, "b", 2)])
+    assert {file.name for file in data_files(f"{stored.side_path}/superseded")} == before
+
+
+@pytest.mark.parametrize("n_renames", range(9))
+def test_a_stop_at_any_rename_leaves_the_old_table_or_the_new(stored, rows, monkeypatch, n_renames):
+    old = [(2019, "a", 1), (2020, "a", 1), (2021, "a", 1)]
+    stored.write(rows(*old), "old")
+    move, moves = Folder.move, iter(range(n_renames))
+
+    def move_until_stopped(*arguments):
+        if next(moves, None) is None:
+            raise OSError("made-up failure")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Folder, "move", move_until_stopped)
+        stamps = {(year,): "new" for year in (2020, 2021, 2022)}
+        stored.replace(rows((2020, "b", 2), (2022, "b", 2)), stamps)
+    assert stored.stamps()[(2021,)] == ("new" if n_renames else "old")
+    assert_every_reader_finds(stored, [old[0], (2020, "b", 2), (2022, "b", 2)] if n_renames else old)
+
+
+def test_rows_outside_the_replaced_periods_are_refused(stored, rows):
+    with pytest.raises(ValueError, match="2021"):
+        stored.replace(rows((2021, "a", 1)), {(2020,): ""})
 
 
 def test_an_upsert_leaves_other_periods_alone(stored, rows):
     stored.write(rows((2020, "a", 1), (2020, "b", 1), (2021, "a", 1)))
-    untouched = [folder for folder in stored.folders() if folder.endswith("2021")]
+    untouched = data_files(f"{stored.path}/year=2021")
     upsert(stored, rows((2020, "a", 5), (2022, "a", 6)), ["year", "name"])
-    assert tuples(stored.read()) == [(2020, "a", 5), (2020, "b", 1), (2021, "a", 1), (2022, "a", 6)]
-    assert set(untouched) < set(stored.folders())
+    expected = [(2020, "a", 5), (2020, "b", 1), (2021, "a", 1), (2022, "a", 6)]
+    assert_every_reader_finds(stored, expected)
+    assert untouched < data_files(stored.path)
+
+
+def test_periods_without_records_are_emptied_only_within_the_scope(stored, rows):
+    build_missing_periods(stored, rows((2019, "a", 1), (2020, "a", 1), (2021, "a", 1)), lambda r: r)
+    build_missing_periods(stored, rows((2021, "a", 1)), lambda r: r, scope=F.col("year") > 2019)
+    assert_every_reader_finds(stored, [(2019, "a", 1), (2021, "a", 1)])
+
+
+def test_large_periods_are_published_one_by_one_by_default(spark, stored):
+    def fail_in_2021(records):
+        n_records = F.when(F.col("year") < 2021, F.count("*")).otherwise(F.raise_error("stop"))
+        return records.groupBy("year").agg(n_records.alias("n"))
+
+    source = spark.range(8_000_000).selectExpr("2020 + id % 2 AS year")
+    with pytest.raises(JOB_FAILURES):
+        build_missing_periods(stored, source, fail_in_2021)
+    assert tuples(stored.read()) == [(2020, 4_000_000)]
 
 
 def test_only_missing_or_differently_stamped_periods_are_built(stored, rows):
@@ -95,19 +144,19 @@ def test_periods_published_before_a_stop_are_not_built_again(spark, stored, rows
             raise OSError("made-up failure")
         return period
 
-    spark.conf.set(PERIODS_PER_JOB, "1")
+    spark.conf.set(RECORDS_PER_JOB, "1")
     try:
         with pytest.raises(OSError, match="made-up"):
             build_missing_periods(stored, source, fail_the_second_time)
         resumed = build_missing_periods(stored, source, fail_the_second_time)
     finally:
-        spark.conf.unset(PERIODS_PER_JOB)
+        spark.conf.unset(RECORDS_PER_JOB)
     assert tuples(resumed) == tuples(source)
     assert len(built) == 4
     assert built[0] not in built[1:]
 
 
-def test_a_version_cannot_be_written_twice(spark, out_dir):
+def test_a_file_cannot_be_written_twice(spark, out_dir):
     folder = Folder(spark, out_dir)
     folder.add_text("1.json", "first")
     with pytest.raises(FileExistsError):
@@ -126,6 +175,16 @@ def test_only_the_steps_made_inside_a_block_are_removed(spark, stored, rows):
     assert tuples(earlier) == tuples(stored.read()) == [(2020, "a", 1)]
 
 
+def test_an_iteration_keeps_only_its_last_state(rows):
+    state = IterationState()
+    first, _ = state.advance(rows((2020, "a", 1)))
+    folder = first.inputFiles()[0].removeprefix("file:").rpartition("/")[0]
+    assert data_files(folder)
+    second, measured = state.advance(first.union(first), n=F.sum("n"))
+    assert not data_files(folder)
+    assert measured["n"] == second.count() == 2
+
+
 def test_a_cluster_never_falls_back_to_local_disk():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

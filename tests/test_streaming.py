@@ -10,13 +10,13 @@ from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import stream_table
 from fareloom.streaming import archives, capacity, manifest, markets, pairing, sql
 from tests.building import deliver, fetch, later
-from tests.comparing import assert_matches_sql, tuples
+from tests.comparing import assert_matches_sql, data_files, tuples
 
-# Each stream and its batch result, under the name of the table that a batch writes last.
+# Each stream and its batch result, under the name of its table.
 STREAMS = {
-    "counted_records": (markets.run_stream_market_totals, sql.MARKET_TOTALS_SQL),
+    "market_totals": (markets.run_stream_market_totals, sql.MARKET_TOTALS_SQL),
     "overlap_alerts": (markets.run_stream_overlap_alerts, sql.OVERLAP_ALERTS_SQL),
-    "counted_events": (manifest.run_stream_manifest_state, sql.MANIFEST_STATE_SQL),
+    "manifest_state": (manifest.run_stream_manifest_state, sql.MANIFEST_STATE_SQL),
     "live_capacity_panel": (capacity.run_stream_capacity_panel, sql.LIVE_CAPACITY_PANEL_SQL),
     "ticket_pairs": (pairing.run_stream_ticket_market_join, sql.TICKET_PAIRS_SQL),
 }
@@ -38,11 +38,11 @@ def run_and_stop(monkeypatch, job, table_name, after_writing):
         job()
 
 
-@pytest.mark.parametrize("last_table", STREAMS)
+@pytest.mark.parametrize("table_name", STREAMS)
 def test_shuffled_overlapping_deliveries_with_stops(
-    spark, tiny_dir, tmp_path, out_dir, monkeypatch, last_table
+    spark, tiny_dir, tmp_path, out_dir, monkeypatch, table_name
 ):
-    stream, statement = STREAMS[last_table]
+    stream, statement = STREAMS[table_name]
     tables = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in FEEDS}
 
     def deliver_part(start, end):
@@ -56,8 +56,8 @@ def test_shuffled_overlapping_deliveries_with_stops(
     deliver_part(0, 0.5)
     job()
     deliver_part(0.4, 1)
-    run_and_stop(monkeypatch, job, f"/{last_table}/", after_writing=False)
-    run_and_stop(monkeypatch, job, f"/{last_table}/", after_writing=True)
+    run_and_stop(monkeypatch, job, f"/_{table_name}/", after_writing=False)
+    run_and_stop(monkeypatch, job, f"/_{table_name}/", after_writing=True)
     assert_matches_sql(job(), str(tmp_path), statement)
 
 
@@ -73,6 +73,23 @@ def test_a_stream_may_start_empty_and_take_one_file_at_a_time(spark, tmp_path, o
     assert totals() == [(2, 150.0)]
 
 
+def test_a_late_ticket_rewrites_no_final_row(spark, tmp_path, out_dir):
+    def pairs():
+        stored = pairing.run_stream_ticket_market_join(spark, str(tmp_path), out_dir)
+        return tuples(stored.select("itin_id", "is_paired"))
+
+    deliver(tmp_path, "survey_markets", [{"itin_id": 1}, {"itin_id": 2}])
+    deliver(tmp_path, "survey_tickets", [{"itin_id": 1}, {"itin_id": 3}])
+    assert pairs() == [(1, True), (2, False)]
+    final = data_files(f"{out_dir}/ticket_pairs/year=2020/batch=0")
+    deliver(tmp_path, "survey_tickets", [{"itin_id": 9}])
+    assert pairs() == [(1, True), (2, False)]
+    deliver(tmp_path, "survey_markets", [{"itin_id": 3}])
+    deliver(tmp_path, "survey_tickets", [{"itin_id": 1}, {"itin_id": 2}])
+    assert pairs() == [(1, True), (2, True), (3, True)]
+    assert set() < final < data_files(f"{out_dir}/ticket_pairs")
+
+
 def test_thirty_days_apart_still_pair(spark, tmp_path):
     lags = {1: {"days": 30}, 2: {"days": 30, "microseconds": 1}, 3: {"seconds": -1.9}}
     deliver(tmp_path, "survey_markets", [{"itin_id": itin_id} for itin_id in [*lags, 4]])
@@ -96,7 +113,7 @@ def test_each_version_of_a_url_is_ingested_once(spark, tmp_path, out_dir, monkey
     job()
     second = [("a", original), ("a", revised), ("mirror", original), ("broken", b"busy")]
     deliver(tmp_path, "source_archives", [fetch("x", *each) for each in second])
-    run_and_stop(monkeypatch, job, "/ingested_versions/", after_writing=False)
+    run_and_stop(monkeypatch, job, "/_ingested_versions/", after_writing=False)
     assert tuples(job().select("url", "n_records")) == [("a", 1), ("a", 2), ("mirror", 2)]
 
     records = StoredTable(spark, f"{out_dir}/ingested_records")
@@ -104,5 +121,6 @@ def test_each_version_of_a_url_is_ingested_once(spark, tmp_path, out_dir, monkey
     assert tuples(counts) == [("a", "1", 2), ("a", "2", 1), ("mirror", "1", 2)]
     rejected = StoredTable(spark, f"{out_dir}/rejected_fetches").read()
     assert tuples(rejected.select("url", "problem")) == [("broken", "not_zip")]
+    finished = data_files(records.path)
     job()
-    assert records.version() == 2
+    assert data_files(records.path) == finished
