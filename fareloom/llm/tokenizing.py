@@ -4,6 +4,7 @@ The usual BPE tokenizers first split a text by a pattern, and no token reaches a
 split. Some splits can be told from the bytes alone; the text between two of them is a *word* here.
 """
 
+import gc
 import os
 from itertools import batched
 from pathlib import Path
@@ -113,5 +114,7 @@ class SharedEncoder:
         """This worker's encoder, which lives as long as its copy of the broadcast."""
         state = self._shared.value
         if "encoder" not in state:
+            # The encoder of an earlier job lingers in the reference cycles of its task code.
+            gc.collect()
             state["encoder"] = self._kind(state["definition"])
         return state["encoder"]
