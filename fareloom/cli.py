@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom import plans, streaming
 from fareloom.errors import MissingDataError
+from fareloom.functions.cells import NULL_TOKENS, WIDE_NULL_TOKENS
 from fareloom.functions.periods import ALL_QUARTERS, SERIES_YEARS, YearSpan
 from fareloom.plans.loads import full_run as loads
 from fareloom.plans.loads.intake import take_in_downloads
@@ -76,6 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     panel.add_argument("--min-fare", type=float, default=FareRules.min_fare)
     panel.add_argument("--max-fare", type=float, default=FareRules.max_fare)
     panel.add_argument("--skip-costs", action="store_true", help="leave out the cost table")
+    panel.add_argument(
+        "--reload-supporting", action="store_true", help="rebuild fuel, airports and population"
+    )
     mode = panel.add_mutually_exclusive_group()
     mode.add_argument("--from-archives", action="store_true", help="read zipped period files")
     mode.add_argument("--summary-only", action="store_true", help="only describe the stored panel")
@@ -93,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--start-year", type=int, default=loads.LoadOptions.years.start)
     load.add_argument("--supporting-start-year", type=int, default=SERIES_YEARS.start)
     load.add_argument("--keep-going", action="store_true", help="go on after a failed step")
+    load.add_argument(
+        "--wide-null-tokens", action="store_true", help="also read NULL, NaN, #N/A and such as null"
+    )
     load.add_argument("--dry-run", action="store_true", help="list the tasks and write nothing")
 
     tables = add(
@@ -126,15 +133,17 @@ def _add_choices(
 
 def _panel_options(args: argparse.Namespace) -> PanelOptions:
     rules = FareRules(args.min_fare, args.max_fare)
-    return PanelOptions(args.years, args.quarters, rules, args.skip_costs, args.from_archives)
+    switches = args.skip_costs, args.from_archives, args.reload_supporting
+    return PanelOptions(args.years, args.quarters, rules, *switches)
 
 
 def _load_options(args: argparse.Namespace) -> loads.LoadOptions:
     years = YearSpan(args.start_year, args.end_year)
     series_years = YearSpan(min(args.supporting_start_year, years.end), years.end)
     tables = supporting.SupportingOptions(series_years, args.supporting_datasets)
+    tokens = WIDE_NULL_TOKENS if args.wide_null_tokens else NULL_TOKENS
     return loads.LoadOptions(
-        years, args.quarters, args.steps, args.datasets, args.force, args.keep_going, tables
+        years, args.quarters, args.steps, args.datasets, args.force, args.keep_going, tables, tokens
     )
 
 

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 # Cell contents that mean "no value". NA is not among them: it is a carrier code.
 NULL_TOKENS = ("", "N/A")
 
+# These, and what databases, programming languages and spreadsheets write for a missing value.
+WIDE_NULL_TOKENS = (
+    *NULL_TOKENS,
+    *("n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 # Signed integer types and their bits, narrowest first.
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 

@@ -20,6 +20,10 @@ class YearSpan:
         if self.start > self.end:
             raise ValueError(f"Start year {self.start} is after end year {self.end}.")
 
+    def including(self, other: "YearSpan") -> "YearSpan":
+        """The shortest span with the years of both."""
+        return YearSpan(min(self.start, other.start), max(self.end, other.end))
+
     def holds(self, year: str = "year") -> Column:
         """Whether the named column lies in the span."""
         return F.col(year).between(self.start, self.end)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fareloom.errors import ConvergenceError
 from fareloom.functions.numeric import weighted_mean
-from fareloom.scratch import materialize, materialize_measured
+from fareloom.scratch import IterationState, materialize
+from fareloom.sizing import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,12 @@ def two_way_fit(
     cells = materialize(
         rows.groupBy(*first, *second).agg(F.count("*").alias("n"), F.avg(outcome).alias("value"))
     )
-    effects = _second_effects(cells, first, second, tolerance, max_iterations)
+    # Shuffled and sorted once. If a cached part is lost, it is made again from the stored cells.
+    in_order = cells.repartition(*first).sortWithinPartitions(*first).persist()
+    try:
+        effects = _second_effects(in_order, first, second, tolerance, max_iterations)
+    finally:
+        in_order.unpersist()
     remainders = (
         cells.join(effects, second)
         .withColumn("value", F.col("value") - F.col("effect"))
@@ -69,12 +75,13 @@ def _second_effects(
     """Conjugate gradients, preconditioned by group size, with one stored state per iteration."""
     residual, direction, net, size = map(F.col, ("residual", "direction", "net", "size"))
     vectors = ["effect", "residual", "direction"]
-    state = materialize(_net_sums(cells, first, second))
+    stored = IterationState()
+    state, extent = stored.advance(_net_sums(cells, first, second), n_groups=F.count("*"))
     state = state.select(*second, F.lit(0.0), net, net / size).toDF(*second, *vectors)
     for iteration in range(max_iterations + 1):
-        trial = cells.join(state, second).withColumn("value", direction)
-        state, sums = materialize_measured(
-            _net_sums(trial, first, second, vectors),
+        trial = cells.join(broadcast_if_small(state, extent["n_groups"]), second)
+        state, sums = stored.advance(
+            _net_sums(trial.withColumn("value", direction), first, second, vectors),
             worst=F.max(F.abs(residual / size)),
             norm=F.sum(residual * residual / size),
             curvature=F.sum(direction * net),

@@ -20,7 +20,6 @@ from fareloom.errors import ConvergenceError
 from fareloom.operators import choice_math
 from fareloom.operators.choice_math import invert_shares, whole_markets
 from fareloom.operators.least_squares import cross_products, invert
-from fareloom.sizing import count_cores
 
 log = logging.getLogger(__name__)
 
@@ -59,13 +58,15 @@ def mean_utilities(
 class DemandFit:
     """Estimates for the linear terms, followed by the standard deviation of the price taste.
 
-    A spread of 0 is at the edge of what is possible and has no standard error.
+    A spread of 0 is at the edge of what is possible and has no standard error. ``converged``
+    says that the search enclosed a minimum within its tolerance.
     """
 
     coefficients: list[float]
     std_errors: list[float | None]
     objective: float
     n_rows: int
+    converged: bool
 
 
 def normal_types(n_types: int) -> np.ndarray:
@@ -79,17 +80,19 @@ def estimate_demand(
     market: Sequence[str],
     terms: Sequence[str],
     instruments: Sequence[str],
-    max_spread: float,
+    first_range: float = 2.0,
+    tolerance: float = 0.005,
+    max_passes: int = 8,
     n_types: int = 7,
-    n_grids: int = 2,
 ) -> DemandFit | None:
     """GMM estimates of mean tastes for ``terms`` and of the spread of the taste for ``price``.
 
     For a given spread the mean utilities follow from the shares, and the linear coefficients from
-    two-stage least squares. So only the spread is searched for, on ``n_grids`` ever finer grids
-    between 0 and ``max_spread``; two reach steps of 0.5 % of that range. Standard errors are robust
-    to correlation within a market. A product that lacks a term or instrument still competes in its
-    market but adds no moment. Returns None if the model is not identified.
+    two-stage least squares. So only the spread is searched for, on a grid from 0 to
+    ``first_range``. The grid is widened while its best point is its last, and otherwise narrowed
+    until its steps are within ``tolerance``. Standard errors are robust to correlation within a
+    market. A product that lacks a term or instrument still competes in its market but adds no
+    moment. Returns None if the model is not identified.
 
     ``products`` is read once per grid, so pass rows that are already stored.
     """
@@ -104,18 +107,26 @@ def estimate_demand(
         return None
 
     model = _Model(products, market, terms, instruments, normal_types(n_types))
-    low, high = 0.0, max_spread
-    for _ in range(n_grids):
-        spreads = np.linspace(low, high, _CANDIDATES_PER_PASS)
-        totals = model.instrumented_utilities(spreads)
+    low, high, converged = 0.0, first_range, False
+    for passes_done in range(max_passes):
+        grid = np.linspace(low, high, _CANDIDATES_PER_PASS)
+        try:
+            spreads, totals = grid, model.instrumented_utilities(grid)
+        except ConvergenceError:
+            if not passes_done:
+                raise
+            break
         misses = totals - exposure @ projection @ totals
         objectives = np.einsum("ik,ij,jk->k", misses, weighting, misses)
         best = int(objectives.argmin())
-        low, high = spreads[max(best - 1, 0)], spreads[min(best + 1, len(spreads) - 1)]
+        is_enclosed = best < len(spreads) - 1
+        if converged := bool(is_enclosed and spreads[1] - spreads[0] <= tolerance):
+            break
+        low, high = spreads[max(best - 1, 0)], spreads[best + 1] if is_enclosed else 3 * high
 
     spread, linear = float(spreads[best]), projection @ totals[:, best]
-    if spread == max_spread:
-        log.warning("The spread of price tastes is at the end of its range, %s", max_spread)
+    if not converged:
+        log.warning("The search for the spread of price tastes gave up at %s", spread)
     influence = None
     if spread > 0:
         slope = np.gradient(totals, spreads, axis=1)[:, best]
@@ -123,7 +134,8 @@ def estimate_demand(
     influence = projection if influence is None else influence
     variances = np.diag(influence @ model.moment_scatter(spread, linear) @ influence.T)
     errors = [*np.sqrt(np.abs(variances)).tolist(), None][: len(terms) + 1]
-    return DemandFit([*linear.tolist(), spread], errors, float(objectives[best]), moments.n_rows)
+    estimates = [*linear.tolist(), spread]
+    return DemandFit(estimates, errors, float(objectives[best]), moments.n_rows, converged)
 
 
 def _influence(slopes: np.ndarray, weighting: np.ndarray) -> np.ndarray | None:
@@ -194,5 +206,6 @@ class _Model:
 
 
 def _by_market(products: DataFrame, market: Sequence[str]) -> DataFrame:
-    """Whole markets for every core; the work per row is too heavy to size tasks by bytes."""
-    return products.repartition(count_cores(products), *market).sortWithinPartitions(*market)
+    """Whole markets per task. Naming the number keeps tasks from being merged by their bytes."""
+    n_tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return products.repartition(n_tasks, *market).sortWithinPartitions(*market)

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from fareloom.operators import ordered
 from fareloom.scratch import materialize
-from fareloom.sizing import MEBIBYTE, SMALLEST_SPLIT, source_bytes
-
-# From this size on, a pass to count the groups costs more than treating them all as large.
-_TOO_LARGE_TO_COUNT = 64 * 1024 * MEBIBYTE
 
 
 class _Cell(NamedTuple):
@@ -86,16 +82,15 @@ def group_statistics(
     keys: Sequence[str],
     statistics: Mapping[str, Statistic],
     sums: Mapping[str, Column] | None = None,
-    max_group_rows: int | None = None,
+    max_group_rows: int = ordered.MAX_GROUP_ROWS,
 ) -> DataFrame:
     """One row per group with the named ``statistics`` and the sums of the named expressions.
 
     Keys must not be null and weights must be positive integers. Null values are skipped, and a
     statistic without any value is null.
 
-    If all groups are small, one shuffle by key serves every step. Otherwise equal values are merged
-    before any shuffle, and groups that are still oversized are sliced. Passing ``max_group_rows``
-    takes the second way, with that limit.
+    Equal values are merged before any shuffle. A group with over ``max_group_rows`` distinct values
+    is then totalled range by range, so no task ever sorts a whole hot group.
     """
     sums = dict(sums or {})
     if not statistics:
@@ -112,16 +107,8 @@ def group_statistics(
     )
 
     table_keys, weight_names = [*keys, "_measure"], list(weights.values())
-    limit = max_group_rows or ordered.MAX_GROUP_ROWS
-    if max_group_rows or _may_have_large_groups(rows, keys):
-        cells = materialize(_merge_equal(_stack(narrow, weight_names, terms), table_keys))
-        cells = ordered.running_totals(cells, table_keys, "_value", weight_names, limit)
-    else:
-        cells = _stack(narrow.repartition(*keys), weight_names, terms)
-        # After the shuffle, merging only pays where stacking has multiplied the rows to sort.
-        if len(measures) > 1:
-            cells = _merge_equal(cells, table_keys)
-        cells = ordered.running_totals_in_place(cells, table_keys, "_value", weight_names)
+    cells = materialize(_merge_equal(_stack(narrow, weight_names, terms), table_keys))
+    cells = ordered.running_totals(cells, table_keys, "_value", weight_names, max_group_rows)
 
     def aggregate(statistic: Statistic) -> Column:
         weight = weights[statistic.weight]
@@ -135,16 +122,6 @@ def group_statistics(
     )
 
 
-def _may_have_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Count the groups, unless the size of the table already tells."""
-    size = source_bytes(rows)
-    if size <= SMALLEST_SPLIT:
-        return False
-    if size >= _TOO_LARGE_TO_COUNT:
-        return True
-    return not rows.groupBy(*keys).count().where(F.col("count") > ordered.MAX_GROUP_ROWS).isEmpty()
-
-
 def _stack(rows: DataFrame, weights: Iterable[str], terms: Iterable[str]) -> DataFrame:
     """One cell per row and measure. A null weighs nothing, and sums ride on the first measure."""
     known, is_first = F.col("_value").isNotNull(), F.col("_measure") == 0

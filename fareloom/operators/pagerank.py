@@ -1,33 +1,30 @@
-"""Weighted PageRank by block iteration.
-
-Plain power iteration needs over a hundred steps, and in Spark each step is a shuffle. Here nodes
-are hashed into blocks of bounded size. Flow between blocks is a join and a sum, as usual, while
-flow inside a block is iterated to rest within its task. The fewer blocks a graph needs, the fewer
-shuffles it takes.
+"""Weighted PageRank by power iteration, for all graphs of an edge table at once.
 
 A node without outgoing edges passes its score to all nodes equally. That is the same as dropping
-its score and rescaling once at the end (Del Corso, Gulli and Romani, 2005), so no iteration needs
-a total over the graph.
+its score and rescaling at the end (Del Corso, Gulli and Romani, 2005), so a step is just a join
+and a sum: each node's *mass* becomes 1 plus what flows in.
+
+Plain iteration needs over a hundred such shuffles. So after every few steps it goes on from the
+best combination of them (reduced rank extrapolation; Sidi, 2008), which a handful of sums decide.
 """
 
 import logging
-import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.errors import ConvergenceError
-from fareloom.scratch import materialize, materialize_measured
+from fareloom.scratch import IterationState, materialize
 
 log = logging.getLogger(__name__)
 
-# Every graph gets one block for each this many edges of the largest graph.
-EDGES_PER_BLOCK = 250_000
+# Steps that run as one query, between two stored states.
+_STEPS_PER_STATE = 8
 
-_STEPS_INSIDE_BLOCK = 200
+_MASSES = [f"mass_{step}" for step in range(_STEPS_PER_STATE + 1)]
 
 
 def pagerank(
@@ -35,66 +32,65 @@ def pagerank(
     graph_keys: Sequence[str],
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
-    edges_per_block: int = EDGES_PER_BLOCK,
+    max_steps: int = 400,
 ) -> DataFrame:
     """The ``score`` of each ``node`` of the edges ``src``, ``dst`` with a positive ``weight``.
 
     ``graph_keys`` tell separate graphs apart, and the scores of each sum to 1. Iteration ends when
-    one more step would change no score by more than the fraction ``tolerance``.
+    a step changes no score by more than the fraction ``tolerance``.
     """
-    keys = list(graph_keys)
-    edges = materialize(edges)
-    most_edges = edges.groupBy(keys).count().agg(F.max("count")).first()[0] or 1
-    n_blocks = math.ceil(most_edges / edges_per_block)
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(n_blocks))
-
-    outgoing = edges.groupBy(*keys, "src").agg(F.sum("weight").alias("outgoing"))
-    passed_on = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = materialize(edges.join(outgoing, [*keys, "src"]).select(*keys, "src", "dst", passed_on))
-    inside = links.where(block("src") == block("dst")).withColumn("block", block("dst"))
-    across = links.where(block("src") != block("dst")).withColumnRenamed("src", "node")
-
-    nodes = edges.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
-    nodes = nodes.withColumn("mass", F.lit(1 / (1 - damping)))
-    for iteration in range(1, max_iterations + 1):
-        flows = across.join(nodes, [*keys, "node"]).select(
-            *keys, F.col("dst").alias("node"), (F.col("share") * F.col("mass")).alias("inflow")
-        )
-        fed = (
-            nodes.select(*keys, "node", "mass", F.lit(1.0).alias("inflow"))
-            .unionByName(flows, allowMissingColumns=True)
-            .groupBy(*keys, "node")
-            .agg(F.sum("mass").alias("mass"), F.sum("inflow").alias("inflow"))
-            .withColumn("block", block("node"))
-        )
-        settled = _settle_blocks(fed, inside, [*keys, "block"])
-        nodes, found = materialize_measured(settled, change=F.max("change"))
+    keys, node = list(graph_keys), [*graph_keys, "node"]
+    edges = materialize(edges.withColumnRenamed("src", "node"))
+    outgoing = edges.groupBy(node).agg(F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    nodes = edges.select(*keys, F.explode(F.array("node", "dst")).alias("node")).distinct()
+    # A link without a share carries a node's earlier masses along.
+    links = materialize(
+        edges.join(outgoing, node)
+        .select(*node, "dst", share)
+        .unionByName(nodes.withColumn("dst", F.col("node")), allowMissingColumns=True)
+    )
+
+    state, last = IterationState(), F.col(_MASSES[-1])
+    masses, start = links.where(F.isnull("share")), F.lit(1 / (1 - damping))
+    for steps in range(_STEPS_PER_STATE, max_steps + 1, _STEPS_PER_STATE):
+        stepped = _take_steps(links, masses.select(*node, start.alias(_MASSES[0])), keys)
+        masses, found = state.advance(stepped, **_measures())
         if (found["change"] or 0) <= tolerance:
-            log.info("PageRank converged after %d iterations on %d blocks", iteration, n_blocks)
-            totals = nodes.groupBy(keys).agg(F.sum("mass").alias("total"))
-            score = (F.col("mass") / F.col("total")).alias("score")
-            return nodes.join(totals, keys).select(*keys, "node", score)
-    raise ConvergenceError(f"PageRank did not converge in {max_iterations} iterations.")
-
-
-def _settle_blocks(nodes: DataFrame, links: DataFrame, block: list[str]) -> DataFrame:
-    """Iterate each block's ``mass`` at a fixed ``inflow``; ``change`` is that of the first step."""
-
-    def settle(members: pd.DataFrame, own_links: pd.DataFrame) -> pd.DataFrame:
-        src, dst = (pd.Index(members["node"]).get_indexer(own_links[end]) for end in ("src", "dst"))
-        inflow, share = members["inflow"].to_numpy(), own_links["share"].to_numpy(dtype=float)
-
-        def step(mass: np.ndarray) -> np.ndarray:
-            return inflow + np.bincount(dst, share * mass[src], len(mass))
-
-        mass = members["mass"].to_numpy()
-        change = np.abs(step(mass) / mass - 1)
-        for _ in range(_STEPS_INSIDE_BLOCK):
-            mass = step(mass)
-        return members.assign(mass=mass, change=change)
-
-    schema = nodes.withColumn("change", F.col("mass")).schema
-    return nodes.groupBy(block).cogroup(links.groupBy(block)).applyInPandas(settle, schema)
+            log.info("PageRank converged after %d steps", steps)
+            totals = masses.groupBy(keys).agg(F.sum(last).alias("total"))
+            return masses.join(totals, keys).select(*node, (last / F.col("total")).alias("score"))
+        start = _best_combination(found["products"])
+    raise ConvergenceError(f"PageRank did not converge in {max_steps} steps.")
+
+
+def _take_steps(links: DataFrame, masses: DataFrame, keys: list[str]) -> DataFrame:
+    for step, (before, after) in enumerate(pairwise(_MASSES), start=1):
+        carried = [f"max(if(share is null, {name}, null)) as {name}" for name in _MASSES[:step]]
+        received = f"1 + coalesce(sum(share * {before}), 0) as {after}"
+        arrivals = links.join(masses, [*keys, "node"]).groupBy(*keys, F.col("dst").alias("node"))
+        masses = arrivals.agg(*map(F.expr, [*carried, received]))
+    return masses
+
+
+def _measures() -> dict[str, Column]:
+    """The largest relative change in the last step, and the products of all steps' changes."""
+    changes = [f"({after} - {before})" for before, after in pairwise(_MASSES)]
+    scale = f"greatest({_MASSES[-1]}, 1)"
+    pairs = combinations_with_replacement(changes, 2)
+    products = ", ".join(f"sum({one} * {other} / {scale})" for one, other in pairs)
+    return {
+        "change": F.expr(f"max(abs{changes[-1]} / {scale})"),
+        "products": F.expr(f"array({products})"),
+    }
+
+
+def _best_combination(products: list[float]) -> Column:
+    """The weighted mean of the masses under which the changes that led to them cancel best."""
+    gram, upper = np.zeros((_STEPS_PER_STATE,) * 2), np.triu_indices(_STEPS_PER_STATE)
+    gram[upper] = gram.T[upper] = products
+    *earlier, latest = np.eye(_STEPS_PER_STATE)
+    shifts = earlier - latest
+    amounts, *_ = np.linalg.lstsq(shifts @ gram @ shifts.T, -shifts @ gram @ latest, rcond=1e-13)
+    weights = (latest + amounts @ shifts).tolist()
+    return sum(weight * F.col(name) for weight, name in zip(weights, _MASSES[1:], strict=True))

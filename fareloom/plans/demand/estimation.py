@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.periods import SERIES_YEARS, YearSpan
 from fareloom.operators.least_squares import cross_products, two_stage_least_squares
 from fareloom.operators.mixed_logit import estimate_demand
 from fareloom.plans.demand.instruments import with_rival_instruments
@@ -20,8 +21,8 @@ from fareloom.sources.tables import literal_table, read_table
 
 log = logging.getLogger(__name__)
 
-# The widest spread of the price coefficient that is tried, in utility per 100 dollars.
-MAX_PRICE_SPREAD = 2.0
+# An estimate counts as identified if it is more than this many standard errors from zero.
+_CRITICAL_VALUE = 1.96
 
 _PRODUCT_COUNTS = ("n_own_other", "n_rival", "n_rival_nonstop", "n_rival_lcc")
 _ESTIMATES = "term string, coefficient double, std_error double, n_rows bigint"
@@ -75,12 +76,15 @@ def random_coefficients_demand(shares: DataFrame) -> DataFrame:
 
     ``shares`` also needs the fuel cost, capacity and rival columns. Travellers value nonstop
     frequency besides the logit terms. Fuel cost shifts price, and the number and kind of other
-    products tell how travellers substitute. Estimates are null if the model is not identified.
+    products tell how travellers substitute. Estimates are null if they are not unique.
+    ``identified`` says whether the data tell a term's coefficient from zero, and ``converged``
+    whether the search for the spread ended at a minimum.
     """
     terms = _utility_terms() | {"ln_frequency": F.log1p(F.coalesce("weekly_freq", F.lit(0)))}
     excluded = {
         "fuel_cost": F.col("fuel_cost_iv") / 1000,
         "rival_distance": F.col("rival_miles") / 1000,
+        "rival_nearness": F.coalesce(100 / (100 + F.col("nearest_rival_gap")), F.lit(0)),
         **{name: F.col(name) for name in _PRODUCT_COUNTS},
     }
     variables = [value.cast("double").alias(name) for name, value in (terms | excluded).items()]
@@ -89,34 +93,46 @@ def random_coefficients_demand(shares: DataFrame) -> DataFrame:
     )
     instruments = [name for name in terms | excluded if name != "price"]
     names = [*terms, "price_sd"]
-    if fit := estimate_demand(products, MARKET_QUARTER, list(terms), instruments, MAX_PRICE_SPREAD):
-        figures = zip(names, fit.coefficients, fit.std_errors, strict=True)
-        estimates = [(*figure, fit.n_rows, fit.objective) for figure in figures]
+    if fit := estimate_demand(products, MARKET_QUARTER, list(terms), instruments):
+        figures = list(zip(names, fit.coefficients, fit.std_errors, strict=True))
+        clear = {name for name, b, error in figures if error and abs(b) > _CRITICAL_VALUE * error}
+        if weak := sorted({"price", "price_sd"} - clear):
+            log.warning("The instruments identify %s only weakly", " and ".join(weak))
+        overall = fit.n_rows, fit.objective, fit.converged
+        estimates = [(*figure, *overall, figure[0] in clear) for figure in figures]
     else:
         log.warning("The instruments do not identify the demand model")
-        estimates = [(name, None, None, None, None) for name in names]
-    return literal_table(shares.sparkSession, estimates, f"{_ESTIMATES}, objective double")
+        estimates = [(name, None, None, None, None, False, False) for name in names]
+    schema = f"{_ESTIMATES}, objective double, converged boolean, identified boolean"
+    return literal_table(shares.sparkSession, estimates, schema)
 
 
-def _read_shares(spark: SparkSession, data_dir: str, *statistics: str) -> DataFrame:
+def _read_shares(spark: SparkSession, data_dir: str, years: YearSpan, *statistics: str) -> DataFrame:
     rows = read_fare_rows(spark, data_dir)
     products = fare_products(rows, "wtd_median_fare", "mkt_distance", *statistics)
     fuel = fuel_quarterly(read_table(spark, data_dir, "support_files"))
-    return with_shares(with_fuel_cost(products, fuel), read_city_population(spark, data_dir))
+    return with_shares(with_fuel_cost(products, fuel), read_city_population(spark, data_dir, years))
 
 
-def run_logit_demand_iv(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_logit_demand_iv(
+    spark: SparkSession, data_dir: str, years: YearSpan = SERIES_YEARS
+) -> DataFrame:
     """Estimate logit demand on the panel."""
-    return logit_demand(_read_shares(spark, data_dir))
+    return logit_demand(_read_shares(spark, data_dir, years))
 
 
-def run_nested_logit_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_nested_logit_demand(
+    spark: SparkSession, data_dir: str, years: YearSpan = SERIES_YEARS
+) -> DataFrame:
     """Estimate demand with all flights of a market in one nest."""
-    return nested_logit_demand(with_rival_instruments(_read_shares(spark, data_dir, "mkt_miles")))
+    shares = _read_shares(spark, data_dir, years, "mkt_miles")
+    return nested_logit_demand(with_rival_instruments(shares))
 
 
-def run_random_coefficients_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_random_coefficients_demand(
+    spark: SparkSession, data_dir: str, years: YearSpan = SERIES_YEARS
+) -> DataFrame:
     """Estimate the random-coefficients demand model, with cost and rival instruments."""
-    shares = with_rival_instruments(_read_shares(spark, data_dir, "mkt_miles"))
+    shares = with_rival_instruments(_read_shares(spark, data_dir, years, "mkt_miles"))
     capacity = capacity_panel(read_table(spark, data_dir, "traffic_segments"))
     return random_coefficients_demand(with_capacity(shares, capacity))

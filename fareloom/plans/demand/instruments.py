@@ -140,16 +140,20 @@ def cost_shifters(products: DataFrame, filings: DataFrame) -> DataFrame:
     )
 
 
-def route_fuel_cost(products: DataFrame, filings: DataFrame) -> DataFrame:
-    """Each product with its carrier's own fuel price that quarter, and that times distance."""
-    prices = (
+def carrier_fuel_prices(filings: DataFrame) -> DataFrame:
+    """Each carrier's domestic fuel price per quarter: the mean of its monthly prices."""
+    return (
         filings.where(F.isnotnull("tdomt_cost") & (F.col("tdomt_gallons") > 0))
         .groupBy(F.col("unique_carrier").alias("op_carrier"), "year", "month")
         .agg((F.sum("tdomt_cost") / F.sum("tdomt_gallons")).alias("price"))
         .groupBy("op_carrier", "year", quarter_of_month().alias("quarter"))
         .agg(F.count("*").alias("n_months"), F.avg("price").alias("carrier_fuel_price"))
     )
-    return products.join(prices, [*QUARTER, "op_carrier"], "left").select(
+
+
+def route_fuel_cost(products: DataFrame, filings: DataFrame) -> DataFrame:
+    """Each product with its carrier's own fuel price that quarter, and that times distance."""
+    return products.join(carrier_fuel_prices(filings), [*QUARTER, "op_carrier"], "left").select(
         *PRODUCT_KEY,
         F.coalesce("n_months", F.lit(0)).cast("int").alias("n_months"),
         "carrier_fuel_price",

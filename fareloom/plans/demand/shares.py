@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareloom.carriers import FOCUS_CARRIERS, SAMPLE_EXPANSION
 from fareloom.functions.numeric import weighted_mean
-from fareloom.functions.periods import QUARTER
+from fareloom.functions.periods import QUARTER, SERIES_YEARS, YearSpan
 from fareloom.operators.mixed_logit import mean_utilities
 from fareloom.plans.loads.tickets import DOMESTIC_COUNTRIES
 from fareloom.plans.markets.geography import read_city_population, with_market_size
@@ -50,25 +50,28 @@ def ticketing_products(markets: DataFrame) -> DataFrame:
 def with_shares(products: DataFrame, populations: DataFrame) -> DataFrame:
     """Add each product's share of its potential market, in which not flying is a choice too.
 
-    Products of markets without a size are left out. ``mean_utility`` is the plain logit
-    inversion; it is null where more trips were made than the market's size allows.
+    Products of markets without a size are left out and logged. ``mean_utility`` is the plain
+    logit inversion; it is null where more trips were made than the market's size allows.
     """
     size, passengers = F.col("market_size"), F.col("passengers")
     market_passengers = F.sum(passengers).over(Window.partitionBy(*MARKET_QUARTER))
     outside = F.col("outside_share")
-    return (
-        with_market_size(products, populations)
-        .where(size > 0)
-        .withColumns(
-            {
-                "quantity": passengers * SAMPLE_EXPANSION,
-                "share": passengers * SAMPLE_EXPANSION / size,
-                "outside_share": 1 - market_passengers * SAMPLE_EXPANSION / size,
-                "within_share": passengers / market_passengers,
-            }
-        )
-        .withColumn("mean_utility", F.when(outside > 0, F.log("share") - F.log(outside)))
+    has_size = F.coalesce(size > 0, F.lit(False))
+    sized, left_out = materialize_measured(
+        with_market_size(products, populations),
+        n_products=F.count_if(~has_size),
+        years=F.sort_array(F.collect_set(F.when(~has_size, F.col("year")))),
     )
+    if left_out["n_products"]:
+        log.warning("%(n_products)d products of %(years)s are left out: no market size", left_out)
+    shares = {
+        "quantity": passengers * SAMPLE_EXPANSION,
+        "share": passengers * SAMPLE_EXPANSION / size,
+        "outside_share": 1 - market_passengers * SAMPLE_EXPANSION / size,
+        "within_share": passengers / market_passengers,
+    }
+    mean_utility = F.when(outside > 0, F.log("share") - F.log(outside))
+    return sized.where(has_size).withColumns(shares).withColumn("mean_utility", mean_utility)
 
 
 def diversion_ratios(shares: DataFrame, focus: tuple[str, str] = FOCUS_CARRIERS) -> DataFrame:
@@ -125,22 +128,30 @@ def run_ticketing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticketing_products(read_table(spark, data_dir, "survey_markets"))
 
 
-def run_demand_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the panel's passengers into market shares with an outside option."""
-    products = fare_products(read_fare_rows(spark, data_dir))
-    shares = with_shares(products, read_city_population(spark, data_dir))
-    return shares.select(*PRODUCT_KEY, *_SHARE_COLUMNS)
+def _read_shares(spark: SparkSession, data_dir: str, years: YearSpan, *statistics: str) -> DataFrame:
+    products = fare_products(read_fare_rows(spark, data_dir), *statistics)
+    return with_shares(products, read_city_population(spark, data_dir, years))
+
+
+def run_demand_shares(
+    spark: SparkSession, data_dir: str, years: YearSpan = SERIES_YEARS
+) -> DataFrame:
+    """Turn the panel's passengers in ``years`` into market shares with an outside option."""
+    return _read_shares(spark, data_dir, years).select(*PRODUCT_KEY, *_SHARE_COLUMNS)
 
 
 def run_diversion_ratios(
-    spark: SparkSession, data_dir: str, focus: tuple[str, str] = FOCUS_CARRIERS
+    spark: SparkSession,
+    data_dir: str,
+    focus: tuple[str, str] = FOCUS_CARRIERS,
+    years: YearSpan = SERIES_YEARS,
 ) -> DataFrame:
     """Measure how closely the products of the two focus carriers compete with each other."""
-    products = fare_products(read_fare_rows(spark, data_dir))
-    return diversion_ratios(with_shares(products, read_city_population(spark, data_dir)), focus)
+    return diversion_ratios(_read_shares(spark, data_dir, years), focus)
 
 
-def run_mean_utility_inversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_mean_utility_inversion(
+    spark: SparkSession, data_dir: str, years: YearSpan = SERIES_YEARS
+) -> DataFrame:
     """Recover mean utilities from observed shares, the inner step of demand estimation."""
-    products = fare_products(read_fare_rows(spark, data_dir), "wtd_median_fare")
-    return invert_mean_utilities(with_shares(products, read_city_population(spark, data_dir)))
+    return invert_mean_utilities(_read_shares(spark, data_dir, years, "wtd_median_fare"))

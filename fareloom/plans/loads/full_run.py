@@ -1,7 +1,7 @@
 """All loads in order, with a report of what succeeded."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from fareloom.concurrency import run_together
 from fareloom.errors import JOB_FAILURES
+from fareloom.functions.cells import NULL_TOKENS
 from fareloom.functions.periods import ALL_QUARTERS, YearSpan, period_label
 from fareloom.plans.loads import finance, tickets, traffic
-from fareloom.plans.loads.loader import Layout, load_dataset
+from fareloom.plans.loads.loader import Layout, Load, load_dataset, shared_catalog
 from fareloom.plans.supporting.full_run import SupportingOptions, build_supporting_tables
 from fareloom.scratch import output_folder
 from fareloom.sources.archives import is_usable
@@ -47,6 +48,7 @@ class LoadOptions:
     force: bool = False
     keep_going: bool = True
     supporting: SupportingOptions = SupportingOptions()
+    null_tokens: Sequence[str] = NULL_TOKENS
 
     def __post_init__(self) -> None:
         if unknown := (set(self.steps) - set(ALL_STEPS)) | (set(self.datasets) - set(ALL_DATASETS)):
@@ -54,7 +56,8 @@ class LoadOptions:
 
     def layouts(self, step: str) -> list[Layout]:
         """The chosen archive datasets of a step."""
-        return [each for each in ARCHIVE_STEPS.get(step, ()) if each.dataset in self.datasets]
+        chosen = (each for each in ARCHIVE_STEPS.get(step, ()) if each.dataset in self.datasets)
+        return [layout.with_null_tokens(self.null_tokens) for layout in chosen]
 
 
 class _Outcome(NamedTuple):
@@ -92,9 +95,20 @@ def run_full_load(
     steps then run only with ``keep_going``. A rerun does only the unfinished periods.
     """
     out_dir = output_folder(spark, out_dir)
+    if layouts := [layout for step in options.steps for layout in options.layouts(step)]:
+        archives = _chosen_archives(spark, data_dir, options)
+        catalog = shared_catalog(archives, layouts, out_dir, options.force)
+
+    def load(step: str, layout: Layout) -> _Outcome:
+        job = partial(load_dataset, archives, layout, f"{out_dir}/{step}", options.force, catalog)
+        return _load_and_count(layout.dataset, job)
+
     report = []
     for step in (name for name in ALL_STEPS if name in options.steps):
-        outcomes = _run_step(spark, data_dir, f"{out_dir}/{step}", step, options)
+        if step == SUPPORTING_STEP:
+            outcomes = _build_supporting(spark, data_dir, f"{out_dir}/{step}", options)
+        else:
+            outcomes = run_together(spark, [partial(load, step, each) for each in options.layouts(step)])
         step_ok = all(outcome.ok for outcome in outcomes)
         report += [(dataset, step, *counts, step_ok) for dataset, _, *counts in outcomes]
         if not step_ok:
@@ -104,18 +118,14 @@ def run_full_load(
     return literal_table(spark, report, _REPORT_SCHEMA)
 
 
-def _run_step(
-    spark: SparkSession, data_dir: str, folder: str, step: str, options: LoadOptions
+def _build_supporting(
+    spark: SparkSession, data_dir: str, folder: str, options: LoadOptions
 ) -> list[_Outcome]:
-    if step == SUPPORTING_STEP:
-        tables = build_supporting_tables(spark, data_dir, folder, options.supporting, options.force)
-        return [
-            _Outcome(each.output_name, each.ok, 1, int(each.ok), int(not each.ok), each.n_rows)
-            for each in tables
-        ]
-    archives = _chosen_archives(spark, data_dir, options)
-    load = partial(_load_and_count, archives, folder, options.force)
-    return run_together(spark, [partial(load, layout) for layout in options.layouts(step)])
+    tables = build_supporting_tables(spark, data_dir, folder, options.supporting, options.force)
+    return [
+        _Outcome(each.output_name, each.ok, 1, int(each.ok), int(not each.ok), each.n_rows)
+        for each in tables
+    ]
 
 
 def _chosen_archives(spark: SparkSession, data_dir: str, options: LoadOptions) -> DataFrame:
@@ -125,13 +135,13 @@ def _chosen_archives(spark: SparkSession, data_dir: str, options: LoadOptions) -
     return archives.where(F.isnull("quarter") | F.col("quarter").isin(*options.quarters))
 
 
-def _load_and_count(archives: DataFrame, folder: str, force: bool, layout: Layout) -> _Outcome:
+def _load_and_count(dataset: str, job: Callable[[], Load]) -> _Outcome:
     try:
-        load = load_dataset(archives, layout, folder, force)
+        load = job()
     except JOB_FAILURES:
-        log.exception("Loading %s failed", layout.dataset)
-        return _Outcome(layout.dataset, ok=False)
+        log.exception("Loading %s failed", dataset)
+        return _Outcome(dataset, ok=False)
     urls = load.catalog.groupBy("url").agg(F.bool_or(is_usable()).alias("loaded"))
     n_urls, n_loaded = urls.agg(F.count("*"), F.count_if("loaded")).first()
     n_failed = n_urls - n_loaded
-    return _Outcome(layout.dataset, not n_failed, n_urls, n_loaded, n_failed, load.stored.count())
+    return _Outcome(dataset, not n_failed, n_urls, n_loaded, n_failed, load.stored.count())

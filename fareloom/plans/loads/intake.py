@@ -1,49 +1,67 @@
 """Turning a folder of downloaded files into the input tables of a data folder."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.plans.loads.finance import AIRCRAFT_COSTS
 from fareloom.sizing import sized_for_join
 from fareloom.sources import folders
 from fareloom.sources.filesystem import Folder
+from fareloom.sources.store import StoredTable, content_stamp
 from fareloom.sources.tables import literal_table, read_table
 
 log = logging.getLogger(__name__)
 
-# Each input table with its place in the download folder, its reader, and what identifies a file.
-_SOURCES = {
-    "source_archives": ("archives", folders.read_archive_folder, "fetch_id"),
-    "support_files": ("supporting", folders.read_support_folder, "file_name"),
-    "price_index_lines": ("price_index", folders.read_flat_files, "file_name"),
-    "airports": ("airports.csv", folders.read_airport_list, "ident"),
-}
-
 
 def take_in_downloads(spark: SparkSession, download_dir: str, data_dir: str) -> DataFrame:
-    """Append what each input table does not hold yet, and report the rows that it has then.
+    """Bring each input table up to date with the downloads, and report the rows that it has then.
 
-    A replaced archive is added as a new fetch. Other files are known by name, so a revised
-    edition under an old name needs a new data folder.
+    A replaced archive is added as a new fetch. Any other file that has changed takes the place of
+    the edition that was stored under its name.
     """
+    # Each input table with its place in the download folder, its reader and how it is updated.
+    sources = {
+        "source_archives": ("archives", partial(_read_archives, costs=False), _add_fetches),
+        "cost_archives": ("archives", partial(_read_archives, costs=True), _add_fetches),
+        "support_files": ("supporting", folders.read_support_folder, _replace_editions),
+        "price_index_lines": ("price_index", folders.read_flat_files, _replace_editions),
+        "airports": ("airports.csv", folders.read_airport_list, _replace_editions),
+    }
     report = []
-    for name, (place, read, key) in _SOURCES.items():
-        if not Folder(spark, download_dir).find(place):
+    for name, (place, read, update) in sources.items():
+        if not Folder(spark, download_dir).has(place):
             log.info("There is no %s in %s", place, download_dir)
             continue
-        rows = read(spark, f"{download_dir}/{place}")
-        if Folder(spark, data_dir).find(f"{name}.parquet"):
-            rows = _not_yet_in(read_table(spark, data_dir, name), rows, key)
-        rows.write.parquet(f"{data_dir}/{name}.parquet", mode="append")
+        is_stored = Folder(spark, data_dir).has(f"{name}.parquet")
+        stored = read_table(spark, data_dir, name) if is_stored else None
+        update(f"{data_dir}/{name}.parquet", stored, read(spark, f"{download_dir}/{place}"))
         report.append((name, read_table(spark, data_dir, name).count()))
     return literal_table(spark, report, "table_name string, n_rows bigint")
 
 
-def _not_yet_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    new = rows.join(sized_for_join(table.select(key).distinct()), key, "left_anti")
-    if "fetched_at" in rows.columns:
+def _read_archives(spark: SparkSession, folder: str, costs: bool) -> DataFrame:
+    holds_costs = F.col("dataset") == AIRCRAFT_COSTS.dataset
+    return folders.read_archive_folder(spark, folder).where(holds_costs == costs)
+
+
+def _add_fetches(path: str, stored: DataFrame | None, rows: DataFrame) -> None:
+    if stored is not None:
+        rows = rows.join(sized_for_join(stored.select("fetch_id")), "fetch_id", "left_anti")
         # The listing alone gives this time, and the reader then opens no older file.
-        oldest = new.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
-        new = new.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-    return new.select(rows.columns)
+        oldest = rows.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+        if oldest is None:
+            return
+        rows = rows.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest)))
+    rows.write.parquet(path, mode="append")
+
+
+def _replace_editions(path: str, stored: DataFrame | None, rows: DataFrame) -> None:
+    """Write the table anew if its content changes. Without file names, it is a single file."""
+    if stored is not None and "file_name" in rows.columns:
+        names = sized_for_join(rows.select("file_name").distinct())
+        rows = rows.unionByName(stored.join(names, "file_name", "left_anti"))
+    if stored is None or content_stamp(rows) != content_stamp(stored):
+        StoredTable(rows.sparkSession, path).write(rows)

@@ -1,12 +1,13 @@
 """One loader for all datasets; a ``Layout`` says what is particular to each."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.cells import NULL_TOKENS, fitting, parse_text, widest_type
+from fareloom.functions.cells import NULL_TOKENS, NUMBER_PATTERN, fitting, parse_text, widest_type
 from fareloom.functions.numeric import total
 from fareloom.operators.resume import build_periods
 from fareloom.scratch import output_folder
@@ -27,6 +28,8 @@ ARCHIVE_PERIOD = {"year": "archive_year", "quarter": "archive_quarter"}
 # The length of a typical line of a period file.
 _BYTES_PER_RECORD = 200
 
+_NUMBER = re.compile(NUMBER_PATTERN.replace(r"\z", r"\Z"))
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,7 +42,7 @@ class Layout:
         headers: The lower-case header of each column that is not found under its own name.
         trim_headers: Whether spaces around a header are ignored.
         member_pattern: Selects the archive member that holds the records.
-        null_tokens: Text cells that mean "no value".
+        null_tokens: Cells that mean "no value".
         allowed: Per header, the values that a record must have if its file has that header.
         assumed: Per header, the cells that every record gets if its file lacks that header.
         derived: Gives float columns computed from the typed ones.
@@ -58,6 +61,10 @@ class Layout:
     derived: Callable[[], dict[str, Column]] = field(default=dict, repr=False)
     check: Callable[[DataFrame], None] | None = field(default=None, repr=False)
 
+    def with_null_tokens(self, null_tokens: Sequence[str]) -> "Layout":
+        """The same layout with other null tokens."""
+        return replace(self, null_tokens=tuple(null_tokens))
+
     @property
     def partition_by(self) -> tuple[str, ...]:
         """The columns that the stored table is partitioned by."""
@@ -66,11 +73,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: the catalog of its fetches, its stored rows and the stamp of each period."""
+    """A finished load: the catalog of its fetches, its stored rows and its ``period_contents``."""
 
     catalog: DataFrame
     stored: DataFrame
     stamps: dict[Period, str]
+    sizes: dict[Period, int]
 
     @property
     def records(self) -> DataFrame:
@@ -94,10 +102,14 @@ def typed_records(archives: DataFrame, chosen: DataFrame, layout: Layout) -> Dat
     for header, allowed in layout.allowed.items():
         cells = cells.where(F.isnull(header) | F.col(header).isin(*allowed))
 
+    null_numbers = [float(token) for token in layout.null_tokens if _NUMBER.match(token)]
+
     def value(name: str) -> Column:
+        cell = F.col(headers[name])
         if types[name] == "string":
-            return parse_text(F.col(headers[name]), layout.null_tokens).alias(name)
-        return fitting(F.col(headers[name]), types[name]).alias(name)
+            return parse_text(cell, layout.null_tokens).alias(name)
+        number = F.when(~cell.isin(null_numbers), cell) if null_numbers else cell
+        return fitting(number, types[name]).alias(name)
 
     values = cells.select(*map(value, types), *carried)
     return values.select(
@@ -129,15 +141,35 @@ def dataset_table(spark: SparkSession, layout: Layout, out_dir: str) -> StoredTa
     return StoredTable(spark, path, layout.partition_by, "snappy", rebalance=False)
 
 
-def load_dataset(archives: DataFrame, layout: Layout, out_dir: str, force: bool = False) -> Load:
+def shared_catalog(
+    archives: DataFrame, layouts: Sequence[Layout], out_dir: str, force: bool = False
+) -> DataFrame:
+    """One catalog, from one pass, for several datasets whose records are in any CSV member."""
+    wanted = archives.where(F.col("dataset").isin([layout.dataset for layout in layouts]))
+    fetches = wanted.withColumnsRenamed(ARCHIVE_PERIOD)
+    return update_catalog(fetches, f"{out_dir}/archive_catalog", force=force)
+
+
+def load_dataset(
+    archives: DataFrame,
+    layout: Layout,
+    out_dir: str,
+    force: bool = False,
+    catalog: DataFrame | None = None,
+) -> Load:
     """Store the records of each url's newest usable fetch as snappy Parquet, by period.
 
-    Broken fetches are logged and stay listed in the catalog. Unless ``force`` is set, a stored
-    period is loaded again only if the content of its files or the layout has changed.
+    Broken fetches are logged and stay listed in the ``catalog``, which is made unless a
+    ``shared_catalog`` is given. Unless ``force`` is set, a stored period is loaded again only if
+    the content of its files or the layout has changed.
     """
     table = dataset_table(archives.sparkSession, layout, out_dir)
-    fetches = archives.where(F.col("dataset") == layout.dataset).withColumnsRenamed(ARCHIVE_PERIOD)
-    catalog = update_catalog(fetches, f"{table.side_path}/catalog", layout.member_pattern, force=force)
+    is_own = F.col("dataset") == layout.dataset
+    fetches = archives.where(is_own).withColumnsRenamed(ARCHIVE_PERIOD)
+    if catalog is None:
+        path = f"{table.side_path}/catalog"
+        catalog = update_catalog(fetches, path, layout.member_pattern, force=force)
+    catalog = catalog.where(is_own)
     report_problems(catalog, layout.dataset)
     chosen = newest_usable(catalog)
     wanted, sizes = period_contents(catalog, chosen, layout.partition_by, repr(layout))
@@ -149,12 +181,18 @@ def load_dataset(archives: DataFrame, layout: Layout, out_dir: str, force: bool
     stored = build_periods(table, wanted, sizes, unpack, force)
     if layout.check:
         layout.check(stored)
-    return Load(catalog, stored, wanted)
+    return Load(catalog, stored, wanted, sizes)
 
 
 def load_records(
-    spark: SparkSession, data_dir: str, layout: Layout, out_dir: str | None, force: bool
+    spark: SparkSession,
+    data_dir: str,
+    layout: Layout,
+    out_dir: str | None,
+    force: bool,
+    null_tokens: Sequence[str],
 ) -> DataFrame:
     """Load one dataset from the archives of a data folder and return its stored records."""
     archives = read_table(spark, data_dir, "source_archives")
+    layout = layout.with_null_tokens(null_tokens)
     return load_dataset(archives, layout, output_folder(spark, out_dir), force).records

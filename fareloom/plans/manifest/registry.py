@@ -25,13 +25,16 @@ def parse_registries(files: DataFrame) -> DataFrame:
     """Each registry file with its ``entries`` by url; null unless the file is valid as a whole.
 
     Spark's JSON reader keeps what it read before an error and ignores what follows an object. So
-    the text is put inside another object, ahead of a field that only a clean parse reaches.
+    the text is put inside another object, ahead of a field that only a clean parse reaches. That
+    field is named by the text's own hash, which the text cannot imitate.
     """
-    wrapped = F.concat(F.lit('{"entries":'), file_text(), F.lit(',"complete":true}'))
-    schema = "entries map<string, string>, complete boolean"
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+    closing = F.sha2("content", 256)
+    wrapped = F.concat(F.lit('{"entries":'), file_text(), F.lit(',"'), closing, F.lit('":0}'))
+    is_whole = F.json_object_keys(wrapped) == F.array(F.lit("entries"), closing)
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+    parsed = F.from_json(wrapped, "entries map<string, string>, error string", strict)
     return files.where(F.col("dataset") == "registry").select(
-        "file_name", F.when(parsed["complete"], parsed["entries"]).alias("entries")
+        "file_name", F.when(is_whole & parsed["error"].isNull(), parsed["entries"]).alias("entries")
     )
 
 

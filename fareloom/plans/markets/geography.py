@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareloom.carriers import SAMPLE_EXPANSION
 from fareloom.functions.geo import great_circle_miles
 from fareloom.functions.numeric import total
-from fareloom.functions.periods import QUARTER
+from fareloom.functions.periods import QUARTER, SERIES_YEARS, YearSpan
 from fareloom.plans.panel.fares import CITY_PAIR, read_fare_rows
 from fareloom.plans.supporting.airports import (
     airport_cities,
@@ -53,9 +53,11 @@ def city_population(airports: DataFrame, population: DataFrame) -> DataFrame:
     return metros.join(figures, "cbsa_code").select("city_market_id", "year", "population")
 
 
-def read_city_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``city_population`` from the airport list and the population files of a data folder."""
-    population = population_vintages(read_table(spark, data_dir, "support_files"))
+def read_city_population(
+    spark: SparkSession, data_dir: str, years: YearSpan = SERIES_YEARS
+) -> DataFrame:
+    """``city_population`` in ``years``, from the airport list and population files of a folder."""
+    population = population_vintages(read_table(spark, data_dir, "support_files"), years)
     return materialize(city_population(read_table(spark, data_dir, "airports"), population))
 
 
@@ -125,9 +127,12 @@ def run_city_pair_rollup(
     return city_pair_rollup(pairs)
 
 
-def run_market_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_market_size(
+    spark: SparkSession, data_dir: str, years: YearSpan = SERIES_YEARS
+) -> DataFrame:
     """Size each market by the geometric mean of the populations at its two ends."""
-    return market_sizes(read_fare_rows(spark, data_dir), read_city_population(spark, data_dir))
+    populations = read_city_population(spark, data_dir, years)
+    return market_sizes(read_fare_rows(spark, data_dir), populations)
 
 
 def run_market_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

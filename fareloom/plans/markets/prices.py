@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.periods import QUARTER, quarter_of_month
+from fareloom.functions.periods import QUARTER, SERIES_YEARS, YearSpan, quarter_of_month
 from fareloom.operators.order_statistics import Gini, LowerQuantile, group_statistics
 from fareloom.plans.panel.fares import MARKET_QUARTER, PRODUCT_KEY, fare_products, read_fare_rows
 from fareloom.plans.supporting.price_index import flat_file_observations, monthly_indexes
@@ -13,10 +13,10 @@ from fareloom.sources.tables import read_table
 BASE_YEAR = 2019
 
 
-def real_fares(products: DataFrame, indexes: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
-    """Each product's median and mean fare in the prices of ``base_year``.
+def with_deflator(rows: DataFrame, indexes: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+    """Add each quarter's ``cpi`` and the ``deflator`` that leads to the prices of ``base_year``.
 
-    The deflator is the air transport index, averaged over the months that have a value.
+    The index is that of air transport, averaged over the months that have a value.
     """
     index = F.col("cpi_air_transport")
     months, found = materialize_measured(
@@ -26,7 +26,13 @@ def real_fares(products: DataFrame, indexes: DataFrame, base_year: int = BASE_YE
     # One row per calendar quarter, whatever the volume of tickets.
     quarters = F.broadcast(months.groupBy(*QUARTER).agg(F.avg(index).alias("cpi")))
     deflator = F.try_divide(F.lit(found["base"]).cast("double"), "cpi")
-    return products.join(quarters, list(QUARTER), "left").select(
+    return rows.join(quarters, list(QUARTER), "left").withColumn("deflator", deflator)
+
+
+def real_fares(products: DataFrame, indexes: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+    """Each product's median and mean fare in the prices of ``base_year``."""
+    deflator = F.col("deflator")
+    return with_deflator(products, indexes, base_year).select(
         *PRODUCT_KEY,
         "wtd_median_fare",
         "cpi",
@@ -73,11 +79,13 @@ def yearly_fare_change(products: DataFrame) -> DataFrame:
     )
 
 
-def run_real_fares(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
-    """Deflate the panel's fares with the air transport price index."""
+def run_real_fares(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, years: YearSpan = SERIES_YEARS
+) -> DataFrame:
+    """Deflate the panel's fares with the air transport price index of ``years``."""
     products = fare_products(read_fare_rows(spark, data_dir), "wtd_median_fare")
     observations = flat_file_observations(read_table(spark, data_dir, "price_index_lines"))
-    return real_fares(products, monthly_indexes([observations]), base_year)
+    return real_fares(products, monthly_indexes([observations], years), base_year)
 
 
 def run_fare_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:

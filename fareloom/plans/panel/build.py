@@ -15,7 +15,7 @@ from fareloom.functions.periods import ALL_QUARTERS, QUARTER
 from fareloom.plans.panel.analysis import panel_summary, processed_folder, store_analysis_panel
 from fareloom.plans.panel.capacity import store_capacity_panel
 from fareloom.plans.panel.costs import store_unit_costs
-from fareloom.plans.panel.fares import STANDARD_RULES, FareRules, store_fare_panel
+from fareloom.plans.panel.fares import STANDARD_RULES, FareRules, read_markets, store_fare_panel
 from fareloom.plans.panel.from_archives import (
     store_capacity_from_archives,
     store_costs_from_archives,
@@ -37,6 +37,7 @@ class PanelOptions:
     """What to build. ``years`` limits fares, capacity and costs; ``quarters`` only the fares.
 
     With ``from_archives``, tickets, traffic and costs are read from the fetched zip files.
+    ``reload_supporting`` builds the supporting tables anew from the current content of their files.
     """
 
     years: Sequence[int] = (2018, 2019, 2022, 2023)
@@ -44,6 +45,7 @@ class PanelOptions:
     rules: FareRules = STANDARD_RULES
     skip_costs: bool = False
     from_archives: bool = False
+    reload_supporting: bool = False
 
     @property
     def fare_periods(self) -> list[Period]:
@@ -72,7 +74,7 @@ def run_panel_build(
     out_dir = output_folder(spark, out_dir)
     processed = processed_folder(out_dir)
     outputs = _periodic_tables(spark, data_dir, processed, options)
-    outputs |= _whole_tables(spark, data_dir, processed)
+    outputs |= _whole_tables(spark, data_dir, processed, options.reload_supporting)
     built = dict(zip(outputs, run_together(spark, outputs.values()), strict=True))
     report = {name: (table.n_rows, None) for name, table in built.items()}
 
@@ -100,7 +102,7 @@ def _periodic_tables(
         if options.from_archives:
             archives = read("source_archives")
             return store_fares_from_archives(archives, folder, options.rules, periods)
-        return store_fare_panel(read("survey_markets"), folder, options.rules, periods)
+        return store_fare_panel(read_markets(spark, data_dir), folder, options.rules, periods)
 
     def capacity(periods: Column) -> DataFrame:
         if options.from_archives:
@@ -110,7 +112,7 @@ def _periodic_tables(
 
     def costs(periods: Column) -> DataFrame:
         if options.from_archives:
-            return store_costs_from_archives(read("source_archives"), folder, periods)
+            return store_costs_from_archives(read("cost_archives"), folder, periods)
         return store_unit_costs(read("carrier_costs"), folder, periods)
 
     years = [(year,) for year in sorted(set(options.years))]
@@ -124,13 +126,13 @@ def _periodic_tables(
 
 
 def _whole_tables(
-    spark: SparkSession, data_dir: str, folder: str
+    spark: SparkSession, data_dir: str, folder: str, force: bool
 ) -> dict[str, Callable[[], _Built]]:
     """For each supporting table, the job that stores it and counts its rows."""
     tables = {
-        "fuel_quarterly": partial(run_fuel_quarterly, spark, data_dir, folder),
-        "airport_coordinates": partial(run_airport_coordinates, spark, data_dir, folder),
-        "metro_population": partial(run_metro_population, spark, data_dir, folder),
+        "fuel_quarterly": partial(run_fuel_quarterly, spark, data_dir, folder, force),
+        "airport_coordinates": partial(run_airport_coordinates, spark, data_dir, folder, force),
+        "metro_population": partial(run_metro_population, spark, data_dir, folder, force),
         "carrier_hubs": partial(store_hub_table, spark, folder),
     }
     return {name: partial(_count_rows, name, store) for name, store in tables.items()}

@@ -97,9 +97,14 @@ def fare_rows(markets: DataFrame, rules: FareRules = STANDARD_RULES) -> DataFram
     return kept.withColumnsRenamed(_KEY_NAMES).withColumn("market_id", market_id())
 
 
+def read_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market records for ``fare_rows``. A NaN fare is left to fail the upper bound there."""
+    return read_table(spark, data_dir, "survey_markets", keep_nan=["market_fare"])
+
+
 def read_fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market records of a data folder that pass the standard rules."""
-    return fare_rows(read_table(spark, data_dir, "survey_markets"))
+    return fare_rows(read_markets(spark, data_dir))
 
 
 def carrier_flags() -> dict[str, Column]:
@@ -172,5 +177,5 @@ def run_fare_panel(
     rules: FareRules = STANDARD_RULES,
 ) -> DataFrame:
     """Clean the ticket sample and store fares per carrier, market, quarter and connections."""
-    markets = read_table(spark, data_dir, "survey_markets")
+    markets = read_markets(spark, data_dir)
     return store_fare_panel(markets, output_folder(spark, out_dir), rules)

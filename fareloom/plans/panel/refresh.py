@@ -28,6 +28,7 @@ from fareloom.plans.panel.fares import (
     FareRules,
     fare_rows,
     fare_table,
+    read_markets,
     summarize_fares,
 )
 from fareloom.plans.supporting.energy import fuel_quarterly, fuel_table
@@ -133,7 +134,7 @@ def run_panel_incremental_refresh(
     it is first built as it stood at ``since``.
     """
     out_dir = output_folder(spark, out_dir)
-    rows = fare_rows(read_table(spark, data_dir, "survey_markets"), rules)
+    rows = fare_rows(read_markets(spark, data_dir), rules)
     if quarters is not None:
         rows = rows.where(in_periods(QUARTER, quarters))
     capacity, fuel = run_together(

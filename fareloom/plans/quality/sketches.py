@@ -1,13 +1,12 @@
 """Quick looks at the raw ticket sample, in one pass and with a fixed-size summary per group."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.geo import market_id
 from fareloom.functions.numeric import total
 from fareloom.functions.periods import QUARTER, period_label
 from fareloom.scratch import output_folder
-from fareloom.sizing import count_cores
 from fareloom.sources.store import StoredTable
 from fareloom.sources.tables import read_table
 
@@ -22,12 +21,12 @@ _HLL_PRECISION = 14
 # With this many counters, a market's count is off by less than 0.05 % of the rows.
 _MARKETS_TRACKED = 6_000
 
-_TASKS_PER_CORE = 4
+# Every task adds a sketch to each of the few groups, so those are merged in this many parts first.
+_MERGE_PARTS = 256
 
 
-def _in_few_tasks(markets: DataFrame) -> DataFrame:
-    """Each task adds a sketch to its group's final merge, so their number follows the cluster."""
-    return markets.coalesce(_TASKS_PER_CORE * count_cores(markets))
+def _merge_part() -> Column:
+    return F.spark_partition_id() % _MERGE_PARTS
 
 
 def fare_quantiles(markets: DataFrame) -> DataFrame:
@@ -35,8 +34,7 @@ def fare_quantiles(markets: DataFrame) -> DataFrame:
     fractions = list(FARE_PERCENTILES.values())
     estimates = F.percentile_approx("market_fare", fractions, _QUANTILE_ACCURACY)
     return (
-        _in_few_tasks(markets)
-        .where(F.isnotnull("operating_carrier") & F.isnotnull("market_fare"))
+        markets.where(F.isnotnull("operating_carrier") & F.isnotnull("market_fare"))
         .groupBy(*QUARTER, "operating_carrier")
         .agg(
             F.count("*").alias("n_rows"),
@@ -47,11 +45,14 @@ def fare_quantiles(markets: DataFrame) -> DataFrame:
 
 def quarter_sketches(markets: DataFrame) -> DataFrame:
     """Per quarter: its row count and HyperLogLog sketches of its itineraries and airport pairs."""
-    quarters = _in_few_tasks(markets).groupBy(*QUARTER)
-    return quarters.agg(
-        F.count("*").alias("n_rows"),
-        F.hll_sketch_agg("itin_id", _HLL_PRECISION).alias("itineraries"),
-        F.hll_sketch_agg(F.xxhash64("origin", "dest"), _HLL_PRECISION).alias("airport_pairs"),
+    items = {"itineraries": F.col("itin_id"), "airport_pairs": F.xxhash64("origin", "dest")}
+    sketches = (F.hll_sketch_agg(item, _HLL_PRECISION).alias(name) for name, item in items.items())
+    return (
+        markets.withColumn("part", _merge_part())
+        .groupBy(*QUARTER, "part")
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .groupBy(*QUARTER)
+        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in items))
     )
 
 
@@ -69,14 +70,17 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 
 def heavy_markets(markets: DataFrame, min_share: float = 0.003) -> DataFrame:
     """The markets estimated to hold at least ``min_share`` of their year's records."""
-    named = _in_few_tasks(markets).select(
-        "year", market_id("origin_city_market_id", "dest_city_market_id").alias("market_id")
-    )
-    frequent = F.expr(f"approx_top_k(market_id, {_MARKETS_TRACKED}, {_MARKETS_TRACKED})")
+    market = market_id("origin_city_market_id", "dest_city_market_id").alias("market_id")
+    counters = F.expr(f"approx_top_k_accumulate(market_id, {_MARKETS_TRACKED})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(counters), {_MARKETS_TRACKED})")
     return (
-        named.dropna()
+        markets.select("year", market)
+        .dropna()
+        .withColumn("part", _merge_part())
+        .groupBy("year", "part")
+        .agg(counters.alias("counters"), F.count("*").alias("year_rows"))
         .groupBy("year")
-        .agg(frequent.alias("frequent"), F.count("*").alias("year_rows"))
+        .agg(frequent.alias("frequent"), F.sum("year_rows").alias("year_rows"))
         .select("year", F.inline("frequent").alias("market_id", "est_rows"), "year_rows")
         .where(F.col("est_rows") >= min_share * F.col("year_rows"))
     )

@@ -66,6 +66,11 @@ def monthly_indexes(sources: Sequence[DataFrame], years: YearSpan = SERIES_YEARS
     return by_series.avg("value").withColumnsRenamed(columns)
 
 
+def index_table(spark: SparkSession, out_dir: str) -> StoredTable:
+    """Where the monthly price indexes are kept."""
+    return StoredTable(spark, f"{out_dir}/cpi")
+
+
 def _available_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     readers = {"price_index_lines": flat_file_observations, "support_files": dated_observations}
     sources = []
@@ -96,5 +101,4 @@ def run_cpi_monthly(
     def build() -> DataFrame:
         return narrow_doubles(monthly_indexes(_available_sources(spark, data_dir), years))
 
-    table = StoredTable(spark, f"{output_folder(spark, out_dir)}/cpi")
-    return table.ensure(build, repr(years), force)
+    return index_table(spark, output_folder(spark, out_dir)).ensure(build, repr(years), force)

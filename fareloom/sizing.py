@@ -1,4 +1,4 @@
-"""Choices of physical plan that rest on the size of a table."""
+"""Broadcasts that rest on the counted size of a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,35 +10,12 @@ MEBIBYTE = 1024 * 1024
 # Most rows of a narrow key table that are sent to every executor (about 100 MB when hashed).
 MAX_BROADCAST_ROWS = 2_000_000
 
-# The least and the most that Spark by default gives one task to read.
-SMALLEST_SPLIT = 4 * MEBIBYTE
-LARGEST_SPLIT = 128 * MEBIBYTE
-
 
 def count_cores(rows: DataFrame) -> int:
     """How many tasks the session of ``rows`` can run at once."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` is computed from; huge where Spark does not know it."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
-
-
-def spread_over_cores(rows: DataFrame, *order: str, work_bytes: int | None = None) -> DataFrame:
-    """Give every core a range of a table whose scan may not, ahead of costly work per row.
-
-    A file of moderate size can be a single row group, which one task reads. It is also cheap to
-    shuffle. A large table has splits enough and is left where it is read. ``work_bytes`` is what
-    the rows unpack to, if that is known.
-    """
-    cores, stored = count_cores(rows), source_bytes(rows)
-    if (work_bytes or stored) > SMALLEST_SPLIT and stored < cores * LARGEST_SPLIT:
-        return rows.repartitionByRange(cores, *order)
-    return rows
-
-
 def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
     """Mark a narrow table of known size for broadcast; a larger one is left to a shuffle join."""
     return F.broadcast(keys) if n_rows <= MAX_BROADCAST_ROWS else keys

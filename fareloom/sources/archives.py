@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from fareloom.functions import content
 from fareloom.functions.numeric import total
 from fareloom.operators.latest import latest_per_key
-from fareloom.sizing import MEBIBYTE, broadcast_if_small, count_cores, spread_over_cores
+from fareloom.sizing import MEBIBYTE, broadcast_if_small, count_cores
 from fareloom.sources import cell_shapes, unzip
 from fareloom.sources.store import StoredTable
 
@@ -54,7 +54,7 @@ def inspect_archives(
     ``problem`` is ``not_zip``, ``corrupt``, ``no_csv`` or null. Usable fetches also have their
     ``member_name``, ``csv_bytes``, raw ``header`` and, if asked for, ``n_records``.
     """
-    measured = spread_over_cores(archives, "fetch_id").withColumns(
+    measured = archives.withColumns(
         {
             "size_bytes": content.size_bytes(),
             "sha256": content.sha256(),
@@ -157,9 +157,7 @@ def _unpack(
         ids = broadcast_if_small(chosen.where(condition).select("fetch_id"), n_chosen)
         return in_range.join(ids, "fetch_id", "left_semi").select(archives.columns)
 
-    carried = [name for name in archives.columns if name not in ("fetch_id", "content")]
-    ordinary = spread_over_cores(fetches(~is_large), *carried, "fetch_id", work_bytes=csv_bytes)
-    records = ordinary.mapInArrow(lambda batches: parse(inflate(batches)), record_schema)
+    records = fetches(~is_large).mapInArrow(lambda batches: parse(inflate(batches)), record_schema)
     if n_chosen and largest > size_limit:
         # A deflate stream cannot be split, but the text that comes out of it can.
         block_schema = _in_place_of_content(archives, "block_no bigint, block binary")

@@ -17,6 +17,8 @@ from fareloom.functions.cells import NUMBER_PATTERN
 _EXACT_IN_DOUBLE = 2**53
 _BIGINT_LIMIT = 2**63
 
+_PLAIN_INTEGER = r"\A\s*\+?(?P<digits>-?\d+)(?:\.0*)?\s*\z"
+
 
 def as_columns(
     header: list[str],
@@ -67,7 +69,14 @@ def whole_numbers(cells: pa.Array) -> pa.Array:
     is_whole = values == np.rint(values)
     is_exact = np.abs(values) < _EXACT_IN_DOUBLE
     wholes = np.where(is_exact, values, 0).astype(np.int64)
-    for place in np.flatnonzero(is_whole & ~is_exact):
+    inexact = np.flatnonzero(is_whole & ~is_exact)
+    if len(inexact):
+        digits = pc.struct_field(pc.extract_regex(cells.take(inexact), _PLAIN_INTEGER), "digits")
+        is_plain = np.asarray(digits.is_valid()) & (np.abs(values[inexact]) < _BIGINT_LIMIT)
+        wholes[inexact[is_plain]] = digits.filter(is_plain).cast(pa.int64())
+        inexact = inexact[~is_plain]
+    # What is left has an exponent or a fraction, or lies at the very end of the range or beyond.
+    for place in inexact:
         number = Decimal(cells[place].as_py())
         is_whole[place] = -_BIGINT_LIMIT <= number < _BIGINT_LIMIT and number == int(number)
         wholes[place] = int(number) if is_whole[place] else 0

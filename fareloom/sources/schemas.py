@@ -2,6 +2,11 @@
 
 from pyspark.sql.types import StructType
 
+_FETCHES = """
+    fetch_id bigint, url string, dataset string, year smallint, quarter tinyint,
+    fetched_at timestamp, content_type string, content binary
+"""
+
 TABLE_SCHEMAS = {
     "survey_tickets": """
         itin_id bigint, coupons tinyint, year smallint, quarter tinyint, origin string,
@@ -51,10 +56,8 @@ TABLE_SCHEMAS = {
         tint_cost double, tint_gallons double, tint_cpc double,
         sysdoms_cost double, sysdoms_gallons double, filed_at timestamp
     """,
-    "source_archives": """
-        fetch_id bigint, url string, dataset string, year smallint, quarter tinyint,
-        fetched_at timestamp, content_type string, content binary
-    """,
+    "source_archives": _FETCHES,
+    "cost_archives": _FETCHES,
     "manifest_log": """
         log_id bigint, url string, event_kind string, local_path string, size_bytes bigint,
         sha256 string, logged_at timestamp

@@ -4,7 +4,7 @@ NaN means "missing" in the inputs, but Spark ranks it above every number and let
 It is turned into null here, once, and the rest of the library deals with nulls only.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,25 @@ from fareloom.sources.schemas import TABLE_SCHEMAS
 MAX_BATCH_BYTES = 512 * 1024**3
 
 
-def nan_to_null(rows: DataFrame) -> DataFrame:
-    """Replace NaN by null in every floating-point column."""
+def nan_to_null(rows: DataFrame, keep_nan: Collection[str] = ()) -> DataFrame:
+    """Replace NaN by null in every floating-point column but those in ``keep_nan``."""
     cleaned = {
         name: F.nanvl(name, F.lit(None).cast(sql_type))
         for name, sql_type in rows.dtypes
-        if sql_type in ("float", "double")
+        if sql_type in ("float", "double") and name not in keep_nan
     }
     return rows.withColumns(cleaned) if cleaned else rows
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, against its declared schema."""
-    return nan_to_null(spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, keep_nan: Collection[str] = ()
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, against its declared schema.
+
+    The columns in ``keep_nan`` stay as they are stored, so that filters on them reach the scan.
+    """
+    stored = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return nan_to_null(stored, keep_nan)
 
 
 def stream_table(

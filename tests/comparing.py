@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fareloom.sources.schemas import TABLE_SCHEMAS
 
@@ -43,9 +44,10 @@ def assert_same_rows(actual: DataFrame, expected, tolerance: float = 1e-9) -> No
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the columns, types and rows of the SQL statement."""
+    """The result has the columns, kinds of values and rows of the SQL statement."""
     expected = run_sql(data_dir, sql)
     assert actual.columns == expected.column_names
+    assert _kinds(to_arrow_schema(actual.schema)) == _kinds(expected.schema)
     assert_same_rows(actual, expected)
 
 
@@ -54,6 +56,20 @@ def data_files(table_path: str) -> set[Path]:
     return set(Path(table_path).rglob("*.parquet"))
 
 
+def _kinds(schema: pa.Schema) -> dict[str, str]:
+    """Each column's type without its width. DuckDB sums integers into decimals."""
+    tests = {
+        "whole": lambda kind: pa.types.is_integer(kind) or getattr(kind, "scale", None) == 0,
+        "real": pa.types.is_floating,
+        "instant": pa.types.is_timestamp,
+        "list": pa.types.is_list,
+    }
+    return {
+        field.name: next((name for name, test in tests.items() if test(field.type)), str(field.type))
+        for field in schema
+    }
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in map(_unless_float, row)]
     rough = [float(f"{value:.5g}") if isinstance(value, float) else -math.inf for value in row]

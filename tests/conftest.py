@@ -15,6 +15,13 @@ pytest.register_assert_rewrite("tests.comparing")
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
 
 
+def sample_folder(name: str) -> Path:
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # Tests run many short jobs, which are over before the optimizing compiler would pay off.
@@ -37,14 +44,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The sample tables, with more gaps and copies than they have, for checking whole jobs."""
     folder = tmp_path_factory.mktemp("tables")
-    roughen(Path(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    roughen(sample_folder("sf0.01"), folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The smallest sample tables, for tests that run a job several times."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return str(sample_folder("sf0.001"))
 
 
 @pytest.fixture

@@ -14,7 +14,7 @@ ROUTE = "YEAR,QUARTER,ORIGIN_CITY_MARKET_ID,DEST_CITY_MARKET_ID,PASSENGERS"
 
 DOWNLOADS = {
     "archives/ticket/Ticket_2020_3.zip": zipped("ItinID\n1\n2\n"),
-    "archives/costs/p52_2021.zip": zipped("YEAR,QUARTER,TOTAL_COST,ASM\n2021,1,6,4\n"),
+    "archives/cost/p52_2021.zip": zipped("YEAR,QUARTER,TOTAL_COST,ASM\n2021,1,6,4\n"),
     "archives/fare/fares_2021q1.zip": zipped(
         f"{ROUTE},OPERATING_CARRIER,NUM_CHANGES,MARKET_FARE\n2021,1,5,6,2,UA,0,150\n"
     ),
@@ -41,12 +41,12 @@ def taken_in(spark, tmp_path_factory):
 def test_downloads_are_taken_in_once(spark, taken_in):
     archives = read_table(spark, taken_in, "source_archives")
     assert tuples(archives.select("dataset", "year", "quarter")) == [
-        ("costs", 2021, None),
         ("fare", 2021, 1),
         ("p12", 2020, None),
         ("segment", 2021, None),
         ("ticket", 2020, 3),
     ]
+    assert tuples(read_table(spark, taken_in, "cost_archives").select("year")) == [(2021,)]
     airports = read_table(spark, taken_in, "airports")
     listed = airports.select("airport_name", "latitude_deg", "cbsa")
     assert tuples(listed) == [('A "B", C', 1.5, None)]
@@ -61,6 +61,22 @@ def test_the_panel_can_be_built_from_downloads_alone(spark, taken_in, out_dir):
     assert tuples(costs.select("cost_per_asm")) == [(1.5,)]
 
 
+def test_a_revised_file_under_its_old_name_reaches_the_stored_tables(spark, tmp_path, out_dir):
+    sheet, data = tmp_path / "supporting/fuel_sheet/jet_fuel_weekly.csv", str(tmp_path / "data")
+    sheet.parent.mkdir(parents=True)
+    deliver(data, "survey_markets", [{}])
+    deliver(data, "support_files", [support_file("other.csv", "state", "stays")])
+    panel = ["panel", "--data-dir", data, "--out-dir", out_dir, "--years", "2020", "--skip-costs"]
+    for price in (2, 3):
+        sheet.write_text(f"title\nsource\nDate,Price\n2020-01-03,{price}\n")
+        assert main(["intake", "--download-dir", str(tmp_path), "--data-dir", data]) == 0
+        assert main([*panel, "--reload-supporting"]) == 0
+        for name in ("processed/fuel_quarterly", "final/analysis_panel"):
+            stored = spark.read.parquet(f"{out_dir}/{name}")
+            assert tuples(stored.select("jet_fuel_qtr_avg")) == [(price,)]
+    assert read_table(spark, data, "support_files").count() == 2
+
+
 def test_a_dry_run_writes_nothing(taken_in, out_dir, capsys):
     folders = ["--data-dir", taken_in, "--out-dir", out_dir]
     assert main(["load", *folders, "--dry-run", "--steps", "survey", "supporting"]) == 0

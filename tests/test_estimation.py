@@ -174,11 +174,14 @@ def test_demand_parameters_are_recovered_from_simulated_markets(spark):
     source = spark.createDataFrame(pa.Table.from_pandas(rows)).selectExpr("*", incomplete)
 
     terms, instruments = ["intercept", "price"], ["intercept", "cost", "cost_squared", "rivals"]
-    fit = estimate_demand(source, ["market"], terms, instruments, max_spread=2)
+    fit = estimate_demand(source, ["market"], terms, instruments, first_range=0.1)
+    assert fit.converged
     assert fit.n_rows == len(rows) - 4
     assert max(fit.std_errors) < 0.05
     assert (np.abs(np.subtract(fit.coefficients, truth)) < 3 * np.array(fit.std_errors)).all()
-    assert estimate_demand(source, ["market"], terms, instruments[:2], max_spread=2) is None
+    assert estimate_demand(source, ["market"], terms, instruments[:2]) is None
+    cut_short = estimate_demand(source, ["market"], terms, instruments, 0.1, max_passes=1)
+    assert (cut_short.converged, cut_short.coefficients[-1]) == (False, 0.1)
 
 
 def test_random_coefficients_demand_uses_every_complete_product(spark, data_dir, complete):
@@ -186,3 +189,5 @@ def test_random_coefficients_demand_uses_every_complete_product(spark, data_dir,
     assert set(estimates.n_rows) == {len(complete)}
     assert np.isfinite(estimates.coefficient).all()
     assert (estimates.query("term != 'price_sd'").std_error > 0).all()
+    is_clear = estimates.coefficient.abs() > 1.96 * estimates.std_error
+    assert estimates.identified.tolist() == is_clear.tolist()

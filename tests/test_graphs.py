@@ -53,15 +53,20 @@ def test_airport_centrality(spark, data_dir, caplog):
     assert "PageRank converged after" in caplog.text
 
 
-def test_pagerank_is_the_same_when_a_graph_spans_blocks(spark):
-    edges = literal_table(spark, ODD_GRAPHS, EDGES)
-    scores = pagerank(edges, ["year"], damping=0.3, tolerance=1e-7, edges_per_block=3)
-    assert_same_rows(scores, solved_pagerank(ODD_GRAPHS, damping=0.3), tolerance=1e-6)
+def test_pagerank_of_cycles_sinks_and_sources_logs_its_steps(spark, caplog, monkeypatch):
+    ring = [(3, str(n), str((n + 1) % 7), 1) for n in range(7)] + [(3, "tail", "0", 1)]
+    join, joins = type(spark.range(0)).join, []
+    monkeypatch.setattr(type(spark.range(0)), "join", lambda *args: joins.append(1) or join(*args))
+    with caplog.at_level(logging.INFO, "fareloom"):
+        scores = pagerank(literal_table(spark, ODD_GRAPHS + ring, EDGES), ["year"])
+    assert_same_rows(scores, solved_pagerank(ODD_GRAPHS + ring))
+    # One join prepares the links and one scales the scores; every other is a step.
+    assert f"after {len(joins) - 2} steps" in caplog.text
 
 
 def test_pagerank_fails_rather_than_return_unsettled_scores(spark):
     with pytest.raises(ConvergenceError):
-        pagerank(literal_table(spark, ODD_GRAPHS, EDGES), ["year"], max_iterations=1)
+        pagerank(literal_table(spark, ODD_GRAPHS, EDGES), ["year"], max_steps=8)
 
 
 def test_hops_ignore_loops_and_repeats(spark):

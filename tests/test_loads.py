@@ -111,6 +111,21 @@ def test_a_failed_step_stops_the_run_unless_told_to_keep_going(spark, tmp_path,
     assert data_files(f"{out_dir}/survey/ticket") == finished
 
 
+def test_a_full_load_inspects_the_archives_once(spark, tmp_path, monkeypatch):
+    fetches = [fetch(name, name, "Year\n2020\nNULL") for name in ("coupon", "segment", "p52")]
+    deliver(tmp_path, "source_archives", fetches)
+    passes = []
+
+    def counted(*arguments):
+        passes.append(arguments)
+        return inspect_archives(*arguments)
+
+    monkeypatch.setattr("fareloom.sources.archives.inspect_archives", counted)
+    report = run_full_load(spark, str(tmp_path)).where("n_urls > 0").select("dataset", "n_rows")
+    assert tuples(report) == [("coupon", 2), ("p52", 2), ("segment", 2)]
+    assert len(passes) == 1
+
+
 def test_unknown_datasets_are_rejected():
     with pytest.raises(ValueError, match="p99"):
         LoadOptions(datasets=["p99"])

@@ -8,7 +8,7 @@ import pytest
 from fareloom.functions.periods import YearSpan
 from fareloom.plans.manifest import changes, events, forms, registry, reload
 from fareloom.plans.quality import coverage
-from tests.building import fetch, later, support_file, table
+from tests.building import deliver, fetch, later, support_file, table
 from tests.comparing import data_files, tuples
 
 
@@ -64,20 +64,24 @@ def test_the_raw_table_follows_revisions_without_doubling(spark, out_dir):
     assert tuples(listed) == [("a", digests[2], 2), ("b", digests[1], 1)]
 
 
-def test_a_registry_counts_only_if_it_is_valid_as_a_whole(spark):
+def test_a_registry_counts_only_if_it_is_valid_as_a_whole(spark, tmp_path, caplog):
     texts = {
         "twice": '{"u": {"path": "old"}, "u": {"local": "new", "size": 5000000000}, "v": {}}',
         "cut inside": '{"u": {"path": "p"}, "v": {"pa',
         "cut at the end": '{"u": {"path": "p"}',
         "trailing text": '{"u": {"path": "p"}} more',
+        "trailing entry": '{"u": {"path": "p"}}, "x": {"path": "q"}',
+        "second object": '{"u": {}}, "entries": {"v": {}}',
+        "closed early": '{"u": {"path": "p"}}, "complete": true} {',
         "single quotes": "{'u': {'path': 'p'}}",
         "a list": "[1]",
         "empty": "",
         "not fetched": None,
     }
     rows = [support_file(name, "registry", text) for name, text in texts.items()]
-    files = table(spark, "support_files", *rows)
-    entries = registry.registry_entries(registry.parse_registries(files))
+    deliver(tmp_path, "support_files", rows)
+    entries = registry.run_registry_import(spark, str(tmp_path))
+    assert f"{len(texts) - 1} registry files are missing or corrupt" in caplog.text
     assert tuples(entries.select("file_name", "url", "local_path", "size_bytes")) == [
         ("twice", "u", "new", 5_000_000_000),
         ("twice", "v", None, None),

@@ -4,6 +4,7 @@ import math
 from decimal import Decimal
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from fareloom.operators.order_statistics import (
     LowerQuantile,
     group_statistics,
 )
+from fareloom.plans.panel.fares import run_fare_panel
 from fareloom.sources.tables import literal_table
+from tests.building import arrow_table
 from tests.comparing import assert_same_rows
 
 SCHEMA = "key int, fare double, miles double, weight int"
@@ -56,7 +59,7 @@ def by_definition(rows):
         )
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 20])
+@pytest.mark.parametrize("max_group_rows", [ordered.MAX_GROUP_ROWS, 20])
 def test_statistics_match_their_definitions(spark, max_group_rows):
     rows = random_rows()
     source, sums = literal_table(spark, rows, SCHEMA), {"n": F.col("weight")}
@@ -78,6 +81,25 @@ def test_a_hot_group_is_noticed_and_sliced(spark, capsys):
     assert ordered.SLICE in capsys.readouterr().out
 
 
+def test_a_hot_product_in_a_small_file_is_never_sorted_whole(spark, tmp_path, monkeypatch):
+    n_fares, file = ordered.MAX_GROUP_ROWS + 50_000, tmp_path / "survey_markets.parquet"
+    fares = 20 + np.arange(3 * n_fares) // 3 / 64
+    rows = arrow_table("survey_markets", [{}]).take(np.zeros(len(fares), int))
+    rows = rows.set_column(rows.column_names.index("market_fare"), "market_fare", [fares])
+    pq.write_table(rows, file, compression="zstd")
+    assert file.stat().st_size < 4 * 2**20
+    in_place, largest_sorts = ordered.running_totals_in_place, []
+
+    def measured(cells, keys, *others):
+        largest_sorts.append(cells.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return in_place(cells, keys, *others)
+
+    monkeypatch.setattr(ordered, "running_totals_in_place", measured)
+    panel = run_fare_panel(spark, str(tmp_path)).select("wtd_median_fare", "p10_fare")
+    assert_same_rows(panel, [(fares[len(fares) // 2 - 1], np.percentile(fares, 10))])
+    assert max(largest_sorts) < n_fares / 10
+
+
 def test_slices_are_small_and_in_order_whatever_the_distribution(spark):
     values = [None, -math.inf, -1e12, *(1 + step * 1e-9 for step in range(200)), 1e6, math.inf]
     rows = literal_table(spark, [(1, value) for value in values], "key int, x double")

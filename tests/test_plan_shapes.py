@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fareloom import sizing
+from fareloom.operators import order_statistics
 from fareloom.plans.demand import instruments
 from fareloom.plans.itineraries import linkage, routings
 from fareloom.plans.loads.amendments import newest_filings
@@ -50,10 +51,15 @@ def test_jobs_stay_in_the_jvm_and_within_their_shuffles(spark, tiny_dir, plan_of
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_the_fare_panel_filters_and_prunes_at_the_scan(spark, tiny_dir, plan_of):
-    plan = plan_of(fares.fare_panel(read_table(spark, tiny_dir, "survey_markets")))
-    assert len(shuffled_inputs(plan)) == 1
-    assert "EqualTo(origin_country,US)" in plan
+def test_the_fare_panel_filters_prunes_and_merges_before_it_shuffles(
+    spark, tiny_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(order_statistics, "materialize", lambda cells: cells)
+    plan = plan_of(fares.fare_panel(fares.read_markets(spark, tiny_dir)))
+    assert len(shuffled_inputs(plan)) == 2
+    assert "partial_sum" in plan.partition(") Exchange")[0]
+    for pushed in ("EqualTo(origin_country,US)", "LessThanOrEqual(market_fare,5000.0)"):
+        assert pushed in plan
     assert "received_at" not in plan
 
 
@@ -73,13 +79,6 @@ def test_checksums_are_shuffled_in_place_of_archives(spark, tiny_dir, plan_of):
     assert not any("content" in columns for columns in shuffled_inputs(plan))
 
 
-def test_only_tables_of_moderate_size_are_spread_over_the_cores(spark, plan_of):
-    def shuffles(n_rows):
-        return len(shuffled_inputs(plan_of(sizing.spread_over_cores(spark.range(n_rows), "id"))))
-
-    assert [shuffles(n_rows) for n_rows in (10**3, 10**6, 10**12)] == [0, 1, 0]
-
-
 def test_a_large_key_table_is_not_broadcast(spark, plan_of):
     def joined(n_rows):
         return plan_of(spark.range(9).join(sizing.broadcast_if_small(spark.range(9), n_rows), "id"))
