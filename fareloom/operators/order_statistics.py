@@ -108,7 +108,9 @@ def group_statistics(
 
     table_keys, weight_names = [*keys, "_measure"], list(weights.values())
     cells = materialize(_merge_equal(_stack(narrow, weight_names, terms), table_keys))
-    cells = ordered.running_totals(cells, table_keys, "_value", weight_names, max_group_rows)
+    cells = ordered.running_totals(
+        cells, table_keys, "_value", weight_names, max_group_rows, partition_keys=keys
+    )
 
     def aggregate(statistic: Statistic) -> Column:
         weight = weights[statistic.weight]

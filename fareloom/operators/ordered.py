@@ -89,12 +89,16 @@ def running_totals(
     order: str,
     weights: Sequence[str],
     max_rows: int = MAX_GROUP_ROWS,
+    partition_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<weight>_through``, the group's sum up to each row, and ``<weight>_total``.
 
     Rows that tie in ``order`` are added one by one, in any order. Weights must not be null.
+    ``partition_keys``, some of ``keys``, let a later aggregate on them reuse the window's shuffle.
     """
     small, sliced = slice_groups(rows, keys, order, max_rows)
+    if partition_keys:
+        small = small.repartition(*partition_keys)
     totalled = running_totals_in_place(small, keys, order, weights)
     if sliced is None:
         return totalled
