@@ -212,14 +212,16 @@ class _Corpus:
     def _components(self) -> DataFrame:
         """The ``component`` of each distinct set's ``node`` that has a link."""
         entries, settings = self.prefixes(), self._settings
-        edges = labels = None
+        labels = None
         while True:
             pivots = sized_for_join(_pivots(entries))
             entries = entries.join(pivots, "shingle").where(F.col("node") != F.col("other.node"))
             pairs, n_pairs = materialize_counted(_feasible_pairs(entries, settings))
             links, n_links = materialize_counted(self.verified(pairs))
-            edges = links if edges is None else edges.unionByName(links)
-            labels, n_labels = materialize_counted(connected_components(edges))
+            if labels is None:
+                labels, n_labels = materialize_counted(connected_components(links))
+            elif n_links:
+                labels, n_labels = materialize_counted(_merged(labels, n_labels, links))
             entries = (
                 entries.drop("other", "component")
                 .join(broadcast_if_small(labels, n_labels), "node", "left")
@@ -240,7 +242,20 @@ class _Corpus:
             entries = materialize(entries.join(buckets, "shingle", "left_semi"))
         pairs = materialize(_remaining_pairs(entries, buckets, settings))
         links, n_links = materialize_counted(self.verified(pairs))
-        return materialize(connected_components(edges.unionByName(links))) if n_links else labels
+        return materialize(_merged(labels, n_labels, links)) if n_links else labels
+
+
+def _merged(labels: DataFrame, n_labels: int, links: DataFrame) -> DataFrame:
+    """The ``labels`` once ``links`` are added. Each known component takes part as one node."""
+    for end in ("src", "dst"):
+        known = broadcast_if_small(labels.toDF(end, "known"), n_labels)
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+    moves, n_moves = materialize_counted(connected_components(links))
+    targets = broadcast_if_small(moves.toDF("component", "target"), n_moves)
+    moved = labels.join(targets, "component", "left").select(
+        "node", F.coalesce("target", "component").alias("component")
+    )
+    return moved.unionByName(moves.join(broadcast_if_small(labels, n_labels), "node", "left_anti"))
 
 
 def _digest() -> Column:
