@@ -20,10 +20,14 @@ from fareloom.llm.batches import (
     unpacked,
 )
 from fareloom.llm.chunking import ByteLevelCodec, chunk_digests, cut_chunks
+from fareloom.llm.salting import Salts
 from fareloom.llm.tokenizing import TOKEN_ID, SharedEncoder
 from fareloom.scratch import materialize, materialize_counted
 from fareloom.sizing import broadcast_if_small, sized_for_join
 
+# A chunk that very many documents have is sent to about this many under one join key.
+_USES_PER_SALT = 1024
+
 
 def encode_documents(
     docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 512, round_trip: bool = False
@@ -43,7 +47,7 @@ def encode_documents(
     uses = materialize(_chunk_uses(rows, chunk_bytes))
     shared, n_shared = materialize_counted(
         uses.groupBy("digest")
-        .agg(F.min("key").alias("key"), F.max("key").alias("other"))
+        .agg(F.min("key").alias("key"), F.max("key").alias("other"), F.count("*").alias("n_uses"))
         .where(F.col("key") != F.col("other"))
         .drop("other")
     )
@@ -54,7 +58,13 @@ def encode_documents(
     reuses = uses.join(broadcast_if_small(shared.select("digest"), n_shared), "digest", "left_semi")
     reusing = sized_for_join(reuses.select("key").distinct())
     known = F.collect_set(F.struct("digest", "ids")).alias("known")
-    supplies = reuses.join(encoded, "digest").groupBy("key").agg(known)
+    salts = Salts(shared.select("digest", "n_uses"), _USES_PER_SALT)
+    supplies = (
+        salts.spread(reuses.distinct(), "digest", by="key")
+        .join(salts.replicate(encoded, "digest"), ["digest", "digest_salt"])
+        .groupBy("key")
+        .agg(known)
+    )
     supplied = rows.join(reusing, "key", "left_semi").join(supplies, "key")
     unsupplied = rows.join(reusing, "key", "left_anti")
     every_row = supplied.unionByName(unsupplied, allowMissingColumns=True)

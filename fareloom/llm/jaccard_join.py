@@ -18,6 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.llm.salting import Salts
 from fareloom.llm.shingle_order import ordered_shingles
 from fareloom.operators.graph import connected_components
 from fareloom.scratch import materialize, materialize_counted, materialize_measured
@@ -34,7 +35,7 @@ class JoinSettings:
     """Documents link if their sets of ``n_words``-word shingles reach the Jaccard ``threshold``.
 
     The other settings do not change the result. They are the number of fragments, the text that
-    is shingled at once, and the entries of a large bucket that share a join key.
+    is shingled at once, and the entries of a bucket or partners of a pivot that share a join key.
     """
 
     n_words: int = 5
@@ -179,12 +180,20 @@ class _Corpus:
             return F.filter("shared", lambda shingle: shingle.between(low, high - 1))
 
         parts = F.posexplode(F.array(*map(segment, self._cuts, self._cuts[1:])))
-        segments = self._sets.select("node", "size", parts).where(F.size("col") > 0)
+        partners = pairs.select(F.explode(F.array("src", "dst"))).groupBy("col").count()
+        salts = Salts(partners, self._settings.tile_entries)
+        segments = salts.replicate(self._sets, "node").select("node", "node_salt", "size", parts)
+
+        def segments_of(end: str) -> DataFrame:
+            names = end, f"{end}_salt", f"{end}_size", "fragment", f"{end}_segment"
+            return segments.where(F.size("col") > 0).toDF(*names)
+
         overlap = F.sum(F.size(F.array_intersect("src_segment", "dst_segment"))).alias("overlap")
         sizes = F.col("src_size"), F.col("dst_size")
         return (
-            pairs.join(segments.toDF("src", "src_size", "fragment", "src_segment"), "src")
-            .join(segments.toDF("dst", "dst_size", "fragment", "dst_segment"), ["dst", "fragment"])
+            salts.spread(salts.spread(pairs, "src", by="dst"), "dst", by="src")
+            .join(segments_of("src"), ["src", "src_salt"])
+            .join(segments_of("dst"), ["dst", "dst_salt", "fragment"])
             .groupBy("src", "dst", *sizes)
             .agg(overlap)
             .where(self._settings.is_similar(F.col("overlap"), *sizes))
