@@ -6,16 +6,17 @@ split. Some splits can be told from the bytes alone; the text between two of the
 
 import gc
 import os
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fareloom.llm.batches import offsets_of, packed, unpacked
+from fareloom.llm.words import hash_words
 
 # Binary columns of token ids hold little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -23,9 +24,12 @@ TOKEN_ID = np.dtype("<u4")
 # More text at once has fewer distinct words per byte.
 ENCODING_SLICE_BYTES = 4 * 1024 * 1024
 
-# What a worker remembers: this many words (about 100 MB), none longer than this.
+# What a worker remembers: this many words (about 30 MB), none of more bytes than this.
 _MEMO_WORDS = 690_000
-_MEMO_WORD_LENGTH = 40
+_MEMO_WORD_BYTES = 48
+
+# Words that the library encodes in one call.
+_ASKED_WORDS = 256
 
 # Cases in which tokenizers differ in how they treat the start and the end of a word.
 _PROBE = "It's one, two.  Three\n\nfour...\tÉté 12 345, (e.g. $6) isn't \u00a0 it? End "
@@ -55,6 +59,39 @@ def word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+class WordMemo:
+    """The ids of words met before. Flat arrays take a third of the memory of a dictionary."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        # The words' hashes in rising order, and the place of each one's word.
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def get(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, or null. Words are compared in full, so equal hashes do no harm."""
+        if not len(self._words):
+            return pa.nulls(len(words), pa.binary())
+        places = self._places[np.searchsorted(self._hashes[:-1], hash_words(words))]
+        differs = np.asarray(pc.not_equal(self._words.take(places), words))
+        return self._ids.take(pa.array(places, mask=differs))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember the short ones. Frequent words are met early, so the newest ones make room."""
+        is_short = pc.less_equal(pc.binary_length(words), _MEMO_WORD_BYTES)
+        words, ids = words.filter(is_short), ids.filter(is_short)
+        hashes, order = np.unique(hash_words(words), return_index=True)
+        gaps = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, gaps, hashes)
+        self._places = np.insert(self._places, gaps, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        if len(self._words) > _MEMO_WORDS:
+            n_kept = _MEMO_WORDS * 3 // 4
+            stays = self._places < n_kept
+            self._hashes, self._places = self._hashes[stays], self._places[stays]
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+
+
 class WordEncoder:
     """Encodes whole texts as the library does without special tokens, truncation or padding."""
 
@@ -65,7 +102,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._memo: dict[str, bytes] = {}
+        self._memo = WordMemo()
         added = self.tokenizer.get_added_tokens_decoder().values()
         probe = " ".join([_PROBE, *(token.content for token in added), _PROBE])
         expected = self.tokenizer.encode(probe, add_special_tokens=False).ids
@@ -74,31 +111,30 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
+        # Arrow holds on to freed pages, which neither NumPy nor the tokenizer can use.
+        pa.default_memory_pool().release_unused()
         data, offsets = unpacked(texts)
         edges = word_edges(data, offsets)
         words = packed(data, edges, as_text=True).dictionary_encode()
-        distinct = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = unpacked(pa.array(distinct, pa.binary()).take(words.indices), TOKEN_ID)
+        ids, word_offsets = unpacked(self._recall(words.dictionary).take(words.indices), TOKEN_ID)
         return ids, word_offsets[np.searchsorted(edges, offsets)]
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._memo.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), 256):
-            for place, ids in zip(places, self._ask([words[at] for at in places]), strict=True):
-                found[place] = ids
-                if len(words[place]) <= _MEMO_WORD_LENGTH:
-                    self._memo[words[place]] = ids
-            # Frequent words are met early, so the newest ones make room.
-            if len(self._memo) > _MEMO_WORDS:
-                for _ in range(_MEMO_WORDS // 4):
-                    self._memo.popitem()
-        return found
-
-    def _ask(self, words: list[str]) -> np.ndarray:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    def _recall(self, words: pa.Array) -> pa.Array:
+        known = self._memo.get(words)
+        if not known.null_count:
+            return known
+        new = words.filter(known.is_null())
+        calls = range(0, len(new), _ASKED_WORDS)
+        ids = pa.concat_arrays([self._ask(new.slice(first, _ASKED_WORDS)) for first in calls])
+        self._memo.add(new, ids)
+        return pc.replace_with_mask(known, known.is_null(), ids)
+
+    def _ask(self, words: pa.Array) -> pa.Array:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         lists = [encoding.ids for encoding in encoded]
         ids = np.array([token for tokens in lists for token in tokens], TOKEN_ID)
-        return packed(ids, offsets_of(list(map(len, lists)))).to_numpy(zero_copy_only=False)
+        return packed(ids, offsets_of(list(map(len, lists))))
 
 
 class SharedEncoder:

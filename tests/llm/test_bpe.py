@@ -15,6 +15,7 @@ from fareloom.llm.batches import packed, unpacked
 from fareloom.llm.chunking import ByteLevelCodec, chunk_digests, cut_chunks
 from fareloom.llm.queries import BYTE_TOKENIZER, run_bpe_round_trip
 from fareloom.llm.tokenizing import WordEncoder, tokenizer_file
+from fareloom.llm.words import hash_words
 from fareloom.sources.tables import literal_table
 from tests.comparing import tuples
 from tests.llm.brute_force import as_bytes, token_ids
@@ -69,6 +70,13 @@ def test_a_full_memo_makes_room(byte_tokenizer, monkeypatch):
         assert as_lists(*encoder.encode(pa.array([text]))) == [token_ids(byte_tokenizer, text)]
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(byte_tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "hash_words", lambda words: hash_words(words) % 7)
+    encoder, text = WordEncoder(byte_tokenizer.to_str()), prose(3, 500)
+    for _ in range(2):
+        assert as_lists(*encoder.encode(pa.array([text]))) == [token_ids(byte_tokenizer, text)]
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose(1, 2000)
     alone, embedded = digests_of(passage), digests_of(f"{prose(2, 77)}{passage} and more")
