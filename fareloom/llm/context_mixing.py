@@ -1,26 +1,35 @@
 """A bitwise model of text by logistic context mixing (Mahoney, 2005), on arrays of documents.
 
 Each bit is predicted by several *predictors*, one per context such as the last three bytes or the
-word so far. A predictor's log-odds come from counts in a hashed table. A mixer adds them up with
+word so far. A predictor's log-odds come from its context's own counts. A mixer adds them up with
 weights that a *gate* selects, and a last stage refines the sum. Mixer and refiner learn online:
 they start afresh in each document and take a gradient step after every block of it. So a
 document's cost depends only on the counts and on the document itself.
 
-A context owns a slot of 16 counters for the upper half of the next byte, and the 16 slots after
-it for the lower half. One lookup then serves four bits.
+A context owns a slot of 16 counters for the upper half of the next byte and, for each upper half
+that was seen after it, a slot for the lower half. No two contexts share a slot.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fareloom.llm.batches import list_column, ranges, unpacked
-from fareloom.llm.words import GOLDEN, LOW_BYTES, byte_windows, scramble
+from fareloom.llm.batches import list_column, offsets_of, ranges, run_offsets, unpacked
+from fareloom.llm.keyed_tallies import Rows, concatenated, numbered, places_in
+from fareloom.llm.words import LOW_BYTES, byte_windows
 
 # The contexts: this many preceding bytes, and the current word within the last eight.
 _ORDERS = (2, 3, 5)
 _HISTORY = 8
-_MULTIPLIERS = scramble(np.arange(1, len(_ORDERS) + 2, dtype=np.uint64) * GOLDEN) | 1
+
+# A context's key is the last eight bytes, with tabs over those beyond its order or spaces over
+# those before its word. A stream has no tabs and a word no spaces, so no two contexts share a key.
+_TABS, _SPACES = (np.uint64(int.from_bytes(blank * _HISTORY)) for blank in (b"\t", b" "))
+
+# Slots whose counters are in memory at once.
+_SLOTS_AT_ONCE = 4096
 
 # Log-odds are stored as signed bytes in these units, from counts with this much added.
 _ODDS_UNIT = 1 / 12
@@ -40,56 +49,95 @@ _BLOCK = 128
 _LANES = 64
 
 
-def table_shape(slot_bits: int) -> tuple[int, int]:
-    """The shape of a table of counts with ``2 ** slot_bits`` slots for contexts."""
-    return 2**slot_bits + 16, 16
-
-
 class ByteStream:
     """Documents as the model sees them: their words with single spaces, then a line feed."""
 
     def __init__(self, words: pa.Array, word_offsets: np.ndarray) -> None:
         joined = pc.binary_join(list_column(words.cast(pa.string()), word_offsets), " ")
-        self._data, offsets = unpacked(pc.binary_join_element_wise(" " * _HISTORY, joined, "\n", ""))
-        self.starts, self.lengths = offsets[:-1] + _HISTORY, np.diff(offsets) - _HISTORY
-        self._windows = byte_windows(self._data)
-        self.depths = np.zeros(len(self._data), np.uint8)
-        is_letter, in_word = self._data != ord(" "), np.ones(len(self._data), bool)
+        data, offsets = unpacked(pc.binary_join_element_wise(" " * _HISTORY, joined, "\n", ""))
+        self.lengths = np.diff(offsets) - _HISTORY
+        self.starts = offsets_of(self.lengths)[:-1]
+        depths = np.zeros(len(data), np.uint8)
+        is_letter, in_word = data != ord(" "), np.ones(len(data), bool)
         for back in range(1, _HISTORY + 1):
             in_word[back:] &= is_letter[:-back]
-            self.depths += in_word
-
-    def cells(self, places: np.ndarray, n_slots: int) -> np.ndarray:
-        """The counters of the bytes at ``places``, by context, half of the byte and place."""
-        history, symbols = self._windows[places - _HISTORY], self._data[places].astype(np.int64)
-        contexts = [history >> 8 * (_HISTORY - order) for order in _ORDERS]
-        word = history & ~LOW_BYTES.take(_HISTORY - self.depths[places])
-        hashes = np.stack([*contexts, word ^ (word >> 29)]) * _MULTIPLIERS[:, None]
-        slots = (hashes >> 65 - n_slots.bit_length()).view(np.int64)
-        return (slots * 16)[:, None] + np.stack([symbols >> 4, symbols + 16])
-
-
-def add_counts(counts: np.ndarray, stream: ByteStream) -> None:
-    """Count every byte of ``stream`` in all its contexts."""
-    places, step = ranges(stream.starts, stream.lengths), _BLOCK * _LANES
-    for start in range(0, len(places), step):
-        cells = stream.cells(places[start : start + step], len(counts))
-        np.add.at(counts.reshape(-1), cells.reshape(-1), counts.dtype.type(1))
+            depths += in_word
+        places = ranges(offsets[:-1], self.lengths)
+        self._history = byte_windows(data)[places]
+        self._symbols, self.depths = data[_HISTORY:][places], depths[_HISTORY:][places]
+
+    def contexts(self) -> np.ndarray:
+        """The keys of all contexts that occur, each once."""
+        longest = _distinct(_order_keys(self._history, max(_ORDERS)))
+        by_order = [_distinct(_order_keys(longest, order)) for order in _ORDERS]
+        return np.concatenate([*by_order, _distinct(self._word_keys())])
+
+    def events(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """By predictor: the distinct pairs of context and byte, and which pair each byte is."""
+        # No order reaches the oldest byte of a key, so the next byte can stand in its place.
+        grams, which = numbered(self._history & ~LOW_BYTES[_HISTORY - max(_ORDERS)] | self._symbols)
+        for order in _ORDERS:
+            pairs, shorter = numbered(grams & (~LOW_BYTES[_HISTORY - order] | LOW_BYTES[1]))
+            yield _order_keys(pairs, order), pairs.astype(np.uint8), shorter.take(which)
+        yield _distinct_pairs(self._word_keys(), self._symbols)
+
+    def _word_keys(self) -> np.ndarray:
+        return _blanked(self._history, LOW_BYTES.take(_HISTORY - self.depths), _SPACES)
+
+
+class ContextOdds:
+    """The log-odds that follow from the counts of some contexts."""
+
+    def __init__(self, rows: Rows) -> None:
+        keys, counts, symbols = rows
+        self._keys, upper = numbered(keys)
+        self._halves, lower = numbered(upper.astype(np.int64) * 16 + (symbols >> 4))
+        self._upper = _slot_odds(upper, symbols >> 4, counts, len(self._keys))
+        self._lower = _slot_odds(lower, symbols & 15, counts, len(self._halves))
+
+    def of(self, keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """For each byte and half of it, its four log-odds as one number; 0 without counts."""
+        upper = places_in(keys, self._keys) * 16 + (symbols >> 4)
+        lower = places_in(upper, self._halves) * 16 + (symbols & 15)
+        return np.stack([self._upper.take(upper), self._lower.take(lower)], axis=1)
+
+
+def count_contexts(stream: ByteStream) -> Rows:
+    """Count every byte of ``stream`` in all its contexts: rows of key, count and byte."""
+    return concatenated(
+        [(keys, np.bincount(which), symbols) for keys, symbols, which in stream.events()]
+    )
+
+
+def merge_counts(parts: Sequence[Rows]) -> Rows:
+    """The sum of several results of ``count_contexts``."""
+    keys, counts, symbols = concatenated(parts)
+    keys, symbols, which = _distinct_pairs(keys, symbols)
+    totals = np.zeros(len(keys), np.int64)
+    np.add.at(totals, which, counts.astype(np.int64))
+    # Rows in the order of their keys compress better.
+    order = np.argsort(keys)
+    return keys[order], totals[order], symbols[order]
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
     """For each slot and half-byte, the log-odds in favour of each of its four bits."""
-    odds = np.empty((*counts.shape, 4), np.int8)
-    for bit in range(4):
-        branches = counts.reshape(len(counts), 2**bit, 2, -1).sum(axis=3) + _PSEUDO_COUNT
-        units = np.rint(np.log(branches[..., 1] / branches[..., 0]) / _ODDS_UNIT).clip(-127, 127)
-        both = np.stack([-units, units], axis=2).reshape(len(counts), -1)
-        odds[..., bit] = np.repeat(both, 8 >> bit, axis=1)
-    return odds
-
-
-def code_lengths(odds: np.ndarray, stream: ByteStream) -> np.ndarray:
-    """The bits that each document of ``stream`` costs under the table ``odds``."""
+    odds, branches = np.empty((4, 16, len(counts)), np.int8), np.ascontiguousarray(counts.T)
+    for bit in reversed(range(4)):
+        zeros, ones = branches[::2], branches[1::2]
+        ratios = (ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)
+        units = np.rint(np.log(ratios) / _ODDS_UNIT).clip(-127, 127).astype(np.int8)
+        both = np.stack([-units, units], axis=1).reshape(-1, len(counts))
+        odds[bit], branches = np.repeat(both, 8 >> bit, axis=0), zeros + ones
+    return np.stack([by_half.T for by_half in odds], axis=2)
+
+
+def code_lengths(tables: Sequence[ContextOdds], stream: ByteStream) -> np.ndarray:
+    """The bits that each document of ``stream`` costs under ``tables``, which share no context."""
+    odds = [
+        (sum(table.of(keys, symbols) for table in tables).view(np.int64).reshape(-1), which)
+        for keys, symbols, which in stream.events()
+    ]
     bits = np.empty(len(stream.lengths))
     longest_first = np.argsort(-stream.lengths)
     for first in range(0, len(bits), _LANES):
@@ -98,18 +146,55 @@ def code_lengths(odds: np.ndarray, stream: ByteStream) -> np.ndarray:
     return bits
 
 
+def _blanked(history: np.ndarray, unseen: np.ndarray, blanks: np.uint64) -> np.ndarray:
+    return (history ^ blanks) & unseen ^ history
+
+
+def _order_keys(history: np.ndarray, order: int) -> np.ndarray:
+    return _blanked(history, LOW_BYTES[_HISTORY - order], _TABS)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[run_offsets(keys)[:-1]]
+
+
+def _distinct_pairs(
+    keys: np.ndarray, symbols: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, numbers = numbered(keys)
+    pairs, which = numbered(numbers.astype(np.int64) << 8 | symbols)
+    return keys[pairs >> 8], pairs.astype(np.uint8), which
+
+
+def _slot_odds(
+    slots: np.ndarray, halves: np.ndarray, counts: np.ndarray, n_slots: int
+) -> np.ndarray:
+    """The log-odds of all slots end to end, and last those of a blank one that place -1 finds."""
+    odds, order = np.empty((n_slots + 1, 16, 4), np.int8), np.argsort(slots)
+    cells, counts = slots[order].astype(np.int64) * 16 + halves[order], counts[order]
+    for first in range(0, len(odds), _SLOTS_AT_ONCE):
+        part = odds[first : first + _SLOTS_AT_ONCE]
+        own = slice(*cells.searchsorted([16 * first, 16 * (first + len(part))]))
+        counters = np.bincount(cells[own] - 16 * first, counts[own], 16 * len(part))
+        part[:] = log_odds(counters.reshape(-1, 16))
+    return odds.reshape(-1).view(np.int32)
+
+
 def _team_code_lengths(
-    odds: np.ndarray, stream: ByteStream, starts: np.ndarray, lengths: np.ndarray
+    odds: list[tuple[np.ndarray, np.ndarray]],
+    stream: ByteStream,
+    starts: np.ndarray,
+    lengths: np.ndarray,
 ) -> np.ndarray:
     """Run documents of falling length in step; those that have ended drop out."""
-    four_bits = odds.reshape(-1).view(np.int32)
     mixer, nats = _Mixer(len(starts)), np.zeros(len(starts))
     for done in range(0, lengths[0], _BLOCK):
         lanes = np.count_nonzero(lengths > done)
         steps, ends = np.arange(done, done + _BLOCK), lengths[:lanes, None]
         places = starts[:lanes, None] + np.minimum(steps, ends - 1)
-        looked_up = four_bits.take(stream.cells(places.reshape(-1), len(odds)))
-        by_bit = np.moveaxis(looked_up.view(np.int8).reshape(-1, 2, lanes, _BLOCK, 4), 4, 1)
+        looked_up = np.stack([eight_bits.take(which.take(places)) for eight_bits, which in odds])
+        by_bit = looked_up.view(np.int8).reshape(-1, lanes, _BLOCK, 2, 4).transpose(0, 4, 3, 1, 2)
         costs = mixer.code(by_bit.astype(np.float32, order="C"), stream.depths[places])
         nats[:lanes] += (costs * (steps < ends)).sum(axis=1)
     return nats / np.log(2)

@@ -1,7 +1,7 @@
 """How likely each text is under a context-mixing model, and under a unigram baseline.
 
 Both models read a text as its words, with A to Z in lower case, followed by an end mark. Both
-count over all training texts: the first in a hashed table, the second in a table of all words.
+count over all training texts: the first in a table of all contexts, the second of all words.
 """
 
 import math
@@ -15,8 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.batches import Batches, list_column, offsets_of, sliced_rows
-from fareloom.llm.context_mixing import ByteStream, add_counts, code_lengths, log_odds, table_shape
-from fareloom.llm.tallies import tally_texts
+from fareloom.llm.context_mixing import (
+    ByteStream,
+    ContextOdds,
+    code_lengths,
+    count_contexts,
+    merge_counts,
+)
+from fareloom.llm.keyed_tallies import Rows, tally_by_key
 from fareloom.llm.words import split_words
 from fareloom.scratch import materialize, materialize_measured
 
@@ -44,8 +50,9 @@ def score_documents(
     - ``n_tokens``, the words and the end mark, and ``n_known``, those seen in training;
     - ``train_tokens``, the number of tokens in all training texts.
 
-    Executors get a table of ``64 * 2 ** slot_bits`` bytes and the ``frequent_words`` commonest
-    words. All other words are counted and looked up by a join, which thus has no hot keys.
+    Executors get the commonest contexts, up to ``2 ** slot_bits`` pairs of context and byte, and
+    the ``frequent_words`` commonest words. All other contexts and words are counted and looked up
+    by joins, which thus have no hot keys. Neither setting changes a score.
 
     A null text counts as empty: just the end mark. A row for which ``held_out`` is null is held
     out. Rows with a null or repeated id are each counted, scored and returned. Other columns are
@@ -56,7 +63,7 @@ def score_documents(
     is_held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     rows = docs.select(F.col("doc_id").cast("long"), is_held_out, "text")
     training = rows.where(~F.col("held_out"))
-    odds = tally_texts(training, table_shape(slot_bits), _count_contexts, log_odds)
+    common, contexts = tally_by_key(training, _count_contexts, merge_counts, 2**slot_bits)
     counts, totals = materialize_measured(
         word_counts(training), n_words=F.zeroifnull(F.sum("count")), n_distinct=F.count("*")
     )
@@ -65,9 +72,10 @@ def score_documents(
         .orderBy(F.desc("count"), "word")
         .limit(frequent_words)
         .toArrow()
+        .combine_chunks()
     )
-    model = docs.sparkSession.sparkContext.broadcast((odds, frequent.combine_chunks()))
-    measured = rows.mapInArrow(partial(_measure, model), _MEASURES)
+    model = docs.sparkSession.sparkContext.broadcast((ContextOdds(common), frequent))
+    measured = contexts.map_blocks(rows, _contexts, partial(_measure, model), _MEASURES)
     # Once stored, the row numbers stay the same however often a task is run again.
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
     rare = (
@@ -98,32 +106,38 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.ascii_lower(texts))
 
 
-def _count_contexts(table: np.ndarray, texts: pa.Array) -> None:
-    add_counts(table, ByteStream(*_words(texts)))
+def _count_contexts(texts: pa.Array) -> Rows:
+    return count_contexts(ByteStream(*_words(texts)))
+
+
+def _contexts(texts: pa.Array) -> np.ndarray:
+    return ByteStream(*_words(texts)).contexts()
 
 
-def _measure(model: Broadcast, batches: Batches) -> Batches:
+def _measure(
+    model: Broadcast, batch: pa.RecordBatch, texts: pa.Array, rare_contexts: Rows | None
+) -> pa.Table:
     """Code each text, look up its frequent words, and list the others."""
-    for batch, texts in sliced_rows(batches, 4 * 1024 * 1024):
-        odds, frequent = model.value
-        words, offsets = _words(texts)
-        stream = ByteStream(words, offsets)
-        places = pc.index_in(words, frequent["word"])
-        frequent_offsets = offsets_of(np.asarray(places.is_valid()))[offsets]
-        n_frequent = np.diff(frequent_offsets)
-        logs = np.log10(frequent["count"].take(places.drop_null()).to_numpy() + _SMOOTHING)
-        owners = np.repeat(np.arange(len(texts)), n_frequent)
-        columns = {
-            "doc_id": batch["doc_id"],
-            "held_out": batch["held_out"],
-            "n_words": np.diff(offsets),
-            "n_bytes": stream.lengths,
-            "bits": code_lengths(odds, stream),
-            "n_frequent": n_frequent,
-            "frequent_log_counts": np.bincount(owners, logs, len(texts)).astype(np.float64),
-            "other_words": list_column(words.filter(places.is_null()), offsets - frequent_offsets),
-        }
-        yield pa.record_batch(columns)
+    odds, frequent = model.value
+    tables = [odds, ContextOdds(rare_contexts)] if rare_contexts else [odds]
+    words, offsets = _words(texts)
+    stream = ByteStream(words, offsets)
+    places = pc.index_in(words, frequent["word"])
+    frequent_offsets = offsets_of(np.asarray(places.is_valid()))[offsets]
+    n_frequent = np.diff(frequent_offsets)
+    logs = np.log10(frequent["count"].take(places.drop_null()).to_numpy() + _SMOOTHING)
+    owners = np.repeat(np.arange(len(texts)), n_frequent)
+    columns = {
+        "doc_id": batch["doc_id"],
+        "held_out": batch["held_out"],
+        "n_words": np.diff(offsets),
+        "n_bytes": stream.lengths,
+        "bits": code_lengths(tables, stream),
+        "n_frequent": n_frequent,
+        "frequent_log_counts": np.bincount(owners, logs, len(texts)).astype(np.float64),
+        "other_words": list_column(words.filter(places.is_null()), offsets - frequent_offsets),
+    }
+    return pa.table(columns)
 
 
 def _scores(measured: DataFrame, n_words: int, n_distinct: int, n_ends: int) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.llm import tallies
-from fareloom.llm.context_mixing import ByteStream, add_counts, code_lengths, log_odds, table_shape
+from fareloom.llm.context_mixing import ByteStream, ContextOdds, code_lengths, count_contexts
 from fareloom.llm.lm_scoring import score_documents
 from fareloom.llm.queries import run_lm_scores
 from fareloom.llm.words import split_words
@@ -33,17 +33,15 @@ def unigram_scores(rows, is_held_out):
 
 
 def stream_of(*texts):
-    return ByteStream(*split_words(pa.array(texts)))
+    return ByteStream(*split_words(pa.array(texts, pa.string())))
 
 
-def trained_on(*texts, slot_bits=16):
-    counts = np.zeros(table_shape(slot_bits), np.int32)
-    add_counts(counts, stream_of(*texts))
-    return log_odds(counts)
+def trained_on(*texts):
+    return [ContextOdds(count_contexts(stream_of(*texts)))]
 
 
 def test_without_counts_a_byte_costs_eight_bits():
-    bits = code_lengths(log_odds(np.zeros(table_shape(8))), stream_of("", " two\n words ", "é" * 500))
+    bits = code_lengths(trained_on(), stream_of("", " two\n words ", "é" * 500))
     np.testing.assert_allclose(bits, [8, 80, 8008], rtol=1e-6)
 
 
@@ -94,12 +92,33 @@ def test_odd_rows_with_any_share_of_the_words_joined(spark, frequent_words):
 
     assert_same_rows(scored.select(BASE_COLUMNS), unigram_scores(rows, is_held_out))
     texts = [(doc_id, b" ".join(words_of(text)).decode()) for doc_id, text in rows]
-    odds = trained_on(*(text for doc_id, text in texts if not is_held_out(doc_id)), slot_bits=12)
+    odds = trained_on(*(text for doc_id, text in texts if not is_held_out(doc_id)))
     bits = code_lengths(odds, stream_of(*(text for _, text in texts)))
     expected = [(row[0], -math.log10(2) * cost) for row, cost in zip(rows, bits, strict=True)]
     assert_same_rows(scored.select("doc_id", "score"), expected)
 
 
+def test_every_context_has_counts_of_its_own():
+    texts, expected = [prose(0, 3000), "a \x00a \x00\x00a " * 3, ""], Counter()
+    for text in texts:
+        data = b" " * 8 + b" ".join(text.encode().split()) + b"\n"
+        for place in range(8, len(data)):
+            seen = data[place - 8 : place]
+            contexts = [seen[-2:], seen[-3:], seen[-5:], seen.rpartition(b" ")[2]]
+            expected.update((n, context, data[place]) for n, context in enumerate(contexts))
+    keys, counts, symbols = count_contexts(stream_of(*texts))
+    by_byte = sorted((event[2], count) for event, count in expected.items())
+    assert sorted(zip(symbols, counts, strict=True)) == by_byte
+    assert len(set(keys)) == len({event[:2] for event in expected})
+    assert sorted(set(keys)) == sorted(stream_of(*texts).contexts())
+
+
+def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark):
+    docs, held_out = documents(spark, [(n, prose(n, 200)) for n in range(30)]), F.col("doc_id") < 5
+    few, many = (score_documents(docs, held_out, bits).select("doc_id", "score") for bits in (5, 20))
+    assert tuples(few) == tuples(many)
+
+
 def test_nothing_to_learn_from(spark):
     assert score_documents(documents(spark, []), F.lit(False), 8).isEmpty()
     rows = [(1, "a b"), (2, None)]
