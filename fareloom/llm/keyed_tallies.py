@@ -9,6 +9,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -187,12 +188,38 @@ def _narrowed(column: np.ndarray) -> np.ndarray:
 
 
 def _pack(rows: Rows) -> bytes:
-    data = pickle.dumps(tuple(map(_narrowed, rows)), pickle.HIGHEST_PROTOCOL)
-    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+    return _zipped([_sparse(cells) if cells.ndim > 1 else cells for cells in map(_narrowed, rows)])
 
 
 def _unpack(cell: pa.Scalar) -> Rows:
-    data = cell.as_py()
+    columns = _unzipped(cell.as_py())
+    return tuple(_dense(*cells) if isinstance(cells, tuple) else cells for cells in columns)
+
+
+def _sparse(matrix: np.ndarray) -> tuple[tuple[int, ...], bytes, bytes]:
+    """Which cells are not zero, and their values byte by byte with the sign in the lowest bit."""
+    is_set = matrix != 0
+    values = matrix[is_set]
+    folded = (values << 1) ^ (values >> 8 * values.itemsize - 1)
+    planes = folded.view(np.uint8).reshape(-1, values.itemsize).T.copy()
+    return matrix.shape, _zipped(np.packbits(is_set)), _zipped(planes)
+
+
+def _dense(shape: tuple[int, ...], mask: bytes, values: bytes) -> np.ndarray:
+    planes = _unzipped(values)
+    folded = np.frombuffer(planes.T.tobytes(), f"u{len(planes)}")
+    matrix = np.zeros(shape, f"i{len(planes)}")
+    is_set = np.unpackbits(_unzipped(mask), count=matrix.size).reshape(shape).view(bool)
+    matrix[is_set] = ((folded >> 1) ^ -(folded & 1)).view(matrix.dtype)
+    return matrix
+
+
+def _zipped(value: Any) -> bytes:
+    data = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unzipped(data: bytes) -> Any:
     return pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"))
 
 

@@ -8,13 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from fareloom.llm.batches import packed, sliced_texts, unpacked
+from fareloom.llm.batches import packed, unpacked
 from fareloom.llm.network import Network, fit_network
-from fareloom.llm.random_indexing import FEATURE_SPREADS, learn_word_vectors, pooled_features
+from fareloom.llm.random_indexing import FEATURE_SPREADS, WordVectors, learn_word_vectors
 
 # Documents that score below this are rejected.
 MIN_SCORE = 0.3
@@ -22,20 +22,11 @@ MIN_SCORE = 0.3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The word vectors, a broadcast table of fixed size (18 MB), and the network on top."""
+    """The vectors of all words, and the network that turns them into a probability of quality."""
 
-    vectors: Broadcast
+    vectors: WordVectors
     network: Network
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is of good quality. Null counts as the empty text."""
-
-        @F.arrow_udf("double")
-        def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(self.network.probabilities(_features(self.vectors.value, texts)))
-
-        return quality_score(text)
-
 
 def train_quality_model(
     docs: DataFrame,
@@ -51,12 +42,11 @@ def train_quality_model(
     lowest, and one with several rows gives one example. Without examples of both labels, every
     text scores the smoothed share of label 1, which is 0.5 for empty tables.
     """
-    vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs))
-    width = pooled_features(vectors.value, pa.array([""])).shape[1]
+    vectors, width = learn_word_vectors(docs), len(FEATURE_SPREADS)
 
-    @F.arrow_udf("binary")
-    def features_of(texts: pa.Array) -> pa.Array:
-        return packed(_features(vectors.value, texts), np.arange(len(texts) + 1) * width)
+    def with_features(block: pa.RecordBatch, features: np.ndarray) -> pa.Table:
+        cells = packed(features, np.arange(len(block) + 1) * width)
+        return pa.table({"draw": block["draw"], "quality": block["quality"], "features": cells})
 
     sample = (
         labels.where(F.col("quality").isin(0, 1))
@@ -67,10 +57,13 @@ def train_quality_model(
         .orderBy("draw")
         .limit(max_examples)
     )
-    examples = (
+    labelled = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("draw", "quality", features_of("text").alias("features"))
+        .select("draw", F.col("quality").cast("int"), "text")
+    )
+    examples = (
+        vectors.map_features(labelled, with_features, "draw long, quality int, features binary")
         .groupBy("draw", "quality")
         .agg(F.min("features").alias("features"))
         .toArrow()
@@ -88,7 +81,14 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     Null and empty texts get the same score. Rows with a null or repeated id are each scored and
     returned. Other columns are ignored, and an empty table gives an empty result.
     """
-    scored = docs.select("doc_id", model.score("text").alias("score"))
+    network = model.network
+
+    def score(block: pa.RecordBatch, features: np.ndarray) -> pa.Table:
+        scores = pa.array(network.probabilities(features), pa.float64())
+        return pa.table({"doc_id": block["doc_id"], "score": scores})
+
+    schema = docs.select("doc_id", F.lit(0.0).alias("score")).schema.toNullable()
+    scored = model.vectors.map_features(docs.select("doc_id", "text"), score, schema)
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
@@ -96,8 +96,10 @@ def keep_good_documents(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` accepts, with all their columns."""
-    return docs.where(model.score("text") >= min_score)
+    network, schema = model.network, docs.schema.toNullable()
 
+    def keep(block: pa.RecordBatch, features: np.ndarray) -> pa.Table:
+        good = block.filter(network.probabilities(features) >= min_score)
+        return pa.table(good).cast(to_arrow_schema(schema))
 
-def _features(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    return np.concatenate([pooled_features(vectors, part) for part in sliced_texts(texts)])
+    return model.vectors.map_features(docs, keep, schema)

@@ -2,20 +2,24 @@
 
 Every word has a fixed *index vector*: a few entries of +1 or -1 at places that its hash picks.
 Its *context vector* is the sum of the index vectors of its neighbours all over the corpus, so
-words that keep the same company get similar vectors. Words are hashed into a table of fixed size.
+words that keep the same company get similar vectors. Every word has its own, under a 64-bit hash.
 
 A word's *shape* (case, closing marks, length) gets a vector in the same way. That is all there is
 to know about most rare words. A word's vector is the two side by side.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from fareloom.llm.batches import unpacked
-from fareloom.llm.tallies import tally_texts
+from fareloom.llm.batches import offsets_of, unpacked
+from fareloom.llm.keyed_tallies import KeyedTally, Rows, numbered, places_in, tally_by_key
 from fareloom.llm.words import hash_words, scramble, split_words
 
 DIMENSIONS = 64
@@ -26,8 +30,8 @@ FEATURE_SPREADS = np.repeat([0.25, 1], [2 * DIMENSIONS, 5])
 # The entries of an index vector that are not zero.
 _N_ENTRIES = 4
 
-# The first rows of the table are for shapes.
-_SHAPE_ROWS = 4096
+# The hashes of some words and shapes, and the vector of each, of unit length or zero.
+VectorTable = tuple[np.ndarray, np.ndarray]
 
 # Words whose vectors are in memory at once.
 _POOLED_WORDS = 4096
@@ -39,19 +43,50 @@ _BYTE_CLASSES[ord("A") : ord("Z") + 1] = ord("A")
 _BYTE_CLASSES[ord("a") : ord("z") + 1] = _BYTE_CLASSES[128:] = ord("a")
 
 
-def learn_word_vectors(docs: DataFrame, word_rows: int = 2**16) -> np.ndarray:
-    """The table of context vectors, of unit length or zero, from every ``text`` of ``docs``."""
-    return tally_texts(docs, (_SHAPE_ROWS + word_rows, DIMENSIONS), _add_contexts, _normalized)
+@dataclass(frozen=True)
+class WordVectors:
+    """A broadcast table of the commonest words and shapes, and a partitioned one of the others."""
 
+    frequent: Broadcast
+    tally: KeyedTally
 
-def pooled_features(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """A row of features for each whole text.
+    def map_features(
+        self,
+        docs: DataFrame,
+        work: Callable[[pa.RecordBatch, np.ndarray], pa.Table],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """The results of ``work(block, features)`` for blocks that hold each of ``docs`` once."""
+        frequent = self.frequent
+
+        def pool(block: pa.RecordBatch, texts: pa.Array, rare: Rows | None) -> pa.Table:
+            tables = [frequent.value, _vector_table(rare)] if rare else [frequent.value]
+            return work(block, pooled_features(tables, texts))
+
+        return self.tally.map_blocks(docs, _vocabulary, pool, schema)
+
+
+def learn_word_vectors(docs: DataFrame, word_rows: int = 2**16) -> WordVectors:
+    """The context vectors from every ``text`` of ``docs``.
+
+    Executors get the ``word_rows`` commonest and the others are joined, which changes no vector.
+    """
+    common, tally = tally_by_key(docs, _count_contexts, _merge_contexts, word_rows)
+    return WordVectors(docs.sparkSession.sparkContext.broadcast(_vector_table(common)), tally)
+
+
+def pooled_features(tables: Sequence[VectorTable], texts: pa.Array) -> np.ndarray:
+    """A row of features for each whole text. What is in none of ``tables`` has the vector zero.
 
     These are the mean word vector and, for its word half and its shape half, how far the words
     agree with that mean and with the word before. The last feature is the log of the length.
     """
     words, offsets = split_words(texts)
-    rows = np.stack([row for row, _ in _hashed(words, len(vectors))], axis=1)
+    keys, rows = _hashed(words)
+    vectors = np.zeros((len(keys), DIMENSIONS), np.float32)
+    for known, known_vectors in tables:
+        places = places_in(keys, known)
+        vectors[places >= 0] = known_vectors[places[places >= 0]]
     sums = np.zeros((len(texts), 2, DIMENSIONS))
     likeness = np.zeros((len(texts), 2))
     for number, (start, stop) in enumerate(pairwise(offsets.tolist())):
@@ -70,35 +105,56 @@ def pooled_features(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     return np.hstack(features, dtype=np.float32)
 
 
-def _hashed(words: pa.Array, n_rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The table rows and the hashes of the words, and those of their shapes."""
+def _hashed(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of words and shapes, and for each word the places of its two."""
     data, offsets = unpacked(words)
     first, last = offsets[:-1], offsets[1:] - 1
     shapes = np.minimum(last - first, 12).astype(np.uint64) // 3
     for place in (first, np.maximum(last - 1, first), last):
         shapes = shapes << 8 | _BYTE_CLASSES[data[place]]
-    word_hashes, shape_hashes = hash_words(words), scramble(shapes)
-    word_rows = _SHAPE_ROWS + ((word_hashes >> 32) * np.uint64(n_rows - _SHAPE_ROWS) >> 32)
-    shape_rows = (shape_hashes >> 32) * np.uint64(_SHAPE_ROWS) >> 32
-    return [(word_rows.view(np.int64), word_hashes), (shape_rows.view(np.int64), shape_hashes)]
+    keys, rows = numbered(np.stack([hash_words(words), scramble(shapes)], axis=1).reshape(-1))
+    return keys, rows.reshape(-1, 2).astype(np.int64)
+
 
+def _vocabulary(texts: pa.Array) -> np.ndarray:
+    return _hashed(split_words(texts)[0])[0]
 
-def _add_contexts(table: np.ndarray, texts: pa.Array) -> None:
-    """Add to each word's row the index vectors of itself and of the words on either side."""
+
+def _count_contexts(texts: pa.Array) -> Rows:
+    """Each word's hash, count, and summed index vectors of itself and the words on either side."""
     words, offsets = split_words(texts)
+    keys, both_rows = _hashed(words)
     is_inside = np.ones(len(words) + 1, bool)
     is_inside[offsets] = False
-    same_text, cells = is_inside[1:-1], table.reshape(-1)
-    for rows, hashes in _hashed(words, len(table)):
-        starts = rows * DIMENSIONS
+    same_text, cells = is_inside[1:-1], np.zeros(len(keys) * DIMENSIONS, np.int32)
+    for rows in both_rows.T:
+        starts, hashes = rows * DIMENSIONS, keys[rows]
         for entry in range(_N_ENTRIES):
             octets = (hashes >> 8 * entry).astype(np.uint8)
             places, signs = octets & (DIMENSIONS - 1), (octets >> 7).astype(np.int32) * 2 - 1
             np.add.at(cells, starts + places, signs)
             np.add.at(cells, starts[1:] + places[:-1], signs[:-1] * same_text)
             np.add.at(cells, starts[:-1] + places[1:], signs[1:] * same_text)
-
-
-def _normalized(sums: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(sums.astype(np.float64), axis=1, keepdims=True)
-    return (sums / np.maximum(lengths, 1)).astype(np.float32)
+    return keys, np.bincount(both_rows.reshape(-1)), cells.reshape(-1, DIMENSIONS)
+
+
+def _merge_contexts(parts: Sequence[Rows]) -> Rows:
+    keys, places = numbered(np.concatenate([part[0] for part in parts]))
+    reach = sum(int(np.abs(part[2]).max(initial=0)) for part in parts)
+    counts = np.zeros(len(keys), np.int64)
+    sums = np.zeros((len(keys), DIMENSIONS), np.min_scalar_type(-reach - 1))
+    bounds = pairwise(offsets_of([len(part[0]) for part in parts]))
+    for (_, own_counts, own_sums), (start, stop) in zip(parts, bounds, strict=True):
+        counts[places[start:stop]] += own_counts
+        sums[places[start:stop]] += own_sums
+    return keys, counts, sums
+
+
+def _vector_table(rows: Rows) -> VectorTable:
+    keys, _, sums = rows
+    vectors = np.empty(sums.shape, np.float32)
+    for first in range(0, len(sums), _POOLED_WORDS):
+        part = sums[first : first + _POOLED_WORDS].astype(np.float64)
+        lengths = np.linalg.norm(part, axis=1, keepdims=True)
+        vectors[first : first + _POOLED_WORDS] = part / np.maximum(lengths, 1)
+    return keys, vectors

@@ -10,8 +10,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.llm import tallies
-from fareloom.llm.context_mixing import ByteStream, ContextOdds, code_lengths, count_contexts
+from fareloom.llm import keyed_tallies
+from fareloom.llm.context_mixing import (
+    ByteStream,
+    ContextOdds,
+    code_lengths,
+    count_contexts,
+    merge_counts,
+)
 from fareloom.llm.lm_scoring import score_documents
 from fareloom.llm.queries import run_lm_scores
 from fareloom.llm.words import split_words
@@ -71,14 +77,14 @@ def test_a_cost_does_not_depend_on_the_other_texts():
     np.testing.assert_array_equal(code_lengths(odds, stream_of(*texts)), alone)
 
 
-def test_counters_are_handed_in_before_they_can_overflow(spark, monkeypatch):
-    def count(table, texts):
-        table[-1, 0] += 2**30 * len(texts)
+def test_counters_do_not_overflow(spark, monkeypatch):
+    def count(texts):
+        return np.uint64([299]), np.int64([2**30 * len(texts)]), np.uint8([0])
 
-    monkeypatch.setattr(tallies, "_FLUSH_BYTES", 1)
+    monkeypatch.setattr(keyed_tallies, "_BLOCK_BYTES", 2**21)
     docs = spark.range(6, numPartitions=2).select(F.repeat(F.lit("x"), 2**21).alias("text"))
-    table = tallies.tally_texts(docs, (300, 2), count, lambda rows: rows)
-    assert table.sum() == table[299, 0] == 6 * 2**30
+    (keys, counts, _), _ = keyed_tallies.tally_by_key(docs, count, merge_counts, 300)
+    assert (keys.tolist(), counts.tolist()) == ([299], [6 * 2**30])
 
 
 @pytest.mark.parametrize("frequent_words", [0, 50, 10**6])

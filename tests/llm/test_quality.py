@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.llm import quality, random_indexing
+from fareloom.llm import keyed_tallies, quality, random_indexing
 from fareloom.llm.network import fit_network, fit_temperature
 from fareloom.llm.queries import is_held_out, read_corpus_table, run_quality_scores
 from fareloom.llm.random_indexing import DIMENSIONS, learn_word_vectors, pooled_features
@@ -27,14 +27,38 @@ def junk(seed):
 
 def test_words_in_the_same_company_get_similar_vectors(spark):
     lines = ["the cat sleeps", "the dog sleeps", "one bolt rusts", None] * 5
-    vectors = learn_word_vectors(documents(spark, enumerate(lines)))
+    vectors = [learn_word_vectors(documents(spark, enumerate(lines))).frequent.value]
     cat, dog, bolt = pooled_features(vectors, pa.array(["cat", "dog", "bolt"]))[:, :DIMENSIONS]
     assert cat @ dog > 0.5 > 0.3 > cat @ bolt
 
 
+def test_rare_words_keep_vectors_of_their_own(spark):
+    def listed(block, features):
+        return pa.table({"doc_id": block["doc_id"], "features": list(features)})
+
+    rows = [(1, "the cat sleeps"), (2, "one bolt rusts")]
+    crowd = (3, " ".join(f"W{n} W{n}" for n in range(100_000)))
+    alone = learn_word_vectors(documents(spark, rows))
+    crowded = learn_word_vectors(documents(spark, [*rows, crowd]))
+    asked = [*rows, (4, "unseen")]
+    found = crowded.map_features(documents(spark, asked), listed, "doc_id long, features array<float>")
+    expected = pooled_features([alone.frequent.value], pa.array([text for _, text in asked]))
+    np.testing.assert_array_equal([row.features for row in sorted(found.collect())], expected)
+    assert expected[:, :DIMENSIONS].any(axis=1).tolist() == [True, True, False]
+
+
+@pytest.mark.parametrize("reach", [0, 1, 127, 128, 2**15, 2**63 - 1])
+def test_summed_vectors_are_packed_without_loss(reach):
+    sums = np.array([[0, reach, -reach], [reach // 2, 0, -(reach // 3)]])
+    for part in (sums, sums[:1, :2], sums[:0]):
+        (unpacked,) = keyed_tallies._unpack(pa.scalar(keyed_tallies._pack((part,))))
+        np.testing.assert_array_equal(unpacked, part)
+
+
 def test_a_long_text_is_pooled_whole(monkeypatch):
-    vectors = np.random.default_rng(0).random((5000, DIMENSIONS), np.float32)
     texts = pa.array([prose(0, 1000), "", prose(1, 129)])
+    keys = random_indexing._vocabulary(texts)
+    vectors = [(keys, np.random.default_rng(0).random((len(keys), DIMENSIONS), np.float32))]
     at_once = pooled_features(vectors, texts)
     monkeypatch.setattr(random_indexing, "_POOLED_WORDS", 64)
     np.testing.assert_allclose(pooled_features(vectors, texts), at_once, rtol=1e-4)
@@ -74,6 +98,7 @@ def test_odd_rows_and_labels(spark, monkeypatch):
     scores = {row.doc_id: row.score for row in scored}
     assert scores[1] < 0.3 < scores[2**63 - 1]
     assert scores[2] == scores[3]
+    docs = docs.withColumns({"at": F.now(), "tags": F.create_map(F.lit("a"), F.array(F.lit(1)))})
     kept = quality.keep_good_documents(docs, model)
     assert kept.dtypes == docs.dtypes
     assert tuples(kept.select("doc_id")) == tuples((r.doc_id,) for r in scored if r.predicted)
