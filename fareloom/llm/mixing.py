@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.ordering import with_total_before
 from fareloom.llm.words import GOLDEN, WORD_PATTERN, scramble
-from fareloom.scratch import materialize, materialize_measured
+from fareloom.scratch import materialize, materialize_counted, materialize_measured
 from fareloom.sizing import broadcast_if_small, sized_for_join
 
 
@@ -51,21 +51,28 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     The result depends on the rows and the seed, not on their order or partitioning.
 
     A null source is a source of its own. A null or empty text has size 0 and is not taken. Rows
-    with a null id take part. Rows that agree in id, source and text are rounded as one, and each
-    is returned. Other columns are ignored, and an empty table gives an empty result.
+    with a null id take part. Rows that agree in id, source and text are each rounded and
+    returned. Other columns are ignored, and an empty table gives an empty result.
     """
     each_row = F.explode(F.sequence(F.lit(1), "n_rows"))
     rows = _rounded_units(docs, recipe).withColumn("repeat", each_row)
-    return rows.select("doc_id", "source", "size", "source_size", "target", "copies")
+    copies = F.col("copies") + (F.col("repeat") <= F.col("n_extra")).cast("long")
+    return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` says."""
-    taken = _rounded_units(docs, recipe).where(F.col("copies") > 0)
-    copies = sized_for_join(taken.select(F.struct("doc_id", "digest").alias("unit"), "copies"))
+    units = _rounded_units(docs, recipe).withColumn("unit", F.struct("doc_id", "digest"))
+    even = sized_for_join(units.where("n_extra = 0 AND copies > 0").select("unit", "copies"))
+    uneven, n_uneven = materialize_counted(
+        units.where("n_extra > 0").select("unit", "copies", "n_rows", "n_extra")
+    )
     rows = docs.select(F.struct("doc_id", _digest()).alias("unit"), F.struct("*").alias("row"))
-    repeated = rows.join(copies, "unit").select("row", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("row.*")
+    taken = rows.join(even, "unit").select("row", "copies")
+    if n_uneven:
+        shared = rows.join(broadcast_if_small(uneven, n_uneven), "unit")
+        taken = taken.unionByName(_deal_extra_copies(shared))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -109,7 +116,7 @@ def round_pivotally(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -
 
 
 def _rounded_units(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The ``copies`` of each distinct document, which stands for ``n_rows`` equal rows."""
+    """The ``copies`` of each distinct document's ``n_rows`` rows; ``n_extra`` get one more."""
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size")
     distinct = docs.groupBy("doc_id", "source", _digest(), size)
     units = materialize(distinct.agg(F.count("*").alias("n_rows")))
@@ -124,27 +131,42 @@ def _rounded_units(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
     sources = broadcast_if_small(sources, extent["n_sources"])
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Equal rows get the whole part of their extra copies outright, and one row has the rest.
+    extra = rate % 1 * F.col("n_rows")
     leaves = (
         units.join(sources, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "doc_id", "digest"))
         .withColumn("group", F.pmod("draw", "groups"))
-        .withColumns({"whole": F.floor(rate), "chance": rate % 1, "words": words})
+        .withColumns({"whole": F.floor(rate), "n_extra": F.floor(extra), "chance": extra % 1})
         .drop("name", "groups")
     )
     # The last open chance of a source goes to the nearer end.
-    copies = F.col("whole") + (F.col("chance") >= 0.5).cast("long")
-    return _round_up_the_tree(leaves, extent["groups"], recipe.group_size).withColumn(
-        "copies", copies
+    n_extra = F.col("n_extra") + (F.col("chance") >= 0.5).cast("long")
+    copies = F.col("whole") + (n_extra == F.col("n_rows")).cast("long")
+    return _round_up_the_tree(leaves, extent["groups"], recipe.group_size).withColumns(
+        {"copies": copies, "n_extra": n_extra % F.col("n_rows")}
     )
 
 
+def _deal_extra_copies(rows: DataFrame) -> DataFrame:
+    """Each ``row`` that is taken and its ``copies``, with one more for ``n_extra`` of a unit."""
+    # Other columns decide which rows these are. The number only spreads out rows that are alike.
+    content = F.xxhash64(F.to_json("row", {"timeZone": "UTC"}))
+    rows = materialize(rows.withColumns({"content": content, "n": F.monotonically_increasing_id()}))
+    placed = with_total_before(rows, ["unit", "content", "n"], F.lit(1), "place")
+    # The places of a unit are consecutive, so they leave every remainder once.
+    gets_extra = F.col("place") % F.col("n_rows") < F.col("n_extra")
+    copies = F.col("copies") + gets_extra.cast("long")
+    return placed.select("row", copies.alias("copies")).where("copies > 0")
+
+
 def _round_up_the_tree(unsettled: DataFrame, n_groups: int, fan_in: int) -> DataFrame:
     """Round within groups, and merge ``fan_in`` groups at a time until each source has one."""
 
     def round_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("draw")
-        chances, words, draws = (group[name].to_numpy() for name in ("chance", "words", "draw"))
-        rounded = pa.array(round_pivotally(chances, words, draws.view(np.uint64)))
+        chances, sizes, draws = (group[name].to_numpy() for name in ("chance", "size", "draw"))
+        rounded = pa.array(round_pivotally(chances, sizes, draws.view(np.uint64)))
         return group.set_column(group.column_names.index("chance"), "chance", rounded)
 
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)

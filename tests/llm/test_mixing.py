@@ -72,6 +72,14 @@ def test_odd_rows_are_repeated_as_planned_with_all_their_columns(spark):
     assert tuples((r.doc_id, len(words_of(r.text))) for r in mixed.collect()) == tuples(planned)
 
 
+def test_equal_rows_are_rounded_one_by_one(spark):
+    rows = [(None, "one two three", "a", n) for n in range(101)]
+    docs, recipe = documents(spark, rows, "source string, n long"), Recipe(share=0.4)
+    assert Counter(row.copies for row in plan_mix(docs, recipe).collect()) == {1: 40, 0: 61}
+    taken = [row.n for row in mix_documents(docs, recipe).collect()]
+    assert len(taken) == len(set(taken)) == 40
+
+
 def test_weights_by_name_and_a_budget_that_cannot_be_met(spark):
     rows = [(n, "ten words " * 5, source) for n, source in enumerate(["a", "b", None] * 10)]
 
