@@ -7,7 +7,10 @@ A query stops once no row outside its best ``k`` can still reach them, and only
 their final scores. Many queries share one pass over the lists.
 """
 
+import heapq
+import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,10 @@ _QUERIES_PER_PASS = 256
 # Up to this squared length, the inner product of any two vectors fits a 64-bit integer.
 _MAX_SQUARED_LENGTH = 9.2e18
 
+# Scores are ranked as decimals, in which those that do not fit a long stand just beyond its ends.
+_LEAST_SCORE, _GREATEST_SCORE = -(2**63), 2**63 - 1
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.decimal128(19)})
+
 
 def top_inner_products(
     embeddings: DataFrame,
@@ -46,30 +53,35 @@ def top_inner_products(
     ``floor(scale * x)``, and a score is the exact inner product. A query never finds the row with
     its own id. Ties go to the smaller id, and with fewer than ``k`` candidates all are returned.
 
-    Rows take no part if the id or the vector is null, a component is null or not finite, or the
-    vector is so long that scores would overflow. A repeated id counts once, with its smallest
-    vector. Shorter vectors are filled up with zeros. Other columns are ignored, and an empty
-    table gives an empty result.
+    Rows take no part if the id or the vector is null, or a component is null or not finite. The
+    job fails if a score that it would return does not fit a long. A repeated id counts once, with
+    its smallest vector. Shorter vectors are filled up with zeros. Other columns are ignored, and
+    an empty table gives an empty result.
     """
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         weights, values = as_matrices(asked, stored)
-        query_ids, weights = _quantized(asked["vec_id"].to_numpy(), weights, scale)
-        vec_ids, values = _quantized(stored["vec_id"].to_numpy(), values, scale)
-        lists, found = SortedLists(values), [np.zeros((2, 0), np.int64)]
-        for first in range(0, len(weights), _QUERIES_PER_PASS):
-            part = slice(first, first + _QUERIES_PER_PASS)
-            for _, which, rows in lists.contenders(weights[part], query_ids[part, None] == vec_ids, k):
-                found.append(np.stack([first + which, rows]))
-        which, rows = np.hstack(found)
-        scores = pair_products(weights.astype(np.int64), values.astype(np.int64), which, rows)
-        return best_hits(query_ids[which], vec_ids[rows], scores, k)
+        query_ids, vec_ids = asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
+        short_query, short_row = _is_short(weights, scale), _is_short(values, scale)
+        hits = [_HITS.empty_table()]
+        for find, which, rows in (
+            (_hits_by_bounds, short_query, short_row),
+            (_hits_of_any_size, short_query, ~short_row),
+            (_hits_of_any_size, ~short_query, np.ones_like(short_row)),
+        ):
+            if which.any() and rows.any():
+                sides = query_ids[which], weights[which], vec_ids[rows], values[rows]
+                hits.append(find(*sides, scale, k))
+        return pa.concat_tables(hits).combine_chunks()
 
     n_shards = max(-(-embeddings.count() // shard_rows), 1)
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1)))
     rows = finite_vectors(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards))
     probes = finite_vectors(queries).withColumn("shard", every_shard)
-    return ranked(search_shards(rows, probes, search, "long", queries_per_tile), k)
+    best = ranked(search_shards(rows, probes, search, "decimal(19)", queries_per_tile), k)
+    overflow = F.format_string("The score of %d and %d does not fit a long.", "query_id", "vec_id")
+    score = F.when(best["score"].between(_LEAST_SCORE, _GREATEST_SCORE), best["score"].cast("long"))
+    return best.withColumn("score", score.otherwise(F.raise_error(overflow)))
 
 
 class SortedLists:
@@ -122,8 +134,52 @@ class SortedLists:
             yield depth, seen + is_unread * (low + high) / 2, is_unread * (high - low) / 2
 
 
-def _quantized(ids: np.ndarray, matrix: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+def _is_short(matrix: np.ndarray, scale: float) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return (np.floor(scale * matrix) ** 2).sum(axis=1) <= _MAX_SQUARED_LENGTH
+
+
+def _hits_by_bounds(
+    query_ids: np.ndarray,
+    weights: np.ndarray,
+    vec_ids: np.ndarray,
+    values: np.ndarray,
+    scale: float,
+    k: int,
+) -> pa.Table:
+    """The best hits among vectors so short that none of their scores can overflow."""
+    weights, values = np.floor(scale * weights), np.floor(scale * values)
+    lists, found = SortedLists(values), [np.zeros((2, 0), np.int64)]
+    for first in range(0, len(weights), _QUERIES_PER_PASS):
+        part = slice(first, first + _QUERIES_PER_PASS)
+        for _, which, rows in lists.contenders(weights[part], query_ids[part, None] == vec_ids, k):
+            found.append(np.stack([first + which, rows]))
+    which, rows = np.hstack(found)
+    scores = pair_products(weights.astype(np.int64), values.astype(np.int64), which, rows)
+    return best_hits(query_ids[which], vec_ids[rows], scores, k).cast(_HITS)
+
+
+def _hits_of_any_size(
+    query_ids: np.ndarray,
+    weights: np.ndarray,
+    vec_ids: np.ndarray,
+    values: np.ndarray,
+    scale: float,
+    k: int,
+) -> pa.Table:
+    """The best hits from scoring every pair in Python's integers, which cannot overflow."""
+    values, hits = _whole_numbers(values, scale), []
+    for query_id, query in zip(query_ids, weights, strict=True):
+        pairs = zip(-(values @ _whole_numbers(query, scale)), vec_ids, strict=True)
+        for negated, vec_id in heapq.nsmallest(k, (pair for pair in pairs if pair[1] != query_id)):
+            score = min(max(-negated, _LEAST_SCORE - 1), _GREATEST_SCORE + 1)
+            hits.append({"query_id": query_id, "vec_id": vec_id, "score": score})
+    return pa.Table.from_pylist(hits, _HITS)
+
+
+def _whole_numbers(components: np.ndarray, scale: float) -> np.ndarray:
+    def whole(x: float) -> int:
+        return math.floor(scale * x if math.isfinite(scale * x) else Fraction(scale) * Fraction(x))
+
     with np.errstate(over="ignore"):
-        whole = np.floor(scale * matrix)
-        fits = (whole**2).sum(axis=1) <= _MAX_SQUARED_LENGTH
-    return ids[fits], whole[fits]
+        return np.frompyfunc(whole, 1, 1)(components)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from fareloom.llm.centroid_graph import CentroidGraph, balanced_centroids
 from fareloom.llm.exact_search import SortedLists, top_inner_products
@@ -50,12 +51,28 @@ def unit_rows(n_rows, width, seed=0):
 def test_exact_search_with_ties_copies_and_odd_rows_in_many_tiles(spark):
     vectors = (np.random.default_rng(0).integers(-3, 4, (150, 3)) / 300).tolist()
     rows = list(enumerate([*vectors, *[[0.01, -0.01, 0.0]] * 70, [0.0] * 3, [0.02], []]))
-    odd = [*UNUSABLE, rows[0], (7, [8.0, 8.0, 8.0]), (904, [1e300, 0.0, 0.0])]
+    rows.append((904, [0.0, 0.0, 0.0, 1e300]))
+    odd = [*UNUSABLE, rows[0], (7, [8.0, 8.0, 8.0])]
     table = with_clashing_columns(embeddings(spark, [*rows, *odd]))
     found = top_inner_products(table, table, shard_rows=60, queries_per_tile=100)
     assert tuples(found) == tuples(best_by(quantised_product, rows, rows))
 
 
+def test_long_vectors_take_part_while_the_returned_scores_fit(spark):
+    rows = [(1, [1.0, 2.0]), (2, [-3.0, 1.0]), (3, [2e7, 0.0]), (4, [-1e12, 0.5])]
+    table = embeddings(spark, rows)
+    found = top_inner_products(table, table, k=2, shard_rows=1)
+    assert dict(found.dtypes)["score"] == "bigint"
+    assert tuples(found) == tuples(best_by(quantised_product, rows, rows, 2))
+
+
+@pytest.mark.parametrize("component", [1e300, -1e308])
+def test_a_returned_score_that_overflows_is_an_error(spark, component):
+    table = embeddings(spark, [(1, [1.0]), (904, [component, 0.0, 0.0])])
+    with pytest.raises(SparkRuntimeException, match="1 and 904 does not fit a long"):
+        top_inner_products(table, table.where("vec_id = 1")).collect()
+
+
 def test_exact_scores_that_doubles_cannot_tell_apart(spark):
     rows = [(n, [5e6, n / 256]) for n in range(1, 40)]
     table = embeddings(spark, rows)
