@@ -25,15 +25,48 @@ from fareloom.plans.supporting.price_index import (
     monthly_indexes,
 )
 from fareloom.scratch import materialize
+from fareloom.sizing import sized_for_join
 from fareloom.sources.store import StoredTable, content_stamp
 from fareloom.sources.tables import literal_table
 
 _VALUE_KEY = ["series", "year", "period"]
 
 
-def file_checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
+def file_checksums(files: DataFrame, lines: DataFrame, known: StoredTable) -> DataFrame:
     """The ``sha256`` of each ``file_name`` among the supporting files and the flat files.
 
+    A flat file is recognised by a *fingerprint*, a sum of hashes of its lines to which all tasks
+    add. Only files whose fingerprint is not in ``known`` are hashed anew, and then recorded there.
+    """
+    editions = materialize(_fingerprints(lines))
+
+    def build() -> DataFrame:
+        schema = "file_name string, fingerprint string, sha256 string"
+        stored = known.read() if known.exists() else literal_table(known.spark, [], schema)
+        kept = editions.join(stored, editions.columns)
+        fresh = editions.join(stored, editions.columns, "left_anti")
+        fresh = sized_for_join(fresh.withColumnRenamed("file_name", "name"))
+        same_file = F.col("file_name").eqNullSafe(F.col("name"))
+        hashed = _flat_checksums(lines.join(fresh, same_file, "left_semi"))
+        return kept.unionByName(hashed.join(fresh, same_file).drop("name"))
+
+    flat = known.ensure(build, content_stamp(editions)).drop("fingerprint")
+    return files.select("file_name", content.sha256().alias("sha256")).unionByName(flat)
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """A ``fingerprint`` of each file's lines and their order, wherever their numbers start."""
+    firsts = lines.groupBy(F.col("file_name").alias("name")).agg(F.min("line_no").alias("first"))
+    placed = lines.join(sized_for_join(firsts), F.col("file_name").eqNullSafe(F.col("name")))
+    place = F.col("line_no") - F.col("first")
+    line_hash = F.xxhash64(place, "line_text", F.isnull(place), F.isnull("line_text"))
+    fingerprint = F.concat_ws(":", F.count("*"), F.sum(line_hash.cast("decimal(20)")))
+    return placed.groupBy("file_name").agg(fingerprint.alias("fingerprint"))
+
+
+def _flat_checksums(lines: DataFrame) -> DataFrame:
+    """The ``sha256`` of each ``file_name`` among ``lines``.
+
     A flat file counts as its lines in order, each ended by a line feed. Such a hash cannot be
     split, so the lines of one file stream through one task.
     """
@@ -47,8 +80,7 @@ def file_checksums(files: DataFrame, lines: DataFrame) -> DataFrame:
             yield pa.record_batch({"file_name": [name], "sha256": [digest.hexdigest()]})
 
     in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no", "line_text")
-    flat = in_order.select("file_name", "line_text").mapInArrow(hash_lines, "file_name string, sha256 string")
-    return files.select("file_name", content.sha256().alias("sha256")).unionByName(flat)
+    return in_order.select("file_name", "line_text").mapInArrow(hash_lines, "file_name string, sha256 string")
 
 
 def reload_supporting_files(
@@ -66,7 +98,8 @@ def reload_supporting_files(
     spark = files.sparkSession
     fuel, indexes = fuel_table(spark, out_dir), index_table(spark, out_dir)
     before = materialize(_stored_values(fuel, indexes, "old_value"))
-    checksums = materialize(file_checksums(files, lines))
+    known = StoredTable(spark, f"{out_dir}/flat_file_editions")
+    checksums = materialize(file_checksums(files, lines, known))
     is_sheet = F.col("file_name") == WEEKLY_FUEL_SHEET
 
     def build_indexes() -> DataFrame:

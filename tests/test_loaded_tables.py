@@ -10,7 +10,9 @@ from fareloom.plans.demand.estimation_table import run_estimation_table
 from fareloom.plans.loads import tickets
 from fareloom.plans.loads.financials import run_carrier_financials
 from fareloom.plans.panel.from_archives import run_unit_costs_from_archives
+from fareloom.plans.supporting import reload as reloading
 from fareloom.plans.supporting.reload import reload_supporting_files
+from fareloom.sources.store import StoredTable
 from tests.building import deliver, fetch, support_file, table
 from tests.comparing import assert_same_rows, data_files, tuples
 from tests.test_by_hand import PLACES
@@ -115,3 +117,21 @@ def test_a_revised_file_of_the_same_name_and_size_is_reloaded(spark, out_dir):
     stored = data_files(out_dir)
     assert all(old == new for *_, old, new in reload(3, "M03 8", "M02 7"))
     assert data_files(out_dir) == stored
+
+
+def test_only_changed_flat_files_are_hashed_again(spark, out_dir, monkeypatch):
+    flat_checksums, hashed = reloading._flat_checksums, []
+
+    def recording(lines):
+        hashed.append({row.file_name for row in lines.collect()})
+        return flat_checksums(lines)
+
+    monkeypatch.setattr(reloading, "_flat_checksums", recording)
+    files, known = table(spark, "support_files"), StoredTable(spark, f"{out_dir}/known")
+    for texts in [{"a": "1", "b": "2", "c": "3"}, *[{"a": "1", "b": "4"}] * 2]:
+        rows = [{"file_name": name, "line_no": 1, "line_text": text} for name, text in texts.items()]
+        found = reloading.file_checksums(files, table(spark, "price_index_lines", *rows), known)
+        assert dict(tuples(found)) == {
+            name: hashlib.sha256(f"{text}\n".encode()).hexdigest() for name, text in texts.items()
+        }
+    assert hashed == [{"a", "b", "c"}, {"b"}]
