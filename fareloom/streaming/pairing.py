@@ -1,9 +1,9 @@
 """Pairing market records with their tickets when the two feeds arrive separately.
 
-Spark's outer stream-to-stream join needs a watermark and drops what comes after it. Its inner
-join needs none and gives each record exactly once, whenever its ticket turns up. Such a row is
-final and is stored under the number of its ``batch``. Until then the record is stored unpaired,
-under a null batch.
+No row may be dropped as late, so a stream-to-stream join would have to keep both feeds in the
+executors' state for ever. Instead, each feed's distinct rows are stored under the number of the
+``batch`` that brought them, and each batch joins those tables. A record whose ticket has turned up
+is final and is stored under that batch. Until then it is stored unpaired, under a null batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.periods import QUARTER
 from fareloom.scratch import materialize_measured, output_folder
+from fareloom.sizing import spread_by
 from fareloom.sources.store import StoredTable, in_periods
 from fareloom.sources.tables import stream_table
 from fareloom.streaming.runner import catch_up
@@ -20,6 +21,7 @@ MAX_LAG_DAYS = 30
 
 _MICROS_PER_SECOND = 1_000_000
 _MARKET_COLUMNS = ("mkt_id", "itin_id", *QUARTER, "market_fare")
+_TICKET_COLUMNS = ("itin_fare", "dollar_cred", "received_at")
 
 
 def _judged(records: DataFrame) -> DataFrame:
@@ -39,28 +41,57 @@ def _judged(records: DataFrame) -> DataFrame:
     )
 
 
+def _remember(table: StoredTable, rows: DataFrame, key: str, number: int) -> DataFrame:
+    """Store one row per new ``key`` under this batch, and return the rows of all batches so far."""
+    n_rows = rows.count()
+    if table.exists():
+        known = table.read().where(F.col("batch") < number).select(key, "batch")
+        n_rows += known.count()
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    others = [name for name in rows.columns if name not in (key, "batch")]
+    firsts = (
+        spread_by(rows, n_rows, key)
+        .groupBy(key)
+        .agg(*(F.first(name).alias(name) for name in others), F.min("batch").alias("batch"))
+    )
+    table.replace(firsts.where(F.col("batch") == number), {(number,): ""})
+    return table.read()
+
+
+def _changed(records: DataFrame, tickets: DataFrame, number: int) -> DataFrame:
+    """The records that came with this batch or whose ticket did, each with its ``ticket`` if any."""
+    n_rows = records.count() + tickets.count()
+    tickets = tickets.select("itin_id", F.struct(*_TICKET_COLUMNS, "batch").alias("ticket"))
+    return (
+        spread_by(records, n_rows, "itin_id")
+        .join(spread_by(tickets, n_rows, "itin_id").hint("merge"), "itin_id", "left")
+        .where(F.greatest("batch", "ticket.batch") == number)
+        .withColumn("batch", F.when(F.isnotnull("ticket"), number))
+    )
+
+
 def keep_pairs(markets: DataFrame, tickets: DataFrame, out_dir: str) -> DataFrame:
     """Keep one stored row per market record, paired or not, whichever feed delivers first."""
-    pairs = StoredTable(markets.sparkSession, f"{out_dir}/ticket_pairs", ["year", "batch"])
+    spark = markets.sparkSession
+    pairs = StoredTable(spark, f"{out_dir}/ticket_pairs", ["year", "batch"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        rows, seen = materialize_measured(
-            _judged(batch.withColumn("batch", F.when(F.isnotnull("ticket"), number))),
-            years=F.collect_set("year"),
-        )
-        is_open = F.isnull("batch")
-        final, waiting = rows.where(~is_open), rows.where(is_open)
+        def so_far(feed: str, key: str) -> DataFrame:
+            table = StoredTable(spark, f"{pairs.side_path}/{feed}s", ["batch"], rebalance=False)
+            arrived = batch.where(F.isnotnull(feed)).select(f"{feed}.*")
+            return _remember(table, arrived.withColumn("batch", F.lit(number)), key, number)
+
+        changed = _changed(so_far("market", "mkt_id"), so_far("ticket", "itin_id"), number)
+        rows, seen = materialize_measured(_judged(changed), years=F.collect_set("year"))
         touched = [(year, part) for year in seen["years"] for part in (None, number)]
         if pairs.exists():
-            earlier = pairs.read().where(in_periods(pairs.partition_by, touched) & is_open)
-            waiting = waiting.unionByName(earlier).distinct()
-        still_waiting = waiting.join(final, "mkt_id", "left_anti")
-        pairs.replace(final.unionByName(still_waiting), dict.fromkeys(touched, ""))
-
-    arrivals = markets.select(*_MARKET_COLUMNS, "received_at").dropDuplicates(["mkt_id"])
-    ticket = F.struct("itin_fare", "dollar_cred", "received_at").alias("ticket")
-    matches = arrivals.join(tickets.select("itin_id", ticket).dropDuplicates(["itin_id"]), "itin_id")
-    events = matches.unionByName(arrivals, allowMissingColumns=True)
+            waiting = pairs.read().where(in_periods(pairs.partition_by, touched) & F.isnull("batch"))
+            rows = rows.unionByName(waiting.join(rows, "mkt_id", "left_anti"))
+        pairs.replace(rows, dict.fromkeys(touched, ""))
+
+    market = F.struct(*_MARKET_COLUMNS, "received_at").alias("market")
+    ticket = F.struct("itin_id", *_TICKET_COLUMNS).alias("ticket")
+    events = markets.select(market).unionByName(tickets.select(ticket), allowMissingColumns=True)
     return catch_up(events, pairs, apply).drop("batch")
 
 

@@ -90,6 +90,18 @@ def test_a_late_ticket_rewrites_no_final_row(spark, tmp_path, out_dir):
     assert set() < final < data_files(f"{out_dir}/ticket_pairs")
 
 
+def test_pairing_keeps_each_row_once_and_none_in_executor_state(spark, tmp_path, out_dir):
+    for itin_ids in ([1, 1, 2], [2, 3]):
+        deliver(tmp_path, "survey_markets", [{"itin_id": n, "mkt_id": n} for n in itin_ids])
+        deliver(tmp_path, "survey_tickets", [{"itin_id": n + 1} for n in itin_ids])
+        pairs = pairing.run_stream_ticket_market_join(spark, str(tmp_path), out_dir)
+    assert tuples(pairs.select("mkt_id", "is_paired")) == [(1, False), (2, True), (3, True)]
+    progress = Folder(spark, f"{out_dir}/_ticket_pairs/stream")
+    assert progress.has("commits") and not progress.has("state")
+    tickets = StoredTable(spark, f"{out_dir}/_ticket_pairs/tickets").read()
+    assert tuples(tickets.select("itin_id", "batch")) == [(2, 0), (3, 0), (4, 1)]
+
+
 def test_thirty_days_apart_still_pair(spark, tmp_path):
     lags = {1: {"days": 30}, 2: {"days": 30, "microseconds": 1}, 3: {"seconds": -1.9}}
     deliver(tmp_path, "survey_markets", [{"itin_id": itin_id} for itin_id in [*lags, 4]])
