@@ -7,6 +7,7 @@ import pytest
 
 from fareloom.plans.manifest.reload import run_changed_archive_reload
 from fareloom.sources import archives
+from fareloom.streaming.archives import run_stream_archive_ingest
 from tests.building import deliver, fetch
 
 
@@ -28,3 +29,9 @@ def test_a_reload_spreads_its_records(spark, one_file_of_archives, out_dir):
     run_changed_archive_reload(spark, one_file_of_archives, out_dir)
     sizes = records_by_file(f"{out_dir}/raw_records")
     assert sum(sizes) == 10_000 and max(sizes) <= 2000
+
+
+def test_an_ingest_spreads_its_records(spark, one_file_of_archives, out_dir):
+    run_stream_archive_ingest(spark, one_file_of_archives, out_dir)
+    sizes = records_by_file(f"{out_dir}/ingested_records")
+    assert sum(sizes) == 10_000 and max(sizes) <= 2000
