@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import count_distinct_tinyints
+from fareloom.sizing import spread_by
 from fareloom.sources.tables import read_table
 
 
 def link_problems(tickets: DataFrame, markets: DataFrame, coupons: DataFrame) -> DataFrame:
     """One row per itinerary and ``problem``, with its extent ``n``; none for a sound itinerary.
 
-    The tables are stacked and counted rather than joined, so copies collapse before the shuffle
-    and never multiply. In the stack, only tickets lack ``mkt_id`` and only coupons have
-    ``seq_num``.
+    The tables are stacked and counted rather than joined, so copies never multiply and take no
+    memory. Nearly every trip is a group of its own, so the number of tasks follows the number of
+    rows. In the stack, only tickets lack ``mkt_id`` and only coupons have ``seq_num``.
     """
     stacked = (
         coupons.select("itin_id", "mkt_id", "seq_num")
         .unionByName(markets.select("itin_id", "mkt_id"), allowMissingColumns=True)
         .unionByName(tickets.select("itin_id", "coupons"), allowMissingColumns=True)
     )
-    trips = stacked.groupBy("itin_id", "mkt_id").agg(
+    n_rows = stacked.count()
+    by_trip = spread_by(stacked, n_rows, "itin_id", "mkt_id")
+    trips = by_trip.groupBy("itin_id", "mkt_id").agg(
         F.count_if(F.isnull("seq_num")).alias("own_rows"),
         F.count("seq_num").alias("coupon_rows"),
         count_distinct_tinyints("seq_num").alias("legs"),
@@ -33,7 +36,8 @@ def link_problems(tickets: DataFrame, markets: DataFrame, coupons: DataFrame) ->
         "coupon_count": F.max("stated_legs") - F.sum(legs),
         "repeated": F.sum(F.greatest(own_rows - 1, F.lit(0)) + F.col("coupon_rows") - legs),
     }
-    itineraries = trips.groupBy("itin_id").agg(*(n.alias(name) for name, n in problems.items()))
+    by_itinerary = spread_by(trips, n_rows, "itin_id").groupBy("itin_id")
+    itineraries = by_itinerary.agg(*(n.alias(name) for name, n in problems.items()))
     return itineraries.unpivot("itin_id", list(problems), "problem", "n").where(F.col("n") != 0)
 
 

@@ -69,6 +69,14 @@ def test_linkage_drops_copies_in_the_shuffles_of_its_joins(spark, tiny_dir, plan
     assert len(shuffled_inputs(plan)) == 4
 
 
+def test_the_link_check_takes_more_tasks_for_more_rows(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    for n_rows in (1000, 5000):
+        rows = spark.range(n_rows).selectExpr("id itin_id", "id mkt_id", "1Y seq_num", "1Y coupons")
+        plan = plan_of(links.link_problems(rows, rows, rows))
+        assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == [str(3 * n_rows // 10)] * 2
+
+
 def test_only_the_newest_row_of_each_task_is_shuffled(spark, tiny_dir, plan_of):
     plan = plan_of(newest_filings(read_table(spark, tiny_dir, "traffic_segments")))
     assert "row_number(), 1, Partial" in plan
