@@ -3,13 +3,18 @@
 The table is dealt into *buckets* by key, as many as the size of the corpus calls for. Executors
 get the commonest keys. Texts are read in *blocks*, and each block asks the buckets for its other
 keys, so a result does not depend on which keys were broadcast.
+
+Questions and answers take several times the room of the texts. So the texts are served in a few
+*waves*, and the files of one wave are dropped before the next begins.
 """
 
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import pairwise
-from typing import Any
+from typing import Any, Literal, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +24,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.llm.batches import Batches, ranges, run_offsets, sliced_rows
+from fareloom.llm.batches import Batches, offsets_of, ranges, run_offsets, sliced_rows
 from fareloom.llm.words import scramble
-from fareloom.scratch import materialize
+from fareloom.scratch import IterationState, materialize, temporary_shuffles
 
 # Columns of equal length: 64-bit keys, how often each row was seen, and any further integers.
 Rows = tuple[np.ndarray, ...]
 
 # The text in a block, and the text of the corpus for which the table gets one more bucket.
 _BLOCK_BYTES = 4 * 1024 * 1024
-_LEAST_BUCKETS = 256
+_BUCKET_BYTES = 16 * 1024 * 1024
+_LEAST_BUCKETS = 64
+
+# Every wave reads the whole table, so their number must not grow with the corpus.
+_MOST_WAVES = 8
+_LEAST_WAVE_BYTES = 16 * 1024 * 1024
 
-# A task merges and hands in what it has counted once that takes this much memory.
-_FLUSH_BYTES = 64 * 1024 * 1024
+# A task merges what it has counted once that takes this much memory.
+_FLUSH_BYTES = 32 * 1024 * 1024
 
 _DEALT_TYPE = pa.list_(pa.struct({"bucket": pa.int64(), "keys": pa.binary()}))
 _ANSWER_SCHEMA = pa.schema({"block": pa.int64(), "rows": pa.binary()})
@@ -44,6 +54,7 @@ class KeyedTally:
     frequent_keys: Broadcast
     others: DataFrame
     n_buckets: int
+    corpus_bytes: int
 
     def map_blocks(
         self,
@@ -55,7 +66,24 @@ class KeyedTally:
         """The results of ``work(block, texts, rows)`` for blocks that hold each of ``docs`` once.
 
         ``rows`` are those of ``keys_of(texts)`` that are not broadcast, or None if there are none.
+        ``docs`` are read once per wave and must have the same rows each time.
         """
+        n_bytes = _text_bytes(docs)
+        all_waves = max(n_bytes, self.corpus_bytes, _MOST_WAVES * _LEAST_WAVE_BYTES)
+        n_waves = max(-(-_MOST_WAVES * n_bytes // all_waves), 1)
+        waves = [docs.where(F.pmod(F.xxhash64("text"), n_waves) == n) for n in range(n_waves)]
+        with temporary_shuffles(docs.sparkSession):
+            results = [self._serve(wave, keys_of, work, schema) for wave in waves]
+        return reduce(DataFrame.union, results)
+
+    def _serve(
+        self,
+        docs: DataFrame,
+        keys_of: Callable[[pa.Array], np.ndarray],
+        work: Callable[[pa.RecordBatch, pa.Array, Rows | None], pa.Table],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """The stored results of one wave."""
         frequent_keys, n_buckets = self.frequent_keys, self.n_buckets
 
         def cut_blocks(batches: Batches) -> Batches:
@@ -67,7 +95,7 @@ class KeyedTally:
 
         def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
             answers = []
-            for rows in map(_unpack, stored["rows"]):
+            for rows in map(_unpack_sparse, stored["rows"]):
                 for block, cell in zip(asked["block"].to_pylist(), asked["keys"], strict=True):
                     (keys,) = _unpack(cell)
                     starts, stops = (rows[0].searchsorted(keys, side) for side in ("left", "right"))
@@ -82,13 +110,14 @@ class KeyedTally:
 
         cut = docs.mapInArrow(cut_blocks, "docs binary, asked array<struct<bucket long, keys binary>>")
         # Once stored, the block numbers stay the same however often a task is run again.
-        blocks = materialize(cut.withColumn("block", F.monotonically_increasing_id()))
+        steps = IterationState()
+        blocks, _ = steps.advance(cut.withColumn("block", F.monotonically_increasing_id()))
         asked = blocks.select("block", F.inline("asked")).groupBy("bucket")
         answers = asked.cogroup(self.others.groupBy("bucket")).applyInArrow(
             answer, "block long, rows binary"
         )
         served = blocks.select("block", "docs").groupBy("block").cogroup(answers.groupBy("block"))
-        return served.applyInArrow(work_on, schema)
+        return steps.advance(served.applyInArrow(work_on, schema))[0]
 
 
 def tally_by_key(
@@ -101,14 +130,13 @@ def tally_by_key(
 
     Returns the rows of the commonest keys, at most ``frequent_rows``, and the table of the rest.
     """
-    n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_buckets = max(-(-n_bytes // _BLOCK_BYTES), _LEAST_BUCKETS)
+    n_bytes = _text_bytes(docs)
+    n_buckets = max(-(-n_bytes // _BUCKET_BYTES), _LEAST_BUCKETS)
 
     def count_buckets(batches: Batches) -> Batches:
-        counted = (count(texts) for _, texts in sliced_rows(batches, _BLOCK_BYTES))
-        for parts in _gathered(counted):
-            if dealt := list(_dealt(merge(parts), n_buckets)):
-                yield pa.record_batch(list(zip(*dealt, strict=True)), ["bucket", "rows"])
+        counted = (count(texts) for _, texts in sliced_rows(batches))
+        for bucket, cell in _summed_by_bucket(counted, merge, n_buckets):
+            yield pa.record_batch({"bucket": [bucket], "rows": [cell]})
 
     def sum_bucket(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         summed = []
@@ -120,11 +148,13 @@ def tally_by_key(
 
     counted = docs.select("text").mapInArrow(count_buckets, "bucket long, rows binary")
     schema = "bucket long, is_frequent boolean, rows binary"
-    table = materialize(counted.groupBy("bucket").applyInArrow(sum_bucket, schema))
+    with temporary_shuffles(docs.sparkSession):
+        table = materialize(counted.groupBy("bucket").applyInArrow(sum_bucket, schema))
     cells = table.where("is_frequent").select("rows").toArrow()["rows"]
     frequent = concatenated([_taken(count(pa.array([""])), np.arange(0)), *map(_unpack, cells)])
     keys = docs.sparkSession.sparkContext.broadcast(frequent[0])
-    return frequent, KeyedTally(keys, table.where("NOT is_frequent").drop("is_frequent"), n_buckets)
+    others = table.where("NOT is_frequent").drop("is_frequent")
+    return frequent, KeyedTally(keys, others, n_buckets, n_bytes)
 
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +173,10 @@ def concatenated(parts: Sequence[Rows]) -> Rows:
     return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
 def _taken(rows: Rows, places: np.ndarray) -> Rows:
     return tuple(column.take(places, axis=0) for column in rows)
 
@@ -159,6 +193,27 @@ def _gathered(parts: Iterator[Rows]) -> Iterator[list[Rows]]:
         yield held
 
 
+def _summed_by_bucket(
+    parts: Iterator[Rows], merge: Callable[[Sequence[Rows]], Rows], n_buckets: int
+) -> Iterator[tuple[int, bytes]]:
+    """Partial sums of ``parts`` by bucket. They wait packed, and are merged a bucket at a time."""
+    held, n_bytes = defaultdict(list), 0
+
+    def flush() -> Iterator[tuple[int, bytes]]:
+        while held:
+            bucket, cells = held.popitem()
+            yield bucket, _pack(merge([_unpack(cell) for cell in pa.array(cells, pa.binary())]))
+
+    for part in parts:
+        for bucket, cell in _dealt(part, n_buckets):
+            held[bucket].append(cell)
+            n_bytes += len(cell)
+        if n_bytes >= _FLUSH_BYTES:
+            yield from flush()
+            n_bytes = 0
+    yield from flush()
+
+
 def _dealt(rows: Rows, n_buckets: int) -> Iterator[tuple[int, bytes]]:
     """Each bucket that gets some of ``rows``, with those rows packed."""
     buckets = (scramble(rows[0]) % n_buckets).astype(np.min_scalar_type(n_buckets))
@@ -187,31 +242,65 @@ def _narrowed(column: np.ndarray) -> np.ndarray:
     return column.astype(np.min_scalar_type(-reach - 1), copy=False)
 
 
-def _pack(rows: Rows) -> bytes:
-    return _zipped([_sparse(cells) if cells.ndim > 1 else cells for cells in map(_narrowed, rows)])
+@dataclass(frozen=True)
+class _SparseMatrix:
+    """A matrix as a bit mask per row, and the values of the cells that are not zero."""
+
+    width: int
+    masks: np.ndarray
+    values: np.ndarray
 
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Self:
+        is_set = matrix != 0
+        values = matrix.take(np.flatnonzero(is_set))
+        return cls(matrix.shape[1], np.packbits(is_set, axis=1), values)
 
-def _unpack(cell: pa.Scalar) -> Rows:
+    @cached_property
+    def _offsets(self) -> np.ndarray:
+        return offsets_of(np.einsum("rb->r", np.bitwise_count(self.masks), dtype=np.int32))
+
+    def take(self, places: np.ndarray, axis: Literal[0]) -> Self:
+        starts = self._offsets[places]
+        values = self.values.take(ranges(starts, self._offsets[places + 1] - starts))
+        return type(self)(self.width, self.masks.take(places, axis), values)
+
+    def dense(self) -> np.ndarray:
+        is_set = np.unpackbits(self.masks, axis=1, count=self.width).view(bool)
+        cells = np.zeros(is_set.size, self.values.dtype)
+        cells[np.flatnonzero(is_set)] = self.values
+        return cells.reshape(is_set.shape)
+
+
+def _pack(rows: Sequence[np.ndarray | _SparseMatrix]) -> bytes:
+    return _zipped([_encoded(column) for column in rows])
+
+
+def _unpack_sparse(cell: pa.Scalar) -> tuple[np.ndarray | _SparseMatrix, ...]:
     columns = _unzipped(cell.as_py())
-    return tuple(_dense(*cells) if isinstance(cells, tuple) else cells for cells in columns)
+    return tuple(_decoded(*cells) if isinstance(cells, tuple) else cells for cells in columns)
+
+
+def _unpack(cell: pa.Scalar) -> Rows:
+    columns = _unpack_sparse(cell)
+    return tuple(cells.dense() if isinstance(cells, _SparseMatrix) else cells for cells in columns)
 
 
-def _sparse(matrix: np.ndarray) -> tuple[tuple[int, ...], bytes, bytes]:
-    """Which cells are not zero, and their values byte by byte with the sign in the lowest bit."""
-    is_set = matrix != 0
-    values = matrix[is_set]
+def _encoded(column: np.ndarray | _SparseMatrix) -> np.ndarray | tuple[int, bytes, bytes]:
+    """A matrix as its masks, and its values byte by byte with the sign in the lowest bit."""
+    if isinstance(column, np.ndarray):
+        return _narrowed(column) if column.ndim == 1 else _encoded(_SparseMatrix.of(column))
+    values = _narrowed(column.values)
     folded = (values << 1) ^ (values >> 8 * values.itemsize - 1)
     planes = folded.view(np.uint8).reshape(-1, values.itemsize).T.copy()
-    return matrix.shape, _zipped(np.packbits(is_set)), _zipped(planes)
+    return column.width, _zipped(column.masks), _zipped(planes)
 
 
-def _dense(shape: tuple[int, ...], mask: bytes, values: bytes) -> np.ndarray:
+def _decoded(width: int, masks: bytes, values: bytes) -> _SparseMatrix:
     planes = _unzipped(values)
-    folded = np.frombuffer(planes.T.tobytes(), f"u{len(planes)}")
-    matrix = np.zeros(shape, f"i{len(planes)}")
-    is_set = np.unpackbits(_unzipped(mask), count=matrix.size).reshape(shape).view(bool)
-    matrix[is_set] = ((folded >> 1) ^ -(folded & 1)).view(matrix.dtype)
-    return matrix
+    folded = np.stack(list(planes), axis=1).view(f"u{len(planes)}").reshape(-1)
+    unfolded = ((folded >> 1) ^ -(folded & 1)).view(f"i{len(planes)}")
+    return _SparseMatrix(width, _unzipped(masks), unfolded)
 
 
 def _zipped(value: Any) -> bytes:
