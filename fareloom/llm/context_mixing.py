@@ -13,11 +13,12 @@ that was seen after it, a slot for the lower half. No two contexts share a slot.
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from fareloom.llm.batches import list_column, offsets_of, ranges, run_offsets, unpacked
-from fareloom.llm.keyed_tallies import Rows, concatenated, numbered, places_in
+from fareloom.llm.keyed_tallies import Rows, concatenated, numbered
 from fareloom.llm.words import LOW_BYTES, byte_windows
 
 # The contexts: this many preceding bytes, and the current word within the last eight.
@@ -90,15 +91,17 @@ class ContextOdds:
 
     def __init__(self, rows: Rows) -> None:
         keys, counts, symbols = rows
-        self._keys, upper = numbered(keys)
-        self._halves, lower = numbered(upper.astype(np.int64) * 16 + (symbols >> 4))
+        keys, upper = numbered(keys)
+        halves, lower = numbered(upper.astype(np.int64) * 16 + (symbols >> 4))
+        # An index builds its hash table once, however often it is asked.
+        self._keys, self._halves = pd.Index(keys), pd.Index(halves)
         self._upper = _slot_odds(upper, symbols >> 4, counts, len(self._keys))
         self._lower = _slot_odds(lower, symbols & 15, counts, len(self._halves))
 
     def of(self, keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """For each byte and half of it, its four log-odds as one number; 0 without counts."""
-        upper = places_in(keys, self._keys) * 16 + (symbols >> 4)
-        lower = places_in(upper, self._halves) * 16 + (symbols & 15)
+        upper = self._keys.get_indexer(keys) * 16 + (symbols >> 4)
+        lower = self._halves.get_indexer(upper) * 16 + (symbols & 15)
         return np.stack([self._upper.take(upper), self._lower.take(lower)], axis=1)
 
 

@@ -14,7 +14,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.batches import Batches, list_column, offsets_of, sliced_rows
+from fareloom.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    list_column,
+    offsets_of,
+    sliced_rows,
+    slices_within,
+)
 from fareloom.llm.context_mixing import (
     ByteStream,
     ContextOdds,
@@ -117,9 +124,19 @@ def _contexts(texts: pa.Array) -> np.ndarray:
 def _measure(
     model: Broadcast, batch: pa.RecordBatch, texts: pa.Array, rare_contexts: Rows | None
 ) -> pa.Table:
-    """Code each text, look up its frequent words, and list the others."""
+    """Measure a block slice by slice, since coding takes tens of times the room of its text."""
     odds, frequent = model.value
     tables = [odds, ContextOdds(rare_contexts)] if rare_contexts else [odds]
+    parts = slices_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    return pa.concat_tables(
+        _measure_slice(tables, frequent, batch[part], texts[part]) for part in parts
+    )
+
+
+def _measure_slice(
+    tables: list[ContextOdds], frequent: pa.Table, batch: pa.RecordBatch, texts: pa.Array
+) -> pa.Table:
+    """Code each text, look up its frequent words, and list the others."""
     words, offsets = _words(texts)
     stream = ByteStream(words, offsets)
     places = pc.index_in(words, frequent["word"])

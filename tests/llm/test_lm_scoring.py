@@ -2,15 +2,17 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.llm import keyed_tallies
+from fareloom.llm import keyed_tallies, lm_scoring
 from fareloom.llm.context_mixing import (
     ByteStream,
     ContextOdds,
@@ -87,6 +89,38 @@ def test_counters_do_not_overflow(spark, monkeypatch):
     assert (keys.tolist(), counts.tolist()) == ([299], [6 * 2**30])
 
 
+@pytest.mark.parametrize("flush_bytes", [1, 2**30])
+def test_a_task_merges_one_bucket_at_a_time(monkeypatch, flush_bytes):
+    def merge(parts):
+        n_merged.append(sum(len(part[0]) for part in parts))
+        return merge_counts(parts)
+
+    monkeypatch.setattr(keyed_tallies, "_FLUSH_BYTES", flush_bytes)
+    parts, n_merged = [count_contexts(stream_of(prose(n, 3000))) for n in range(4)], []
+    cells = keyed_tallies._summed_by_bucket(iter(parts), merge, 64)
+    summed = merge_counts([keyed_tallies._unpack(pa.scalar(cell)) for _, cell in cells])
+    assert sorted(zip(*summed, strict=True)) == sorted(zip(*merge_counts(parts), strict=True))
+    assert max(n_merged) < sum(n_merged) / 16
+
+
+def test_a_block_is_coded_in_slices_that_bound_its_memory(monkeypatch):
+    def measured(slice_bytes):
+        monkeypatch.setattr(lm_scoring, "SLICE_BYTES", slice_bytes, raising=False)
+        tracemalloc.start()
+        try:
+            return lm_scoring._measure(model, block, texts, None), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    texts = pa.array([prose(n % 5, 200) for n in range(1000)])
+    block = pa.record_batch({"doc_id": range(1000), "held_out": [False] * 1000})
+    words = pa.table({"word": ["ka"], "count": [1]})
+    model = SimpleNamespace(value=(*trained_on(prose(0, 500)), words))
+    (sliced, low), (whole, high) = measured(2**16), measured(2**30)
+    assert sliced.equals(whole)
+    assert low < high / 4
+
+
 @pytest.mark.parametrize("frequent_words", [0, 50, 10**6])
 def test_odd_rows_with_any_share_of_the_words_joined(spark, frequent_words):
     rows = odd_rows(prose(2, 300), prose(3, 300).upper(), "x" * 100)
