@@ -4,9 +4,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.plans.manifest.reload import run_changed_archive_reload
+from fareloom.scratch import materialize
 from fareloom.sources import archives
+from fareloom.sources.tables import read_table
 from fareloom.streaming.archives import run_stream_archive_ingest
 from tests.building import deliver, fetch
 
@@ -35,3 +38,19 @@ def test_an_ingest_spreads_its_records(spark, one_file_of_archives, out_dir):
     run_stream_archive_ingest(spark, one_file_of_archives, out_dir)
     sizes = records_by_file(f"{out_dir}/ingested_records")
     assert sum(sizes) == 10_000 and max(sizes) <= 2000
+
+
+@pytest.mark.parametrize(
+    "lengths", [[99] * 40, [990] * 4, [99] * 40 + [990] * 4], ids=["small", "large", "both"]
+)
+def test_no_task_exceeds_its_share_by_more_than_a_block(spark, tmp_path, monkeypatch, lengths):
+    """A record has 10 bytes, so a block holds 100 records and a task's share is 200."""
+    monkeypatch.setattr(archives, "TASK_CSV_BYTES", 2000)
+    fetches = [fetch("x", f"url{n}", "n\n" + "123456789\n" * own) for n, own in enumerate(lengths)]
+    deliver(tmp_path, "source_archives", [row | {"fetch_id": n} for n, row in enumerate(fetches)])
+    files = read_table(spark, str(tmp_path), "source_archives")
+    catalog = materialize(archives.inspect_archives(files))
+    records = archives.read_cell_maps(files, catalog, large_csv_bytes=1000)
+    by_task = records.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in by_task.collect()]
+    assert sum(sizes) == sum(lengths) and max(sizes) <= 300
