@@ -45,6 +45,16 @@ def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed pages back to the system.
+
+    Arrow and NumPy each keep theirs, where the other cannot use them. As Spark reuses its Python
+    workers, a step would otherwise run on top of what all earlier steps have freed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced_texts(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Whole texts in order, about ``limit`` bytes at a time, with null as the empty text."""
     for part in slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
@@ -55,6 +65,7 @@ def sliced_rows(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """``sliced_texts`` of the column ``text``, each slice with the rows that it came from."""
+    release_memory()
     for batch in batches:
         start = 0
         for texts in sliced_texts(batch["text"], limit):

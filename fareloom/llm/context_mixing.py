@@ -8,6 +8,9 @@ document's cost depends only on the counts and on the document itself.
 
 A context owns a slot of 16 counters for the upper half of the next byte and, for each upper half
 that was seen after it, a slot for the lower half. No two contexts share a slot.
+
+A byte and its longest context make an *event*, from which its other contexts follow. So a text
+takes one number per byte, and the predictors see each distinct event only once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,9 +20,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fareloom.llm.batches import list_column, offsets_of, ranges, run_offsets, unpacked
+from fareloom.llm.batches import (
+    list_column,
+    offsets_of,
+    ranges,
+    run_offsets,
+    slices_within,
+    unpacked,
+)
 from fareloom.llm.keyed_tallies import Rows, concatenated, numbered
-from fareloom.llm.words import LOW_BYTES, byte_windows
+from fareloom.llm.words import GOLDEN, LOW_BYTES, byte_windows
 
 # The contexts: this many preceding bytes, and the current word within the last eight.
 _ORDERS = (2, 3, 5)
@@ -29,15 +39,22 @@ _HISTORY = 8
 # those before its word. A stream has no tabs and a word no spaces, so no two contexts share a key.
 _TABS, _SPACES = (np.uint64(int.from_bytes(blank * _HISTORY)) for blank in (b"\t", b" "))
 
-# Slots whose counters are in memory at once.
+# By how far a byte is into its word: the bytes before it that some context reaches.
+_REACHED = ~LOW_BYTES[_HISTORY - np.maximum(np.arange(_HISTORY + 1), max(_ORDERS))]
+
+# Slots whose counters are in memory at once, and counts that are added up at once.
 _SLOTS_AT_ONCE = 4096
+_COUNTS_AT_ONCE = 32_768
+
+# By the exclusive or of two bytes: how many leading bits they share.
+_SHARED_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
 
 # Log-odds are stored as signed bytes in these units, from counts with this much added.
 _ODDS_UNIT = 1 / 12
 _PSEUDO_COUNT = 0.3
 
 # The gate: how far the byte is into its word, and which half of it is coded.
-_N_GATES = 2 * (_HISTORY + 1)
+_DEPTHS = np.arange(_HISTORY + 1, dtype=np.uint8)
 _FIRST_WEIGHTS = (0.25, 0.35, 0.1, 0.35)
 _MIXER_RATE = 0.16
 
@@ -63,52 +80,130 @@ class ByteStream:
         for back in range(1, _HISTORY + 1):
             in_word[back:] &= is_letter[:-back]
             depths += in_word
-        places = ranges(offsets[:-1], self.lengths)
-        self._history = byte_windows(data)[places]
-        self._symbols, self.depths = data[_HISTORY:][places], depths[_HISTORY:][places]
+        is_text = np.ones(len(data), bool)
+        is_text[offsets[:-1, None] + np.arange(_HISTORY)] = False
+        self.depths = depths[is_text]
+        history = byte_windows(data)[: -_HISTORY - 1][is_text[_HISTORY:]]
+        history ^= _SPACES
+        history &= _REACHED[self.depths]
+        history ^= _SPACES
+        self._events = _Pairs(history, data[is_text])
 
     def contexts(self) -> np.ndarray:
         """The keys of all contexts that occur, each once."""
-        longest = _distinct(_order_keys(self._history, max(_ORDERS)))
+        longest = self._events.counted()[0]
+        longest = longest[run_offsets(longest)[:-1]]
         by_order = [_distinct(_order_keys(longest, order)) for order in _ORDERS]
-        return np.concatenate([*by_order, _distinct(self._word_keys())])
+        return np.concatenate([*by_order, _distinct(_word_keys(longest))])
+
+    def counted_events(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest context and the byte of each distinct event, and how often it occurs."""
+        return self._events.counted()
+
+    def numbered_events(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest context and the byte of each distinct event, and which one each byte is."""
+        return self._events.numbered()
+
+
+class _Pairs:
+    """Pairs of a key without tabs and a byte, each as one number. ``keys`` are overwritten.
 
-    def events(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """By predictor: the distinct pairs of context and byte, and which pair each byte is."""
-        # No order reaches the oldest byte of a key, so the next byte can stand in its place.
-        grams, which = numbered(self._history & ~LOW_BYTES[_HISTORY - max(_ORDERS)] | self._symbols)
-        for order in _ORDERS:
-            pairs, shorter = numbered(grams & (~LOW_BYTES[_HISTORY - order] | LOW_BYTES[1]))
-            yield _order_keys(pairs, order), pairs.astype(np.uint8), shorter.take(which)
-        yield _distinct_pairs(self._word_keys(), self._symbols)
+    The byte takes the place of the key's oldest if that is a space. Any other key is listed, and
+    a tab with its place in the list stands for it.
+    """
 
-    def _word_keys(self) -> np.ndarray:
-        return _blanked(self._history, LOW_BYTES.take(_HISTORY - self.depths), _SPACES)
+    _LISTED = _TABS & ~LOW_BYTES[_HISTORY - 1]
+
+    def __init__(self, keys: np.ndarray, symbols: np.ndarray) -> None:
+        oldest = keys.view(np.uint8)[::_HISTORY]
+        full = np.flatnonzero(oldest != ord(" "))
+        self._listed, places = _numbered(keys.take(full))
+        keys[full] = places.astype(np.uint64) << 8 | self._LISTED
+        oldest[:] = symbols
+        self._pairs = keys
+
+    def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pairs = np.sort(self._pairs)
+        offsets = run_offsets(pairs)
+        return *self._split(pairs.take(offsets[:-1])), np.diff(offsets)
+
+    def numbered(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pairs, which = _numbered(self._pairs)
+        return *self._split(pairs), which
+
+    def _split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, full = _blanked(pairs, LOW_BYTES[1], _SPACES), np.flatnonzero(pairs >> 56 == ord("\t"))
+        keys[full] = self._listed[(pairs[full] ^ self._LISTED) >> 8]
+        return keys, pairs.astype(np.uint8)
 
 
 class ContextOdds:
-    """The log-odds that follow from the counts of some contexts."""
+    """The log-odds that follow from the counts of some contexts, worked out for every byte."""
 
     def __init__(self, rows: Rows) -> None:
         keys, counts, symbols = rows
         keys, upper = numbered(keys)
-        halves, lower = numbered(upper.astype(np.int64) * 16 + (symbols >> 4))
+        halves, lower = np.unique(upper.astype(np.int64) * 16 + (symbols >> 4), return_inverse=True)
         # An index builds its hash table once, however often it is asked.
-        self._keys, self._halves = pd.Index(keys), pd.Index(halves)
-        self._upper = _slot_odds(upper, symbols >> 4, counts, len(self._keys))
-        self._lower = _slot_odds(lower, symbols & 15, counts, len(self._halves))
+        self._keys = pd.Index(keys)
+        self._upper = _slot_odds(upper, symbols >> 4, counts, len(keys))
+        self._lower = _slot_odds(lower, symbols & 15, counts, len(halves))
+        # By context: a bit for each upper half that has a lower slot, and the first such slot.
+        self._seen = np.bincount(halves >> 4, 1 << (halves & 15), len(keys) + 1).astype(np.uint16)
+        self._firsts = offsets_of(np.bitwise_count(self._seen))
 
     def of(self, keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """For each byte and half of it, its four log-odds as one number; 0 without counts."""
-        upper = self._keys.get_indexer(keys) * 16 + (symbols >> 4)
-        lower = self._halves.get_indexer(upper) * 16 + (symbols & 15)
+        places, halves = self._keys.get_indexer(keys), symbols >> 4
+        seen, own = self._seen.take(places), np.uint16(1) << halves
+        slots = self._firsts.take(places) + np.bitwise_count(seen & (own - 1))
+        upper, lower = places * 16 + halves, np.where(seen & own, slots, -1) * 16 + (symbols & 15)
         return np.stack([self._upper.take(upper), self._lower.take(lower)], axis=1)
 
 
+class ContextCounts:
+    """Like ``ContextOdds``, but it keeps just the counts and works out what it is asked.
+
+    That suits contexts which are met a few times. The rows of a context must be adjacent.
+    """
+
+    def __init__(self, rows: Rows) -> None:
+        keys, self._counts, self._symbols = rows
+        self._offsets = run_offsets(keys)
+        self._keys = pd.Index(keys[self._offsets[:-1]])
+
+    def of(self, keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """For each byte and half of it, its four log-odds as one number; 0 without counts."""
+        odds, places = np.zeros(len(keys), np.int64), self._keys.get_indexer(keys)
+        known = np.flatnonzero(places >= 0)
+        places, symbols = places[known], symbols[known]
+        starts = self._offsets.take(places)
+        lengths = self._offsets.take(places + 1) - starts
+        for part in slices_within(lengths, _COUNTS_AT_ONCE):
+            odds[known[part]] = self._odds(starts[part], lengths[part], symbols[part])
+        return odds.view(np.int32).reshape(-1, 2)
+
+    def _odds(self, starts: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """A counted byte speaks for the bits that it shares with a symbol, and against the next."""
+        rows, owners = ranges(starts, lengths), np.repeat(np.arange(len(starts)), lengths)
+        shared = _SHARED_BITS.take(self._symbols.take(rows) ^ symbols.take(owners))
+        sums = np.bincount(shared * len(starts) + owners, self._counts.take(rows), 9 * len(starts))
+        *against, in_favour = sums.reshape(9, -1)
+        odds = np.empty((len(starts), 8), np.int8)
+        for bit in reversed(range(8)):
+            odds[:, bit] = _odds_units(in_favour, against[bit])
+            in_favour += against[bit]
+        return odds.view(np.int64).reshape(-1)
+
+
 def count_contexts(stream: ByteStream) -> Rows:
     """Count every byte of ``stream`` in all its contexts: rows of key, count and byte."""
+    *events, counts = stream.counted_events()
     return concatenated(
-        [(keys, np.bincount(which), symbols) for keys, symbols, which in stream.events()]
+        [
+            (keys, np.bincount(which, counts).astype(np.int64), symbols)
+            for keys, symbols, which in _by_predictor(*events)
+        ]
     )
 
 
@@ -128,27 +223,46 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     odds, branches = np.empty((4, 16, len(counts)), np.int8), np.ascontiguousarray(counts.T)
     for bit in reversed(range(4)):
         zeros, ones = branches[::2], branches[1::2]
-        ratios = (ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)
-        units = np.rint(np.log(ratios) / _ODDS_UNIT).clip(-127, 127).astype(np.int8)
+        units = _odds_units(ones, zeros)
         both = np.stack([-units, units], axis=1).reshape(-1, len(counts))
         odds[bit], branches = np.repeat(both, 8 >> bit, axis=0), zeros + ones
     return np.stack([by_half.T for by_half in odds], axis=2)
 
 
-def code_lengths(tables: Sequence[ContextOdds], stream: ByteStream) -> np.ndarray:
+def code_lengths(tables: Sequence[ContextOdds | ContextCounts], stream: ByteStream) -> np.ndarray:
     """The bits that each document of ``stream`` costs under ``tables``, which share no context."""
-    odds = [
-        (sum(table.of(keys, symbols) for table in tables).view(np.int64).reshape(-1), which)
-        for keys, symbols, which in stream.events()
-    ]
+    longest, next_bytes, events = stream.numbered_events()
+    odds = np.empty((len(longest), len(_FIRST_WEIGHTS)), np.int64)
+    for predictor, (keys, symbols, which) in enumerate(_by_predictor(longest, next_bytes)):
+        found = sum(table.of(keys, symbols) for table in tables)
+        odds[:, predictor] = found.view(np.int64).take(which)
     bits = np.empty(len(stream.lengths))
     longest_first = np.argsort(-stream.lengths)
     for first in range(0, len(bits), _LANES):
         team = longest_first[first : first + _LANES]
-        bits[team] = _team_code_lengths(odds, stream, stream.starts[team], stream.lengths[team])
+        bits[team] = _team_code_lengths(odds, events, stream, team)
     return bits
 
 
+def _by_predictor(
+    longest: np.ndarray, symbols: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By predictor: the distinct pairs of context and byte, and which pair each event is."""
+    *lower_orders, highest = _ORDERS
+    # No order reaches the oldest byte of a key, so the next byte can stand in its place.
+    grams, which = _numbered(longest & ~LOW_BYTES[_HISTORY - highest] | symbols)
+    for order in lower_orders:
+        pairs, shorter = numbered(grams & (~LOW_BYTES[_HISTORY - order] | LOW_BYTES[1]))
+        yield _order_keys(pairs, order), pairs.astype(np.uint8), shorter.take(which)
+    yield _order_keys(grams, highest), grams.astype(np.uint8), which
+    yield _Pairs(_word_keys(longest), symbols).numbered()
+
+
+def _odds_units(in_favour: np.ndarray, against: np.ndarray) -> np.ndarray:
+    ratios = (in_favour + _PSEUDO_COUNT) / (against + _PSEUDO_COUNT)
+    return np.rint(np.log(ratios) / _ODDS_UNIT).clip(-127, 127).astype(np.int8)
+
+
 def _blanked(history: np.ndarray, unseen: np.ndarray, blanks: np.uint64) -> np.ndarray:
     return (history ^ blanks) & unseen ^ history
 
@@ -157,16 +271,44 @@ def _order_keys(history: np.ndarray, order: int) -> np.ndarray:
     return _blanked(history, LOW_BYTES[_HISTORY - order], _TABS)
 
 
+def _word_keys(history: np.ndarray) -> np.ndarray:
+    is_before_word = (history.view(np.uint8) == ord(" ")).view(np.uint64)
+    for shift in (8, 16, 32):
+        is_before_word |= is_before_word >> shift
+    return _blanked(history, is_before_word * 255, _SPACES)
+
+
 def _distinct(keys: np.ndarray) -> np.ndarray:
     keys = np.sort(keys)
     return keys[run_offsets(keys)[:-1]]
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``numbered`` without a hash table, which is large and slow if many keys are distinct.
+
+    Hashes are sorted with their places in the low bits. Should two keys meet, the table is used.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    hashes = keys >> 29
+    hashes ^= keys
+    hashes *= GOLDEN
+    hashes &= ~low_bits
+    hashes |= np.arange(len(keys), dtype=np.uint32)
+    hashes.sort()
+    order = (hashes & low_bits).view(np.int64)
+    hashes &= ~low_bits
+    offsets, places = run_offsets(hashes), np.empty(len(keys), np.int32)
+    distinct = keys.take(order.take(offsets[:-1]))
+    places[order] = np.repeat(np.arange(len(distinct), dtype=np.int32), np.diff(offsets))
+    del hashes, order
+    return (distinct, places) if np.array_equal(distinct[places], keys) else numbered(keys)
+
+
 def _distinct_pairs(
     keys: np.ndarray, symbols: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, numbers = numbered(keys)
-    pairs, which = numbered(numbers.astype(np.int64) << 8 | symbols)
+    keys, numbers = _numbered(keys)
+    pairs, which = _numbered(numbers.astype(np.uint64) << 8 | symbols)
     return keys[pairs >> 8], pairs.astype(np.uint8), which
 
 
@@ -185,20 +327,18 @@ def _slot_odds(
 
 
 def _team_code_lengths(
-    odds: list[tuple[np.ndarray, np.ndarray]],
-    stream: ByteStream,
-    starts: np.ndarray,
-    lengths: np.ndarray,
+    odds: np.ndarray, events: np.ndarray, stream: ByteStream, team: np.ndarray
 ) -> np.ndarray:
     """Run documents of falling length in step; those that have ended drop out."""
+    starts, lengths = stream.starts[team], stream.lengths[team]
     mixer, nats = _Mixer(len(starts)), np.zeros(len(starts))
     for done in range(0, lengths[0], _BLOCK):
         lanes = np.count_nonzero(lengths > done)
         steps, ends = np.arange(done, done + _BLOCK), lengths[:lanes, None]
         places = starts[:lanes, None] + np.minimum(steps, ends - 1)
-        looked_up = np.stack([eight_bits.take(which.take(places)) for eight_bits, which in odds])
-        by_bit = looked_up.view(np.int8).reshape(-1, lanes, _BLOCK, 2, 4).transpose(0, 4, 3, 1, 2)
-        costs = mixer.code(by_bit.astype(np.float32, order="C"), stream.depths[places])
+        looked_up = odds.take(events.take(places), axis=0).view(np.int8)
+        by_bit = looked_up.reshape(lanes, _BLOCK, -1, 2, 4).transpose(0, 2, 4, 3, 1)
+        costs = mixer.code(by_bit.copy().astype(np.float32), stream.depths.take(places))
         nats[:lanes] += (costs * (steps < ends)).sum(axis=1)
     return nats / np.log(2)
 
@@ -207,36 +347,38 @@ class _Mixer:
     """The gated weights and the refiner of each lane, which learn by AdaGrad."""
 
     def __init__(self, lanes: int) -> None:
-        self._weights = np.tile(np.float32(_FIRST_WEIGHTS)[:, None], lanes * _N_GATES)
-        self._slopes = np.tile(np.float32([[1], [0]]), lanes)
+        by_half = np.repeat(np.float32(_FIRST_WEIGHTS), 2)
+        self._weights = np.tile(by_half[:, None], (lanes, 1, len(_DEPTHS)))
+        self._slopes = np.tile(np.float32([1, 0]), (lanes, 1))
         self._weight_history = np.full_like(self._weights, 100)
         self._slope_history = np.full_like(self._slopes, 100)
 
     def code(self, inputs: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """The cost in nats of each byte of a block, by lane; then learn from the block.
 
-        ``inputs`` are log-odds for the bits that came, by predictor, bit, half, lane and byte.
+        ``inputs`` are log-odds for the bits that came, by lane, predictor, bit, half and byte.
         """
         lanes = len(depths)
-        gates = np.arange(2)[:, None, None] + (2 * depths + _N_GATES * np.arange(lanes)[:, None])
-        weights = (self._weights * np.float32(_ODDS_UNIT)).take(gates, axis=1)
-        terms = np.empty((2, *inputs.shape[1:]), np.float32)
-        np.einsum("pbhln,phln->bhln", inputs, weights, out=terms[0])
-        np.clip(terms[0], -_BEND, _BEND, out=terms[1])
-        against = np.einsum("tbhln,tl->bhln", terms, -self._slopes[:, :lanes])
+        # A product with these zeros and ones picks a byte's weights, or adds up a weight's bytes.
+        gates = (depths[:, None] == _DEPTHS[:, None]).astype(np.float32)
+        weights = (self._weights[:lanes] * np.float32(_ODDS_UNIT)) @ gates
+        terms = np.empty((2, lanes, *inputs.shape[2:]), np.float32)
+        np.einsum("lpbhn,lphn->lbhn", inputs, weights.reshape(lanes, -1, 2, _BLOCK), out=terms[0])
+        terms[0].clip(-_BEND, _BEND, out=terms[1])
+        against = np.einsum("tlbhn,lt->lbhn", terms, -self._slopes[:lanes])
         np.exp(against.clip(-20, 20, out=against), out=against)
         inverse_chances = against + 1
         errors = np.divide(against, inverse_chances, out=against)
 
-        pulls = np.einsum("pbhln,bhln->phln", inputs, errors).reshape(len(inputs), -1)
-        gated = [np.bincount(gates.reshape(-1), pull, lanes * _N_GATES) for pull in pulls]
-        _step(self._weights, self._weight_history, np.stack(gated) * _ODDS_UNIT, _MIXER_RATE)
-        bends = np.einsum("tbhln,bhln->tln", terms, errors).sum(axis=2)
+        pulls = np.einsum("lpbhn,lbhn->lphn", inputs, errors).reshape(lanes, -1, _BLOCK)
+        gated = pulls.astype(np.float64) @ gates.astype(np.float64).mT
+        _step(self._weights, self._weight_history, gated * _ODDS_UNIT, _MIXER_RATE)
+        bends = np.einsum("tlbhn,lbhn->ltn", terms, errors).sum(axis=2)
         _step(self._slopes, self._slope_history, bends, _REFINER_RATE)
-        return np.log(inverse_chances.prod(axis=0)).sum(axis=0)
+        return np.log(inverse_chances.prod(axis=1)).sum(axis=1)
 
 
 def _step(values: np.ndarray, history: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-    active = np.s_[:, : gradient.shape[1]]
+    active = slice(len(gradient))
     history[active] += gradient**2
     values[active] += rate * gradient / np.sqrt(history[active])

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.llm.batches import Batches, offsets_of, ranges, run_offsets, sliced_rows
+from fareloom.llm.batches import Batches, offsets_of, ranges, release_memory, run_offsets, sliced_rows
 from fareloom.llm.words import scramble
-from fareloom.scratch import IterationState, materialize, temporary_shuffles
+from fareloom.scratch import IterationState, materialize, small_batches, temporary_shuffles
 
 # Columns of equal length: 64-bit keys, how often each row was seen, and any further integers.
 Rows = tuple[np.ndarray, ...]
@@ -62,17 +62,19 @@ class KeyedTally:
         keys_of: Callable[[pa.Array], np.ndarray],
         work: Callable[[pa.RecordBatch, pa.Array, Rows | None], pa.Table],
         schema: StructType | str,
+        most_waves: int = _MOST_WAVES,
     ) -> DataFrame:
         """The results of ``work(block, texts, rows)`` for blocks that hold each of ``docs`` once.
 
         ``rows`` are those of ``keys_of(texts)`` that are not broadcast, or None if there are none.
-        ``docs`` are read once per wave and must have the same rows each time.
+        The rows of a key are adjacent. ``docs`` are read once in each of at most ``most_waves``
+        and must have the same rows each time.
         """
         n_bytes = _text_bytes(docs)
-        all_waves = max(n_bytes, self.corpus_bytes, _MOST_WAVES * _LEAST_WAVE_BYTES)
-        n_waves = max(-(-_MOST_WAVES * n_bytes // all_waves), 1)
+        all_waves = max(n_bytes, self.corpus_bytes, most_waves * _LEAST_WAVE_BYTES)
+        n_waves = max(-(-most_waves * n_bytes // all_waves), 1)
         waves = [docs.where(F.pmod(F.xxhash64("text"), n_waves) == n) for n in range(n_waves)]
-        with temporary_shuffles(docs.sparkSession):
+        with temporary_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
             results = [self._serve(wave, keys_of, work, schema) for wave in waves]
         return reduce(DataFrame.union, results)
 
@@ -104,6 +106,7 @@ class KeyedTally:
             return pa.Table.from_pylist(answers, _ANSWER_SCHEMA)
 
         def work_on(block: pa.Table, answers: pa.Table) -> pa.Table:
+            release_memory()
             batch = pa.ipc.open_stream(block["docs"][0].as_py()).read_next_batch()
             rows = concatenated([_unpack(cell) for cell in answers["rows"]])
             return work(batch, batch["text"].fill_null(""), rows or None)
@@ -148,7 +151,7 @@ def tally_by_key(
 
     counted = docs.select("text").mapInArrow(count_buckets, "bucket long, rows binary")
     schema = "bucket long, is_frequent boolean, rows binary"
-    with temporary_shuffles(docs.sparkSession):
+    with temporary_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         table = materialize(counted.groupBy("bucket").applyInArrow(sum_bucket, schema))
     cells = table.where("is_frequent").select("rows").toArrow()["rows"]
     frequent = concatenated([_taken(count(pa.array([""])), np.arange(0)), *map(_unpack, cells)])

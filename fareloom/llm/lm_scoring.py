@@ -6,6 +6,7 @@ count over all training texts: the first in a table of all contexts, the second
 
 import math
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from fareloom.llm.batches import (
 )
 from fareloom.llm.context_mixing import (
     ByteStream,
+    ContextCounts,
     ContextOdds,
     code_lengths,
     count_contexts,
@@ -31,7 +33,7 @@ from fareloom.llm.context_mixing import (
 )
 from fareloom.llm.keyed_tallies import Rows, tally_by_key
 from fareloom.llm.words import split_words
-from fareloom.scratch import materialize, materialize_measured
+from fareloom.scratch import materialize, materialize_measured, small_batches
 
 # The unigram model adds this to every count, also to that of one unknown token.
 _SMOOTHING = 0.1
@@ -39,6 +41,12 @@ _SMOOTHING = 0.1
 # A word longer than this is never broadcast, which bounds the bytes of the frequent words.
 _FREQUENT_WORD_BYTES = 64
 
+# The word counts of this many slices are added up before they go to Spark.
+_SUMMED_SLICES = 8
+
+# The counts that a text asks for take little disk, and each further wave reads all texts again.
+_WAVES = 2
+
 _MEASURES = (
     "doc_id long, held_out boolean, n_words long, n_bytes long, bits double, "
     "n_frequent long, frequent_log_counts double, other_words array<string>"
@@ -71,9 +79,10 @@ def score_documents(
     rows = docs.select(F.col("doc_id").cast("long"), is_held_out, "text")
     training = rows.where(~F.col("held_out"))
     common, contexts = tally_by_key(training, _count_contexts, merge_counts, 2**slot_bits)
-    counts, totals = materialize_measured(
-        word_counts(training), n_words=F.zeroifnull(F.sum("count")), n_distinct=F.count("*")
-    )
+    with small_batches(docs.sparkSession):
+        counts, totals = materialize_measured(
+            word_counts(training), n_words=F.zeroifnull(F.sum("count")), n_distinct=F.count("*")
+        )
     frequent = (
         counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
         .orderBy(F.desc("count"), "word")
@@ -82,7 +91,7 @@ def score_documents(
         .combine_chunks()
     )
     model = docs.sparkSession.sparkContext.broadcast((ContextOdds(common), frequent))
-    measured = contexts.map_blocks(rows, _contexts, partial(_measure, model), _MEASURES)
+    measured = contexts.map_blocks(rows, _contexts, partial(_measure, model), _MEASURES, _WAVES)
     # Once stored, the row numbers stay the same however often a task is run again.
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
     rare = (
@@ -101,9 +110,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """The ``count`` of each ``word`` over all texts, with A to Z in lower case."""
 
     def count(batches: Batches) -> Batches:
-        for _, texts in sliced_rows(batches, 8 * 1024 * 1024):
-            words, counts = _words(texts)[0].value_counts().flatten()
-            yield pa.record_batch({"word": words, "count": counts})
+        by_slice = (_words(texts)[0].value_counts() for _, texts in sliced_rows(batches))
+        for parts in batched(by_slice, _SUMMED_SLICES):
+            words, counts = pa.concat_arrays(parts).flatten()
+            words = words.dictionary_encode()
+            sums = np.bincount(words.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
+            yield pa.record_batch({"word": words.dictionary, "count": sums})
 
     partial_counts = docs.select("text").mapInArrow(count, "word string, count long")
     return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -126,15 +138,18 @@ def _measure(
 ) -> pa.Table:
     """Measure a block slice by slice, since coding takes tens of times the room of its text."""
     odds, frequent = model.value
-    tables = [odds, ContextOdds(rare_contexts)] if rare_contexts else [odds]
-    parts = slices_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    tables = [odds, ContextCounts(rare_contexts)] if rare_contexts else [odds]
+    parts = slices_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES // 2)
     return pa.concat_tables(
         _measure_slice(tables, frequent, batch[part], texts[part]) for part in parts
     )
 
 
 def _measure_slice(
-    tables: list[ContextOdds], frequent: pa.Table, batch: pa.RecordBatch, texts: pa.Array
+    tables: list[ContextOdds | ContextCounts],
+    frequent: pa.Table,
+    batch: pa.RecordBatch,
+    texts: pa.Array,
 ) -> pa.Table:
     """Code each text, look up its frequent words, and list the others."""
     words, offsets = _words(texts)

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from fareloom.llm import keyed_tallies
+from fareloom.llm.context_mixing import merge_counts
 from fareloom.llm.random_indexing import learn_word_vectors, pooled_features
 from fareloom.scratch import shared_folder
 from tests.llm.building import documents, prose
@@ -30,3 +32,12 @@ def test_waves_give_the_same_features_and_keep_only_their_results(spark, monkeyp
     kept = [spark.read.parquet(str(step)).columns for step in steps() - before]
     assert kept == [["doc_id", "features"]] * 3
     assert spark.conf.getAll == settings
+
+
+def test_long_texts_reach_a_worker_in_small_batches(spark):
+    def count_by_batch_size(texts):
+        return np.uint64([texts.get_total_buffer_size()]), np.int64([len(texts)]), np.uint8([0])
+
+    docs = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    (sizes, counts, _), _ = keyed_tallies.tally_by_key(docs, count_by_batch_size, merge_counts, 999)
+    assert counts.sum() == 2000 and sizes.max() < 5_000_000

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.llm import keyed_tallies, lm_scoring
+from fareloom.llm import context_mixing, keyed_tallies, lm_scoring
 from fareloom.llm.context_mixing import (
     ByteStream,
     ContextOdds,
@@ -121,6 +121,40 @@ def test_a_block_is_coded_in_slices_that_bound_its_memory(monkeypatch):
     assert low < high / 4
 
 
+def test_the_joined_contexts_of_a_block_take_little_more_room_than_their_counts():
+    # Random letters, made up so that nearly every context is rare.
+    noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz ", k=200_000))
+    rare, texts = merge_counts([count_contexts(stream_of(noise))]), pa.array([noise[:2000]])
+    block = pa.record_batch({"doc_id": [1], "held_out": [False]})
+    model = SimpleNamespace(value=(*trained_on(), pa.table({"word": ["ka"], "count": [1]})))
+    expected = code_lengths(trained_on(noise), stream_of(noise[:2000]))
+    tracemalloc.start()
+    try:
+        measured = lm_scoring._measure(model, block, texts, rare)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(measured["bits"], expected)
+    assert peak < 3 * sum(column.nbytes for column in rare)
+
+
+def test_odds_on_demand_equal_those_worked_out_beforehand():
+    rows = merge_counts([count_contexts(stream_of(prose(0, 300), "é" * 90_000))])
+    asked = stream_of(prose(1, 50), "éé unseen").contexts()
+    keys, symbols = np.repeat(asked, 256), np.tile(np.arange(256, dtype=np.uint8), len(asked))
+    on_demand = context_mixing.ContextCounts(rows).of(keys, symbols)
+    np.testing.assert_array_equal(on_demand, ContextOdds(rows).of(keys, symbols))
+
+
+def test_contexts_with_equal_hashes_are_counted_apart(monkeypatch):
+    def counted():
+        return sorted(zip(*count_contexts(stream_of(prose(0, 300))), strict=True))
+
+    expected = counted()
+    monkeypatch.setattr(context_mixing, "GOLDEN", np.uint64(0))
+    assert counted() == expected
+
+
 @pytest.mark.parametrize("frequent_words", [0, 50, 10**6])
 def test_odd_rows_with_any_share_of_the_words_joined(spark, frequent_words):
     rows = odd_rows(prose(2, 300), prose(3, 300).upper(), "x" * 100)
