@@ -13,7 +13,7 @@ from fareloom.llm.pii import mask_pii
 from fareloom.llm.quality import keep_good_documents
 from fareloom.llm.queries import BYTE_TOKENIZER, quality_model, read_corpus_table
 from fareloom.llm.tokenizing import tokenizer_file
-from fareloom.scratch import materialize
+from fareloom.scratch import materialize, small_batches
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +23,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_tokens`` and byte-level BPE ``ids``."""
-    return encode_documents(docs, tokenizer_file(BYTE_TOKENIZER))
+    """Give each row's ``doc_id``, ``n_tokens`` and byte-level BPE ``ids``.
+
+    The result is stored here, so that the tokenizers get small batches whoever reads it.
+    """
+    with small_batches(spark):
+        return materialize(encode_documents(docs, tokenizer_file(BYTE_TOKENIZER)))
 
 
 STAGES = [
@@ -53,6 +58,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each result is stored as Parquet and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs

@@ -28,6 +28,9 @@ from fareloom.sizing import broadcast_if_small, sized_for_join
 # A chunk that very many documents have is sent to about this many under one join key.
 _USES_PER_SALT = 1024
 
+# Text that is cut or encoded at once, by a worker that also holds the tokenizer and its word memo.
+_ENCODED_BYTES = 1024 * 1024
+
 
 def encode_documents(
     docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 512, round_trip: bool = False
@@ -94,7 +97,7 @@ def _chunk_uses(rows: DataFrame, chunk_bytes: int) -> DataFrame:
     """The ``digest`` of every chunk, with the ``key`` of its row."""
 
     def list_chunks(batches: Batches) -> Batches:
-        for batch, texts in sliced_rows(batches):
+        for batch, texts in sliced_rows(batches, _ENCODED_BYTES):
             data, offsets = unpacked(texts)
             bounds = cut_chunks(data, offsets, chunk_bytes)
             keys = np.repeat(batch["key"].to_numpy(), np.diff(np.searchsorted(bounds, offsets)))
@@ -107,7 +110,7 @@ def _encode_shared(owners: DataFrame, codec: SharedEncoder, chunk_bytes: int) ->
     """The ``ids``, in their narrowest type, of the chunks that each row's ``digests`` name."""
 
     def encode(batches: Batches) -> Batches:
-        for batch, texts in sliced_rows(batches):
+        for batch, texts in sliced_rows(batches, _ENCODED_BYTES):
             data, offsets = unpacked(texts)
             bounds, wanted = cut_chunks(data, offsets, chunk_bytes), batch["digests"].flatten()
             places = pc.index_in(wanted, chunk_digests(data, bounds))
@@ -124,7 +127,7 @@ def _assemble(
     """Each row's ids, from its ``known`` chunks and the others, with the joins repaired."""
 
     def assemble(batches: Batches) -> Batches:
-        for batch, texts in sliced_rows(batches):
+        for batch, texts in sliced_rows(batches, _ENCODED_BYTES):
             codec, known = shared_codec.get(), batch["known"].flatten()
             data, offsets = unpacked(texts)
             bounds = cut_chunks(data, offsets, chunk_bytes)

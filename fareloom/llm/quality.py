@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from fareloom.llm.batches import packed, unpacked
 from fareloom.llm.network import Network, fit_network
 from fareloom.llm.random_indexing import FEATURE_SPREADS, WordVectors, learn_word_vectors
+from fareloom.sizing import sized_for_join
 
 # Documents that score below this are rejected.
 MIN_SCORE = 0.3
@@ -95,11 +95,17 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
 def keep_good_documents(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows of ``docs`` that ``score_quality`` accepts, with all their columns."""
-    network, schema = model.network, docs.schema.toNullable()
+    """The rows of ``docs`` that ``score_quality`` accepts, with all their columns.
 
-    def keep(block: pa.RecordBatch, features: np.ndarray) -> pa.Table:
-        good = block.filter(network.probabilities(features) >= min_score)
-        return pa.table(good).cast(to_arrow_schema(schema))
+    A score depends on the text alone, so only a 128-bit digest of each rejected text is stored.
+    """
+    network = model.network
+
+    def reject(block: pa.RecordBatch, features: np.ndarray) -> pa.Table:
+        is_good = network.probabilities(features) >= min_score
+        return pa.table({"digest": block["digest"].filter(~is_good)})
 
-    return model.vectors.map_features(docs, keep, schema)
+    digest = F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256).substr(1, 32))
+    texts = docs.select(digest.alias("digest"), "text")
+    rejected = sized_for_join(model.vectors.map_features(texts, reject, "digest binary").distinct())
+    return docs.join(rejected, digest == rejected["digest"], "left_anti")

@@ -1,10 +1,14 @@
 """Each stage acts on what its predecessor kept. The planted texts and addresses are made up."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fareloom.llm import batches, bpe
 from fareloom.llm.queries import read_corpus_table
-from fareloom.scratch import materialize
+from fareloom.scratch import fresh_folder, materialize
 from tests.comparing import tuples
 from tests.llm.brute_force import as_bytes, groups_of, personal_data_in, token_ids, words_of
 from tests.llm.building import documents, odd_rows, sample_rows, with_clashing_columns
@@ -51,3 +55,27 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, tiny_dir, rows):
     docs = documents(spark, padded, "lang string, source string, n_chars long")
     *_, mixed, encoded = stage_results(spark, with_clashing_columns(docs), tiny_dir)
     assert tuples(encoded.select("doc_id")) == tuples(mixed.select("doc_id"))
+
+
+def test_encoding_holds_little_text_at_a_time(spark, tiny_dir, monkeypatch):
+    def watched_slices(*args):
+        for batch, texts in batches.sliced_rows(*args):
+            if batch["text"].get_total_buffer_size() > 5_000_000 or texts.nbytes > 1_100_000:
+                raise MemoryError("Too much text at once.")
+            yield batch, texts
+
+    monkeypatch.setattr(bpe, "sliced_rows", watched_slices)
+    text = F.repeat(F.lit("some words "), 1000).alias("text")
+    docs = spark.range(800, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+    settings = spark.conf.getAll
+    assert corpus_pipeline.encode(spark, docs, tiny_dir).count() == 800
+    assert spark.conf.getAll == settings
+
+
+def test_the_quality_filter_leaves_no_copy_of_the_texts(spark, tiny_dir):
+    def steps():
+        return set(Path(fresh_folder(spark, "unused").removeprefix("file:")).parent.glob("step-*"))
+
+    docs, before = read_corpus_table(spark, tiny_dir, "documents"), steps()
+    assert 0 < corpus_pipeline.filter_by_quality(spark, docs, tiny_dir).count() < docs.count()
+    assert not any("text" in spark.read.parquet(str(step)).columns for step in steps() - before)
