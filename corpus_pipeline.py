@@ -28,8 +28,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and give changed texts their new ``n_chars``."""
-    return mask_pii(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
+    """Replace personal data by tags, and give changed texts their new ``n_chars``.
+
+    The result is stored here, so that the texts are masked in small batches whoever reads it.
+    """
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    with small_batches(spark):
+        return materialize(mask_pii(docs, length_column))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +59,15 @@ STAGES = [
     ("bpe_encoding", encode),
 ]
 
+# The stages that store their result themselves.
+_STORING_STAGES = (mask_personal_data, encode)
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each result is stored as Parquet and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
+    for _, stage in STAGES:
+        docs = stage(spark, docs, sf_dir)
+        if stage not in _STORING_STAGES:
+            docs = materialize(docs)
     return docs

@@ -10,6 +10,7 @@ to know about most rare words. A word's vector is the two side by side.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fareloom.llm.batches import offsets_of, unpacked
+from fareloom.llm.batches import offsets_of, sliced_texts, unpacked
 from fareloom.llm.keyed_tallies import KeyedTally, Rows, numbered, places_in, tally_by_key
 from fareloom.llm.words import hash_words, scramble, split_words
 
@@ -36,6 +37,9 @@ VectorTable = tuple[np.ndarray, np.ndarray]
 # Words whose vectors are in memory at once.
 _POOLED_WORDS = 4096
 
+# Text of a block whose words are hashed and given their vectors at once.
+_HASHED_BYTES = 512 * 1024
+
 # What a byte counts as in a shape: letters and digits by class, ASCII marks as themselves.
 _BYTE_CLASSES = np.arange(256, dtype=np.uint64)
 _BYTE_CLASSES[ord("0") : ord("9") + 1] = ord("0")
@@ -60,8 +64,7 @@ class WordVectors:
         frequent = self.frequent
 
         def pool(block: pa.RecordBatch, texts: pa.Array, rare: Rows | None) -> pa.Table:
-            tables = [frequent.value, _vector_table(rare)] if rare else [frequent.value]
-            return work(block, pooled_features(tables, texts))
+            return work(block, _block_features(frequent.value, rare, texts))
 
         return self.tally.map_blocks(docs, _vocabulary, pool, schema)
 
@@ -81,12 +84,35 @@ def pooled_features(tables: Sequence[VectorTable], texts: pa.Array) -> np.ndarra
     These are the mean word vector and, for its word half and its shape half, how far the words
     agree with that mean and with the word before. The last feature is the log of the length.
     """
-    words, offsets = split_words(texts)
-    keys, rows = _hashed(words)
+    return _pooled(partial(_vectors_in, tables), texts)
+
+
+def _block_features(frequent: VectorTable, rare: Rows | None, texts: pa.Array) -> np.ndarray:
+    """``pooled_features`` slice by slice. ``rare`` words stay small integers until they are met."""
+
+    def vectors_of(keys: np.ndarray) -> np.ndarray:
+        vectors = _vectors_in([frequent], keys)
+        if rare:
+            known, _, sums = rare
+            places = places_in(known, keys)
+            vectors[places[places >= 0]] = _unit_vectors(sums[places >= 0])
+        return vectors
+
+    return np.vstack([_pooled(vectors_of, part) for part in sliced_texts(texts, _HASHED_BYTES)])
+
+
+def _vectors_in(tables: Sequence[VectorTable], keys: np.ndarray) -> np.ndarray:
     vectors = np.zeros((len(keys), DIMENSIONS), np.float32)
     for known, known_vectors in tables:
-        places = places_in(keys, known)
-        vectors[places >= 0] = known_vectors[places[places >= 0]]
+        places = places_in(known, keys)
+        vectors[places[places >= 0]] = known_vectors[places >= 0]
+    return vectors
+
+
+def _pooled(vectors_of: Callable[[np.ndarray], np.ndarray], texts: pa.Array) -> np.ndarray:
+    words, offsets = split_words(texts)
+    keys, rows = _hashed(words)
+    vectors = vectors_of(keys)
     sums = np.zeros((len(texts), 2, DIMENSIONS))
     likeness = np.zeros((len(texts), 2))
     for number, (start, stop) in enumerate(pairwise(offsets.tolist())):
@@ -117,7 +143,9 @@ def _hashed(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _vocabulary(texts: pa.Array) -> np.ndarray:
-    return _hashed(split_words(texts)[0])[0]
+    parts = sliced_texts(texts, _HASHED_BYTES)
+    keys = [_hashed(split_words(part)[0].unique())[0] for part in parts]
+    return numbered(np.concatenate(keys))[0]
 
 
 def _count_contexts(texts: pa.Array) -> Rows:
@@ -152,9 +180,13 @@ def _merge_contexts(parts: Sequence[Rows]) -> Rows:
 
 def _vector_table(rows: Rows) -> VectorTable:
     keys, _, sums = rows
+    return keys, _unit_vectors(sums)
+
+
+def _unit_vectors(sums: np.ndarray) -> np.ndarray:
     vectors = np.empty(sums.shape, np.float32)
     for first in range(0, len(sums), _POOLED_WORDS):
         part = sums[first : first + _POOLED_WORDS].astype(np.float64)
         lengths = np.linalg.norm(part, axis=1, keepdims=True)
         vectors[first : first + _POOLED_WORDS] = part / np.maximum(lengths, 1)
-    return keys, vectors
+    return vectors

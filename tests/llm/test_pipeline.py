@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fareloom.llm import batches, bpe
+from fareloom.llm import batches, bpe, pii
 from fareloom.llm.queries import read_corpus_table
 from fareloom.scratch import fresh_folder, materialize
 from tests.comparing import tuples
@@ -72,6 +72,21 @@ def test_encoding_holds_little_text_at_a_time(spark, tiny_dir, monkeypatch):
     assert spark.conf.getAll == settings
 
 
+def test_masking_holds_little_text_at_a_time(spark, tiny_dir, monkeypatch):
+    def watched_slices(texts):
+        if texts.get_total_buffer_size() > 5_000_000:
+            raise MemoryError("Too much text at once.")
+        return batches.sliced_texts(texts)
+
+    monkeypatch.setattr(pii, "sliced_texts", watched_slices)
+    text = F.repeat(F.lit("some words "), 1000).alias("text")
+    docs = spark.range(800, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+    settings = spark.conf.getAll
+    masked = corpus_pipeline.mask_personal_data(spark, docs, tiny_dir)
+    assert masked.agg(F.sum(F.length("text"))).first()[0] == 800 * 11_000
+    assert spark.conf.getAll == settings
+
+
 def test_the_quality_filter_leaves_no_copy_of_the_texts(spark, tiny_dir):
     def steps():
         return set(Path(fresh_folder(spark, "unused").removeprefix("file:")).parent.glob("step-*"))

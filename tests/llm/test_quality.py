@@ -1,6 +1,8 @@
 """The quality classifier on labels that it has not seen."""
 
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,27 @@ def test_a_long_text_is_pooled_whole(monkeypatch):
     np.testing.assert_allclose(pooled_features(vectors, texts), at_once, rtol=1e-4)
 
 
+def test_a_block_never_holds_the_vectors_of_all_its_rare_words():
+    def one_block(docs, keys_of, pool, schema):
+        assert np.array_equal(np.sort(keys_of(texts)), np.sort(rare[0]))
+        return pool(None, texts, rare)
+
+    # Numbered words, made up so that each is rare.
+    texts = pa.array([" ".join(f"word{n}-{k:04}" for k in range(300)) for n in range(1000)])
+    rare = random_indexing._merge_contexts([random_indexing._count_contexts(texts)])
+    keys, whole = random_indexing._vector_table(rare)
+    nothing = SimpleNamespace(value=(keys[:0], whole[:0]))
+    vectors = random_indexing.WordVectors(nothing, SimpleNamespace(map_blocks=one_block))
+    tracemalloc.start()
+    try:
+        found = vectors.map_features(None, lambda _, features: features, "")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(found, pooled_features([(keys, whole)], texts))
+    assert peak < whole.nbytes * 0.6
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(int)
