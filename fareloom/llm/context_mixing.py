@@ -16,9 +16,9 @@ takes one number per byte, and the predictors see each distinct event only once.
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from fareloom.llm.batches import (
     list_column,
@@ -28,7 +28,7 @@ from fareloom.llm.batches import (
     slices_within,
     unpacked,
 )
-from fareloom.llm.keyed_tallies import Rows, concatenated, numbered
+from fareloom.llm.keyed_tallies import Rows, concatenated, numbered, places_in_sorted
 from fareloom.llm.words import GOLDEN, LOW_BYTES, byte_windows
 
 # The contexts: this many preceding bytes, and the current word within the last eight.
@@ -46,6 +46,9 @@ _REACHED = ~LOW_BYTES[_HISTORY - np.maximum(np.arange(_HISTORY + 1), max(_ORDERS
 _SLOTS_AT_ONCE = 4096
 _COUNTS_AT_ONCE = 32_768
 
+# Events that are looked up at once, few enough for their arrays to stay in the processor's cache.
+_EVENTS_AT_ONCE = 32_768
+
 # By the exclusive or of two bytes: how many leading bits they share.
 _SHARED_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
 
@@ -85,7 +88,7 @@ class ByteStream:
         self.depths = depths[is_text]
         history = byte_windows(data)[: -_HISTORY - 1][is_text[_HISTORY:]]
         history ^= _SPACES
-        history &= _REACHED[self.depths]
+        history &= _REACHED.take(self.depths)
         history ^= _SPACES
         self._events = _Pairs(history, data[is_text])
 
@@ -93,8 +96,7 @@ class ByteStream:
         """The keys of all contexts that occur, each once."""
         longest = self._events.counted()[0]
         longest = longest[run_offsets(longest)[:-1]]
-        by_order = [_distinct(_order_keys(longest, order)) for order in _ORDERS]
-        return np.concatenate([*by_order, _distinct(_word_keys(longest))])
+        return np.concatenate([_distinct(keys) for keys in _context_keys(longest)])
 
     def counted_events(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The longest context and the byte of each distinct event, and how often it occurs."""
@@ -142,10 +144,9 @@ class ContextOdds:
 
     def __init__(self, rows: Rows) -> None:
         keys, counts, symbols = rows
-        keys, upper = numbered(keys)
+        keys, upper = np.unique(keys, return_inverse=True)
         halves, lower = np.unique(upper.astype(np.int64) * 16 + (symbols >> 4), return_inverse=True)
-        # An index builds its hash table once, however often it is asked.
-        self._keys = pd.Index(keys)
+        self._keys = keys
         self._upper = _slot_odds(upper, symbols >> 4, counts, len(keys))
         self._lower = _slot_odds(lower, symbols & 15, counts, len(halves))
         # By context: a bit for each upper half that has a lower slot, and the first such slot.
@@ -154,7 +155,7 @@ class ContextOdds:
 
     def of(self, keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """For each byte and half of it, its four log-odds as one number; 0 without counts."""
-        places, halves = self._keys.get_indexer(keys), symbols >> 4
+        places, halves = _run_places(keys, self._keys), symbols >> 4
         seen, own = self._seen.take(places), np.uint16(1) << halves
         slots = self._firsts.take(places) + np.bitwise_count(seen & (own - 1))
         upper, lower = places * 16 + halves, np.where(seen & own, slots, -1) * 16 + (symbols & 15)
@@ -169,16 +170,17 @@ class ContextCounts:
 
     def __init__(self, rows: Rows) -> None:
         keys, self._counts, self._symbols = rows
-        self._offsets = run_offsets(keys)
-        self._keys = pd.Index(keys[self._offsets[:-1]])
+        offsets = run_offsets(keys)
+        order = np.argsort(keys.take(offsets[:-1]))
+        self._starts, self._lengths = offsets.take(order), np.diff(offsets).take(order)
+        self._keys = keys.take(self._starts)
 
     def of(self, keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """For each byte and half of it, its four log-odds as one number; 0 without counts."""
-        odds, places = np.zeros(len(keys), np.int64), self._keys.get_indexer(keys)
+        odds, places = np.zeros(len(keys), np.int64), _run_places(keys, self._keys)
         known = np.flatnonzero(places >= 0)
         places, symbols = places[known], symbols[known]
-        starts = self._offsets.take(places)
-        lengths = self._offsets.take(places + 1) - starts
+        starts, lengths = self._starts.take(places), self._lengths.take(places)
         for part in slices_within(lengths, _COUNTS_AT_ONCE):
             odds[known[part]] = self._odds(starts[part], lengths[part], symbols[part])
         return odds.view(np.int32).reshape(-1, 2)
@@ -208,14 +210,15 @@ def count_contexts(stream: ByteStream) -> Rows:
 
 
 def merge_counts(parts: Sequence[Rows]) -> Rows:
-    """The sum of several results of ``count_contexts``."""
+    """The sum of several results of ``count_contexts``, by key and byte, which compresses well."""
     keys, counts, symbols = concatenated(parts)
-    keys, symbols, which = _distinct_pairs(keys, symbols)
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, which, counts.astype(np.int64))
-    # Rows in the order of their keys compress better.
     order = np.argsort(keys)
-    return keys[order], totals[order], symbols[order]
+    runs = run_offsets(keys.take(order))
+    pairs = np.repeat(runs[:-1] << 8, np.diff(runs)) | symbols.take(order)
+    by_pair = np.argsort(pairs, kind="stable")
+    order, starts = order.take(by_pair), run_offsets(pairs.take(by_pair))[:-1]
+    totals, firsts = np.add.reduceat(counts.take(order).astype(np.int64), starts), order.take(starts)
+    return keys.take(firsts), totals, symbols.take(firsts)
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -232,18 +235,50 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
 def code_lengths(tables: Sequence[ContextOdds | ContextCounts], stream: ByteStream) -> np.ndarray:
     """The bits that each document of ``stream`` costs under ``tables``, which share no context."""
     longest, next_bytes, events = stream.numbered_events()
+    # A key's newest byte is its highest, so in this order the events of any context are adjacent.
+    order, ranks = np.argsort(longest), np.empty(len(longest), np.int32)
+    ranks[order] = np.arange(len(order), dtype=np.int32)
+    longest, next_bytes, events = longest.take(order), next_bytes.take(order), ranks.take(events)
     odds = np.empty((len(longest), len(_FIRST_WEIGHTS)), np.int64)
-    for predictor, (keys, symbols, which) in enumerate(_by_predictor(longest, next_bytes)):
-        found = sum(table.of(keys, symbols) for table in tables)
-        odds[:, predictor] = found.view(np.int64).take(which)
+    for first in range(0, len(odds), _EVENTS_AT_ONCE):
+        part = slice(first, first + _EVENTS_AT_ONCE)
+        for predictor, keys in enumerate(_context_keys(longest[part])):
+            odds[part, predictor] = _looked_up(tables, keys, next_bytes[part])
+    events, depths = _blocks_from(events), _blocks_from(stream.depths)
     bits = np.empty(len(stream.lengths))
     longest_first = np.argsort(-stream.lengths)
     for first in range(0, len(bits), _LANES):
         team = longest_first[first : first + _LANES]
-        bits[team] = _team_code_lengths(odds, events, stream, team)
+        starts, lengths = stream.starts[team], stream.lengths[team]
+        bits[team] = _team_code_lengths(odds, events, depths, starts, lengths)
     return bits
 
 
+def _looked_up(
+    tables: Sequence[ContextOdds | ContextCounts], keys: np.ndarray, symbols: np.ndarray
+) -> np.ndarray:
+    """Each byte's eight log-odds as one number. A table is asked what those before it lack."""
+    first, *others = tables
+    odds = first.of(keys, symbols).view(np.int64).reshape(-1)
+    for table in others:
+        if len(left := np.flatnonzero(odds == 0)):
+            odds[left] = table.of(keys.take(left), symbols.take(left)).view(np.int64).reshape(-1)
+    return odds
+
+
+def _run_places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """``places_in_sorted``, with one search for a run of equal keys."""
+    offsets = run_offsets(keys)
+    return places_in_sorted(keys.take(offsets[:-1]), known).repeat(np.diff(offsets))
+
+
+def _context_keys(longest: np.ndarray) -> Iterator[np.ndarray]:
+    """By predictor: the context that each of the longest ones implies."""
+    for order in _ORDERS:
+        yield _order_keys(longest, order)
+    yield _word_keys(longest)
+
+
 def _by_predictor(
     longest: np.ndarray, symbols: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -301,15 +336,7 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct = keys.take(order.take(offsets[:-1]))
     places[order] = np.repeat(np.arange(len(distinct), dtype=np.int32), np.diff(offsets))
     del hashes, order
-    return (distinct, places) if np.array_equal(distinct[places], keys) else numbered(keys)
-
-
-def _distinct_pairs(
-    keys: np.ndarray, symbols: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, numbers = _numbered(keys)
-    pairs, which = _numbered(numbers.astype(np.uint64) << 8 | symbols)
-    return keys[pairs >> 8], pairs.astype(np.uint8), which
+    return (distinct, places) if np.array_equal(distinct.take(places), keys) else numbered(keys)
 
 
 def _slot_odds(
@@ -326,20 +353,28 @@ def _slot_odds(
     return odds.reshape(-1).view(np.int32)
 
 
+def _blocks_from(values: np.ndarray) -> np.ndarray:
+    """For each byte, a view of the values of the block that would start there."""
+    return sliding_window_view(np.pad(values, (0, _BLOCK)), _BLOCK)
+
+
 def _team_code_lengths(
-    odds: np.ndarray, events: np.ndarray, stream: ByteStream, team: np.ndarray
+    odds: np.ndarray, events: np.ndarray, depths: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
-    """Run documents of falling length in step; those that have ended drop out."""
-    starts, lengths = stream.starts[team], stream.lengths[team]
+    """Run documents of falling length in step; those that have ended drop out.
+
+    A last block runs over its document's end. Those bytes cost nothing, and no step follows.
+    """
     mixer, nats = _Mixer(len(starts)), np.zeros(len(starts))
     for done in range(0, lengths[0], _BLOCK):
         lanes = np.count_nonzero(lengths > done)
-        steps, ends = np.arange(done, done + _BLOCK), lengths[:lanes, None]
-        places = starts[:lanes, None] + np.minimum(steps, ends - 1)
-        looked_up = odds.take(events.take(places), axis=0).view(np.int8)
+        places = starts[:lanes] + done
+        looked_up = odds.take(events[places], axis=0).view(np.int8)
         by_bit = looked_up.reshape(lanes, _BLOCK, -1, 2, 4).transpose(0, 2, 4, 3, 1)
-        costs = mixer.code(by_bit.copy().astype(np.float32), stream.depths.take(places))
-        nats[:lanes] += (costs * (steps < ends)).sum(axis=1)
+        costs = mixer.code(by_bit, depths[places])
+        if lengths[lanes - 1] < done + _BLOCK:
+            costs *= np.arange(done, done + _BLOCK) < lengths[:lanes, None]
+        nats[:lanes] += costs.sum(axis=1)
     return nats / np.log(2)
 
 
@@ -352,30 +387,36 @@ class _Mixer:
         self._slopes = np.tile(np.float32([1, 0]), (lanes, 1))
         self._weight_history = np.full_like(self._weights, 100)
         self._slope_history = np.full_like(self._slopes, 100)
+        # Every step works in the same arrays, which thus stay in the processor's cache.
+        self._inputs = np.empty((lanes, len(_FIRST_WEIGHTS), 4, 2, _BLOCK), np.float32)
+        self._by_bit = np.empty((4, lanes, 4, 2, _BLOCK), np.float32)
 
-    def code(self, inputs: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    def code(self, odds: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """The cost in nats of each byte of a block, by lane; then learn from the block.
 
-        ``inputs`` are log-odds for the bits that came, by lane, predictor, bit, half and byte.
+        ``odds`` are log-odds for the bits that came, by lane, predictor, bit, half and byte.
         """
         lanes = len(depths)
+        inputs, terms = self._inputs[:lanes], self._by_bit[:2, :lanes]
+        against, inverse_chances = self._by_bit[2:, :lanes]
+        inputs[:] = odds.copy()
         # A product with these zeros and ones picks a byte's weights, or adds up a weight's bytes.
         gates = (depths[:, None] == _DEPTHS[:, None]).astype(np.float32)
         weights = (self._weights[:lanes] * np.float32(_ODDS_UNIT)) @ gates
-        terms = np.empty((2, lanes, *inputs.shape[2:]), np.float32)
-        np.einsum("lpbhn,lphn->lbhn", inputs, weights.reshape(lanes, -1, 2, _BLOCK), out=terms[0])
+        by_predictor = weights.reshape(lanes, -1, 2, _BLOCK)
+        np.einsum("lpbhn,lphn->lbhn", inputs, by_predictor, out=terms[0])
         terms[0].clip(-_BEND, _BEND, out=terms[1])
-        against = np.einsum("tlbhn,lt->lbhn", terms, -self._slopes[:lanes])
+        np.einsum("tlbhn,lt->lbhn", terms, -self._slopes[:lanes], out=against)
         np.exp(against.clip(-20, 20, out=against), out=against)
-        inverse_chances = against + 1
-        errors = np.divide(against, inverse_chances, out=against)
+        errors = np.divide(against, np.add(against, 1, out=inverse_chances), out=against)
+        costs = np.log(inverse_chances.prod(axis=1))
 
-        pulls = np.einsum("lpbhn,lbhn->lphn", inputs, errors).reshape(lanes, -1, _BLOCK)
-        gated = pulls.astype(np.float64) @ gates.astype(np.float64).mT
-        _step(self._weights, self._weight_history, gated * _ODDS_UNIT, _MIXER_RATE)
         bends = np.einsum("tlbhn,lbhn->ltn", terms, errors).sum(axis=2)
         _step(self._slopes, self._slope_history, bends, _REFINER_RATE)
-        return np.log(inverse_chances.prod(axis=1)).sum(axis=1)
+        pulls = np.einsum("lpbhn,lbhn->lphn", inputs, errors, out=by_predictor)
+        gated = pulls.reshape(lanes, -1, _BLOCK).astype(np.float64) @ gates.astype(np.float64).mT
+        _step(self._weights, self._weight_history, gated * _ODDS_UNIT, _MIXER_RATE)
+        return costs[:, 0] + costs[:, 1]
 
 
 def _step(values: np.ndarray, history: np.ndarray, gradient: np.ndarray, rate: float) -> None:

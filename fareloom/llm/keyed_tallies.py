@@ -49,7 +49,7 @@ _ANSWER_SCHEMA = pa.schema({"block": pa.int64(), "rows": pa.binary()})
 
 @dataclass(frozen=True)
 class KeyedTally:
-    """The keys whose rows are broadcast, and the stored ``rows`` of all others by ``bucket``."""
+    """The sorted keys whose rows are broadcast, and the stored ``rows`` of others by ``bucket``."""
 
     frequent_keys: Broadcast
     others: DataFrame
@@ -91,7 +91,7 @@ class KeyedTally:
         def cut_blocks(batches: Batches) -> Batches:
             for batch, texts in sliced_rows(batches, _BLOCK_BYTES):
                 keys = keys_of(texts)
-                keys = keys[places_in(keys, frequent_keys.value) < 0]
+                keys = keys[places_in_sorted(keys, frequent_keys.value) < 0]
                 asked = pa.array([list(_dealt((keys,), n_buckets))], _DEALT_TYPE)
                 yield pa.record_batch({"docs": [_pack_batch(batch)], "asked": asked})
 
@@ -155,7 +155,7 @@ def tally_by_key(
         table = materialize(counted.groupBy("bucket").applyInArrow(sum_bucket, schema))
     cells = table.where("is_frequent").select("rows").toArrow()["rows"]
     frequent = concatenated([_taken(count(pa.array([""])), np.arange(0)), *map(_unpack, cells)])
-    keys = docs.sparkSession.sparkContext.broadcast(frequent[0])
+    keys = docs.sparkSession.sparkContext.broadcast(np.sort(numbered(frequent[0])[0]))
     others = table.where("NOT is_frequent").drop("is_frequent")
     return frequent, KeyedTally(keys, others, n_buckets, n_bytes)
 
@@ -171,6 +171,14 @@ def places_in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(keys, pa.array(known)).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def places_in_sorted(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """``places_in`` for rising ``known``. It builds no table, and is fastest if ``keys`` rise too."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    places = known.searchsorted(keys)
+    return np.where(known.take(places, mode="clip") == keys, places, -1)
+
+
 def concatenated(parts: Sequence[Rows]) -> Rows:
     """The rows of all parts, end to end."""
     return tuple(map(np.concatenate, zip(*parts, strict=True)))

@@ -136,29 +136,39 @@ def _contexts(texts: pa.Array) -> np.ndarray:
 def _measure(
     model: Broadcast, batch: pa.RecordBatch, texts: pa.Array, rare_contexts: Rows | None
 ) -> pa.Table:
-    """Measure a block slice by slice, since coding takes tens of times the room of its text."""
+    """Measure a block slice by slice, since coding takes tens of times the room of its text.
+
+    A slice has texts of similar length, as it is coded in as many steps as its longest needs.
+    """
     odds, frequent = model.value
     tables = [odds, ContextCounts(rare_contexts)] if rare_contexts else [odds]
-    parts = slices_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES // 2)
-    return pa.concat_tables(
-        _measure_slice(tables, frequent, batch[part], texts[part]) for part in parts
-    )
+    sizes, rows = pc.binary_length(texts).to_numpy(), batch.select(["doc_id", "held_out"])
+    order = np.argsort(-sizes)
+    parts = [order[part] for part in slices_within(sizes[order], SLICE_BYTES // 2)]
+    split = [_words(texts.take(part)) for part in parts]
+    # One call for all slices, because each call hashes all frequent words anew.
+    places = pc.index_in(pa.chunked_array([words for words, _ in split]), frequent["word"])
+    measured = []
+    for part, (words, offsets) in zip(parts, split, strict=True):
+        counts = frequent["count"].take(places[: len(words)]).combine_chunks()
+        measured.append(_measure_slice(tables, rows.take(part), words, offsets, counts))
+        places = places[len(words) :]
+    return pa.concat_tables(measured).take(np.argsort(order))
 
 
 def _measure_slice(
     tables: list[ContextOdds | ContextCounts],
-    frequent: pa.Table,
     batch: pa.RecordBatch,
-    texts: pa.Array,
+    words: pa.Array,
+    offsets: np.ndarray,
+    counts: pa.Array,
 ) -> pa.Table:
-    """Code each text, look up its frequent words, and list the others."""
-    words, offsets = _words(texts)
+    """Code each text, add up its words that have ``counts``, and list the others."""
     stream = ByteStream(words, offsets)
-    places = pc.index_in(words, frequent["word"])
-    frequent_offsets = offsets_of(np.asarray(places.is_valid()))[offsets]
+    frequent_offsets = offsets_of(np.asarray(counts.is_valid()))[offsets]
     n_frequent = np.diff(frequent_offsets)
-    logs = np.log10(frequent["count"].take(places.drop_null()).to_numpy() + _SMOOTHING)
-    owners = np.repeat(np.arange(len(texts)), n_frequent)
+    logs = np.log10(counts.drop_null().to_numpy() + _SMOOTHING)
+    owners = np.repeat(np.arange(len(batch)), n_frequent)
     columns = {
         "doc_id": batch["doc_id"],
         "held_out": batch["held_out"],
@@ -166,8 +176,8 @@ def _measure_slice(
         "n_bytes": stream.lengths,
         "bits": code_lengths(tables, stream),
         "n_frequent": n_frequent,
-        "frequent_log_counts": np.bincount(owners, logs, len(texts)).astype(np.float64),
-        "other_words": list_column(words.filter(places.is_null()), offsets - frequent_offsets),
+        "frequent_log_counts": np.bincount(owners, logs, len(batch)).astype(np.float64),
+        "other_words": list_column(words.filter(counts.is_null()), offsets - frequent_offsets),
     }
     return pa.table(columns)
 

@@ -138,6 +138,35 @@ def test_the_joined_contexts_of_a_block_take_little_more_room_than_their_counts(
     assert peak < 3 * sum(column.nbytes for column in rare)
 
 
+def test_long_texts_of_a_block_are_coded_side_by_side(monkeypatch):
+    def counting(mixer, odds, depths):
+        steps.append(len(depths))
+        return code(mixer, odds, depths)
+
+    texts = [prose(n, 2000 if n % 100 == 0 else 100) for n in range(400)]
+    odds, steps, code = trained_on(prose(0, 500)), [], context_mixing._Mixer.code
+    expected = code_lengths(odds, stream_of(*texts))
+    block = pa.record_batch({"doc_id": range(400), "held_out": [False] * 400})
+    model = SimpleNamespace(value=(*odds, pa.table({"word": ["ka"], "count": [1]})))
+    monkeypatch.setattr(lm_scoring, "SLICE_BYTES", len("".join(texts).encode()) // 2)
+    monkeypatch.setattr(context_mixing._Mixer, "code", counting)
+    measured = lm_scoring._measure(model, block, pa.array(texts), None)
+    np.testing.assert_array_equal(measured["bits"], expected)
+    assert len(steps) < 2 * len(texts[0].encode()) / context_mixing._BLOCK
+
+
+def test_a_table_is_not_asked_for_contexts_that_an_earlier_one_has():
+    def of(keys, symbols):
+        asked.update(keys.tolist())
+        return np.zeros((len(keys), 2), np.int32)
+
+    known, asked = "ka " * 100, set()
+    tables = [*trained_on(known), SimpleNamespace(of=of)]
+    stream = stream_of(known, "ka lo")
+    code_lengths(tables, stream)
+    assert asked == set(stream.contexts().tolist()) - set(stream_of(known).contexts().tolist())
+
+
 def test_odds_on_demand_equal_those_worked_out_beforehand():
     rows = merge_counts([count_contexts(stream_of(prose(0, 300), "é" * 90_000))])
     asked = stream_of(prose(1, 50), "éé unseen").contexts()
